@@ -27,7 +27,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def record(**fields: ColumnLike) -> Column:
     """A struct with the given field names."""
-    return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def ordered_list(value: ColumnLike, by: ColumnLike) -> Column:

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import count, takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ class DayRange:
         """The number of days in the window."""
         return (self.end - self.start).days
 
+    def months(self) -> list[date]:
+        """The first day of each month that the window touches."""
+        firsts = (shift_month(self.start, months) for months in count())
+        return list(takewhile(lambda first: max(first, self.start) < self.end, firsts))
+
     def holds_day(self, day: ColumnLike) -> Column:
         """Whether a date lies in the window."""
         return (as_column(day) >= self.start) & (as_column(day) < self.end)

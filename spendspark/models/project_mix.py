@@ -1,12 +1,10 @@
 """Peer groups of GCP projects with a like mix of services, by k-means."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendspark.functions.columns import record
 from spendspark.functions.money import from_micros, share, to_micros
 from spendspark.operators import gcp
 from spendspark.operators.grouping import with_group_totals
@@ -14,8 +12,18 @@ from spendspark.scratch import materialize
 
 # The services with most weight each get an axis; any beyond them share as many again, by hash.
 MAX_AXES = 256
-PROJECTS_PER_PARTITION = 200_000
 
+# One k-means run often ends far from the best grouping. So many runs are tried on a small sample, and
+# the best of them is where the run over all projects starts.
+SEED_PROJECTS = 2000
+SEED_RUNS = 60
+SEED_PASSES = 15
+
+# The grouping has settled once no more than this share of projects would change group.
+SETTLED_SHARE = 0.01
+
+# Shares are summed as whole billionths, which gives the same sum in any order.
+_BILLION = 10**9
 _PROJECT_KEY = ["org_id", "project_id"]
 
 
@@ -30,50 +38,80 @@ def service_mixes(export: DataFrame) -> DataFrame:
     return with_gross.withColumn("share", F.zeroifnull(share("micros", "gross_micros"))).drop("micros")
 
 
-def _vectors(mixes: DataFrame, max_axes: int) -> DataFrame:
-    """One array of shares per project."""
-    by_weight = mixes.groupBy("service").agg(F.sum(F.ceil(F.col("share") * 1_000_000)).alias("weight"))
-    services = [row.service for row in by_weight.orderBy(F.desc("weight"), "service").take(max_axes + 1)]
-    axes = len(services) if len(services) <= max_axes else 2 * max_axes
-    own_axis = F.nullifzero(F.array_position(F.lit(services[:max_axes]).cast("array<string>"), F.col("service")))
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("service"), max_axes) + max_axes + 1).cast("int")
+def _billionths() -> Column:
+    return F.sum(F.rint(F.col("share") * _BILLION).cast("bigint"))
 
-    def share_on(number: Column) -> Column:
-        return F.zeroifnull(F.try_element_at("shares", number))
 
-    return (
+def _sparse_vectors(mixes: DataFrame, max_axes: int) -> tuple[DataFrame, int]:
+    """Each project's ``mix`` as a list of axis and share, and the number of axes."""
+    by_weight = mixes.groupBy("service").agg(_billionths().alias("weight")).orderBy(F.desc("weight"), "service")
+    services = [row.service for row in by_weight.take(max_axes + 1)]
+    own_axis = F.nullifzero(F.array_position(F.lit(services[:max_axes]).cast("array<string>"), F.col("service"))) - 1
+    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("service"), max_axes) + max_axes).cast("int")
+    vectors = (
         mixes.groupBy(*_PROJECT_KEY, axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
+        .agg((_billionths() / _BILLION).alias("share"))
         .groupBy(*_PROJECT_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select(*_PROJECT_KEY, F.transform(F.sequence(F.lit(1), F.lit(axes)), share_on).alias("mix"))
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("mix"))
     )
-
-
-def _assign(vectors: DataFrame, groups: int, attempts: int) -> DataFrame:
-    """Each project's ``mix_group`` under the tightest of several k-means fits."""
-    projects = vectors.count()
-    if not projects:
-        return vectors.select(*_PROJECT_KEY, F.lit(1).alias("mix_group"))
-    # k-means draws its start from each partition in turn, so the data alone must decide the partitions.
-    points = (
-        vectors.repartition(math.ceil(projects / PROJECTS_PER_PARTITION), *_PROJECT_KEY)
-        .sortWithinPartitions(*_PROJECT_KEY)
-        .select(*_PROJECT_KEY, array_to_vector(F.col("mix")).alias("features"))
-    )
-    fits = [KMeans(k=groups, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in range(attempts)]
-    tightest = min(fits, key=lambda fit: round(fit.summary.trainingCost / projects, 9))
-    return tightest.transform(points).select(*_PROJECT_KEY, (F.col("prediction") + 1).alias("mix_group"))
-
-
-def mix_groups(export: DataFrame, groups: int = 6, attempts: int = 3, max_axes: int = MAX_AXES) -> DataFrame:
+    return materialize(vectors), len(services) if len(services) <= max_axes else 2 * max_axes
+
+
+def _starting_centres(vectors: DataFrame, axes: int, groups: int) -> np.ndarray:
+    sample = vectors.orderBy(F.xxhash64(*_PROJECT_KEY), *_PROJECT_KEY).take(SEED_PROJECTS)
+    points = np.zeros((len(sample), axes))
+    for point, project in zip(points, sample, strict=True):
+        point[[part.axis for part in project.mix]] = [part.share for part in project.mix]
+    distinct, generator = np.unique(points, axis=0), np.random.default_rng(0)
+
+    def one_run() -> tuple[float, np.ndarray]:
+        centres = generator.permutation(distinct)[:groups]
+        for _ in range(SEED_PASSES):
+            scores = (centres**2).sum(axis=1) - 2 * points @ centres.T
+            nearest = scores.argmin(axis=1)
+            centres = np.array([points[nearest == group].mean(axis=0) for group in np.unique(nearest)])
+        return round(scores.min(axis=1).sum(), 9), centres
+
+    return min((one_run() for _ in range(SEED_RUNS)), key=lambda run: run[0])[1]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number, from 1, of the centre nearest to ``mix``. The mix's own length is the same for all."""
+    scores = [
+        f"aggregate(mix, {centre @ centre}D, (score, part) -> score - 2 * part.share * "
+        f"array({', '.join(f'{value}D' for value in centre)})[part.axis])"
+        for centre in centres
+    ]
+    numbered = [record(score=F.expr(score), number=F.lit(number)) for number, score in enumerate(scores, 1)]
+    return F.array_min(F.array(*numbered))["number"]
+
+
+def _settle(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm over all projects. Each pass collects one sum for each group and axis."""
+    while True:
+        sums = np.zeros_like(centres)
+        parts = vectors.select(_nearest(centres).alias("mix_group"), F.inline("mix"))
+        for group, axis, billionths in parts.groupBy("mix_group", "axis").agg(_billionths()).collect():
+            sums[group - 1, axis] = billionths
+        # Every mix adds up to 1, so a group's sums add up to its size.
+        sizes = sums.sum(axis=1, keepdims=True)
+        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        would_move = (_nearest(means) != _nearest(centres)).cast("int")
+        if vectors.agg(F.avg(would_move)).first()[0] <= SETTLED_SHARE:
+            return centres
+        centres = means
+
+
+def mix_groups(export: DataFrame, groups: int = 6, max_axes: int = MAX_AXES) -> DataFrame:
     """Divide all organisations' projects into peer groups, each project weighing the same.
 
     ``distance`` is the squared distance from a project's mix to its group's mean mix, over all
     services. A high one marks a project that is unlike its peers. Reruns give the same groups.
     """
     mixes = materialize(service_mixes(export))
-    members = materialize(_assign(materialize(_vectors(mixes, max_axes)), groups, attempts))
+    vectors, axes = _sparse_vectors(mixes, max_axes)
+    group = _nearest(_settle(vectors, _starting_centres(vectors, axes, groups))) if axes else F.lit(1)
+    members = materialize(vectors.select(*_PROJECT_KEY, group.alias("mix_group")))
     shares = mixes.join(members, _PROJECT_KEY)
     sizes = F.broadcast(members.groupBy("mix_group").count())
     sums = shares.groupBy("mix_group", "service").agg(F.sum("share").alias("shares")).join(sizes, "mix_group")

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendspark.functions.dates import month_of
-from spendspark.functions.money import CENT, USD, sum_money, total
+from spendspark.functions.dates import DayRange, month_of
+from spendspark.functions.money import CENT, USD, money, sum_money, total
 from spendspark.functions.text import or_default
 from spendspark.operators import aws, gcp
 from spendspark.operators.grouping import union_all
@@ -82,16 +82,21 @@ def coverage_gaps(spend: DataFrame, providers: DataFrame, as_of: date) -> DataFr
     )
 
 
+def stored_and_raw_days(
+    spend: DataFrame, gcp_export: DataFrame, aws_items: DataFrame, window: DayRange | None = None
+) -> DataFrame:
+    """Each provider's day totals, ``stored`` and from the ``raw`` billing rows; null where a side has no rows."""
+    sides = [(spend.where(window.holds_day("spend_date")) if window else spend).withColumnRenamed("amount", "stored")]
+    raw_days = {"gcp": gcp.daily_consumption(gcp_export, window), "aws": aws.daily_consumption(aws_items, window)}
+    for provider, days in raw_days.items():
+        sides.append(days.select("org_id", F.lit(provider), "usage_date", "amount").toDF(*DAY_KEY, "raw"))
+    return union_all(sides).groupBy(*DAY_KEY).agg(*(money(F.sum(side)).alias(side) for side in ("stored", "raw")))
+
+
 def reconcile(spend: DataFrame, gcp_export: DataFrame, aws_items: DataFrame) -> DataFrame:
     """Stored against raw GCP and AWS spend per month, with the days that differ by a cent or more."""
-    stored = spend.where(F.col("provider").isin("gcp", "aws")).select(*DAY_KEY, F.col("amount").alias("stored"))
-    raw = gcp.daily_spend(gcp_export).unionByName(aws.daily_spend(aws_items))
-    days = (
-        union_all([stored, raw.select(*DAY_KEY, F.col("amount").alias("raw"))])
-        .groupBy(*DAY_KEY)
-        .agg(sum_money("stored").alias("stored"), sum_money("raw").alias("raw"))
-    )
-    difference = F.col("stored") - F.col("raw")
+    days = stored_and_raw_days(spend.where(F.col("provider").isin("gcp", "aws")), gcp_export, aws_items)
+    difference = F.zeroifnull("stored") - F.zeroifnull("raw")
     differs = F.abs(difference) >= CENT
     worst = F.min(F.when(differs, F.struct(-F.abs(difference), "spend_date")))
     return days.groupBy(*SERIES_KEY, month_of("spend_date").alias("month_start")).agg(

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from spendspark.functions.dates import DayRange, on_calendar
 from spendspark.functions.money import as_double, money, share, sum_money
-from spendspark.operators import aws, gcp
-from spendspark.operators.grouping import union_all
+from spendspark.operators.audits import stored_and_raw_days
 from spendspark.schemas import DAY_KEY, SERIES_KEY
 
 # The current draw is averaged over whole months, so that it holds the same number of invoices every day.
@@ -26,15 +25,9 @@ def daily_usage(spend: DataFrame, gcp_export: DataFrame, aws_items: DataFrame, w
     A series with raw billing rows in the window is taken from those, as they also hold costs that came
     too late for the store. Any other is taken from the stored spend.
     """
-    raw = gcp.daily_spend(gcp_export, window).unionByName(aws.daily_spend(aws_items, window))
-    stored = spend.where(window.holds_day("spend_date"))
-    days = (
-        union_all([raw.withColumnRenamed("amount", "raw"), stored.withColumnRenamed("amount", "stored")])
-        .groupBy(*DAY_KEY)
-        .agg(F.sum("raw").alias("raw"), F.sum("stored").alias("stored"))
-    )
+    days = stored_and_raw_days(spend, gcp_export, aws_items, window)
     has_raw = F.count("raw").over(Window.partitionBy(*SERIES_KEY)) > 0
-    amount = money(F.when(has_raw, F.col("raw")).otherwise(F.col("stored")))
+    amount = F.when(has_raw, F.col("raw")).otherwise(F.col("stored"))
     return days.select(*DAY_KEY, amount.alias("amount")).dropna(subset="amount")
 
 

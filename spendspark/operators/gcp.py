@@ -138,6 +138,11 @@ def daily_spend(export: DataFrame, window: DayRange | None = None, zone: str = B
     )
 
 
+def daily_consumption(export: DataFrame, window: DayRange | None = None) -> DataFrame:
+    """Each organisation's net cost per billing day."""
+    return dated_charges(export, window).groupBy("org_id", "usage_date").agg(sum_micros("net_micros").alias("amount"))
+
+
 def cost_breakdown(
     export: DataFrame,
     window: DayRange | None,

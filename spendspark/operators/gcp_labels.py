@@ -15,8 +15,8 @@ from spendspark.operators.grouping import top_per_group
 
 RANKING_LENGTH = 500
 
-# 2 ** 13 registers give a standard error of about 1.1% in at most 8 KB a sketch.
-SKETCH_BITS = 13
+# The relative standard error allowed in a count of values. It takes 6.5 KB a sketch.
+CARDINALITY_ERROR = 0.015
 
 
 def label_columns(export: DataFrame, keys: Mapping[str, str]) -> DataFrame:
@@ -78,16 +78,9 @@ def rank_values(
 
 def estimate_cardinality(export: DataFrame, sources: Sequence[str] = tuple(LABEL_SOURCES)) -> DataFrame:
     """About how many values each label has. Only sketches of a bounded size are shuffled, not values."""
-    # Sketches skip empty text, which is a value here, so they are given hashes.
-    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    return (
-        _entries(export, sources)
-        .groupBy("org_id", "label_source", "label_key")
-        .agg(
-            F.count("*").alias("entry_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("value_estimate"),
-        )
-    )
+    labels = _entries(export, sources).groupBy("org_id", "label_source", "label_key")
+    estimate = F.approx_count_distinct("value", CARDINALITY_ERROR)
+    return labels.agg(F.count("*").alias("entry_count"), estimate.alias("value_estimate"))
 
 
 def costly_instances(export: DataFrame, min_percent: float = 2, label_key: str = "instance") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.functions.columns import ColumnLike
-from spendspark.functions.money import money
+from spendspark.functions.money import money, sum_money
 from spendspark.scratch import materialize
 
 # The most tasks that share one group in ``with_group_totals``.
@@ -26,19 +26,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. The other columns break ties, so retries agree."""
-    return _one_per_key(rows, key, order, F.max)
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by ``order``. The other columns break ties, so retries agree."""
-    return _one_per_key(rows, key, order, F.min)
-
-
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
     others = [name for name in rows.columns if name not in key and name not in order]
-    picked = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("_row"))
+    picked = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row"))
     return picked.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 
@@ -93,19 +82,15 @@ def fold_tail(items: DataFrame, group: Sequence[str], name: str, measures: Seque
     others), whose name is null. That row is the group's total less its top, so no task has to see
     the tail itself.
     """
-    top = top_per_group(items, group, [F.desc(measures[0]), name], keep, "position")
-    entry = F.struct("position", name, F.lit(0).cast("bigint").alias("folded"), *measures)
-    heads = top.groupBy(*group).agg(
-        F.collect_list(entry).alias("_entries"), *(money(F.sum(m)).alias(f"_top_{m}") for m in measures)
-    )
-    wholes = items.groupBy(*group).agg(
-        F.count("*").alias("_items"), *(money(F.sum(m)).alias(f"_all_{m}") for m in measures)
-    )
-    tail = F.struct(
-        F.lit(keep + 1).alias("position"),
-        F.lit(None).cast("string").alias(name),
-        (F.col("_items") - keep).alias("folded"),
-        *(money(F.col(f"_all_{m}") - F.col(f"_top_{m}")).alias(m) for m in measures),
-    )
-    entries = F.when(F.col("_items") > keep, F.concat("_entries", F.array(tail))).otherwise(F.col("_entries"))
-    return heads.join(wholes, list(group)).select(*group, F.inline(entries))
+    wholes = items.groupBy(*group).agg((F.count("*") - keep).alias("folded"), *(sum_money(m).alias(m) for m in measures))
+    candidates = union_all([items.withColumn("folded", F.lit(0)), wholes.where(F.col("folded") > 0)])
+    listed = top_per_group(candidates, group, [F.desc("folded"), F.desc(measures[0]), name], keep + 1, "_place")
+
+    is_whole, short_list = F.col("folded") > 0, Window.partitionBy(*group)
+    position = F.when(is_whole, keep + 1).otherwise(F.col("_place") - F.count_if(is_whole).over(short_list))
+
+    def amount(measure: str) -> Column:
+        rest = F.sum(F.when(is_whole, F.col(measure)).otherwise(-F.col(measure))).over(short_list)
+        return F.when(is_whole, money(rest)).otherwise(F.col(measure)).alias(measure)
+
+    return listed.select(*group, position.cast("int").alias("position"), name, "folded", *map(amount, measures))

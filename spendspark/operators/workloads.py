@@ -1,11 +1,12 @@
 """Compaction and summaries of workload rows. Amounts are summed exactly, then given to four decimals."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendspark.functions.columns import ColumnLike, as_column
+from spendspark.functions.columns import ColumnLike, as_column, ordered_list, record
 from spendspark.functions.dates import month_label, month_of
 from spendspark.functions.money import four_places, share, sum_money
 from spendspark.functions.text import or_default, or_empty
@@ -22,6 +23,9 @@ OTHER = "Other"
 ITEMS_PER_DAY = 8
 TOP_ITEMS = 12
 
+# The least that does not come to 0 at four decimals.
+SMALLEST_AMOUNT = Decimal("0.00005")
+
 # Cost up to this percentage of the peak is taken for resources left over from a run.
 LEFTOVER_PERCENT = 5
 
@@ -53,12 +57,17 @@ def _group_name() -> Column:
 
 
 def compact(rows: DataFrame, keep: int = ITEMS_PER_DAY) -> DataFrame:
+    """``compact_items`` for rows in which an item may repeat."""
+    return compact_items(_sums(rows, *WORKLOAD_KEY), keep)
+
+
+def compact_items(items: DataFrame, keep: int = ITEMS_PER_DAY) -> DataFrame:
     """Keep the dearest items of each day and group and sum the rest as ``Other``; 0 or less keeps all.
 
     Totals hold up to rounding. Rows worth nothing, net and gross, are dropped.
     """
-    has_value = (four_places("cost") != 0) | (four_places("gross") != 0)
-    items = _sums(rows, *WORKLOAD_KEY).where(has_value)
+    has_value = F.greatest(F.abs("cost"), F.abs("gross")) >= SMALLEST_AMOUNT
+    items = items.where(has_value)
     if keep > 0:
         items = fold_tail(items, GROUP_DAY_KEY, "item", ["cost", "gross"], keep).where(has_value)
     return items.select(
@@ -104,25 +113,67 @@ def rollup(rows: DataFrame) -> DataFrame:
         )
     )
     is_group = F.col("grain") == "group"
-    ranked = number_rows(summary.where(is_group), VIEW_KEY, [F.desc("cost"), group], "group_rank")
-    return union_all([ranked, summary.where(~is_group)])
+    return union_all([rank_groups(summary.where(is_group)), summary.where(~is_group)])
 
 
-def cost_per_run(rows: DataFrame) -> DataFrame:
-    """Each group's whole cost over its active days. For a periodic job that is the price of a run."""
-    days = (
-        _sums(rows, *VIEW_KEY, _group_name(), "usage_date")
-        .withColumn("day_cost", four_places("cost"))
-        .withColumn("peak", F.max("day_cost").over(Window.partitionBy(*GROUP_KEY)))
-    )
-    groups = days.groupBy(*GROUP_KEY).agg(
+def _daily_series() -> Column:
+    """Aggregate: the days that come to more than nothing, as ``period`` and ``cost``, in order."""
+    cost = four_places("cost")
+    return F.sort_array(F.collect_list(F.when(cost != 0, record(period="usage_date", cost=cost))))
+
+
+def group_summary(rows: DataFrame) -> DataFrame:
+    """One row per group: its whole cost, its ``daily`` series, and its cost over its active days.
+
+    For a periodic job, the cost per active day is the price of a run.
+    """
+    days = _sums(rows, *VIEW_KEY, _group_name(), "usage_date")
+    peaked = days.withColumn("peak", F.max(four_places("cost")).over(Window.partitionBy(*GROUP_KEY)))
+    groups = peaked.groupBy(*GROUP_KEY).agg(
         four_places(F.sum("cost")).alias("cost"),
+        four_places(F.sum("gross")).alias("gross"),
+        _daily_series().alias("daily"),
         F.greatest(F.max("peak"), F.lit(0)).alias("peak_day_cost"),
-        F.count_if(is_above_leftover("day_cost", "peak")).cast("int").alias("active_days"),
+        F.count_if(is_above_leftover(four_places("cost"), "peak")).cast("int").alias("active_days"),
     )
     return groups.withColumn("cost_per_active_day", F.zeroifnull(four_places(F.try_divide("cost", "active_days"))))
 
 
+def cost_per_run(rows: DataFrame) -> DataFrame:
+    """The part of ``group_summary`` that prices one run."""
+    return group_summary(rows).drop("gross", "daily")
+
+
+def rank_groups(groups: DataFrame) -> DataFrame:
+    """Add ``group_rank``, from each view's dearest group down."""
+    return number_rows(groups, VIEW_KEY, [F.desc("cost"), "group_name"], "group_rank")
+
+
+def view_summary(rows: DataFrame) -> DataFrame:
+    """One row per view: its first and last date, its whole cost, and its ``daily`` and ``monthly`` series."""
+    months = (
+        _sums(rows, *VIEW_KEY, "usage_date")
+        .repartition(*VIEW_KEY)
+        .groupBy(*VIEW_KEY, month_label("usage_date").alias("month"))
+        .agg(
+            F.min("usage_date").alias("first_date"),
+            F.max("usage_date").alias("last_date"),
+            F.sum("cost").alias("cost"),
+            F.sum("gross").alias("gross"),
+            _daily_series().alias("daily"),
+        )
+    )
+    month = record(period="month", cost=four_places("cost"), gross=four_places("gross"))
+    return months.groupBy(*VIEW_KEY).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        four_places(F.sum("cost")).alias("cost"),
+        four_places(F.sum("gross")).alias("gross"),
+        F.flatten(ordered_list("daily", "month")).alias("daily"),
+        ordered_list(month, "month").alias("monthly"),
+    )
+
+
 def top_items(rows: DataFrame, keep: int = TOP_ITEMS) -> DataFrame:
     """The dearest items of each ``group`` and each whole ``view``, and the rest as ``Other``.
 

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendspark.operators.budgets import alert_digest, budget_outlook, check_requests, requested_budgets
-from spendspark.operators.grouping import last_per_key
+from spendspark.functions.dates import DayRange
+from spendspark.operators.budgets import alert_digest, budget_outlook, check_requests, key_figures, requested_budgets
+from spendspark.operators.grouping import last_per_key, union_all
 from spendspark.schemas import BUDGET_KEY
 from spendspark.scratch import materialize, scratch_scope
 from spendspark.sinks.store import Store
@@ -39,3 +40,26 @@ def raise_alerts(store: Store, as_of: date, outlook: DataFrame | None = None) ->
         messages = alert_digest(stored_outlook(store, as_of) if outlook is None else outlook)
         store.outbox.replace_where(materialize(messages), F.col("as_of") == as_of)
     return store.outbox.read().where(F.col("as_of") == as_of)
+
+
+def refresh_figures(store: Store, as_of: date, loaded: DataFrame | None = None) -> None:
+    """Bring that date's rows of ``store.figures`` and ``store.outbox`` up to date.
+
+    If they were current before a load, pass the ``org_id`` and ``provider`` of what was ``loaded``. Only
+    this year's spend of those organisations is then used.
+    """
+    spend = store.spend.read() if loaded is None else _spend_behind(store, as_of, loaded)
+    outlook = budget_outlook(spend, store.budgets.read(), store.providers, as_of)
+    with scratch_scope(store.spark):
+        outlook = materialize(key_figures(outlook, "as_of", "display_name", "sort_order", "annual_budget"))
+        for table, rows in ((store.figures, outlook), (store.outbox, alert_digest(outlook))):
+            if loaded is None:
+                table.replace_where(rows, F.col("as_of") == as_of)
+            else:
+                table.replace(rows, outlook.select("org_id", "as_of"))
+
+
+def _spend_behind(store: Store, as_of: date, loaded: DataFrame) -> DataFrame:
+    this_year = store.spend.read(DayRange.year_to_date(as_of)).join(loaded, "org_id", "left_semi")
+    # A row of nothing gets a new provider reported even if all that was loaded is of other years.
+    return union_all([this_year, loaded.withColumns({"spend_date": F.lit(as_of), "amount": F.lit(0)})])

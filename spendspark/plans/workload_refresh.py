@@ -13,7 +13,7 @@ from spendspark.functions.labels import JOB_LABEL
 from spendspark.operators import workload_views
 from spendspark.operators.grouping import union_all
 from spendspark.operators.workload_views import ACCOUNT_VIEW, JOB_VIEW, PROJECT_VIEW, VIEWS
-from spendspark.operators.workloads import ITEMS_PER_DAY, compact
+from spendspark.operators.workloads import ITEMS_PER_DAY, compact_items
 from spendspark.plans.publishing import publish_workloads
 from spendspark.scratch import materialize, scratch_scope
 from spendspark.sinks.store import Store
@@ -26,6 +26,10 @@ class DerivedView(NamedTuple):
     rows: DataFrame
     source: DataFrame
 
+    def scope(self) -> DataFrame:
+        """This view of every organisation that has any row in the raw table."""
+        return self.source.select("org_id").distinct().withColumn("view_name", F.lit(self.name))
+
 
 @dataclass(frozen=True)
 class WorkloadSources:
@@ -70,9 +74,8 @@ def store_workloads(
     tallies = []
     with scratch_scope(store.spark):
         if views:
-            fresh = materialize(compact(union_all(view.rows for view in views), items_per_day))
-            owners = (view.source.select("org_id").distinct().withColumn("view_name", F.lit(view.name)) for view in views)
-            scope = materialize(union_all(owners))
+            fresh = materialize(compact_items(union_all(view.rows for view in views), items_per_day))
+            scope = materialize(union_all(view.scope() for view in views))
             if window:
                 store.workloads.replace_range(fresh, scope, window)
             else:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendspark.functions.text import non_empty
 from spendspark.plans import migration
 from spendspark.queries.common import trial_store
 from spendspark.scratch import scratch_path
@@ -24,8 +23,7 @@ def budget_json_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """The spend table as read back from its JSON export; ``service`` is null where it was left out."""
-    records = migration.export_spend_files(trial_store(InputTables(spark, folder), "spend"), scratch_path(spark))
-    return records.withColumn("service", non_empty("service"))
+    return migration.export_spend_files(trial_store(InputTables(spark, folder), "spend"), scratch_path(spark))
 
 
 def workload_jsonl_io(spark: SparkSession, folder: str) -> DataFrame:

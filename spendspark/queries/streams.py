@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendspark.plans.budgeting import refresh_figures
 from spendspark.plans.collection import collector_health
 from spendspark.queries.common import AS_OF, trial_store
 from spendspark.schemas import WORKLOAD_KEY
@@ -29,7 +30,7 @@ def stream_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF)
     stream = loads.watch_dropped_files(store, tables.stream("csv_files"), profiles=profiles, report_date=lambda: as_of)
     stream.awaitTermination()
     if not store.figures.folders_in_use():
-        loads.refresh_figures(store, as_of)
+        refresh_figures(store, as_of)
     return store.figures.read().drop("as_of")
 
 

@@ -13,6 +13,7 @@ from spendspark.functions.columns import ordered_list, part_of, record
 from spendspark.functions.text import non_empty
 from spendspark.operators.grouping import number_rows
 from spendspark.operators.workloads import normalized
+from spendspark.schemas import MONEY
 from spendspark.sinks.editions import publishing
 from spendspark.sinks.exports import publish_json
 from spendspark.sources.file_store import SPEND_PATH, WORKLOAD_PATH
@@ -20,6 +21,7 @@ from spendspark.sources.file_store import SPEND_PATH, WORKLOAD_PATH
 RECORDS_PER_PART = 100_000
 
 _FILE_KEY = ["org_id", "file_path"]
+_SPEND_RECORDS = f"array<struct<provider: string, date: date, amount: {MONEY}, currency: string, service: string>>"
 
 
 def spend_files(spend: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
@@ -36,6 +38,20 @@ def spend_files(spend: DataFrame, records_per_part: int = RECORDS_PER_PART) -> D
     )
 
 
+def exported_spend(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+    """The records that ``spend_files`` wrote, numbered through all parts. A service that was left out is null."""
+    records = F.from_json("content", _SPEND_RECORDS, {"mode": "FAILFAST"})
+    return files.select("org_id", "part", F.posexplode(records).alias("index", "record")).select(
+        "org_id",
+        "record.provider",
+        ((F.col("part") - 1) * records_per_part + F.col("index") + 1).alias("record_no"),
+        F.col("record.date").alias("spend_date"),
+        "record.service",
+        "record.amount",
+        "record.currency",
+    )
+
+
 def workload_files(rows: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """Sorted lines of ``[date, group, item, cost, gross]`` per organisation and view, at four decimals."""
     fields = ["usage_date", "group_name", "item", "cost", "gross"]

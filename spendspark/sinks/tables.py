@@ -69,11 +69,9 @@ class Table:
 
     def replace_range(self, rows: DataFrame, scope: DataFrame, window: DayRange) -> Change:
         """Swap the window's rows of the series in ``scope`` for ``rows``, which must lie in it."""
-
-        def change(stored: DataFrame) -> Change:
-            return merging.replace_range(stored, rows, scope, window, self.day)
-
-        return self._apply(self._partitions_of(rows, change(self.read(window)).removed), change)
+        months = F.explode(F.lit(window.months()).cast("array<date>"))
+        partitions = self._partitions_of(scope.withColumn(self.day, months))
+        return self._apply(partitions, lambda stored: merging.replace_range(stored, rows, scope, window, self.day))
 
     def replace_where(self, rows: DataFrame, condition: Column) -> None:
         """Swap all stored rows that meet ``condition`` for ``rows``."""

@@ -21,64 +21,38 @@ def _figure(value: ColumnLike) -> Column:
     return as_column(value).cast("decimal(22,4)")
 
 
-def _at(grain: str, value: ColumnLike) -> Column:
-    """Aggregate: a value of the one rollup row at ``grain``."""
-    return F.max(F.when(F.col("grain") == grain, as_column(value)))
+def _daily() -> Column:
+    return F.transform("daily", lambda day: record(date=day["period"], cost=_figure(day["cost"])))
 
 
-def _series(grain: str, point: Column) -> Column:
-    """Aggregate: the rollup rows at ``grain`` as points, in the order of their first field."""
-    return F.sort_array(F.collect_list(F.when(F.col("grain") == grain, point)))
+def _month(month: Column) -> Column:
+    return record(month=month["period"], cost=_figure(month["cost"]), gross=_figure(month["gross"]))
 
 
-def _day_point() -> Column:
-    return record(date="period_label", cost=_figure("cost"))
-
-
-def _group_lists(rows: DataFrame, rollup: DataFrame, breakdowns: DataFrame, groups_per_document: int) -> DataFrame:
-    group = record(
+def _group() -> Column:
+    return record(
         name="group_name",
         cost=_figure("cost"),
         gross=_figure("gross"),
         activeDays="active_days",
         costPerActiveDay=_figure("cost_per_active_day"),
         breakdown="breakdown",
-        daily="daily",
-    )
-    groups_before = F.nullifzero((part_of("rank", groups_per_document) - 1) * groups_per_document)
-    return (
-        rollup.where(F.col("grain").isin("group", "group_day"))
-        .groupBy(*GROUP_KEY)
-        .agg(
-            _at("group", "gross").alias("gross"),
-            _at("group", "group_rank").alias("rank"),
-            _series("group_day", _day_point()).alias("daily"),
-        )
-        .join(workloads.cost_per_run(rows), GROUP_KEY)
-        .join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
-        .groupBy(*VIEW_KEY, groups_before.alias("groupsBefore"))
-        .agg(ordered_list(group, "rank").alias("groups"))
+        daily=_daily(),
     )
 
 
-def _view_figures(rows: DataFrame, rollup: DataFrame, breakdowns: DataFrame) -> DataFrame:
-    month_point = record(month="period_label", cost=_figure("cost"), gross=_figure("gross"))
-    all_views = Window.partitionBy("org_id")
-    dates = rows.groupBy(*VIEW_KEY).agg(
-        F.min(F.min("usage_date")).over(all_views).alias("start"),
-        F.max(F.max("usage_date")).over(all_views).alias("end"),
-    )
-    return (
-        rollup.where(F.col("grain").isin("total", "month", "day"))
-        .groupBy(*VIEW_KEY)
-        .agg(
-            _figure(_at("total", "cost")).alias("total"),
-            _figure(_at("total", "gross")).alias("totalGross"),
-            _series("day", _day_point()).alias("daily"),
-            _series("month", month_point).alias("monthly"),
-        )
-        .join(breakdowns.where(F.col("grain") == "view").select(*VIEW_KEY, "breakdown"), VIEW_KEY)
-        .join(dates, VIEW_KEY)
+def _cloud(views: Sequence[View], position: Column) -> Column:
+    return record(
+        cloud="view_name",
+        groupKind=F.element_at(F.lit([view.group_kind for view in views]), position),
+        note=F.element_at(F.lit([view.note for view in views]), position),
+        currency=F.lit(USD),
+        total=_figure("cost"),
+        totalGross=_figure("gross"),
+        groups="groups",
+        breakdown="breakdown",
+        daily=_daily(),
+        monthly=F.transform("monthly", _month),
     )
 
 
@@ -95,24 +69,26 @@ def workload_documents(
     """
     names = [view.name for view in views]
     rows = rows.where(F.col("view_name").isin(names))
-    rollup = workloads.rollup(rows)
     item = record(name="item", cost=_figure("cost"))
     breakdowns = materialize(
         workloads.top_items(rows).groupBy(*GROUP_KEY, "grain").agg(ordered_list(item, "item_rank").alias("breakdown"))
     )
-    position = F.array_position(F.lit(names), F.col("view_name")).cast("int")
-    cloud = record(
-        cloud="view_name",
-        groupKind=F.element_at(F.lit([view.group_kind for view in views]), position),
-        note=F.element_at(F.lit([view.note for view in views]), position),
-        currency=F.lit(USD),
-        **{name: name for name in ("total", "totalGross", "groups", "breakdown", "daily", "monthly")},
+    groups_before = F.nullifzero((part_of("group_rank", groups_per_document) - 1) * groups_per_document)
+    group_lists = (
+        workloads.rank_groups(workloads.group_summary(rows))
+        .join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
+        .groupBy(*VIEW_KEY, groups_before.alias("groupsBefore"))
+        .agg(ordered_list(_group(), "group_rank").alias("groups"))
     )
+    all_views = Window.partitionBy("org_id")
+    position = F.array_position(F.lit(names), F.col("view_name")).cast("int")
     return (
-        _group_lists(rows, rollup, breakdowns, groups_per_document)
-        .join(materialize(_view_figures(rows, rollup, breakdowns)), VIEW_KEY)
+        workloads.view_summary(rows)
+        .withColumns({"start": F.min("first_date").over(all_views), "end": F.max("last_date").over(all_views)})
+        .join(breakdowns.where(F.col("grain") == "view"), VIEW_KEY)
+        .join(group_lists, VIEW_KEY)
         .groupBy("org_id", "groupsBefore", generation_stamp(generated_at).alias("generatedAt"), "start", "end")
-        .agg(ordered_list(cloud, position).alias("clouds"))
+        .agg(ordered_list(_cloud(views, position), position).alias("clouds"))
     )
 
 

@@ -14,7 +14,7 @@ from spendspark.functions.labels import JOB_LABEL
 from spendspark.operators import aws, gcp
 from spendspark.operators.budgets import consumption_status
 from spendspark.operators.workload_views import JOB_KEYWORDS, by_job
-from spendspark.operators.workloads import ITEMS_PER_DAY, compact
+from spendspark.operators.workloads import ITEMS_PER_DAY, compact_items
 from spendspark.schemas import GROUP_DAY_KEY
 from spendspark.scratch import materialize
 from spendspark.sinks.store import Store
@@ -49,18 +49,26 @@ def watch_job_workloads(
         store.job_items.accumulate(arrived, ["cost", "gross"], batch_id)
         touched = arrived.select(*GROUP_DAY_KEY)
         items = store.job_items.read_around(touched).join(touched, GROUP_DAY_KEY, "left_semi")
-        store.workloads.replace(materialize(compact(items, items_per_day)), touched)
+        store.workloads.replace(materialize(compact_items(items, items_per_day)), touched)
 
     return start_stream(export.select(*gcp.PRICING_COLUMNS, "labels", "sku"), store, "job_items", handle, every)
 
 
 def watch_aws_budgets(store: Store, items: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``store.aws_budget_status`` telling when each year's consumption reached its threshold and budget."""
+    """Keep ``store.aws_budget_status`` telling when each year's consumption reached its threshold and budget.
+
+    Each batch checks the organisations and years that it has line items for, against their budgets
+    as they are then.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.aws_consumption.accumulate(materialize(aws.daily_consumption(batch)), ["amount"], batch_id)
-        status = consumption_status(store.aws_consumption.read(), store.budgets.read(), "aws")
-        store.aws_budget_status.replace_where(materialize(status), F.lit(True))
+        arrived = materialize(aws.daily_consumption(batch))
+        store.aws_consumption.accumulate(arrived, ["amount"], batch_id)
+        touched = arrived.select("org_id", F.year("usage_date").alias("budget_year")).distinct()
+        their_months = F.explode(F.expr("transform(sequence(1, 12), month -> make_date(budget_year, month, 1))"))
+        days = store.aws_consumption.read_around(touched.withColumn("usage_date", their_months))
+        budgets = store.budgets.read().join(touched, touched.columns, "left_semi")
+        store.aws_budget_status.replace(materialize(consumption_status(days, budgets, "aws")), touched)
 
     needed = items.select("org_id", "usage_start_time", "record_type", "unblended_cost")
     return start_stream(needed, store, "aws_consumption", handle, every)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendspark.functions.money import USD
-from spendspark.operators.budgets import key_figures
-from spendspark.plans.budgeting import raise_alerts, stored_outlook
+from spendspark.plans.budgeting import refresh_figures
 from spendspark.plans.collection import collect_runs
 from spendspark.plans.csv_loads import ingest_files
-from spendspark.scratch import materialize, scratch_scope
+from spendspark.scratch import materialize
 from spendspark.sinks.store import Store
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
 from spendspark.streaming.batches import start_stream
@@ -28,29 +27,23 @@ def watch_dropped_files(
 ) -> StreamingQuery:
     """Ingest CSV files as they are dropped; ``store.drop_log`` tells what became of each.
 
-    With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the
-    date that it gives.
+    With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date
+    that it gives. The first batch of a date refreshes everything, later ones only the organisations they touch.
     """
+    refreshed_on: date | None = None
 
     def handle(batch: DataFrame, _: int) -> None:
-        ingest_files(store, materialize(batch), default_currency, profiles)
+        nonlocal refreshed_on
+        log = ingest_files(store, batch, default_currency, profiles)
         if report_date:
-            refresh_figures(store, report_date())
+            as_of = report_date()
+            loaded = log.where(F.col("records") > 0).select("org_id", F.col("folder").alias("provider"))
+            refresh_figures(store, as_of, loaded if as_of == refreshed_on else None)
+            refreshed_on = as_of
 
     return start_stream(files, store, "dropped_files", handle, every)
 
 
-def refresh_figures(store: Store, as_of: date) -> None:
-    """Replace that date's rows of ``store.figures`` and ``store.outbox``.
-
-    All providers are refreshed, since budgets and other loads change figures as well as files do.
-    """
-    with scratch_scope(store.spark):
-        outlook = materialize(stored_outlook(store, as_of).drop("currency", "monthly_actuals"))
-        store.figures.replace_where(key_figures(outlook, "as_of"), F.col("as_of") == as_of)
-        raise_alerts(store, as_of, outlook)
-
-
 def watch_collector_runs(store: Store, runs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply collector runs as they are saved, in any order. See ``plans.collection.collector_health``."""
 

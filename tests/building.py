@@ -1,5 +1,6 @@
 """Small tables from rows that a test writes out."""
 
+import json
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -82,3 +83,30 @@ def line_item(used_at: str, cost: float, service: str = "EC2", **more) -> dict:
         "unblended_cost": cost,
         **more,
     }
+
+
+def response(endpoint: str, body: dict, key: str | None = None, status: int = 200) -> dict:
+    """A saved API response."""
+    return {"endpoint": endpoint, "request_key": key, "status": status, "body": json.dumps(body)}
+
+
+def collector_run(number: int, provider: str, *responses: dict, window=("2026-07-01", "2026-08-01")) -> dict:
+    """A collector run. Runs start in the order of their numbers."""
+    return {
+        "run_id": number,
+        "org_id": 1,
+        "provider": provider,
+        "started_at": instant("2026-08-01") + timedelta(hours=number),
+        "window_start": window[0],
+        "window_end": window[1],
+        "responses": list(responses),
+    }
+
+
+def aws_run(number: int, amounts: dict[str, str], metric: str = "UnblendedCost", **options) -> dict:
+    """An AWS run that found one service, with these amounts per day."""
+    periods = [
+        {"TimePeriod": {"Start": start}, "Groups": [{"Keys": ["EC2"], "Metrics": {metric: {"Amount": amount}}}]}
+        for start, amount in amounts.items()
+    ]
+    return collector_run(number, "aws", response("cost_and_usage", {"ResultsByTime": periods}), **options)

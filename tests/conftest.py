@@ -11,6 +11,7 @@ from tests.building import write_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from both billing zones and off the full hour, so that any dependence on it shows.
