@@ -7,7 +7,7 @@ which needs no loop: each day or month belongs to the last good run that covers
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.functions.dates import month_of
@@ -19,7 +19,7 @@ from spendspark.schemas import DAY_KEY, SERIES_KEY, SPEND_COLUMNS
 from spendspark.scratch import materialize, scratch_scope
 from spendspark.sinks.store import Store
 from spendspark.sources.collectors import aws_pages, digitalocean, fastly, ibm
-from spendspark.sources.collectors.responses import RUN_COLUMNS, RUN_ORDER, of_good_runs, run_outcomes
+from spendspark.sources.collectors.responses import RUN_COLUMNS, RUN_ORDER, run_outcomes
 
 API_PROVIDERS = ("aws", "digitalocean", *ibm.PROVIDERS, "fastly")
 
@@ -60,7 +60,7 @@ def collect_runs(
         won = claims.select("run_id", F.col("spend_date").alias("period"))
         rows = entries.withColumn("period", _period()).join(won, ["run_id", "period"], "left_semi")
         change = store.spend.replace(
-            rows.select(*SPEND_COLUMNS),
+            materialize(rows.select(*SPEND_COLUMNS)),
             claims.select(*DAY_KEY),
             only=~F.col("provider").isin(*UPSERTING) | (F.col("service") == ""),
             compare={"spend_date": _period()},
@@ -109,7 +109,12 @@ def _period() -> Column:
 def _claims(entries: DataFrame) -> DataFrame:
     """For each covered period, named by its first day, the last good run that covers it."""
     first, last = F.col("cover_start"), F.date_sub("cover_end", 1)
-    covers = of_good_runs(entries).where(first <= last).select(*RUN_COLUMNS, "cover_start", "cover_end").distinct()
+    covers = (
+        entries.select(*RUN_COLUMNS, "failure", "cover_start", "cover_end")
+        .distinct()
+        .withColumn("failures", F.count("failure").over(Window.partitionBy("run_id")))
+        .where((F.col("failures") == 0) & (first <= last))
+    )
     months = F.sequence(first, last, F.expr("interval 1 month"))
     periods = F.when(F.col("provider").isin(*BY_MONTH), months).otherwise(F.sequence(first, last))
     return last_per_key(covers.select(*RUN_COLUMNS, F.explode(periods).alias("spend_date")), DAY_KEY, RUN_ORDER)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendspark import filesystem
 from spendspark.functions.columns import any_of
@@ -132,22 +133,25 @@ class Table:
     def _read(self, edition: Edition, partitions: set[str] | None = None, window: DayRange | None = None) -> DataFrame:
         holders = edition.note.get("partitions", {})
         wanted = holders.keys() if partitions is None else holders.keys() & partitions
-        rows = empty_table(self.spark, self.schema)
-        if wanted:
-            schema = f"{self.schema}, edition string" + (", month date" if self.day else "")
-            folders = sorted({edition_folder(self.path, holders[partition]) for partition in wanted})
-            written = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-            live = [f"{holders[partition]}/{partition}" for partition in sorted(wanted)]
-            written = written.where(F.concat_ws("/", "edition", *self._partition_columns()).isin(live))
-            if window:
-                written = written.where(DayRange(shift_month(window.start, 0), window.end).holds_day("month"))
-            rows = written.select(*rows.columns)
+        parts = [self._read_written({name: holders[name] for name in wanted}, window)] if wanted else []
         if "adopted" in edition.note:
             adopted = self.spark.read.schema(self.schema).parquet(edition.note["adopted"])
             unwritten = ~self._falls_in(holders) if partitions is None else self._falls_in(partitions - wanted)
-            rows = rows.unionByName(adopted.where(unwritten))
+            parts.append(adopted.where(unwritten))
+        rows = union_all(parts) if parts else empty_table(self.spark, self.schema)
         return rows.where(window.holds_day(self.day)) if window else rows
 
+    def _read_written(self, holders: Mapping[str, str], window: DayRange | None) -> DataFrame:
+        """Each partition from the edition that holds it. Spark prunes all other folders."""
+        schema = f"{self.schema}, edition string" + (", month date" if self.day else "")
+        folders = sorted({edition_folder(self.path, name) for name in holders.values()})
+        live = sorted(f"{name}/{partition}" for partition, name in holders.items())
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        rows = rows.where(F.concat_ws("/", "edition", *self._partition_columns()).isin(live))
+        if window:
+            rows = rows.where(DayRange(shift_month(window.start, 0), window.end).holds_day("month"))
+        return rows.select(*StructType.fromDDL(self.schema).names)
+
     def _apply(self, partitions: set[str], change_of: Callable[[DataFrame], Change]) -> Change:
         edition = self._edition()
         change = change_of(self._read(edition, partitions))
