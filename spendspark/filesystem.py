@@ -10,6 +10,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, located = locate(spark, path)
+    return filesystem.exists(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme, as Spark reports the paths of files."""
+    filesystem, located = locate(spark, path)
+    return filesystem.makeQualified(located).toString()
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern, or None."""
     filesystem, located = locate(spark, pattern)

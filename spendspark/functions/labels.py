@@ -20,7 +20,8 @@ JOB_LABEL = "ci_job"
 
 def source_name(source: str) -> str:
     """The full name of a label source."""
-    name = SOURCE_ALIASES.get(source, source)
+    spelled = source.strip().lower()
+    name = SOURCE_ALIASES.get(spelled, spelled)
     if name not in LABEL_SOURCES:
         raise ValueError(f"unknown label source {source!r}; use one of {', '.join(LABEL_SOURCES)}")
     return name

@@ -13,7 +13,7 @@ _OPTIONS = {
 
 
 def parse(text: ColumnLike, data_type: str) -> Column:
-    """Parse ``text`` into the field ``value`` of a struct, which ``is_sound`` can judge.
+    """Parse ``text`` into the field ``value`` of a struct, to be checked with ``is_sound``.
 
     Spark stops reading after the first JSON value. The text is therefore framed by an object whose
     last field is reached only if nothing trails that value.

@@ -88,7 +88,10 @@ def describe_clusters(export: DataFrame, job_label: str = JOB_LABEL) -> DataFram
         .groupBy(*_CLUSTER_KEY, non_empty(label_value(job_label)).alias("job"))
         .agg(*(combine(value).alias(name) for name, (combine, value) in traits.items()))
         .groupBy(*_CLUSTER_KEY)
-        .agg(_commonest("row_count").alias("job"), *(combine(name).alias(name) for name, (combine, _) in traits.items()))
+        .agg(
+            _commonest("row_count").alias("job"),
+            *(combine(name).alias(name) for name, (combine, _) in traits.items()),
+        )
         .withColumns({"start_hour": F.pmod(hour_number("first_usage"), 24), "size": F.floor(F.log2(hourly_cost))})
     )
 

@@ -82,7 +82,8 @@ def fold_tail(items: DataFrame, group: Sequence[str], name: str, measures: Seque
     others), whose name is null. That row is the group's total less its top, so no task has to see
     the tail itself.
     """
-    wholes = items.groupBy(*group).agg((F.count("*") - keep).alias("folded"), *(sum_money(m).alias(m) for m in measures))
+    sums = [sum_money(measure).alias(measure) for measure in measures]
+    wholes = items.groupBy(*group).agg((F.count("*") - keep).alias("folded"), *sums)
     candidates = union_all([items.withColumn("folded", F.lit(0)), wholes.where(F.col("folded") > 0)])
     listed = top_per_group(candidates, group, [F.desc("folded"), F.desc(measures[0]), name], keep + 1, "_place")
 

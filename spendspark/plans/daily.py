@@ -35,7 +35,7 @@ def daily_update(
 
     generated_at = datetime.combine(run_date, time(DAILY_RUN_HOUR), timezone.utc)
     publish_dashboards(store, run_date, generated_at, f"{output}/dashboards")
-    outlook = materialize(stored_outlook(store, run_date))
+    outlook = materialize(stored_outlook(store, run_date).drop("currency", "monthly_actuals"))
     publish_report(store, run_date, f"{output}/report", outlook)
     raise_alerts(store, run_date, outlook)
     return key_figures(outlook, "stored_rows")

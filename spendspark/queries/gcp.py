@@ -30,10 +30,8 @@ def gcp_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def gcp_cost_breakdown(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """This year's net and list cost by day, project, SKU and region, also exported as CSV."""
-    year = DayRange.year_to_date(as_of)
-    answer = export_gcp_costs(
-        _export(spark, folder), scratch_path(spark), start=year.start, end=year.end, group_by=["project", "sku", "region"]
-    )
+    export, year, keys = _export(spark, folder), DayRange.year_to_date(as_of), ["project", "sku", "region"]
+    answer = export_gcp_costs(export, scratch_path(spark), start=year.start, end=year.end, group_by=keys)
     return answer.rows.drop("period_end").withColumnsRenamed({"period_start": "usage_date", "project": "project_id"})
 
 

@@ -96,7 +96,8 @@ WITH items AS (
     SELECT org_id, view_name, grain, group_name, least(place, 13)::INT AS item_rank,
         if(place > 12, 'Other', item) AS item, place > 12 AS is_tail, round(sum(cost), 4) AS cost
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY org_id, view_name, grain, group_name ORDER BY cost DESC, item) AS place
+        SELECT *,
+            row_number() OVER (PARTITION BY org_id, view_name, grain, group_name ORDER BY cost DESC, item) AS place
         FROM items
     )
     GROUP BY ALL

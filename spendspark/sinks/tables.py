@@ -36,7 +36,7 @@ class Table:
 
     def adopt(self, parquet_path: str) -> None:
         """Start from an existing Parquet table, which is read in place and never changed or copied."""
-        edition = self._edition()
+        edition, parquet_path = self._edition(), filesystem.qualified(self.spark, parquet_path)
         if edition.note.get("adopted") == parquet_path:
             return
         if edition.number:
@@ -185,6 +185,6 @@ class Log:
     def read(self) -> DataFrame:
         """The rows of all entries, each with the time it was ``logged_at``."""
         schema = f"{self.schema}, logged_at timestamp"
-        if not filesystem.last_match(self.spark, self.path):
+        if not filesystem.exists(self.spark, self.path):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)

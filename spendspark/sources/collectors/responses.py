@@ -33,7 +33,8 @@ def parsed_responses(runs: DataFrame, providers: Sequence[str], body_type: str)
 
 def run_outcomes(entries: DataFrame) -> DataFrame:
     """One row per run, with a ``failure`` unless it is good."""
-    return entries.select(*RUN_COLUMNS, "failure").distinct().groupBy(*RUN_COLUMNS).agg(F.min("failure").alias("failure"))
+    failures = entries.select(*RUN_COLUMNS, "failure").distinct()
+    return failures.groupBy(*RUN_COLUMNS).agg(F.min("failure").alias("failure"))
 
 
 def of_good_runs(entries: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], org_id: int) -> Da
 
 def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
     """The files at ``<provider>/<name>`` as ``schemas.CSV_FILES``. A missing folder has none."""
-    if not filesystem.last_match(spark, root):
+    if not filesystem.exists(spark, root):
         return empty_table(spark, schemas.CSV_FILES)
     return _files_under(spark.read.load(root, "binaryFile", recursiveFileLookup=True), root, org_id)
 
@@ -44,8 +44,7 @@ def read_file_store(spark: SparkSession, root: str, org_id: int | None = None) -
 
 
 def _files_under(binary_files: DataFrame, root: str, org_id: int | None) -> DataFrame:
-    hadoop_filesystem, path = filesystem.locate(binary_files.sparkSession, root)
-    prefix = hadoop_filesystem.makeQualified(path).toString().rstrip("/") + "/"
+    prefix = filesystem.qualified(binary_files.sparkSession, root).rstrip("/") + "/"
     steps = F.split(F.substr("path", F.lit(len(prefix) + 1)), "/")
     owner, depth = (F.get(steps, 0).try_cast("bigint"), 3) if org_id is None else (F.lit(org_id), 2)
     return _as_files(binary_files.where((F.size(steps) == depth) & owner.isNotNull()), owner)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendspark import filesystem
 from spendspark.schemas import INPUT_TABLES
 
 
@@ -27,6 +28,10 @@ class InputTables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
+    def get(self, name: str) -> DataFrame | None:
+        """A table, or None if the folder does not have it."""
+        return self[name] if filesystem.exists(self.spark, self.path(name)) else None
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and gains."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])

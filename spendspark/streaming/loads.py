@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendspark.functions.money import USD
 from spendspark.plans.budgeting import refresh_figures
 from spendspark.plans.collection import collect_runs
-from spendspark.plans.csv_loads import ingest_files
+from spendspark.plans.csv_loads import ingest_dropped_files
 from spendspark.scratch import materialize
 from spendspark.sinks.store import Store
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
@@ -34,7 +34,7 @@ def watch_dropped_files(
 
     def handle(batch: DataFrame, _: int) -> None:
         nonlocal refreshed_on
-        log = ingest_files(store, batch, default_currency, profiles)
+        log = ingest_dropped_files(store, batch, default_currency, profiles)
         if report_date:
             as_of = report_date()
             loaded = log.where(F.col("records") > 0).select("org_id", F.col("folder").alias("provider"))

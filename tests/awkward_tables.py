@@ -235,7 +235,8 @@ class _Maker(random.Random):
 
         def invoice() -> dict:
             period = self.mostly(self.choice(MONTHS), " 2026-03 ", "", "03/2026")
-            return self.fields(invoice_uuid=self.mostly(self.pick("a", "b", ""), "c"), amount=amount(), invoice_period=period)
+            uuid = self.mostly(self.pick("a", "b", ""), "c")
+            return self.fields(invoice_uuid=uuid, amount=amount(), invoice_period=period)
 
         def item() -> dict:
             return self.fields(name=self.pick("Disk", " Disk", NBSP, "Overages", "(other)"), amount=amount())
@@ -245,8 +246,10 @@ class _Maker(random.Random):
             overages = self.pick(None, self.fields(amount=amount()))
             return self.response("invoice_summary", uuid, product_charges=charges, overages=overages)
 
-        pages = [self.response("invoices", None, invoices=self.some(invoice, 2), invoice_preview=invoice()) for _ in "12"]
-        return pages + [summary(uuid) for uuid in "aba"]
+        def page() -> dict:
+            return self.response("invoices", None, invoices=self.some(invoice, 2), invoice_preview=invoice())
+
+        return [page(), page(), summary("a"), summary("b"), summary("a")]
 
     def collector_runs(self, number: int) -> dict:
         provider = self.pick("aws", "digitalocean", "ibm-power", "ibm-z", "fastly")

@@ -1,6 +1,18 @@
 """CSV exports, read character by character."""
 
-from tests.by_hand.values import Refused, Spend, day_in_layout, iso_day, iso_month, number, read_table, upsert
+from functools import cache
+
+from tests.by_hand.values import (
+    Refused,
+    Spend,
+    day_in_layout,
+    iso_day,
+    iso_month,
+    number,
+    read_spend,
+    read_table,
+    upsert,
+)
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 ROLES = ("date", "amount", "service", "currency")
@@ -88,9 +100,10 @@ def files_and_profiles(folder: str) -> list[tuple[dict, dict | None]]:
     return [(file, profiles.get(file["folder"])) for file in files]
 
 
-def ingest(folder: str, spend: list[Spend]) -> tuple[list[Spend], list[tuple]]:
+@cache
+def ingest(folder: str) -> tuple[list[Spend], list[tuple]]:
     """The spend table after all dropped files, and what each file did."""
-    log = []
+    spend, log = read_spend(folder), []
     for file, profile in files_and_profiles(folder):
         status, rows = "skipped", []
         if profile and file["file_name"].lower().endswith(".csv"):

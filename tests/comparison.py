@@ -6,7 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from spendspark.schemas import INPUT_TABLES
 
@@ -29,6 +29,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in result]
 
 
+def records_of(result: pa.Table) -> list[Row]:
+    """A result as rows whose values can be had by name or by place."""
+    return [Row(**values) for values in result.to_pylist()]
+
+
 def _order(row: tuple) -> tuple:
     exact = [(place, value) for place, value in enumerate(row) if value is not None and not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from spendspark import Store, build_session
@@ -28,14 +30,33 @@ def sample_folder() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+def folders(spark, sample_folder, tmp_path_factory) -> dict[str, str]:
+    return {"sample": sample_folder, "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())}
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward"])
-def folder(request) -> str:
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request, folders) -> str:
     """A folder of input tables: first realistic ones, then ones full of odd rows."""
-    return request.getfixturevalue(f"{request.param}_folder")
+    return folders[request.param]
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark, folders):
+    """The queries of all selected tests, run side by side. Each alone would leave most cores idle."""
+
+    def run(query, folder: str) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    wanted = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    runs = dict.fromkeys((params["query"], folders[params["folder"]]) for params in wanted)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {arguments: pool.submit(run, *arguments) for arguments in runs}
+
+
+@pytest.fixture
+def result(query_runs, query, folder) -> pa.Table:
+    """What the test's parameter ``query`` returns for ``folder``."""
+    return query_runs[query, folder].result()
 
 
 @pytest.fixture

@@ -18,7 +18,7 @@ def stored(store):
 @pytest.mark.parametrize(
     ("charges", "items", "overages", "lines"),
     [
-        ("100.00", {"Droplets": "70", "Spaces": "25"}, "3.5", {"Droplets": 70, "Spaces": 25, "Overages": 3.5, "(other)": 5}),
+        ("100.00", {"VMs": "70", "Storage": "25"}, "3.5", {"VMs": 70, "Storage": 25, "Overages": 3.5, "(other)": 5}),
         ("42.00", {}, "0", {}),
         ("42.00", {}, "3", {"Overages": 3, "(other)": 42}),
         ("10.005", {" ": "10"}, None, {"Product charges": 10}),

@@ -19,10 +19,11 @@ JULY = DayRange.month("2026-07")
 @pytest.fixture(scope="module")
 def export():
     credits = [{"type": "DISCOUNT", "amount": -10.0}, {"type": "PROMOTION", "amount": -50.0}]
+    soak_labels = labels(ci_job="soak", **{"example.com/team": "db"})
     return table(
         "gcp_billing_export",
         [
-            charge("2026-07-01 03:00", 100, credits=credits, labels=labels(ci_job="soak", **{"example.com/team": "db"})),
+            charge("2026-07-01 03:00", 100, credits=credits, labels=soak_labels),
             charge("2026-07-02 12:00", 7, project="scale-1", labels=labels(ci_job="lint")),
             charge("2026-08-01 03:00", 1, project="scale-2", system_labels=labels(spot="true")),
         ],
@@ -48,7 +49,8 @@ def exported_lines(spark, root: Path) -> list[str]:
 
 
 def test_a_period_overrides_start_and_end():
-    assert DayRange.resolve("2026-12", day("2020-01-01"), day("2020-01-02")) == DayRange(day("2026-12-01"), day("2027-01-01"))
+    window = DayRange.resolve("2026-12", day("2020-01-01"), day("2020-01-02"))
+    assert window == DayRange(day("2026-12-01"), day("2027-01-01"))
 
 
 def test_a_gcp_export_by_job_and_label(spark, export, tmp_path):

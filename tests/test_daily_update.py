@@ -48,12 +48,14 @@ def test_the_update_finishes_after_a_stop(spark, store, tmp_path):
 
     assert_same_rows(figures, [(1, "gcp", 1, 45, 45, 365.0, 3.65, True), (1, "ibm-z", 1, 0, 0, 0.0, None, None)])
     assert store.outbox.read().count() == 1
-    report = [(line["provider"], int(line["line_no"])) for line in csv.DictReader(published_lines(spark, tmp_path / "report"))]
+    lines = csv.DictReader(published_lines(spark, tmp_path / "report"))
+    report = [(line["provider"], int(line["line_no"])) for line in lines]
     assert report == [("gcp", number) for number in range(1, 13)] + [("ibm-z", number) for number in range(1, 8)]
 
     (document,) = map(json.loads, published_lines(spark, tmp_path / "dashboards"))
     assert list(document) == ["org_id", "generatedAt", "asOf", "providers", "totals", "snapshots"]
-    assert [(s["label"], s["asOf"]) for s in document["snapshots"]] == [("2026-01", "2026-01-31"), ("2026-02", "2026-02-14")]
+    dates = [(snapshot["label"], snapshot["asOf"]) for snapshot in document["snapshots"]]
+    assert dates == [("2026-01", "2026-01-31"), ("2026-02", "2026-02-14")]
     assert all(document[name] == document["snapshots"][-1][name] for name in ("asOf", "providers", "totals"))
     gcp, ibm = document["providers"]
     assert gcp["weeklySeries"] == [{"weekEnd": "2026-02-13", "weekly": 45, "cumulative": 45}]
@@ -66,9 +68,12 @@ def test_the_update_finishes_after_a_stop(spark, store, tmp_path):
 
 
 def test_further_services_continue_in_further_documents(spark):
-    rows = [(1, "aws", "2026-01-01", f"service {n}", n, "USD") for n in range(5)] + [(1, "gcp", "2026-01-01", "", 1, "")]
+    rows = [(1, "aws", "2026-01-01", f"service {n}", n, "USD") for n in range(5)]
+    rows.append((1, "gcp", "2026-01-01", "", 1, ""))
     inputs = table("spend", rows), table("budgets", []), standard_providers(spark)
     documents = dashboard_documents(*inputs, day("2026-01-31"), instant("2026-02-01"), services_per_document=2)
     assert documents.count() == 3
-    summary = dashboard_summary(documents).select("provider", "list_position", "service_count", "top_service", "total_ytd")
-    assert_same_rows(summary, [("gcp", 1, 1, "(unspecified)", 11.0), ("aws", 2, 5, "service 4", 11.0)])
+    assert_same_rows(
+        dashboard_summary(documents).select("provider", "list_position", "service_count", "top_service", "total_ytd"),
+        [("gcp", 1, 1, "(unspecified)", 11.0), ("aws", 2, 5, "service 4", 11.0)],
+    )

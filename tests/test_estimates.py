@@ -2,16 +2,18 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendspark.operators import gcp_labels
 from spendspark.queries import gcp, gcp_sql, restatement, restatement_sql
-from tests.comparison import connect
+from tests.comparison import connect, records_of
 
 
-def test_label_cardinality(spark, folder):
+@pytest.mark.parametrize("query", [gcp.approx_label_cardinality])
+def test_label_cardinality(folder, result):
     exact = {row[:3]: row[3:] for row in connect(folder).sql(gcp_sql.EXACT_LABEL_CARDINALITY).fetchall()}
-    estimated = {row[:3]: row[3:] for row in gcp.approx_label_cardinality(spark, folder).collect()}
+    estimated = {row[:3]: row[3:] for row in records_of(result)}
     assert estimated.keys() == exact.keys()
     for key, (entries, values) in exact.items():
         assert estimated[key][0] == entries
@@ -21,14 +23,15 @@ def test_label_cardinality(spark, folder):
 def test_label_cardinality_from_tens_to_many_thousands_of_values(spark):
     org_id = F.floor(F.log(1.5, F.col("id") + 1))
     label = F.struct(F.lit("instance").alias("key"), F.format_string("vm-%d", "id").alias("value"))
-    export = spark.range(300_000).select(org_id.alias("org_id"), F.lit(1.0).alias("cost"), F.array(label).alias("labels"))
+    export = spark.range(300_000).withColumns({"org_id": org_id, "cost": F.lit(1.0), "labels": F.array(label)})
     for row in gcp_labels.estimate_cardinality(export, ["labels"]).collect():
         assert abs(row.value_estimate - row.entry_count) <= max(1, 0.05 * row.entry_count)
 
 
-def test_lateness_percentiles(spark, folder):
+@pytest.mark.parametrize("query", [restatement.approx_lateness_percentiles])
+def test_lateness_percentiles(folder, result):
     exact = {row[:2]: row[2] for row in connect(folder).sql(restatement_sql.SORTED_LATENESS).fetchall()}
-    estimated = {row[:2]: row for row in restatement.approx_lateness_percentiles(spark, folder).collect()}
+    estimated = {row[:2]: row for row in records_of(result)}
     assert estimated.keys() == exact.keys()
     for key, seconds in exact.items():
         assert (estimated[key].row_count, estimated[key].max_seconds) == (len(seconds), seconds[-1])

@@ -48,15 +48,16 @@ def test_a_long_spend_file_continues_in_parts(store, tmp_path, loose):
     rows = [(1, "gcp", day(f"2026-01-0{number}"), "", number, "USD") for number in range(1, 6)]
     store.spend.upsert(table("spend", rows[::-1]), SPEND_KEY)
     records = migration.export_spend_files(store, str(tmp_path / "out"), loose, records_per_part=2)
-    assert_same_rows(records, [(*row[:2], number, *row[2:]) for number, row in enumerate(rows, 1)])
+    assert_same_rows(records, [(1, "gcp", number, date, None, number, "USD") for _, _, date, _, number, _ in rows])
     if loose:
         (file,) = tmp_path.glob("out/*/org_id=1/*/part=3/part-*")
-        assert json.loads(file.read_text()) == [{"provider": "gcp", "date": "2026-01-05", "amount": 5, "currency": "USD"}]
+        (record,) = json.loads(file.read_text())
+        assert record == {"provider": "gcp", "date": "2026-01-05", "amount": 5, "currency": "USD"}
 
 
 def test_workload_lines_are_sorted_and_stable(tmp_path):
-    rows = table("workload_rows", [(1, "aws", "2026-01-06", "é", "", "0.00005", None), (1, "aws", "2026-01-05", "b", '"', 20, 28)])
-    once = migration.export_workload_files(rows, str(tmp_path / "once"), loose=True)
+    rows = [(1, "aws", "2026-01-06", "é", "", "0.00005", None), (1, "aws", "2026-01-05", "b", '"', 20, 28)]
+    once = migration.export_workload_files(table("workload_rows", rows), str(tmp_path / "once"), loose=True)
     migration.export_workload_files(once, str(tmp_path / "twice"), loose=True)
     texts = [file.read_text(encoding="utf-8") for file in tmp_path.glob("*/*/org_id=1/*/part=1/part-*")]
     assert texts == ['["2026-01-05","b","\\"",20,28]\n["2026-01-06","é","",0.0001,0.0001]\n'] * 2

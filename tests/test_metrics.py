@@ -154,7 +154,8 @@ def test_the_outbox_holds_one_current_message_per_date(store):
 
 def test_invalid_budget_requests_are_reported_and_change_nothing(store):
     asked = [("gcp", 500), ("GCP", 5), ("gcp", 0), ("gcp", None)]
-    requests = table("budget_requests", [(n, 1, "2026-12-31 23:00", p, None, a, None, None) for n, (p, a) in enumerate(asked)])
+    rows = [(n, 1, "2026-12-31 23:00", name, None, amount, None, None) for n, (name, amount) in enumerate(asked)]
+    requests = table("budget_requests", rows)
     for _ in range(2):
         refused = apply_budget_requests(store, requests).select("request_id", "reason")
         assert_same_rows(refused, [(1, "unknown provider"), (2, "amount is not above 0"), (3, "no amount")])

@@ -14,7 +14,7 @@ from spendspark.models import job_labels, level_shifts, nowcast, overrun_risk, p
 from spendspark.operators.providers import standard_providers
 from spendspark.queries import gcp_sql, models, spend_sql
 from tests.building import charge, day, days, instant, table
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect, records_of
 
 
 def segments_by_hand(points: list[tuple]) -> list[list[tuple]]:
@@ -28,7 +28,8 @@ def segments_by_hand(points: list[tuple]) -> list[list[tuple]]:
     return segments_by_hand(points[: min(cuts)[1]]) + segments_by_hand(points[min(cuts)[1] :])
 
 
-def test_level_shifts(spark, folder):
+@pytest.mark.parametrize("query", [models.spend_level_shifts])
+def test_level_shifts(folder, result):
     series = defaultdict(list)
     for org_id, provider, *point in sorted(connect(folder).sql(spend_sql.DAILY_TOTALS).fetchall()):
         series[org_id, provider].append(point)
@@ -37,7 +38,7 @@ def test_level_shifts(spark, folder):
         for key, points in series.items()
         for number, part in enumerate(segments_by_hand(points), 1)
     ]
-    assert_same_rows(models.spend_level_shifts(spark, folder), expected)
+    assert_same_rows(result, expected)
 
 
 def test_of_equally_good_cuts_the_earliest_is_taken(spark):
@@ -59,7 +60,8 @@ def test_the_seasonal_forecast_is_the_least_squares_fit(spark):
     for date in days("2026-10-21", "2026-12-31"):
         expected[date.replace(day=1)] += max(float(fit @ terms(date)), 0.0)
 
-    rows = [(1, "gcp", date, "", amount, "USD") for date, amount in [*zip(seen, amounts, strict=True), ("2026-10-21", 10**6)]]
+    points = [*zip(seen, amounts, strict=True), ("2026-10-21", 10**6)]
+    rows = [(1, "gcp", date, "", amount, "USD") for date, amount in points]
     forecast = seasonal.seasonal_forecast(table("spend", rows), standard_providers(spark), day("2026-10-20"))
     assert_same_rows(forecast, [(1, "gcp", month, amount, float(fit[0]), 80) for month, amount in expected.items()])
 
@@ -85,8 +87,8 @@ def test_overrun_risk_beats_the_run_rate_on_the_real_year_end(spark):
         by_run_rate[org_id] = projected > budget
 
     def risks(rows: list[tuple]) -> dict[int, float]:
-        risk = overrun_risk.overrun_risk(table("spend", rows), table("budgets", budgets), standard_providers(spark), as_of)
-        return dict(risk.select("org_id", "overrun_probability").collect())
+        inputs = table("spend", rows), table("budgets", budgets), standard_providers(spark)
+        return dict(overrun_risk.overrun_risk(*inputs, as_of).select("org_id", "overrun_probability").collect())
 
     def brier_score(guesses: dict) -> float:
         return mean((guesses[org_id] - outcome) ** 2 for org_id, outcome in overran.items())
@@ -97,8 +99,9 @@ def test_overrun_risk_beats_the_run_rate_on_the_real_year_end(spark):
     assert brier_score(learned) < brier_score({org_id: round(risk) for org_id, risk in learned.items()})
 
 
-def test_overrun_risk_is_a_probability_for_every_budget(spark, folder):
-    risks = models.budget_overrun_risk(spark, folder).collect()
+@pytest.mark.parametrize("query", [models.budget_overrun_risk])
+def test_overrun_risk_is_a_probability_for_every_budget(folder, result):
+    risks = records_of(result)
     budgeted = f"SELECT org_id, provider, ytd FROM ({spend_sql.CURRENT_FIGURES}) WHERE annual_budget > 0"
     assert_same_rows([(row.org_id, row.provider, row.ytd) for row in risks], connect(folder).sql(budgeted).fetchall())
     assert all(0 <= row.overrun_probability <= 1 for row in risks)
@@ -131,11 +134,12 @@ def training_jobs(clusters: dict[tuple, tuple]) -> dict[int, list[str]]:
     return jobs
 
 
-def test_every_unlabelled_and_test_cluster_gets_a_known_job(spark, folder):
+@pytest.mark.parametrize("query", [models.job_label_imputation])
+def test_every_unlabelled_and_test_cluster_gets_a_known_job(folder, result):
     clusters = clusters_by_hand(folder)
-    known, predictions = training_jobs(clusters), models.job_label_imputation(spark, folder).collect()
-    expected = [(*key, split, size) for key, (split, size, _) in clusters.items() if split != "training" and known[key[0]]]
-    assert_same_rows([row[:4] for row in predictions], expected)
+    known, predictions = training_jobs(clusters), records_of(result)
+    others = [(*key, split, size) for key, (split, size, _) in clusters.items() if split != "training"]
+    assert_same_rows([row[:4] for row in predictions], [cluster for cluster in others if known[cluster[0]]])
     assert all(row.predicted_job in known[row.org_id] for row in predictions)
 
 
@@ -165,8 +169,9 @@ def distances_to_group_means(mixes: dict[tuple, np.ndarray], rows: list) -> list
     return [{group: float(((mixes[row[:2]] - centre) ** 2).sum()) for group, centre in means.items()} for row in rows]
 
 
-def test_projects_are_grouped_with_their_peers(spark, folder):
-    mixes, rows = project_mixes(folder), models.project_mix_clusters(spark, folder).collect()
+@pytest.mark.parametrize("query", [models.project_mix_clusters])
+def test_projects_are_grouped_with_their_peers(folder, result):
+    mixes, rows = project_mixes(folder), records_of(result)
     distances = distances_to_group_means(mixes, rows)
     own = [found[row.mix_group] for row, found in zip(rows, distances, strict=True)]
     assert sorted(row[:2] for row in rows) == sorted(mixes)
@@ -180,5 +185,6 @@ def test_grouping_is_repeatable_and_exact_with_more_services_than_axes(spark, sa
     export = InputTables(spark, sample_folder)["gcp_billing_export"]
     rows = project_mix.mix_groups(export, max_axes=4).collect()
     distances = distances_to_group_means(project_mixes(sample_folder), rows)
-    assert [row.distance for row in rows] == pytest.approx([d[row.mix_group] for row, d in zip(rows, distances, strict=True)])
+    own = [found[row.mix_group] for row, found in zip(rows, distances, strict=True)]
+    assert [row.distance for row in rows] == pytest.approx(own)
     assert_same_rows(project_mix.mix_groups(export.repartition(5, F.col("cost")), max_axes=4), rows)

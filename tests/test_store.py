@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from spendspark import DayRange, Store, filesystem
 from spendspark.operators import merging
@@ -34,7 +33,8 @@ def series(provider: str):
 
 @pytest.fixture(params=["written", "adopted"])
 def filled(request, store, tmp_path) -> Store:
-    rows = spend(("gcp", "2026-01-05", 1), ("gcp", "2026-02-05", 2), ("gcp", "2026-02-20", 3), ("a/b %", "2026-02-05", 4))
+    odd_name = ("a/b %", "2026-02-05", 4)
+    rows = spend(("gcp", "2026-01-05", 1), ("gcp", "2026-02-05", 2), ("gcp", "2026-02-20", 3), odd_name)
     if request.param == "written":
         store.spend.upsert(rows, SPEND_KEY)
     else:

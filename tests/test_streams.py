@@ -74,10 +74,12 @@ def test_a_late_row_moves_the_day_a_budget_was_reached(store, deliver):
 def test_an_older_run_never_undoes_a_newer_one(store, deliver):
     newer = aws_run(2, {"2026-07-11": "2"}, window=("2026-07-10", "2026-07-20"))
     older = aws_run(1, {"2026-07-09": "1", "2026-07-11": "1", "2026-07-12": "1"})
-    loads.watch_collector_runs(store, deliver("collector_runs", [newer, aws_run(3, {"2026-07-11": "n/a"})])).awaitTermination()
+    failed = aws_run(3, {"2026-07-11": "n/a"})
+    loads.watch_collector_runs(store, deliver("collector_runs", [newer, failed])).awaitTermination()
     runs = deliver("collector_runs", [older, newer])
     stop_and_resume(lambda: loads.watch_collector_runs(store, runs), store.spend, "replace")
-    assert_same_rows(store.spend.read().select("spend_date", "amount"), [(day("2026-07-09"), 1), (day("2026-07-11"), 2)])
+    spend = store.spend.read().select("spend_date", "amount")
+    assert_same_rows(spend, [(day("2026-07-09"), 1), (day("2026-07-11"), 2)])
     assert_same_rows(collector_health(store), [(1, "aws", 2, 1, newer["started_at"], 2, 3)])
     assert store.run_log.read().count() == 3
 
@@ -95,7 +97,7 @@ def test_a_watched_folder_refreshes_figures_and_alerts_once(spark, store, tmp_pa
 
     store.budgets.upsert(table("budgets", [(1, "aws", 2026, 100, "USD", 0.9)]), BUDGET_KEY)
     drop("newer.csv", {"2026-01-01": 90}, at=2)
-    stop_and_resume(start, loads, "raise_alerts")
+    stop_and_resume(start, store.outbox, "replace_where")
     drop("older.csv", {"2026-01-01": 1, "2026-01-02": 5}, at=1)
     start().awaitTermination()
     assert_same_rows(store.figures.read(), [(1, "aws", day("2026-12-31"), 0, 95, 95.0, 0.95, True)])

@@ -48,7 +48,10 @@ def test_the_document_of_two_jobs(two_jobs):
     (cloud,) = document.pop("clouds")
     assert document == {"org_id": 1, "generatedAt": "2026-08-17T06:00:00Z", "start": "2026-07-01", "end": "2026-08-02"}
     assert (cloud["cloud"], cloud["groupKind"], cloud["total"], cloud["totalGross"]) == ("gcp", "job", 311, 421)
-    assert cloud["monthly"] == [{"month": "2026-07", "cost": 271, "gross": 381}, {"month": "2026-08", "cost": 40, "gross": 40}]
+    assert cloud["monthly"] == [
+        {"month": "2026-07", "cost": 271, "gross": 381},
+        {"month": "2026-08", "cost": 40, "gross": 40},
+    ]
     assert len(cloud["daily"]) == 4
     assert cloud["groups"][0] == {
         "name": "job-a",
