@@ -93,7 +93,7 @@ def _growth_table(forecasts: DataFrame) -> DataFrame:
 
 
 def overrun_risk(spend: DataFrame, budgets: DataFrame, providers: DataFrame, as_of: date) -> DataFrame:
-    """One row per provider with spend and a budget for the year of ``as_of``. Later rows are never used.
+    """One row per provider with a budget for this year and any spend up to ``as_of``. Later rows are never used.
 
     ``trials`` says how many earlier forecasts the probability rests on. The plain forecast counts as
     one more, so that there is an answer even without any history.

@@ -113,6 +113,7 @@ def mix_groups(export: DataFrame, groups: int = 6, max_axes: int = MAX_AXES) ->
     group = _nearest(_settle(vectors, _starting_centres(vectors, axes, groups))) if axes else F.lit(1)
     members = materialize(vectors.select(*_PROJECT_KEY, group.alias("mix_group")))
     shares = mixes.join(members, _PROJECT_KEY)
+    # The two broadcasts have one row per group.
     sizes = F.broadcast(members.groupBy("mix_group").count())
     sums = shares.groupBy("mix_group", "service").agg(F.sum("share").alias("shares")).join(sizes, "mix_group")
     means = materialize(sums.select("mix_group", "service", (F.col("shares") / F.col("count")).alias("mean")))

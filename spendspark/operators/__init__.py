@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They read no clock and change no store."""
+"""Transformations from DataFrames to DataFrames. They read no clock and change no store.
+
+Most are lazy. Those that use an intermediate result twice first write it to the scratch folder.
+"""

@@ -81,56 +81,69 @@ def group_key(key: str, job_label: str = JOB_LABEL) -> Column:
     return or_empty(label_value(job_label) if kind == "job" else DIMENSIONS[kind])
 
 
-def _credit_micros(types: Sequence[str]) -> Column:
-    def add(so_far: Column, credit: Column) -> Column:
-        return so_far + F.when(credit["type"].isin(*types), to_micros(credit["amount"])).otherwise(0)
+def _is_usage() -> Column:
+    return ~F.col("cost_type").isin(*EXCLUDED_COST_TYPES)
 
-    return F.coalesce(F.aggregate("credits", F.lit(0).cast("bigint"), add), F.lit(0))
 
-
-def _with_discounts(charges: DataFrame) -> DataFrame:
-    return charges.withColumns(
-        {"committed": _credit_micros(COMMITTED_USE_CREDITS), "savings": _credit_micros(OTHER_SAVINGS)}
-    )
-
-
-def charges(export: DataFrame) -> DataFrame:
-    """The export's usage rows, with ``usage_date`` and their list and net price in millionths."""
-    return export.where(~F.col("cost_type").isin(*EXCLUDED_COST_TYPES)).withColumns(
-        {
-            "usage_date": billing_day(),
-            "gross_micros": to_micros("cost"),
-            "net_micros": to_micros("cost") + _credit_micros(COMMITTED_USE_CREDITS + OTHER_SAVINGS),
-        }
-    )
-
-
-def dated_charges(export: DataFrame, window: DayRange | None = None, zone: str = BILLING_ZONE) -> DataFrame:
-    """The ``charges`` that have a time, within ``window`` if given. Its days are those of ``zone``."""
-    dated = window.holds_instant("usage_start_time", zone) if window else F.isnotnull("usage_start_time")
-    return charges(export.where(dated))
+def _micros_if(credit: Column, types: Sequence[str]) -> Column:
+    return F.when(credit["type"].isin(*types), to_micros(credit["amount"])).otherwise(0)
 
 
 def net_cost(export: DataFrame) -> DataFrame:
     """Every charge with its billing day, list price, both kinds of discount and net price."""
-    return _with_discounts(charges(export)).select(
+
+    def discount(types: Sequence[str]) -> Column:
+        nothing = F.lit(0).cast("bigint")
+        summed = F.aggregate("credits", nothing, lambda so_far, credit: so_far + _micros_if(credit, types))
+        return F.coalesce(summed, nothing)
+
+    priced = export.where(_is_usage()).withColumns(
+        {"listed": to_micros("cost"), "committed": discount(COMMITTED_USE_CREDITS), "savings": discount(OTHER_SAVINGS)}
+    )
+    return priced.select(
         "org_id",
         "usage_start_time",
-        "usage_date",
+        billing_day().alias("usage_date"),
         F.col("project.id").alias("project_id"),
         F.col("service.description").alias("service"),
         F.col("sku.description").alias("sku"),
-        from_micros("gross_micros").alias("gross"),
+        from_micros("listed").alias("gross"),
         from_micros("committed").alias("committed_credits"),
         from_micros("savings").alias("other_savings"),
-        from_micros(F.col("gross_micros") + F.col("committed") + F.col("savings")).alias("net"),
+        from_micros(F.col("listed") + F.col("committed") + F.col("savings")).alias("net"),
+    )
+
+
+def cost_lines(export: DataFrame) -> DataFrame:
+    """The export's charges, ready to be summed: ``gross_micros``, ``net_micros`` and ``charge_count``.
+
+    A charge becomes one line per credit, and at least one; its cost and its count are on the first.
+    Unlike a sum over each row's list of credits, this keeps scan and aggregation in one piece of
+    generated code.
+    """
+    is_first = F.coalesce("credit_index", F.lit(0)) == 0
+    gross = F.when(is_first, to_micros("cost")).otherwise(0)
+    lines = export.where(_is_usage()).select("*", F.posexplode_outer("credits").alias("credit_index", "credit"))
+    return lines.withColumns(
+        {
+            "usage_date": billing_day(),
+            "charge_count": is_first.cast("int"),
+            "gross_micros": gross,
+            "net_micros": gross + _micros_if(F.col("credit"), COMMITTED_USE_CREDITS + OTHER_SAVINGS),
+        }
     )
 
 
+def dated_lines(export: DataFrame, window: DayRange | None = None, zone: str = BILLING_ZONE) -> DataFrame:
+    """The ``cost_lines`` that have a time, within ``window`` if given. Its days are those of ``zone``."""
+    dated = window.holds_instant("usage_start_time", zone) if window else F.isnotnull("usage_start_time")
+    return cost_lines(export.where(dated))
+
+
 def daily_spend(export: DataFrame, window: DayRange | None = None, zone: str = BILLING_ZONE) -> DataFrame:
     """Net cost per billing day and service, as rows of the spend table."""
     return (
-        dated_charges(export, window, zone)
+        dated_lines(export, window, zone)
         .groupBy("org_id", F.col("usage_date").alias("spend_date"), group_key("service").alias("service"))
         .agg(sum_micros("net_micros").alias("amount"))
         .withColumns({"provider": F.lit("gcp"), "currency": F.lit(USD)})
@@ -140,7 +153,7 @@ def daily_spend(export: DataFrame, window: DayRange | None = None, zone: str = B
 
 def daily_consumption(export: DataFrame, window: DayRange | None = None) -> DataFrame:
     """Each organisation's net cost per billing day."""
-    return dated_charges(export, window).groupBy("org_id", "usage_date").agg(sum_micros("net_micros").alias("amount"))
+    return dated_lines(export, window).groupBy("org_id", "usage_date").agg(sum_micros("net_micros").alias("amount"))
 
 
 def cost_breakdown(
@@ -158,7 +171,7 @@ def cost_breakdown(
     """
     keys = key_columns(group_by)
     rows = (
-        dated_charges(export.where(where.condition()), window, zone)
+        dated_lines(export.where(where.condition()), window, zone)
         .groupBy("org_id", "usage_date", *(group_key(key, job_label).alias(name) for name, key in keys.items()))
         .agg(sum_micros("net_micros").alias("amount"), sum_micros("gross_micros").alias("gross"))
         .select(
@@ -178,33 +191,28 @@ def filtered_service_costs(export: DataFrame, filters: Mapping[str, GcpFilter])
     """Cost per service for each named filter, from one scan. A charge counts for each filter it passes."""
     passed = F.array(*(F.when(where.condition(), name) for name, where in filters.items()))
     return (
-        charges(export.withColumn("filter_name", F.explode(passed)).where(F.isnotnull("filter_name")))
+        cost_lines(export.withColumn("filter_name", F.explode(passed)).where(F.isnotnull("filter_name")))
         .groupBy("org_id", "filter_name", group_key("service").alias("service"))
         .agg(
             sum_micros("net_micros").alias("net"),
             sum_micros("gross_micros").alias("gross"),
-            F.count("*").alias("row_count"),
+            F.sum("charge_count").alias("row_count"),
         )
     )
 
 
 def monthly_statement(export: DataFrame, window: DayRange | None = None) -> DataFrame:
     """Per month and service: list cost, both kinds of discount, subtotal and discount rate."""
-    sums = (
-        _with_discounts(dated_charges(export, window))
+    return (
+        dated_lines(export, window)
         .groupBy("org_id", month_of("usage_date").alias("month_start"), group_key("service").alias("service"))
-        .agg(*(F.sum(name).alias(name) for name in ("gross_micros", "committed", "savings")))
-    )
-    discounts = F.col("committed") + F.col("savings")
-    return sums.select(
-        "org_id",
-        "month_start",
-        "service",
-        from_micros("gross_micros").alias("cost"),
-        from_micros("committed").alias("committed_credits"),
-        from_micros("savings").alias("other_savings"),
-        from_micros(F.col("gross_micros") + discounts).alias("subtotal"),
-        F.coalesce(share(-discounts, "gross_micros"), F.lit(0.0)).alias("discount_rate"),
+        .agg(
+            sum_micros("gross_micros").alias("cost"),
+            sum_micros(_micros_if(F.col("credit"), COMMITTED_USE_CREDITS)).alias("committed_credits"),
+            sum_micros(_micros_if(F.col("credit"), OTHER_SAVINGS)).alias("other_savings"),
+            sum_micros("net_micros").alias("subtotal"),
+        )
+        .withColumn("discount_rate", F.zeroifnull(share(F.col("cost") - F.col("subtotal"), "cost")))
     )
 
 
@@ -212,7 +220,7 @@ def cost_movers(export: DataFrame, limit: int = 10) -> DataFrame:
     """The project and service pairs whose net cost moved most from one billed month to the next."""
     month_key, pair = ["org_id", "month_start"], ["project_id", "service"]
     monthly = (
-        dated_charges(export)
+        dated_lines(export)
         .groupBy(
             "org_id",
             month_of("usage_date").alias("billed_month"),

@@ -15,7 +15,7 @@ from spendspark.functions.columns import ColumnLike
 from spendspark.functions.money import money, sum_money
 from spendspark.scratch import materialize
 
-# The most tasks that share one group in ``with_group_totals``.
+# The most tasks that share one group in ``with_group_totals``; a power of two.
 SALTS = 1024
 
 
@@ -65,6 +65,8 @@ def with_group_totals(
 
     ``detail`` names the columns that tell a group's rows apart; their hash salts the group.
     ``combine`` may be another aggregate that can be applied to its own results, such as ``max``.
+    ``rows`` is read twice. Spark shares its last shuffle only if both readers need the same columns,
+    so materialize it otherwise.
     """
     piece = [*group, "_salt"]
     salted = rows.withColumn("_salt", F.xxhash64(*group, *detail).bitwiseAND(SALTS - 1))

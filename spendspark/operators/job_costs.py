@@ -15,15 +15,15 @@ from spendspark.scratch import materialize
 _JOB_KEY = ["org_id", "job"]
 
 
-def _with_job(charges: DataFrame, job_label: str) -> DataFrame:
-    return charges.withColumns({"job": gcp.group_key("job", job_label), "project_id": gcp.group_key("project")})
+def _with_job(lines: DataFrame, job_label: str) -> DataFrame:
+    return lines.withColumns({"job": gcp.group_key("job", job_label), "project_id": gcp.group_key("project")})
 
 
 def role_split(export: DataFrame, job_label: str = JOB_LABEL, role_label: str = "node_role") -> DataFrame:
     """Each job's net and list cost per node role and SKU, with its share of the job."""
     role, sku = gcp.group_key(f"label:{role_label}"), gcp.group_key("sku")
     parts = materialize(
-        _with_job(gcp.charges(export), job_label)
+        _with_job(gcp.cost_lines(export), job_label)
         .where(F.col("job") != "")
         .groupBy(*_JOB_KEY, role.alias("node_role"), sku.alias("sku"))
         .agg(sum_micros("net_micros").alias("net"), sum_micros("gross_micros").alias("gross"))
@@ -41,14 +41,14 @@ def run_costs(export: DataFrame, job_label: str = JOB_LABEL) -> DataFrame:
     track = [*_JOB_KEY, "project_id"]
     # No such pause fits within a clock hour, so the window needs only one row for each.
     hours = (
-        _with_job(gcp.dated_charges(export), job_label)
+        _with_job(gcp.dated_lines(export), job_label)
         .where(F.col("job") != "")
         .groupBy(*track, hour_number("usage_start_time").alias("hour"))
         .agg(
             F.min("usage_start_time").alias("first_usage"),
             F.max("usage_start_time").alias("last_usage"),
             F.sum("net_micros").alias("net_micros"),
-            F.count("*").alias("row_count"),
+            F.sum("charge_count").alias("row_count"),
         )
     )
     in_order = Window.partitionBy(*track).orderBy("hour")
@@ -76,7 +76,7 @@ def allocate_unlabelled(export: DataFrame, job_label: str = JOB_LABEL) -> DataFr
     """
     project_month = ["org_id", "month_start", "project_id"]
     sums = (
-        _with_job(gcp.dated_charges(export), job_label)
+        _with_job(gcp.dated_lines(export), job_label)
         .withColumn("month_start", month_of("usage_date"))
         .groupBy(*project_month, "job")
         .agg(F.sum("net_micros").alias("micros"))
@@ -99,7 +99,7 @@ def project_pools(export: DataFrame, job_label: str = JOB_LABEL) -> DataFrame:
     search for components runs on projects alone.
     """
     usage = materialize(
-        _with_job(gcp.charges(export), job_label)
+        _with_job(gcp.cost_lines(export), job_label)
         .where(F.col("project_id") != "")
         .groupBy(*_JOB_KEY, "project_id")
         .agg(F.sum("net_micros").alias("micros"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.functions.dates import daily_run_start, day_of, month_of
-from spendspark.functions.money import sum_micros, sum_money
+from spendspark.functions.money import sum_micros, sum_money, total
 from spendspark.operators import aws, gcp
 from spendspark.schemas import SERIES_KEY
 
@@ -18,8 +18,9 @@ PERCENTILE_ACCURACY = 1000
 
 def cost_drift(gcp_export: DataFrame, aws_items: DataFrame) -> DataFrame:
     """Each month's cost when it closed, at the last daily run that restated it, and in the end."""
-    gcp_rows = gcp.dated_charges(gcp_export).select("org_id", "usage_date", "export_time", "net_micros")
-    aws_rows = aws.select_items(aws_items).select("org_id", day_of("usage_start_time"), "posted_at", "unblended_cost")
+    gcp_rows = gcp.dated_lines(gcp_export).select("org_id", "usage_date", "export_time", "net_micros", "charge_count")
+    consumed = aws.select_items(aws_items)
+    aws_rows = consumed.select("org_id", day_of("usage_start_time"), "posted_at", "unblended_cost", F.lit(1))
     return _drift(gcp_rows, "gcp", sum_micros).unionByName(_drift(aws_rows, "aws", sum_money))
 
 
@@ -28,7 +29,7 @@ def _drift(rows: DataFrame, provider: str, add_up: Callable[..., Column]) -> Dat
     by_close = F.col("arrived_at") < daily_run_start(next_month)
     restated = F.col("arrived_at") < daily_run_start(F.last_day(next_month))
     return (
-        rows.toDF("org_id", "usage_date", "arrived_at", "amount")
+        rows.toDF("org_id", "usage_date", "arrived_at", "amount", "row_count")
         .withColumns({"provider": F.lit(provider), "month_start": month_of("usage_date")})
         .groupBy(*SERIES_KEY, "month_start")
         .agg(
@@ -36,7 +37,7 @@ def _drift(rows: DataFrame, provider: str, add_up: Callable[..., Column]) -> Dat
             add_up("amount", by_close).alias("at_close"),
             add_up("amount", restated).alias("at_last_restatement"),
             add_up("amount", ~restated).alias("missed_amount"),
-            F.count_if(~restated).alias("missed_rows"),
+            total("row_count", ~restated).alias("missed_rows"),
         )
     )
 

@@ -29,7 +29,8 @@ def stream_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF)
     profiles = load_default_profiles(tables["csv_profiles"], store.providers)
     stream = loads.watch_dropped_files(store, tables.stream("csv_files"), profiles=profiles, report_date=lambda: as_of)
     stream.awaitTermination()
-    if not store.figures.folders_in_use():
+    # Without any file there is no batch, but the stored spend still has figures.
+    if store.figures.read().isEmpty():
         refresh_figures(store, as_of)
     return store.figures.read().drop("as_of")
 

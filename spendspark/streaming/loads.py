@@ -48,7 +48,7 @@ def watch_collector_runs(store: Store, runs: DataFrame, every: str | None = None
     """Apply collector runs as they are saved, in any order. See ``plans.collection.collector_health``."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        unseen = materialize(batch).join(store.run_log.read(), "run_id", "left_anti")
+        unseen = materialize(batch.join(store.run_log.read(), "run_id", "left_anti"))
         collect_runs(store, unseen, incremental=True)
 
     return start_stream(runs, store, "collector_runs", handle, every)

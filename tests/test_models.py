@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spendspark import InputTables
 from spendspark.models import job_labels, level_shifts, nowcast, overrun_risk, project_mix, seasonal
 from spendspark.operators.providers import standard_providers
-from spendspark.queries import gcp_sql, models, spend_sql
+from spendspark.queries import budgets_sql, gcp_sql, models, spend_sql
 from tests.building import charge, day, days, instant, table
 from tests.comparison import assert_same_rows, connect, records_of
 
@@ -102,7 +102,10 @@ def test_overrun_risk_beats_the_run_rate_on_the_real_year_end(spark):
 @pytest.mark.parametrize("query", [models.budget_overrun_risk])
 def test_overrun_risk_is_a_probability_for_every_budget(folder, result):
     risks = records_of(result)
-    budgeted = f"SELECT org_id, provider, ytd FROM ({spend_sql.CURRENT_FIGURES}) WHERE annual_budget > 0"
+    budgeted = f"""
+        SELECT org_id, provider, ytd FROM ({budgets_sql.CURRENT_FIGURES})
+        SEMI JOIN (FROM spend WHERE spend_date <= DATE '2026-08-17') USING (org_id, provider)
+        WHERE annual_budget > 0"""
     assert_same_rows([(row.org_id, row.provider, row.ytd) for row in risks], connect(folder).sql(budgeted).fetchall())
     assert all(0 <= row.overrun_probability <= 1 for row in risks)
     assert all(row.overrun_probability == 1 for row in risks if row.ytd > row.annual_budget)

@@ -81,6 +81,12 @@ def test_a_change_that_stops_before_its_marker_is_not_seen(filled):
     assert amounts(filled) == [3, 4, 7, 8]
 
 
+def test_replaced_editions_are_no_longer_in_use(store):
+    for amount in (1, 2):
+        store.spend.upsert(spend(("gcp", "2026-01-05", amount)), SPEND_KEY)
+    assert store.spend.folders_in_use() == [current_edition(store.spark, store.spend.path).folder]
+
+
 def test_a_table_in_use_adopts_nothing(filled):
     with pytest.raises(ValueError, match="in use"):
         filled.spend.adopt("elsewhere")
