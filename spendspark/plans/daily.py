@@ -23,15 +23,18 @@ def daily_update(
 ) -> DataFrame:
     """Bring the spend table up to ``run_date``, publish from it and fill the outbox.
 
-    Dashboards go to ``<output>/dashboards`` and the report to ``<output>/report``. A provider without
-    input, or with only failed runs, keeps its rows and stops no other; ``store.run_log`` tells why runs
-    failed. Every step replaces what it wrote before, so after a stop the update is simply run again.
-    Returns each provider's key figures.
+    GCP spend is derived again for last month and this one, and the collector runs that are new to the
+    store are applied. A provider without input, or with only failed runs, keeps its rows and stops no
+    other; ``store.run_log`` tells why runs failed. Dashboards go to ``<output>/dashboards`` and the report
+    to ``<output>/report``.
+
+    Every step replaces what it wrote before, so after a stop the update is simply run again. Returns each
+    provider's key figures.
     """
     if gcp_export is not None:
         restate(store, DayRange.restated_on(run_date), gcp_export=gcp_export)
     if collector_runs is not None:
-        collect_runs(store, collector_runs)
+        collect_runs(store, collector_runs, incremental=True)
 
     generated_at = datetime.combine(run_date, time(DAILY_RUN_HOUR), timezone.utc)
     publish_dashboards(store, run_date, generated_at, f"{output}/dashboards")

@@ -15,6 +15,7 @@ from spendspark.functions.money import sum_money
 from spendspark.operators import merging
 from spendspark.operators.grouping import union_all
 from spendspark.operators.merging import Change
+from spendspark.scratch import materialize
 from spendspark.sinks.editions import Edition, current_edition, edition_after, edition_folder
 from spendspark.sources.tables import empty_table
 
@@ -188,3 +189,14 @@ class Log:
         if not filesystem.exists(self.spark, self.path):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+
+    def unlisted(self, inputs: DataFrame, key: Sequence[str], made_at: str) -> DataFrame:
+        """The rows of ``inputs`` whose ``key`` the log does not have yet.
+
+        They are found by their keys alone. The earliest ``made_at`` among them then bounds the scan, so
+        that the bulky columns of older inputs are not read at all.
+        """
+        found = materialize(inputs.select(*dict.fromkeys([*key, made_at])).join(self.read(), list(key), "left_anti"))
+        earliest = found.agg(F.min(F.unix_micros(made_at))).first()[0]
+        recent = inputs.where(F.col(made_at) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        return recent.join(found, list(key), "left_semi")

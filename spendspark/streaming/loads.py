@@ -11,7 +11,6 @@ from spendspark.functions.money import USD
 from spendspark.plans.budgeting import refresh_figures
 from spendspark.plans.collection import collect_runs
 from spendspark.plans.csv_loads import ingest_dropped_files
-from spendspark.scratch import materialize
 from spendspark.sinks.store import Store
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
 from spendspark.streaming.batches import start_stream
@@ -48,7 +47,6 @@ def watch_collector_runs(store: Store, runs: DataFrame, every: str | None = None
     """Apply collector runs as they are saved, in any order. See ``plans.collection.collector_health``."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        unseen = materialize(batch.join(store.run_log.read(), "run_id", "left_anti"))
-        collect_runs(store, unseen, incremental=True)
+        collect_runs(store, batch, incremental=True)
 
     return start_stream(runs, store, "collector_runs", handle, every)
