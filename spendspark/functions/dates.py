@@ -27,6 +27,13 @@ def shift_month(day: date, months: int) -> date:
     return date(year, month + 1, 1)
 
 
+def checked_period(period: str | None) -> str:
+    """``period`` itself, if it is a month written as YYYY-MM."""
+    if not re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", period or ""):
+        raise ValueError(f"a period must be a month written as YYYY-MM, not {period!r}")
+    return period
+
+
 def snapshot_dates(as_of: date) -> list[date]:
     """The end of each earlier month of the year, and then ``as_of`` itself."""
     return [date(as_of.year, month, 1) - timedelta(days=1) for month in range(2, as_of.month + 1)] + [as_of]
@@ -46,9 +53,7 @@ class DayRange:
     @classmethod
     def month(cls, period: str | None) -> "DayRange":
         """The month written as YYYY-MM."""
-        if not re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", period or ""):
-            raise ValueError(f"a period must be a month written as YYYY-MM, not {period!r}")
-        start = date.fromisoformat(f"{period}-01")
+        start = date.fromisoformat(f"{checked_period(period)}-01")
         return cls(start, shift_month(start, 1))
 
     @classmethod

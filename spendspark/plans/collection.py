@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendspark.concurrency import side_by_side
 from spendspark.functions.dates import month_of
 from spendspark.functions.money import sum_money, total
 from spendspark.operators.aws import DEFAULT_METRIC
@@ -59,16 +60,11 @@ def collect_runs(
         claims = materialize(_claims(entries))
         if incremental:
             claims = not_outdated(claims, store.last_runs.read_around(claims), DAY_KEY, RUN_ORDER)
-            store.last_runs.upsert(claims, DAY_KEY)
-        won = claims.select("run_id", F.col("spend_date").alias("period"))
-        rows = entries.withColumn("period", _period()).join(won, ["run_id", "period"], "left_semi")
-        change = store.spend.replace(
-            materialize(rows.select(*SPEND_COLUMNS)),
-            claims.select(*DAY_KEY),
-            only=~F.col("provider").isin(*UPSERTING) | (F.col("service") == ""),
-            compare={"spend_date": _period()},
-        )
-        changes = store.collection_log.append(_change_counts(change))
+            changes, _ = side_by_side(
+                store.spark, lambda: _apply(store, entries, claims), lambda: store.last_runs.upsert(claims, DAY_KEY)
+            )
+        else:
+            changes = _apply(store, entries, claims)
         return CollectionReport(store.run_log.append(run_outcomes(entries)), changes)
 
 
@@ -123,6 +119,19 @@ def _claims(entries: DataFrame) -> DataFrame:
     return last_per_key(covers.select(*RUN_COLUMNS, F.explode(periods).alias("spend_date")), DAY_KEY, RUN_ORDER)
 
 
+def _apply(store: Store, entries: DataFrame, claims: DataFrame) -> DataFrame:
+    """Give each claimed period the rows of the run that holds it, and log what that changed."""
+    held = claims.select("run_id", F.col("spend_date").alias("period"))
+    rows = entries.withColumn("period", _period()).join(held, ["run_id", "period"], "left_semi")
+    change = store.spend.replace(
+        materialize(rows.select(*SPEND_COLUMNS)),
+        claims.select(*DAY_KEY),
+        only=~F.col("provider").isin(*UPSERTING) | (F.col("service") == ""),
+        compare={"spend_date": _period()},
+    )
+    return store.collection_log.append(_change_counts(change))
+
+
 def _change_counts(change: Change) -> DataFrame:
     """The net effect of all runs. An upserted day that was stored counts as updated, not as removed and added."""
     moved = union_all([change.removed.withColumn("old", F.lit(1)), change.added.withColumn("new", F.lit(1))])

@@ -4,6 +4,7 @@ from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
 
+from spendspark.concurrency import side_by_side
 from spendspark.functions.dates import DAILY_RUN_HOUR, DayRange
 from spendspark.operators.budgets import key_figures
 from spendspark.plans.budgeting import raise_alerts, stored_outlook
@@ -37,8 +38,16 @@ def daily_update(
         collect_runs(store, collector_runs, incremental=True)
 
     generated_at = datetime.combine(run_date, time(DAILY_RUN_HOUR), timezone.utc)
-    publish_dashboards(store, run_date, generated_at, f"{output}/dashboards")
-    outlook = materialize(stored_outlook(store, run_date).drop("currency", "monthly_actuals"))
-    publish_report(store, run_date, f"{output}/report", outlook)
-    raise_alerts(store, run_date, outlook)
+    _, figures = side_by_side(
+        store.spark,
+        lambda: publish_dashboards(store, run_date, generated_at, f"{output}/dashboards"),
+        lambda: _report_and_alert(store, run_date, f"{output}/report"),
+    )
+    return figures
+
+
+def _report_and_alert(store: Store, as_of: date, output: str) -> DataFrame:
+    outlook = materialize(stored_outlook(store, as_of).drop("currency", "monthly_actuals"))
+    publish_report(store, as_of, output, outlook)
+    raise_alerts(store, as_of, outlook)
     return key_figures(outlook, "stored_rows")

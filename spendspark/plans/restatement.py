@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendspark.concurrency import side_by_side
 from spendspark.functions.dates import DayRange, daily_run_start
 from spendspark.operators import aws, gcp
 from spendspark.operators.grouping import union_all
@@ -39,7 +40,10 @@ def restate(
     if not derived:
         raise ValueError("give the GCP export, the AWS line items or both")
     with scratch_scope(store.spark):
-        change = store.spend.replace_range(materialize(union_all(derived)), materialize(union_all(series)), window)
+        fresh, scope = side_by_side(
+            store.spark, lambda: materialize(union_all(derived)), lambda: materialize(union_all(series))
+        )
+        change = store.spend.replace_range(fresh, scope, window)
         return store.restatement_log.append(replacement_counts(change.removed, change.added))
 
 

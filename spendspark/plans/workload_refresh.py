@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendspark.concurrency import side_by_side
 from spendspark.functions.dates import DayRange
 from spendspark.functions.labels import JOB_LABEL
 from spendspark.operators import workload_views
@@ -74,8 +75,11 @@ def store_workloads(
     tallies = []
     with scratch_scope(store.spark):
         if views:
-            fresh = materialize(compact_items(union_all(view.rows for view in views), items_per_day))
-            scope = materialize(union_all(view.scope() for view in views))
+            fresh, scope = side_by_side(
+                store.spark,
+                lambda: materialize(compact_items(union_all(view.rows for view in views), items_per_day)),
+                lambda: materialize(union_all(view.scope() for view in views)),
+            )
             if window:
                 store.workloads.replace_range(fresh, scope, window)
             else:

@@ -51,7 +51,8 @@ class Table:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall into."""
-        return self._read(self._edition(), self._partitions_of(rows))
+        edition = self._edition()
+        return self._read(edition, self._partitions_of(rows) if edition.number else set())
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Change:
         """Let each of ``rows`` replace all stored rows with its key, or be added."""
@@ -196,6 +197,8 @@ class Log:
         They are found by their keys alone. The earliest ``made_at`` among them then bounds the scan, so
         that the bulky columns of older inputs are not read at all.
         """
+        if not filesystem.exists(self.spark, self.path):
+            return inputs
         found = materialize(inputs.select(*dict.fromkeys([*key, made_at])).join(self.read(), list(key), "left_anti"))
         earliest = found.agg(F.min(F.unix_micros(made_at))).first()[0]
         recent = inputs.where(F.col(made_at) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))

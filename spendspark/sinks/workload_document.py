@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendspark.concurrency import side_by_side
 from spendspark.functions.columns import ColumnLike, as_column, ordered_list, part_of, record
 from spendspark.functions.money import USD, money
 from spendspark.operators import workloads
@@ -56,6 +57,11 @@ def _cloud(views: Sequence[View], position: Column) -> Column:
     )
 
 
+def _breakdowns(rows: DataFrame) -> DataFrame:
+    items = ordered_list(record(name="item", cost=_figure("cost")), "item_rank")
+    return materialize(workloads.top_items(rows).groupBy(*GROUP_KEY, "grain").agg(items.alias("breakdown")))
+
+
 def workload_documents(
     rows: DataFrame,
     generated_at: datetime,
@@ -69,14 +75,12 @@ def workload_documents(
     """
     names = [view.name for view in views]
     rows = rows.where(F.col("view_name").isin(names))
-    item = record(name="item", cost=_figure("cost"))
-    breakdowns = materialize(
-        workloads.top_items(rows).groupBy(*GROUP_KEY, "grain").agg(ordered_list(item, "item_rank").alias("breakdown"))
+    groups, breakdowns = side_by_side(
+        rows.sparkSession, lambda: workloads.rank_groups(workloads.group_summary(rows)), lambda: _breakdowns(rows)
     )
     groups_before = F.nullifzero((part_of("group_rank", groups_per_document) - 1) * groups_per_document)
     group_lists = (
-        workloads.rank_groups(workloads.group_summary(rows))
-        .join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
+        groups.join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
         .groupBy(*VIEW_KEY, groups_before.alias("groupsBefore"))
         .agg(ordered_list(_group(), "group_rank").alias("groups"))
     )

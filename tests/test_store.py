@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from spendspark import DayRange, Store, filesystem
+from spendspark.concurrency import side_by_side
 from spendspark.operators import merging
 from spendspark.schemas import SPEND_KEY
 from spendspark.scratch import materialize, scratch_scope, shared_folder
@@ -119,6 +120,16 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.count() == 1
 
 
+def test_steps_side_by_side_share_the_scope_and_all_end_before_an_error(spark):
+    def stop() -> None:
+        raise Stopped
+
+    written = []
+    with pytest.raises(Stopped), scratch_scope(spark):
+        side_by_side(spark, stop, lambda: written.extend(materialize(spark.range(1)).inputFiles()))
+    assert written and not Path(urlparse(written[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
