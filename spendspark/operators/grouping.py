@@ -39,18 +39,25 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], rank: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], rank: str, copies: str | None = None
+) -> DataFrame:
     """Number all rows of each group from 1, in the column ``rank``.
 
     Range partitioning cuts large groups into ordered slices. Each slice is numbered on its own and
     shifted by the size of the slices before it. The slices are written out first, because their
     bounds come from a sample and must be the same for counting and for numbering.
+
+    Equal rows cannot be cut apart, so count them first and name that count in ``copies``. A row then
+    gets the number of its last copy.
     """
-    piece = [*group, "_slice"]
+    piece, weight = [*group, "_slice"], F.col(copies) if copies else F.lit(1)
     sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    through_slice = F.sum("count").over(Window.partitionBy(*group).orderBy("_slice"))
-    offsets = sliced.groupBy(*piece).count().select(*piece, (through_slice - F.col("count")).alias("_offset"))
-    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    sizes = sliced.groupBy(*piece).agg(F.sum(weight).alias("_size"))
+    through_slice = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
+    offsets = sizes.select(*piece, (through_slice - F.col("_size")).alias("_offset"))
+    in_slice = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.col("_offset") + F.sum(weight).over(in_slice)
     return sliced.join(offsets, piece).select(*rows.columns, position.cast("int").alias(rank))
 
 

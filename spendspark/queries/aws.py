@@ -17,12 +17,18 @@ def _items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aws_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """All line items as spend rows: consumption per day, service and currency."""
+    """All line items as spend rows: consumption per day, service and currency.
+
+    This is what a restatement would store, without touching the store.
+    """
     return aws.daily_spend(_items(spark, folder))
 
 
 def aws_cost_breakdown(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """This year's consumption by day, service and usage type, as read back from its CSV export."""
+    """This year's consumption by day, service and usage type, as read back from its CSV export.
+
+    Credits and refunds are left out, so the answer is what was used and not what was paid.
+    """
     year = DayRange.year_to_date(as_of)
     exported = export_aws_costs(
         _items(spark, folder), scratch_path(spark), start=year.start, end=year.end, group_by=["SERVICE", "USAGE_TYPE"]
@@ -32,7 +38,10 @@ def aws_cost_breakdown(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 
 def aws_cost_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cost per service of four teams' production and test environments in four regions."""
+    """Monthly cost per service of four teams' production and test environments in four regions.
+
+    It shows how tag and dimension filters combine: every filter must hold, with any one of its values.
+    """
     where = aws.AwsFilter(
         tags={"team": ["platform", "release", "storage", "network"], "environment": ["prod", "test"]},
         dimensions={"REGION": ["north-1", "north-2", "coast-1", "plains-3"]},
@@ -43,33 +52,51 @@ def aws_cost_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def aws_hourly_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """Usage quantities by hour, instance type and region."""
+    """Usage quantities by hour, instance type and region.
+
+    At this grain single test runs can be told apart, with their size and length.
+    """
     hours = aws.cost_breakdown(_items(spark, folder), None, ["INSTANCE_TYPE", "REGION"], "HOURLY", "UsageQuantity")
     named = hours.rows.withColumnsRenamed({"period_start": "hour_start", "unit": "usage_unit", "amount": "quantity"})
     return named.select("org_id", "hour_start", "instance_type", "region", "usage_unit", "quantity")
 
 
 def breakdown_shares(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals and shares by record type and service, credits and refunds included."""
+    """Totals and shares by record type and service, credits and refunds included.
+
+    In accounts that run on credits the grand total is near zero, and shares are then taken of all money that moved.
+    """
     keys = ["RECORD_TYPE", "SERVICE"]
     return breakdowns.shares(aws.cost_breakdown(_items(spark, folder), None, keys, "MONTHLY", where=aws.EVERYTHING))
 
 
 def aws_tag_values(spark: SparkSession, folder: str) -> DataFrame:
-    """All tag keys in use, with their values."""
+    """All tag keys in use, with their values.
+
+    These are what cost can be filtered and grouped by. The value '' stands for line items without the tag.
+    """
     return aws.tag_values(_items(spark, folder))
 
 
 def aws_tag_chargeback(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly amortized cost per team and division, with what is untagged."""
+    """Monthly amortized cost per team and division, with what is untagged.
+
+    Amortized cost spreads prepaid commitments over their use, so no team is charged for buying one.
+    """
     return aws.chargeback(_items(spark, folder), {"team": "TAG:team", "division": "COST_CATEGORY:Division"})
 
 
 def aws_metric_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """The five cost metrics side by side, per account and month."""
+    """The five cost metrics side by side, per account and month.
+
+    Where they agree, no reservations or discounts are in play and it does not matter which one a report uses.
+    """
     return aws.metric_comparison(_items(spark, folder))
 
 
 def aws_credit_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """What each account consumed each month, what credits covered and what was paid."""
+    """What each account consumed each month, what credits covered and what was paid.
+
+    It shows what the bill would be if the credits ended.
+    """
     return aws.credit_coverage(_items(spark, folder))

@@ -14,7 +14,11 @@ from spendspark.sources.tables import InputTables
 
 
 def spend_metrics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each provider's unit, month and year to date, and daily averages of this month and the last."""
+    """Each provider's unit, month and year to date, and daily averages of this month and the last.
+
+    These are the figures at the top of every report. The month's average is over the days that have rows, so a bill
+    that lags does not lower it.
+    """
     return outlook(spark, folder, as_of).select(
         *SERIES_KEY,
         "currency",
@@ -27,7 +31,11 @@ def spend_metrics(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
 
 
 def spend_run_rate(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Where each provider's month and year will end at the current rates."""
+    """Where each provider's month and year will end at the current rates.
+
+    The month is projected from its own days. The year is projected from all of its days so far, which one odd week
+    hardly moves.
+    """
     tables = InputTables(spark, folder)
     return metrics.provider_metrics(tables["spend"], tables["providers"], as_of).select(
         *SERIES_KEY,
@@ -42,7 +50,11 @@ def spend_run_rate(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 
 def budget_projection(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Which providers will overrun this year's budget."""
+    """Which providers will overrun this year's budget.
+
+    A provider alerts once its projected year reaches the threshold share of its budget, long before the money is
+    gone. Without a budget, the columns after ``ytd`` are null.
+    """
     return outlook(spark, folder, as_of).select(
         *SERIES_KEY,
         "ytd",
@@ -56,7 +68,11 @@ def budget_projection(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 
 def budget_runway(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """How long each budget lasts at the year's daily rate, and the day it runs out."""
+    """How long each budget lasts at the year's daily rate, and the day it runs out.
+
+    ``status`` is already_spent, at_risk if it runs out before 31 December, ok, or no_burn if nothing has been
+    spent.
+    """
     budgeted = outlook(spark, folder, as_of).where(F.isnotnull("annual_budget"))
     return budgeted.select(
         *SERIES_KEY, "days_until_budget_exhausted", "months_until_budget_exhausted", "budget_exhausted_date", "status"
@@ -64,7 +80,11 @@ def budget_runway(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
 
 
 def monthly_snapshots(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each provider's figures as they stood at every month-end of the year, and now."""
+    """Each provider's figures as they stood at every month-end of the year, and now.
+
+    They are computed from today's table, so they include corrections that came later. Use them to see how the
+    outlook developed.
+    """
     return outlook(spark, folder, as_of, snapshots=True).select(
         *SNAPSHOT_KEY,
         month_label("as_of").alias("label"),
@@ -80,23 +100,35 @@ def monthly_snapshots(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 
 def portfolio_totals(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each organisation's dollar totals and number of alerts, at every month-end of the year and now."""
+    """Each organisation's dollar totals and number of alerts, at every month-end of the year and now.
+
+    A provider measured in another unit, such as gigabytes, counts for the alerts but is kept out of the sums.
+    """
     return metrics.portfolio_totals(outlook(spark, folder, as_of, snapshots=True))
 
 
 def budget_alert_digest(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The outbox after a budget check: one message for each organisation with an alert."""
+    """The outbox after a budget check: one message for each organisation with an alert.
+
+    Messages are ready for a chat webhook. Delivering them is left to whatever reads the outbox.
+    """
     return raise_alerts(trial_store(InputTables(spark, folder), "spend", "budgets"), as_of)
 
 
 def budget_alert_history(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The stretches of this year during which each provider was alerting."""
+    """The stretches of this year during which each provider was alerting.
+
+    It shows whether an alert is new or long-standing, and whether a threshold is so tight that it flickers.
+    """
     tables = InputTables(spark, folder)
     return budgets.alert_history(tables["spend"], tables["budgets"], tables["providers"], as_of)
 
 
 def budget_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """All budgets after the pending requests were applied."""
+    """All budgets after the pending requests were applied.
+
+    The last valid request for a provider and year wins. Invalid ones go to the store's log with the reason.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "budgets")
     apply_budget_requests(store, tables["budget_requests"])

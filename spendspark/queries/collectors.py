@@ -25,52 +25,82 @@ def _collected(spark: SparkSession, folder: str, *providers: str) -> DataFrame:
 
 
 def aws_cost_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The cost rows on the pages of all good AWS runs. Failed runs go to the run log."""
+    """The cost rows on the pages of all good AWS runs. Failed runs go to the run log.
+
+    Unlike a collection, it keeps periods that have only a total, and says where on which page each row stood.
+    """
     cells = materialize(aws_pages.cost_cells(_runs(spark, folder)))
     trial_store(InputTables(spark, folder)).run_log.append(responses.run_outcomes(cells))
     return aws_pages.cost_rows(cells)
 
 
 def invoice_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Each DigitalOcean invoice summary as product lines that add up to its gross."""
+    """Each DigitalOcean invoice summary as product lines that add up to its gross.
+
+    What the items do not explain becomes the line ``(other)``, so that no money is lost in the split.
+    """
     return digitalocean.reconciled_lines(_runs(spark, folder))
 
 
 def do_invoice_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly spend per product that each good DigitalOcean run found."""
+    """The monthly spend per product that each good DigitalOcean run found.
+
+    Comparing runs shows how an invoice changed from its preview to its final form.
+    """
     return _found_by_run(digitalocean.entries(_runs(spark, folder)))
 
 
 def ibm_monthly_usage(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly spend per resource that each good IBM run found."""
+    """The monthly spend per resource that each good IBM run found.
+
+    Comparing runs shows how a month's report grew or was corrected.
+    """
     return _found_by_run(ibm.entries(_runs(spark, folder)))
 
 
 def fastly_bandwidth(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily gigabytes that each good Fastly run found."""
+    """The daily gigabytes that each good Fastly run found.
+
+    Comparing runs shows which days were corrected later.
+    """
     return _found_by_run(fastly.entries(_runs(spark, folder)))
 
 
 def collect_aws(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored AWS spend after each run replaced its window."""
+    """The stored AWS spend after each run replaced its window.
+
+    The last good run that covers a day decides it, even if it found nothing. A failed run changes nothing.
+    """
     return _collected(spark, folder, "aws")
 
 
 def collect_digitalocean(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored DigitalOcean spend after each run replaced the months of its invoices."""
+    """The stored DigitalOcean spend after each run replaced the months of its invoices.
+
+    Spend is the invoices' gross before credits, with the running month taken from the preview.
+    """
     return _collected(spark, folder, "digitalocean")
 
 
 def collect_ibm(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored spend of both IBM providers after each run replaced its months."""
+    """The stored spend of both IBM providers after each run replaced its months.
+
+    Reports are monthly, so a run that starts in mid-month still replaces that month whole.
+    """
     return _collected(spark, folder, *ibm.PROVIDERS)
 
 
 def collect_fastly(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored Fastly bandwidth after all runs were upserted."""
+    """The stored Fastly bandwidth after all runs were upserted.
+
+    It is kept in gigabytes, so that a bandwidth allowance can be tracked like a budget.
+    """
     return _collected(spark, folder, "fastly")
 
 
 def spend_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stored rows all saved runs together remove, add and update, per provider."""
+    """How many stored rows all saved runs together remove, add and update, per provider.
+
+    Many more removed than added rows point to a collector that returns too little.
+    """
     return collect_runs(trial_store(InputTables(spark, folder), "spend"), _runs(spark, folder)).changes

@@ -10,24 +10,36 @@ from spendspark.sources.tables import InputTables
 
 
 def spend_json_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all good spend files, which are also stored as a spend table."""
+    """The records of all good spend files, which are also stored as a spend table.
+
+    It is the first step of moving from a file-based store. A damaged file is rejected whole and logged.
+    """
     tables = InputTables(spark, folder)
     return migration.import_spend_files(trial_store(tables), tables["store_files"]).rows
 
 
 def budget_json_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The budgets of all good budget files, in either form. Those in effect are also stored."""
+    """The budgets of all good budget files, in either form. Those in effect are also stored.
+
+    Older files hold one budget as a single object, newer ones an array of years.
+    """
     tables = InputTables(spark, folder)
     return migration.import_budget_files(trial_store(tables), tables["store_files"]).rows
 
 
 def spend_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The spend table as read back from its JSON export; ``service`` is null where it was left out."""
+    """The spend table as read back from its JSON export; ``service`` is null where it was left out.
+
+    The order depends only on the rows, so two exports differ only where the data does.
+    """
     return migration.export_spend_files(trial_store(InputTables(spark, folder), "spend"), scratch_path(spark))
 
 
 def workload_jsonl_io(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all good workload files, rewritten in the current form and read back."""
+    """The lines of all good workload files, rewritten in the current form and read back.
+
+    Older lines have no list price and get their net cost as one. Rewriting them again changes nothing.
+    """
     tables = InputTables(spark, folder)
     rows, rejected = load_workloads(tables["store_files"])
     trial_store(tables).rejected_store_files.append(rejected)

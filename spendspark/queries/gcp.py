@@ -19,24 +19,38 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gcp_net_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """Every charge with its billing day, list price, discounts and net price."""
+    """Every charge with its billing day, list price, discounts and net price.
+
+    It is the row-level basis of all net GCP figures, for tracing a sum back to its charges. Tax and adjustments are
+    left out.
+    """
     return gcp.net_cost(_export(spark, folder))
 
 
 def gcp_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole export as spend rows: net cost per billing day and service."""
+    """The whole export as spend rows: net cost per billing day and service.
+
+    This is what a restatement would store, without touching the store.
+    """
     return gcp.daily_spend(_export(spark, folder))
 
 
 def gcp_cost_breakdown(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """This year's net and list cost by day, project, SKU and region, also exported as CSV."""
+    """This year's net and list cost by day, project, SKU and region, also exported as CSV.
+
+    The window is cut at midnight UTC while days are Pacific, so the last day of the year before can appear.
+    """
     export, year, keys = _export(spark, folder), DayRange.year_to_date(as_of), ["project", "sku", "region"]
     answer = export_gcp_costs(export, scratch_path(spark), start=year.start, end=year.end, group_by=keys)
     return answer.rows.drop("period_end").withColumnsRenamed({"period_start": "usage_date", "project": "project_id"})
 
 
 def gcp_label_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Cost per service of four slices, picked by resource, system and project labels and by project."""
+    """Cost per service of four slices, picked by resource, system and project labels and by project.
+
+    The slices are all test jobs, preemptible machines, production projects and the control nodes of scale projects.
+    They may overlap.
+    """
     filters = {
         "any_job": GcpFilter(JOB_LABEL),
         "preemptible": GcpFilter("host/preemptible", "true", "system_labels"),
@@ -47,56 +61,91 @@ def gcp_label_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gcp_monthly_service_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly statement per service, with its discounts."""
+    """The monthly statement per service, with its discounts.
+
+    It is laid out like the provider's own statement, so that the two can be checked against each other.
+    """
     return gcp.monthly_statement(_export(spark, folder))
 
 
 def gcp_cost_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten project and service pairs that best explain each month's change."""
+    """The ten project and service pairs that best explain each month's change.
+
+    New and vanished pairs take part. ``month_change`` is the whole change, to show how much of it the ten explain.
+    """
     return gcp.cost_movers(_export(spark, folder))
 
 
 def gcp_label_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Every export row with its job, cluster, node role and team as columns."""
+    """Every export row with its job, cluster, node role and team as columns.
+
+    Plain columns make the export usable in tools that cannot look into lists. Of a repeated key the first value
+    counts.
+    """
     keys = {"job": JOB_LABEL, "cluster_name": "cluster", "node_role": "node_role", "team": "team"}
     return gcp_labels.label_columns(_export(spark, folder), keys)
 
 
 def gcp_label_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The label keys of each source, ranked by the cost they carry."""
+    """The label keys of each source, ranked by the cost they carry.
+
+    Look here first to learn which labels cover enough of the bill to attribute cost by.
+    """
     return gcp_labels.rank_keys(_export(spark, folder), list(LABEL_SOURCES))
 
 
 def gcp_label_value_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The dearest jobs and the dearest instances, by their labels."""
+    """The dearest jobs and the dearest instances, by their labels.
+
+    Each list holds at most 500 values, at list price.
+    """
     return gcp_labels.rank_values(_export(spark, folder), [JOB_LABEL, "instance"])
 
 
 def approx_label_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many values each label has, which tells breakdown keys from identifiers."""
+    """About how many values each label has, which tells breakdown keys from identifiers.
+
+    A key with a handful of values makes a useful report; one with a value per machine does not.
+    """
     return gcp_labels.estimate_cardinality(_export(spark, folder))
 
 
 def approx_costly_instances(spark: SparkSession, folder: str) -> DataFrame:
-    """The machines with at least 2% of a month's machine cost."""
+    """The machines with at least 2% of a month's machine cost.
+
+    Among very many machines, these are the few whose size or lifetime is worth a look.
+    """
     return gcp_labels.costly_instances(_export(spark, folder))
 
 
 def job_role_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Each job's cost by node role and SKU."""
+    """Each job's cost by node role and SKU.
+
+    It shows whether a job's money goes to its workers or to its control plane, and on what.
+    """
     return job_costs.role_split(_export(spark, folder))
 
 
 def job_run_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """The single runs of each job, and what each cost."""
+    """The single runs of each job, and what each cost.
+
+    Runs are found from the hours of usage, so a job that runs several times a day is priced rightly too.
+    """
     return job_costs.run_costs(_export(spark, folder))
 
 
 def unlabelled_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each job's monthly cost, with its share of its projects' unlabelled cost."""
+    """Each job's monthly cost, with its share of its projects' unlabelled cost.
+
+    Networks, logs and the like carry no job label. Spreading them gives each job's full cost, and the jobs add up
+    to the month.
+    """
     return job_costs.allocate_unlabelled(_export(spark, folder))
 
 
 def job_project_pools(spark: SparkSession, folder: str) -> DataFrame:
-    """The pools of jobs and projects that shared use ties together, and their cost."""
+    """The pools of jobs and projects that shared use ties together, and their cost.
+
+    Jobs borrow whichever project is free, so a pool is the smallest unit whose whole cost belongs to known jobs.
+    """
     return job_costs.project_pools(_export(spark, folder))

@@ -16,38 +16,60 @@ HELD_OUT_FROM = date(2026, 6, 1)
 
 
 def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """The days on which a provider's spend jumped far above that of the four weeks before."""
+    """The days on which a provider's spend jumped far above that of the four weeks before.
+
+    A leak shows here on its first day, while it takes weeks to move the year's projection.
+    """
     return anomalies.spend_spikes(*spend_and_providers(spark, folder))
 
 
 def spend_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each provider's daily spend cut into stretches of steady level."""
+    """Each provider's daily spend cut into stretches of steady level.
+
+    The year's run rate averages over a lasting rise or fall. The last stretch is the level that holds now.
+    """
     return level_shifts.steady_segments(*spend_and_providers(spark, folder))
 
 
 def seasonal_spend_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The year's remaining months, from each provider's trend and weekday pattern."""
+    """The year's remaining months, from each provider's trend and weekday pattern.
+
+    It follows growing or shrinking spend, which the flat run rate does not.
+    """
     return seasonal.seasonal_forecast(*spend_and_providers(spark, folder), as_of)
 
 
 def budget_overrun_risk(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The probability that each budgeted provider ends the year over its budget."""
+    """The probability that each budgeted provider ends the year over its budget.
+
+    It is learned from how all organisations' spend has strayed from its recent level, and ranks the cases that a
+    yes-or-no alert lumps together.
+    """
     tables = InputTables(spark, folder)
     return overrun_risk.overrun_risk(tables["spend"], tables["budgets"], tables["providers"], as_of)
 
 
 def late_cost_nowcast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """What recent GCP days will have cost once their bills are complete."""
+    """What recent GCP days will have cost once their bills are complete.
+
+    Without it the last few days always look like a drop in spend.
+    """
     return nowcast.nowcast(InputTables(spark, folder)["gcp_billing_export"], as_of)
 
 
 def job_label_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """A job for every unlabelled and every held-out test cluster. The accuracy is logged."""
+    """A job for every unlabelled and every held-out test cluster. The accuracy is logged.
+
+    It extends cost per job to clusters that lost their label or ran before there was one.
+    """
     imputation = job_labels.impute_jobs(InputTables(spark, folder)["gcp_billing_export"], HELD_OUT_FROM)
     logger.info("job imputation on held-out clusters: %s", imputation.accuracy.first().asDict())
     return imputation.predictions
 
 
 def project_mix_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """GCP projects in six peer groups by their mix of services, with how unlike its peers each is."""
+    """GCP projects in six peer groups by their mix of services, with how unlike its peers each is.
+
+    A project is fairly compared only with those that do like work, and one far from its group deserves a look.
+    """
     return project_mix.mix_groups(InputTables(spark, folder)["gcp_billing_export"])

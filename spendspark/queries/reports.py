@@ -13,18 +13,28 @@ from spendspark.sources.tables import InputTables
 
 
 def dashboard_document(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Publish every organisation's dashboard, and summarise the documents as read back."""
+    """Publish every organisation's dashboard, and summarise the documents as read back.
+
+    A document holds everything the page shows, for every month so far, so it can be served as a static file.
+    """
     store = trial_store(InputTables(spark, folder), "spend", "budgets")
     return dashboard_summary(publish_dashboards(store, as_of, GENERATED_AT, scratch_path(spark)))
 
 
 def report_lines(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The finance report's lines, as read back from the published report."""
+    """The finance report's lines, as read back from the published report.
+
+    Each provider has seven figures, and five more if it has a budget, each with the format for its spreadsheet
+    cell.
+    """
     return publish_report(trial_store(InputTables(spark, folder), "spend", "budgets"), as_of, scratch_path(spark))
 
 
 def daily_update(spark: SparkSession, folder: str, run_date: date = AS_OF) -> DataFrame:
-    """Each provider's key figures after the whole daily update."""
+    """Each provider's key figures after the whole daily update.
+
+    The update collects all providers, publishes dashboards and report, and fills the alert outbox.
+    """
     tables = InputTables(spark, folder)
     return daily.daily_update(
         trial_store(tables, "spend", "budgets"),

@@ -20,7 +20,10 @@ def _raw_rows(tables: InputTables) -> tuple[DataFrame, DataFrame]:
 
 
 def collect_gcp(spark: SparkSession, folder: str, period: str = "2026-07") -> DataFrame:
-    """The stored GCP spend after one month was collected again from the export."""
+    """The stored GCP spend after one month was collected again from the export.
+
+    The month's old rows go first, so that day totals are not counted beside the new rows per service.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "spend")
     collect_gcp_month(store, tables["gcp_billing_export"], period)
@@ -28,7 +31,11 @@ def collect_gcp(spark: SparkSession, folder: str, period: str = "2026-07") -> Da
 
 
 def late_data_restatement(spark: SparkSession, folder: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
-    """The stored GCP and AWS spend after the daily restatement ran on each of ``run_dates``."""
+    """The stored GCP and AWS spend after the daily restatement ran on each of ``run_dates``.
+
+    Each run sees only the rows that had arrived by then. A month that has left the window keeps what the last run
+    saw.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "spend")
     for run_date in run_dates:
@@ -37,16 +44,25 @@ def late_data_restatement(spark: SparkSession, folder: str, run_dates: Sequence[
 
 
 def service_detail_backfill(spark: SparkSession, folder: str, history: DayRange = BILLING_HISTORY) -> DataFrame:
-    """What changes, per month, when the whole history is collected again by service."""
+    """What changes, per month, when the whole history is collected again by service.
+
+    It is run once, to replace old day totals. The counts and amounts are the record of what that did.
+    """
     tables = InputTables(spark, folder)
     return restate(trial_store(tables, "spend"), history, *_raw_rows(tables))
 
 
 def late_cost_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How each month's cost grew after it closed, and what the daily restatement missed."""
+    """How each month's cost grew after it closed, and what the daily restatement missed.
+
+    Months with a missed amount need a restatement by hand.
+    """
     return lateness.cost_drift(*_raw_rows(InputTables(spark, folder)))
 
 
 def approx_lateness_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How late each organisation's billing rows arrive."""
+    """How late each organisation's billing rows arrive.
+
+    The 99th percentile tells how many days back each run must restate.
+    """
     return lateness.lateness_percentiles(*_raw_rows(InputTables(spark, folder)))

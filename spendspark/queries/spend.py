@@ -10,43 +10,67 @@ from spendspark.sources.tables import InputTables
 
 
 def provider_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    """Every spend row with what is known about its provider."""
+    """Every spend row with what is known about its provider.
+
+    Rows that are not ``known`` are ignored by all reports, so this is where a misspelt provider shows.
+    """
     return providers.enrich(*spend_and_providers(spark, folder))
 
 
 def service_breakdown(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each provider's year and month to date by service, ranked."""
+    """Each provider's year and month to date by service, ranked.
+
+    Day totals appear as ``(unspecified)``, so the services add up exactly to the provider's headline figures.
+    """
     return services.service_breakdown(*spend_and_providers(spark, folder), as_of).drop("as_of")
 
 
 def top_spenders(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each provider's eight dearest services of the year and of the month, and the rest in one row."""
+    """Each provider's eight dearest services of the year and of the month, and the rest in one row.
+
+    This is the short list for a chart. Only positive sums take part, so the shares add up to 100.
+    """
     return services.top_spenders(*spend_and_providers(spark, folder), as_of)
 
 
 def monthly_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each provider's twelve months: actuals so far and the run rate after, with their running total."""
+    """Each provider's twelve months: actuals so far and the run rate after, with their running total.
+
+    The current month is its actuals plus the rate for its remaining days. December's total is the projected year.
+    """
     return series.monthly_forecast(metrics.provider_metrics(*spend_and_providers(spark, folder), as_of)).drop("as_of")
 
 
 def weekly_spend(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """This year's weeks of the providers that bill daily."""
+    """This year's weeks of the providers that bill daily.
+
+    Weeks run from Saturday to Friday and even out the weekday pattern. Weeks without rows are absent.
+    """
     return series.weekly_spend(*spend_and_providers(spark, folder), as_of).drop("as_of")
 
 
 def weekly_spend_amortized(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """This year's weeks of the providers that bill monthly, from invoices spread over their months."""
+    """This year's weeks of the providers that bill monthly, from invoices spread over their months.
+
+    Otherwise a whole invoice would fall into one week, and could not be compared with providers that bill daily.
+    """
     return series.amortized_weekly_spend(*spend_and_providers(spark, folder), as_of).drop("as_of")
 
 
 def provider_comparison(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The providers' paths through the year, as a share of budget and in dollars."""
+    """The providers' paths through the year, as a share of budget and in dollars.
+
+    Shares of budget put providers of any size and unit on one chart; dollars show where the money goes.
+    """
     paths = series.provider_comparison(outlook(spark, folder, as_of))
     return paths.select("org_id", "chart_mode", "provider", "month_no", "path_value", "monthly_budget")
 
 
 def series_averages(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each provider's average week and each workload view's average day."""
+    """Each provider's average week and each workload view's average day.
+
+    It is the level against which a chart's single weeks or days are read.
+    """
     weeks = series.weekly_series(*spend_and_providers(spark, folder), as_of)
     days = workloads.view_days(InputTables(spark, folder)["workload_rows"])
     weekly = series.series_means(weeks, "provider_weekly", "provider", "amount")
@@ -54,21 +78,33 @@ def series_averages(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Da
 
 
 def forecast_backtest(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """How far off the two run-rate projections were, on the average day of each finished month."""
+    """How far off the two run-rate projections were, on the average day of each finished month.
+
+    The smaller error tells whether a provider's month is better projected from its own days or from the year's.
+    """
     return series.forecast_backtest(*spend_and_providers(spark, folder), as_of)
 
 
 def spend_store_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored days that are counted twice, wrongly dated, in mixed units or of an unknown provider."""
+    """The stored days that are counted twice, wrongly dated, in mixed units or of an unknown provider.
+
+    Reports add up whatever is stored, so each of these silently distorts them until the day is loaded again.
+    """
     return audits.store_issues(*spend_and_providers(spark, folder))
 
 
 def spend_coverage_gaps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The days and invoices that the store lacks, and that need collecting again."""
+    """The days and invoices that the store lacks, and that need collecting again.
+
+    Missing days lower the year's run rate. A trailing gap usually means that a collector has stopped.
+    """
     return audits.coverage_gaps(*spend_and_providers(spark, folder), as_of)
 
 
 def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored GCP and AWS spend against the raw billing rows, month by month."""
+    """Stored GCP and AWS spend against the raw billing rows, month by month.
+
+    It finds the months worth restating, and the day to look at first. Nothing is changed.
+    """
     tables = InputTables(spark, folder)
     return audits.reconcile(tables["spend"], tables["gcp_billing_export"], tables["aws_line_items"])

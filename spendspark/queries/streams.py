@@ -14,7 +14,10 @@ from spendspark.streaming import billing, loads
 
 
 def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The spend table after the stream of dropped files."""
+    """The spend table after the stream of dropped files.
+
+    It ends as a batch ingest would, however the files fall into batches.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "spend")
     profiles = load_default_profiles(tables["csv_profiles"], store.providers)
@@ -23,7 +26,10 @@ def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The figures that the stream of dropped files refreshes after each batch, as they are in the end."""
+    """The figures that the stream of dropped files refreshes after each batch, as they are in the end.
+
+    The outbox is refreshed with them, so an alert follows a dropped file without waiting for the daily update.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "spend", "budgets")
     profiles = load_default_profiles(tables["csv_profiles"], store.providers)
@@ -36,7 +42,10 @@ def stream_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF)
 
 
 def stream_collector_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each collector's health after the stream of saved runs."""
+    """Each collector's health after the stream of saved runs.
+
+    An old ``last_ok_at`` or many failed runs mean that a provider's figures are going stale.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "spend")
     loads.watch_collector_runs(store, tables.stream("collector_runs")).awaitTermination()
@@ -44,7 +53,10 @@ def stream_collector_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_gcp_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Net GCP spend per day and service after the stream of export rows."""
+    """Net GCP spend per day and service after the stream of export rows.
+
+    No row is too late: unlike the daily restatement, the stream also corrects old months.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables)
     billing.watch_gcp_spend(store, tables.stream("gcp_billing_export")).awaitTermination()
@@ -52,7 +64,10 @@ def stream_gcp_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_workload_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The compacted job view after the stream of export rows."""
+    """The compacted job view after the stream of export rows.
+
+    A late row can change which items are among a day's dearest, and the view follows.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables)
     billing.watch_job_workloads(store, tables.stream("gcp_billing_export")).awaitTermination()
@@ -60,7 +75,10 @@ def stream_workload_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_aws_budget_watch(spark: SparkSession, folder: str) -> DataFrame:
-    """When AWS consumption reached each threshold and budget, after the stream of line items."""
+    """When AWS consumption reached each threshold and budget, after the stream of line items.
+
+    Unlike the projected alert, this tells of money that has really been used.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "budgets")
     billing.watch_aws_budgets(store, tables.stream("aws_line_items")).awaitTermination()

@@ -26,65 +26,103 @@ def _sources(tables: InputTables) -> WorkloadSources:
 
 
 def workload_by_job(spark: SparkSession, folder: str) -> DataFrame:
-    """GCP cost of the scale and performance jobs, per day and SKU."""
+    """GCP cost of the scale and performance jobs, per day and SKU.
+
+    This is the finest view, but it sees only resources that carry the job label.
+    """
     return workload_views.by_job(InputTables(spark, folder)["gcp_billing_export"])
 
 
 def workload_by_project(spark: SparkSession, folder: str) -> DataFrame:
-    """GCP cost of the scale test projects, per day and service."""
+    """GCP cost of the scale test projects, per day and service.
+
+    It needs no labels, so it also covers unlabelled resources and the time before jobs were labelled.
+    """
     return workload_views.by_project(InputTables(spark, folder)["gcp_billing_export"])
 
 
 def workload_by_account(spark: SparkSession, folder: str) -> DataFrame:
-    """AWS cost of the test accounts, per day and usage type."""
+    """AWS cost of the test accounts, per day and usage type.
+
+    Line items do not name their job, so accounts that run nothing but tests stand in for it.
+    """
     tables = InputTables(spark, folder)
     return workload_views.by_account(tables["aws_line_items"], tables["workload_accounts"])
 
 
 def workload_view_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each month's GCP cost the job view and the project view have in common."""
+    """How much of each month's GCP cost the job view and the project view have in common.
+
+    ``label_coverage`` is the share of the test projects' cost that the job view sees, and so how far that view can
+    be trusted.
+    """
     return workload_views.view_overlap(InputTables(spark, folder)["gcp_billing_export"])
 
 
 def workload_compact(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored rows cut down to eight items per day and group, and a remainder."""
+    """The stored rows cut down to eight items per day and group, and a remainder.
+
+    A long tail of cheap items is most of the rows and little of the money. Totals are kept.
+    """
     return workloads.compact(_stored_rows(spark, folder))
 
 
 def workload_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each view in total and by group, month, day, and group and day."""
+    """Each view in total and by group, month, day, and group and day.
+
+    All the sums that a workload report shows, in one table, told apart by ``grain``.
+    """
     return workloads.rollup(_stored_rows(spark, folder))
 
 
 def workload_headline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each organisation's whole workload cost and the dates it covers."""
+    """Each organisation's whole workload cost and the dates it covers.
+
+    The project view is left out of the total, since it shows the same money as the job view.
+    """
     return workloads.headline(_stored_rows(spark, folder))
 
 
 def workload_cost_per_run(spark: SparkSession, folder: str) -> DataFrame:
-    """What one run of each job, project or account costs."""
+    """What one run of each job, project or account costs.
+
+    Days with only leftover resources are not counted as runs, but their cost is shared among the runs.
+    """
     return workloads.cost_per_run(_stored_rows(spark, folder))
 
 
 def workload_top_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve dearest items of each group and each view, and the rest in one row."""
+    """The twelve dearest items of each group and each view, and the rest in one row.
+
+    It tells which resources to look at to make a workload cheaper.
+    """
     return workloads.top_items(_stored_rows(spark, folder))
 
 
 def discount_savings(spark: SparkSession, folder: str) -> DataFrame:
-    """The three views' monthly cost with and without discounts."""
+    """The three views' monthly cost with and without discounts.
+
+    The latest twelve months come first and a total of all months last. It shows what the tests would cost at list
+    price.
+    """
     prefixes = {"gcp": "gcp", "gcp-projects": "projects", "aws": "aws"}
     return workloads.discount_savings(_stored_rows(spark, folder), prefixes)
 
 
 def workload_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the workload documents from the stored rows, and summarise them as read back."""
+    """Publish the workload documents from the stored rows, and summarise them as read back.
+
+    Nothing is collected, so this is the way to republish after a change of layout.
+    """
     store = trial_store(InputTables(spark, folder), "workload_rows")
     return workload_summary(publish_workloads(store, GENERATED_AT, scratch_path(spark)))
 
 
 def workload_refresh(spark: SparkSession, folder: str, run_date: date = AS_OF) -> DataFrame:
-    """The workload table after a daily refresh, which also publishes the documents."""
+    """The workload table after a daily refresh, which also publishes the documents.
+
+    Only last month and this one are derived again, which keeps the daily run cheap and still takes in late costs.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables, "workload_rows")
     refresh_workloads(store, _sources(tables), DayRange.restated_on(run_date), GENERATED_AT, scratch_path(spark))
@@ -92,7 +130,10 @@ def workload_refresh(spark: SparkSession, folder: str, run_date: date = AS_OF) -
 
 
 def workload_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the workload table from the whole billing history, and tell what it holds per month."""
+    """Build the workload table from the whole billing history, and tell what it holds per month.
+
+    This is run once, on an empty store. Daily refreshes take over from there.
+    """
     tables = InputTables(spark, folder)
     store = trial_store(tables)
     store_workloads(store, _sources(tables), window=None)

@@ -31,7 +31,7 @@ def spend_files(spend: DataFrame, records_per_part: int = RECORDS_PER_PART) -> D
     )
     return _files(
         spend.withColumn("file_path", F.format_string(SPEND_PATH, "provider")),
-        ["spend_date", "service", "amount", "currency"],
+        ["provider", "spend_date", "service", "amount", "currency"],
         F.to_json(entry, {"ignoreNullFields": "true"}),
         F.concat(F.lit("[\n"), F.array_join("lines", ",\n"), F.lit("\n]")),
         records_per_part,
@@ -65,10 +65,18 @@ def workload_files(rows: DataFrame, records_per_part: int = RECORDS_PER_PART) ->
 
 
 def _files(rows: DataFrame, order: Sequence[str], line: Column, content: Column, records_per_part: int) -> DataFrame:
+    """Sort each file's rows and cut them into parts. Equal rows travel as one, however many there are."""
+    counted = rows.groupBy(*_FILE_KEY, *order).count()
+    numbered = number_rows(counted, _FILE_KEY, order, "last", copies="count")
+    last, part = F.col("last"), F.col("part")
+    first = last - F.col("count") + 1
+    in_part = F.least(last, part * records_per_part) - F.greatest(first - 1, (part - 1) * records_per_part)
+    parts = F.sequence(part_of(first, records_per_part), part_of(last, records_per_part))
     return (
-        number_rows(rows, _FILE_KEY, order, "position")
-        .groupBy(*_FILE_KEY, part_of("position", records_per_part).alias("part"))
-        .agg(ordered_list(line, "position").alias("lines"))
+        numbered.withColumn("part", F.explode(parts))
+        .groupBy(*_FILE_KEY, "part")
+        .agg(ordered_list(record(line=line, copies=in_part.cast("int")), last).alias("entries"))
+        .withColumn("lines", F.flatten(F.transform("entries", lambda one: F.array_repeat(one["line"], one["copies"]))))
         .select(*_FILE_KEY, "part", content.alias("content"))
     )
 

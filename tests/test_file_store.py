@@ -55,6 +55,13 @@ def test_a_long_spend_file_continues_in_parts(store, tmp_path, loose):
         assert record == {"provider": "gcp", "date": "2026-01-05", "amount": 5, "currency": "USD"}
 
 
+def test_copies_of_one_row_may_span_several_parts(store, tmp_path):
+    amounts = [1, 2, 2, 2, 2, 2, 2, 2, 3]
+    store.spend.upsert(table("spend", [(1, "gcp", "2026-01-01", "", amount, "USD") for amount in amounts]), SPEND_KEY)
+    records = migration.export_spend_files(store, str(tmp_path / "out"), records_per_part=3)
+    assert_same_rows(records.select("record_no", "amount"), enumerate(amounts, 1))
+
+
 def test_workload_lines_are_sorted_and_stable(tmp_path):
     rows = [(1, "aws", "2026-01-06", "é", "", "0.00005", None), (1, "aws", "2026-01-05", "b", '"', 20, 28)]
     once = migration.export_workload_files(table("workload_rows", rows), str(tmp_path / "once"), loose=True)
