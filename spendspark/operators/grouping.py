@@ -92,6 +92,7 @@ def fold_tail(items: DataFrame, group: Sequence[str], name: str, measures: Seque
     the tail itself.
     """
     sums = [sum_money(measure).alias(measure) for measure in measures]
+    # A group with a tail gets its total as one more row, which sorts first and so survives the cut.
     wholes = items.groupBy(*group).agg((F.count("*") - keep).alias("folded"), *sums)
     candidates = union_all([items.withColumn("folded", F.lit(0)), wholes.where(F.col("folded") > 0)])
     listed = top_per_group(candidates, group, [F.desc("folded"), F.desc(measures[0]), name], keep + 1, "_place")

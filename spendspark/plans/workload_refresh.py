@@ -34,7 +34,10 @@ class DerivedView(NamedTuple):
 
 @dataclass(frozen=True)
 class WorkloadSources:
-    """The raw tables, and what picks the test workloads from them. A view without its input is skipped."""
+    """The raw tables, and what picks the test workloads from them. A view without its input is skipped.
+
+    ``own_views`` adds views beyond the standard three, each with one row per day, group and item.
+    """
 
     gcp_export: DataFrame | None = None
     aws_items: DataFrame | None = None
@@ -42,10 +45,12 @@ class WorkloadSources:
     label_key: str = JOB_LABEL
     job_keywords: Sequence[str] = workload_views.JOB_KEYWORDS
     project_pattern: str = workload_views.PROJECT_PATTERN
+    own_views: Sequence[DerivedView] = ()
 
     def derive(self, window: DayRange | None) -> list[DerivedView]:
         """The views that have input, for the days of ``window`` or for all days."""
-        views = []
+        in_window = window.holds_day("usage_date") if window else F.lit(True)
+        views = [view._replace(rows=view.rows.where(in_window)) for view in self.own_views]
         if self.gcp_export is not None:
             jobs = workload_views.by_job(self.gcp_export, window, self.label_key, self.job_keywords)
             projects = workload_views.by_project(self.gcp_export, window, self.project_pattern)
@@ -69,7 +74,7 @@ def store_workloads(
     An organisation with no row at all in a view's raw table keeps what is stored. Returns what was
     added to ``store.workload_log``: the rows fetched and now stored, per view.
     """
-    if unknown := set(skip) - {view.name for view in VIEWS}:
+    if unknown := set(skip) - {view.name for view in (*VIEWS, *sources.own_views)}:
         raise ValueError(f"cannot skip unknown views: {', '.join(sorted(unknown))}")
     views = [view for view in sources.derive(window) if view.name not in skip]
     tallies = []

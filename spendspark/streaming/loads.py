@@ -13,12 +13,13 @@ from spendspark.plans.collection import collect_runs
 from spendspark.plans.csv_loads import ingest_dropped_files
 from spendspark.sinks.store import Store
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
+from spendspark.sources.folders import stream_drop_folder
 from spendspark.streaming.batches import start_stream
 
 
 def watch_dropped_files(
     store: Store,
-    files: DataFrame,
+    drop_folder: str | DataFrame,
     default_currency: str = USD,
     profiles: Sequence[CsvProfile] = STANDARD_PROFILES,
     report_date: Callable[[], date] | None = None,
@@ -26,9 +27,11 @@ def watch_dropped_files(
 ) -> StreamingQuery:
     """Ingest CSV files as they are dropped; ``store.drop_log`` tells what became of each.
 
+    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files.
     With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date
     that it gives. The first batch of a date refreshes everything, later ones only the organisations they touch.
     """
+    files = stream_drop_folder(store.spark, drop_folder) if isinstance(drop_folder, str) else drop_folder
     refreshed_on: date | None = None
 
     def handle(batch: DataFrame, _: int) -> None:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from spendspark import InputTables
 from spendspark.plans.collection import collector_health
 from spendspark.schemas import BUDGET_KEY
-from spendspark.sources.folders import stream_drop_folder
 from spendspark.streaming import billing, loads
 from tests.building import arrow_table, aws_run, charge, day, labels, line_item, table
 from tests.comparison import assert_same_rows
@@ -84,16 +83,15 @@ def test_an_older_run_never_undoes_a_newer_one(store, deliver):
     assert store.run_log.read().count() == 3
 
 
-def test_a_watched_folder_refreshes_figures_and_alerts_once(spark, store, tmp_path):
+def test_a_watched_folder_refreshes_figures_and_alerts_once(store, tmp_path):
     def drop(name: str, amounts: dict[str, int], at: int) -> None:
-        file = tmp_path / "drop" / "aws" / name
+        file = tmp_path / "drop" / "1" / "aws" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text("date,cost\n" + "".join(f"{date},{amount}\n" for date, amount in amounts.items()))
         os.utime(file, (at, at))
 
     def start() -> StreamingQuery:
-        files = stream_drop_folder(spark, str(tmp_path / "drop"), org_id=1)
-        return loads.watch_dropped_files(store, files, report_date=lambda: day("2026-12-31"))
+        return loads.watch_dropped_files(store, str(tmp_path / "drop"), report_date=lambda: day("2026-12-31"))
 
     store.budgets.upsert(table("budgets", [(1, "aws", 2026, 100, "USD", 0.9)]), BUDGET_KEY)
     drop("newer.csv", {"2026-01-01": 90}, at=2)

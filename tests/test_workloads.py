@@ -8,7 +8,7 @@ import pytest
 from spendspark import DayRange, Store
 from spendspark.operators import workloads
 from spendspark.plans.publishing import publish_workloads
-from spendspark.plans.workload_refresh import WorkloadSources, refresh_workloads, store_workloads
+from spendspark.plans.workload_refresh import DerivedView, WorkloadSources, refresh_workloads, store_workloads
 from spendspark.sinks.workload_document import workload_documents, workload_summary
 from tests.building import charge, instant, labels, line_item, table
 from tests.comparison import assert_same_rows
@@ -110,6 +110,12 @@ def test_skipped_views_keep_their_rows(store, sources, tmp_path):
     assert [cloud["cloud"] for cloud in json.loads(file.read_text())["clouds"]] == ["gcp", "gcp-projects", "aws"]
 
 
+def test_an_own_view_is_compacted_and_stored_like_the_others(store, two_jobs):
+    own = WorkloadSources(own_views=[DerivedView("lab", two_jobs.replace("gcp", "lab"), source=two_jobs)])
+    assert_same_rows(store_workloads(store, own, DayRange.month("2026-07"), items_per_day=1), [("lab", 4, 4)])
+    assert_same_rows(store.workloads.read().where("is_tail").select("item", "cost"), [("Other", 50)])
+
+
 def test_nothing_is_published_from_an_empty_store(store, tmp_path):
     with pytest.raises(ValueError, match="no workload rows"):
         publish_workloads(store, NOW, str(tmp_path / "documents"))
