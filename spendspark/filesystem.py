@@ -39,14 +39,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. ``path`` must not exist yet."""
+    filesystem, located = locate(spark, path)
+    stream = filesystem.create(located, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
     """Make a small text file appear whole, by renaming a draft beside it. ``path`` must not exist yet."""
     filesystem, target = locate(spark, path)
     _, draft = locate(spark, draft_path)
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, draft_path, text.encode())
     if filesystem.exists(target) or not filesystem.rename(draft, target):
         raise FileExistsError(f"another writer made {path} first")

@@ -1,7 +1,7 @@
 """Small helpers for building expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,6 +30,11 @@ def record(**fields: ColumnLike) -> Column:
     return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it, also inside lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def ordered_list(value: ColumnLike, by: ColumnLike) -> Column:
     """Aggregate: the group's values in the order of ``by``. Only for groups of a bounded size."""
     return F.sort_array(F.collect_list(record(position=by, value=value)))["value"]

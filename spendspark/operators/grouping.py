@@ -61,6 +61,28 @@ def number_rows(
     return sliced.join(offsets, piece).select(*rows.columns, position.cast("int").alias(rank))
 
 
+def with_preceding(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnLike],
+    totals: Mapping[str, tuple[Callable[[ColumnLike], Column], ColumnLike]],
+) -> DataFrame:
+    """Add to every row aggregates over the rows before it in its group; null for the group's first row.
+
+    ``totals`` maps a new column to ``sum``, ``min`` or ``max`` and its argument. Groups are cut into
+    slices as in ``number_rows``. Here group keys may be null, and ``group`` may be empty.
+    """
+    piece = F.struct(*group, "_slice").alias("_piece")
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = sliced.groupBy(*group, "_slice").agg(*(how(value).alias(name) for name, (how, value) in totals.items()))
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(piece, *(how(name).over(earlier_slices).alias(name) for name, (how, _) in totals.items()))
+    earlier_rows = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    merge = {F.sum: lambda first, second: F.coalesce(first + second, first, second), F.min: F.least, F.max: F.greatest}
+    merged = [merge[how](F.col(name), how(of).over(earlier_rows)).alias(name) for name, (how, of) in totals.items()]
+    return sliced.select("*", piece).join(carried, "_piece").select(*rows.columns, *merged)
+
+
 def with_group_totals(
     rows: DataFrame,
     group: Sequence[str],

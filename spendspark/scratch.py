@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendspark.filesystem import locate
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -42,6 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``materialize`` one side of a join, and broadcast it if its rows measure at most ``max_bytes``.
+
+    A narrow table of decisions can then be applied to wide rows without moving them. The size of its
+    files would be no guide, as ids compress to almost nothing. A larger table is joined by a shuffle.
+    """
+    stored = materialize(rows)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a new folder of its own, and remove that folder afterwards.
