@@ -6,12 +6,23 @@ Where an operator's output is as large as the corpus, the report holds a digest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendspark.llm import exact_dedup, packing, quality, token_shards
+from spendspark.llm import (
+    byte_bpe,
+    exact_dedup,
+    jaccard_join,
+    packing,
+    quality,
+    suffix_dedup,
+    token_shards,
+    toxicity,
+    toxicity_training,
+)
 from spendspark.llm.tokenizing import vocabulary_path
 from spendspark.scratch import scratch_path
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+TOXIC_SCORE = 0.7
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -48,3 +59,39 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     removed = [f"n_{rule}_lines" for rule in quality.RULES]
     return quality.assess(read_table(spark, folder)).select("doc_id", *base, "kept", *removed, "lost_chars")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the third marked ``held_out``."""
+    docs, held_out = read_table(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity_training.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    hits = ["n_hits", "n_misspelt", "n_quoted"]
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, *hits)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, which share three quarters of their five-word shingles."""
+    return jaccard_join.components(read_table(spark, folder))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode each document, and give digests of its ids and of the text that came back."""
+    coded = byte_bpe.round_trip(read_table(spark, folder), vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
