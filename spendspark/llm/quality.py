@@ -18,7 +18,7 @@ _SENTENCE_MARKS = ".!?:…。！？؟।"
 _MENU_SEPARATOR = " [|>»›•·/] "
 
 # The whole text of common menu entries and buttons, in lower case.
-MENU_ENTRIES = ("home", "menu", "search", "log in", "sign in", "sign up", "next", "previous", "read more", "back to top")
+MENU_ENTRIES = ("home", "menu", "search", "log in", "sign in", "sign up", "next", "previous", "read more", "share")
 
 # Phrases of legal and technical notices, in lower case.
 NOTICES = (
