@@ -15,10 +15,11 @@ _OPTIONS = {
 def parse(text: ColumnLike, data_type: str) -> Column:
     """Parse ``text`` into the field ``value`` of a struct, to be checked with ``is_sound``.
 
-    Spark stops reading after the first JSON value. The text is therefore framed by an object whose
-    last field is reached only if nothing trails that value.
+    Spark stops reading after the first JSON value. The text must therefore fit both as the first field
+    of an object and as the only element of an array, and nothing that trails a value can do both.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    framed = F.when(is_alone, F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}')))
     return F.from_json(framed, f"value {data_type}, closed boolean, damage string", _OPTIONS)
 
 
