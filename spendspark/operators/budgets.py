@@ -33,6 +33,11 @@ def budget_outlook(
     The budget's columns are null unless it is above 0; other years never stand in. Its currency,
     if it names one, becomes the provider's.
     """
+    return with_budgets(provider_metrics(spend, providers, as_of, snapshots), budgets, as_of)
+
+
+def with_budgets(metrics: DataFrame, budgets: DataFrame, as_of: date) -> DataFrame:
+    """``budget_outlook`` from metrics that are at hand."""
     positive = F.col("annual_budget") > 0
     this_year = budgets.where(F.col("budget_year") == as_of.year).select(
         *SERIES_KEY,
@@ -50,8 +55,7 @@ def budget_outlook(
         **_runway(),
     }
     return (
-        provider_metrics(spend, providers, as_of, snapshots)
-        .join(this_year, SERIES_KEY, "left")
+        metrics.join(this_year, SERIES_KEY, "left")
         .withColumns({name: F.when(positive, value) for name, value in figures.items()})
         .withColumn("currency", F.coalesce("budget_currency", "currency"))
         .drop("budget_currency")

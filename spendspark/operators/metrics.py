@@ -32,13 +32,34 @@ def provider_metrics(
     ``overflow_last_month`` reproduces tools that find last month by keeping the day number, so that
     from 31 May they reach "31 April", which is in May again.
     """
+    return metrics_of_months(service_months(spend, as_of), providers, as_of, snapshots, overflow_last_month)
+
+
+def service_months(spend: DataFrame, as_of: date) -> DataFrame:
+    """The spend per service, currency and month. Rows that no figure counts have a null ``month_start``.
+
+    All its aggregates have a fixed width, so Spark hashes the table and does not sort it.
+    """
     counted = DayRange(date(as_of.year - 1, 12, 1), as_of + timedelta(days=1)).holds_day("spend_date")
-    months = spend.groupBy(*SERIES_KEY, F.when(counted, month_of("spend_date")).alias("month_start")).agg(
+    month = F.when(counted, month_of("spend_date")).alias("month_start")
+    return spend.groupBy(*SERIES_KEY, month, "service", "currency").agg(
         F.count("*").alias("stored_rows"),
         F.sum("amount").alias("amount"),
         # One bit per day of the month counts distinct days without another shuffle.
-        F.expr("bit_count(bit_or(shiftleft(1L, day(spend_date))))").alias("days_with_rows"),
-        F.min(F.struct("spend_date", "service", "currency")).alias("first_row"),
+        F.expr("bit_or(shiftleft(1L, day(spend_date)))").alias("day_bits"),
+        F.min("spend_date").alias("first_date"),
+    )
+
+
+def metrics_of_months(
+    sums: DataFrame, providers: DataFrame, as_of: date, snapshots: bool = False, overflow_last_month: bool = False
+) -> DataFrame:
+    """``provider_metrics`` from the result of ``service_months``."""
+    months = sums.groupBy(*SERIES_KEY, "month_start").agg(
+        F.sum("stored_rows").alias("stored_rows"),
+        F.sum("amount").alias("amount"),
+        F.bit_count(F.bit_or("day_bits")).alias("days_with_rows"),
+        F.min(F.struct("first_date", "service", "currency")).alias("first_row"),
     )
 
     month, this_month = F.col("month_start"), month_of("as_of")
