@@ -55,12 +55,6 @@ class Imputation(NamedTuple):
     accuracy: DataFrame
 
 
-def _set_bit(value: ColumnLike) -> Column:
-    """One of 64 bits. Joined by OR, they are a fingerprint of a set in a fixed size."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(value))
-    return F.when(F.isnotnull(value), bit).otherwise(0)
-
-
 def _commonest(weight: ColumnLike) -> Column:
     """Aggregate: the ``job`` with the highest weight, the smallest on ties."""
     return F.min(F.when(F.isnotnull("job"), F.struct(F.negate(weight), "job")))["job"]
@@ -76,21 +70,28 @@ def describe_clusters(export: DataFrame, job_label: str = JOB_LABEL) -> DataFram
         "last_usage": (F.max, "usage_start_time"),
         "low_sku": (F.min, sku),
         "high_sku": (F.max, sku),
-        "skus": (F.bit_or, _set_bit("sku.description")),
-        "services": (F.bit_or, _set_bit("service.description")),
-        "projects": (F.bit_or, _set_bit("project.id")),
-        "machines": (F.bit_or, _set_bit(label_value(MACHINE_LABEL, "system_labels"))),
+    }
+    # A cluster is one test run, so these sets stay small however many rows it has.
+    sets = {
+        "skus": "sku.description",
+        "services": "service.description",
+        "projects": "project.id",
+        "machines": label_value(MACHINE_LABEL, "system_labels"),
     }
     hourly_cost = F.col("micros") / (hour_number("last_usage") - hour_number("first_usage") + 1)
     return (
         export.withColumn("cluster_name", label_value(CLUSTER_LABEL))
         .where((F.col("cluster_name") != "") & F.isnotnull("usage_start_time"))
         .groupBy(*_CLUSTER_KEY, non_empty(label_value(job_label)).alias("job"))
-        .agg(*(combine(value).alias(name) for name, (combine, value) in traits.items()))
+        .agg(
+            *(combine(value).alias(name) for name, (combine, value) in traits.items()),
+            *(F.collect_set(value).alias(name) for name, value in sets.items()),
+        )
         .groupBy(*_CLUSTER_KEY)
         .agg(
             _commonest("row_count").alias("job"),
             *(combine(name).alias(name) for name, (combine, _) in traits.items()),
+            *(F.xxhash64(F.sort_array(F.array_distinct(F.flatten(F.collect_list(name))))).alias(name) for name in sets),
         )
         .withColumns({"start_hour": F.pmod(hour_number("first_usage"), 24), "size": F.floor(F.log2(hourly_cost))})
     )

@@ -1,8 +1,10 @@
 """Stretches of steady daily spend, found by binary segmentation."""
 
-from collections.abc import Callable
+from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,37 +12,47 @@ from spendspark.functions.columns import record
 from spendspark.functions.money import as_double, money
 from spendspark.operators.series import daily_totals
 from spendspark.schemas import SERIES_KEY
+from spendspark.shipping import ship_package
 
+# Doubles decide a cut only if it wins by this share of the segment's error, far more than they round by.
+_MARGIN = 1e-6
 
-def _segment_bounds(min_days: int, gain_percent: int) -> Callable[[Column], Column]:
-    """A function from a series of amounts to the sorted offsets that bound its segments.
 
-    The recursion has no form in Spark's functions. Whole numbers keep ties exact, and as a closure
-    it reaches the workers without this package.
-    """
+def _exact_cut(amounts: pa.Array, cuts: list[int], gain_percent: int) -> int | None:
+    """The best of some cuts in exact fractions, the earliest on ties, if it gains enough."""
+    values = [Fraction(amount) for amount in amounts.to_pylist()]
+    size, sums = len(values), [0, *accumulate(values)]
+    error = sum(value * value for value in values) - sums[-1] ** 2 / size
+    gains = {cut: (size * sums[cut] - cut * sums[-1]) ** 2 / (size * cut * (size - cut)) for cut in cuts}
+    best = max(cuts, key=gains.get)
+    return best if 100 * gains[best] > gain_percent * error else None
+
+
+def _best_cut(amounts: pa.Array, min_days: int, gain_percent: int) -> int | None:
+    """Where to cut a segment, if anywhere. All cuts are rated at once from prefix sums."""
+    size = len(amounts)
+    cuts = np.arange(min_days, size - min_days + 1)
+    if not len(cuts) or len(amounts.unique()) == 1:
+        return None
+    values = amounts.cast(pa.float64()).to_numpy()
+    centred = values - values.mean()
+    error, gains = centred @ centred, np.cumsum(centred)[cuts - 1] ** 2 * size / (cuts * (size - cuts))
+    needed, margin = error * gain_percent / 100, _MARGIN * (error + _MARGIN * (values @ values))
+    close = cuts[gains >= max(gains.max(), needed) - margin].tolist()
+    if len(close) == 1 and gains.max() > needed + margin:
+        return close[0]
+    return _exact_cut(amounts, close, gain_percent) if close else None
 
-    def bounds(amounts):
-        units = [int(amount.scaleb(10)) for amount in amounts]
-        sums = [0, *accumulate(units)]
-        squares = [0, *accumulate(unit * unit for unit in units)]
-        found, pending = [0, len(units)], [(0, len(units))]
-        while pending:
-            start, end = pending.pop()
-            size, whole = end - start, sums[end] - sums[start]
-            # The segment's error and each cut's gain are both times ``size``; a gain is a fraction.
-            error = size * (squares[end] - squares[start]) - whole * whole
-            best_cut, best_gain, best_divisor = None, error * gain_percent, 100
-            for cut in range(start + min_days, end - min_days + 1):
-                gain = (size * (sums[cut] - sums[start]) - (cut - start) * whole) ** 2
-                divisor = (cut - start) * (end - cut)
-                if gain * best_divisor > best_gain * divisor:
-                    best_cut, best_gain, best_divisor = cut, gain, divisor
-            if best_cut is not None:
-                found.append(best_cut)
-                pending += [(start, best_cut), (best_cut, end)]
-        return sorted(found)
-
-    return F.udf(bounds, "array<int>", useArrow=True)
+
+def _segment_bounds(amounts: pa.Array, min_days: int, gain_percent: int) -> list[int]:
+    """The sorted offsets that bound a series' segments. The recursion has no form in Spark's functions."""
+    found, pending = [0, len(amounts)], [(0, len(amounts))]
+    while pending:
+        start, end = pending.pop()
+        if cut := _best_cut(amounts[start:end], min_days, gain_percent):
+            found.append(start + cut)
+            pending += [(start, start + cut), (start + cut, end)]
+    return sorted(found)
 
 
 def steady_segments(spend: DataFrame, providers: DataFrame, min_days: int = 14, gain_percent: int = 10) -> DataFrame:
@@ -49,11 +61,17 @@ def steady_segments(spend: DataFrame, providers: DataFrame, min_days: int = 14,
     The best cut is taken, the earliest on ties, until none is left that keeps ``min_days`` points on
     both sides. Spark sums and orders the days, so one series is no longer than the calendar.
     """
+    ship_package(spend.sparkSession)
+
+    @F.arrow_udf("array<int>")
+    def bounds(batch: pa.Array) -> pa.Array:
+        return pa.array([_segment_bounds(one.values, min_days, gain_percent) for one in batch], pa.list_(pa.int32()))
+
     series = (
         daily_totals(spend, providers)
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("spend_date", "amount"))).alias("points"))
-        .withColumn("bounds", _segment_bounds(min_days, gain_percent)(F.col("points.amount")))
+        .withColumn("bounds", bounds("points.amount"))
     )
 
     def segment(number: Column) -> Column:

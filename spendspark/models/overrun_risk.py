@@ -1,14 +1,14 @@
 """The probability that a provider ends the year over its budget.
 
 The rest of the year is forecast as the recent daily level times an unknown growth. How growth is
-distributed is learned by making the same forecast, over the same number of days, at earlier dates
-for every organisation's series and comparing it with what followed. The risk is the share of those
+distributed is learned by making the same forecast, over the same number of days, throughout the whole
+history of every organisation's series and comparing it with what followed. The risk is the share of those
 trials that grew by more than the budget allows.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.functions.dates import DayRange, month_length, month_of
@@ -17,14 +17,14 @@ from spendspark.schemas import DAY_KEY, SERIES_KEY
 from spendspark.scratch import materialize
 
 LEVEL_DAYS = 56
-TRIALS_PER_SERIES = 12
 DAYS_BETWEEN_TRIALS = 14
 
 # A series without rows for this long may have stopped, and is compared only with others like it.
 QUIET_DAYS = 14
 
-# Growth is counted in whole percent of the forecast, from 0 up to this.
-MAX_GROWTH_PERCENT = 1000
+# Growth is counted in steps of about 1%: of the forecast near 0, and of the growth itself far from it. The
+# scale has no end, yet even the largest amounts reach only some thousand steps.
+STEPS_PER_UNIT = 100
 
 _PEERS = ["monthly_billed", "is_quiet"]
 
@@ -51,14 +51,18 @@ def _daily_amounts(spend: DataFrame, providers: DataFrame, as_of: date) -> DataF
 
 def _forecasts(daily: DataFrame, as_of: date, horizon: int) -> DataFrame:
     """For each series and ``origin``, in days before ``as_of``, the forecast and what followed it."""
-    origins = [horizon + trial * DAYS_BETWEEN_TRIALS for trial in range(TRIALS_PER_SERIES)] if horizon else []
-    before = F.col("age") - F.col("origin")
+    age, before = F.col("age"), F.col("age") - F.col("origin")
+    # A day goes only to the trials whose level or outcome it is part of, so the work grows with the history alone.
+    first_trial = F.greatest(F.ceil((age - horizon - LEVEL_DAYS + 1) / DAYS_BETWEEN_TRIALS), F.lit(0))
+    trials = F.sequence(first_trial, F.floor(age / DAYS_BETWEEN_TRIALS))
+    origins = F.transform(trials, lambda trial: horizon + trial * DAYS_BETWEEN_TRIALS) if horizon else F.array()
     this_year = DayRange.year_to_date(as_of).holds_day("day")
     return (
-        daily.withColumn("origin", F.explode(F.lit([0, *origins])))
+        daily.withColumn("oldest", F.max("age").over(Window.partitionBy(*SERIES_KEY)))
+        .withColumn("origin", F.explode(F.concat(F.lit([0]), origins)))
         .groupBy(*SERIES_KEY, "monthly_billed", "origin")
         .agg(
-            (F.max(before) + 1).alias("known_days"),
+            (F.max("oldest") - F.col("origin") + 1).alias("known_days"),
             total("amount", before.between(0, LEVEL_DAYS - 1)).alias("recent"),
             total("amount", before.between(-horizon, -1)).alias("followed"),
             (F.count_if(before.between(0, QUIET_DAYS - 1)) == 0).alias("is_quiet"),
@@ -69,27 +73,16 @@ def _forecasts(daily: DataFrame, as_of: date, horizon: int) -> DataFrame:
     )
 
 
-def _growth_percent(amount: Column) -> Column:
-    """The growth that turns the forecast into ``amount``; the highest if nothing is forecast."""
-    percent = F.least(F.floor(100 * share(amount, "forecast")), F.lit(MAX_GROWTH_PERCENT))
-    return F.greatest(percent, F.lit(0)).cast("int")
+def _growth(amount: Column) -> Column:
+    """The step of the growth that turns the forecast into ``amount``; null if nothing is forecast."""
+    return F.floor(STEPS_PER_UNIT * F.asinh(share(amount, "forecast")))
 
 
 def _growth_table(forecasts: DataFrame) -> DataFrame:
-    """For each kind of peer, of which there are four: its trials, and how many grew beyond each percentage."""
+    """For each kind of peer, of which there are four: its trials, and how many had each step of growth."""
     trials = forecasts.where((F.col("origin") > 0) & (F.col("known_days") >= LEVEL_DAYS) & (F.col("forecast") > 0))
-
-    def beyond(percent: Column) -> Column:
-        higher = F.filter("bins", lambda seen: seen["percent"] > percent)
-        return F.aggregate(higher, F.lit(0).cast("bigint"), lambda so_far, seen: so_far + seen["count"])
-
-    return (
-        trials.groupBy(*_PEERS, _growth_percent(F.col("followed")).alias("percent"))
-        .count()
-        .groupBy(*_PEERS)
-        .agg(F.sum("count").alias("trials"), F.collect_list(F.struct("percent", "count")).alias("bins"))
-        .select(*_PEERS, "trials", F.transform(F.sequence(F.lit(0), F.lit(MAX_GROWTH_PERCENT)), beyond).alias("beyond"))
-    )
+    steps = trials.groupBy(*_PEERS, _growth(F.col("followed")).alias("growth")).count().groupBy(*_PEERS)
+    return steps.agg(F.sum("count").alias("trials"), F.collect_list(F.struct("growth", "count")).alias("steps"))
 
 
 def overrun_risk(spend: DataFrame, budgets: DataFrame, providers: DataFrame, as_of: date) -> DataFrame:
@@ -104,7 +97,9 @@ def overrun_risk(spend: DataFrame, budgets: DataFrame, providers: DataFrame, as_
 
     expected_total = F.col("used") + F.greatest("forecast", F.lit(0.0))
     trials = F.zeroifnull("trials")
-    overruns = F.zeroifnull(F.get("beyond", _growth_percent(as_double("annual_budget") - F.col("used"))))
+    allowed = _growth(as_double("annual_budget") - F.col("used"))
+    beyond = F.filter("steps", lambda step: step["growth"] > allowed)
+    overruns = F.zeroifnull(F.aggregate(beyond, F.lit(0).cast("bigint"), lambda so_far, step: so_far + step["count"]))
     learned = (overruns + (expected_total > F.col("annual_budget")).cast("int")) / (trials + 1)
     return (
         forecasts.where(F.col("origin") == 0)

@@ -1,23 +1,22 @@
-"""Peer groups of GCP projects with a like mix of services, by k-means."""
+"""Peer groups of GCP projects with a like mix of services, by k-means.
+
+Mixes and centres are both sparse rows per service, which meet in a join. So there may be any number of
+services and of projects, and all of them take part in every step.
+"""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.functions.columns import record
-from spendspark.functions.money import from_micros, share, to_micros
+from spendspark.functions.money import from_micros, share, to_micros, total
 from spendspark.operators import gcp
 from spendspark.operators.grouping import with_group_totals
 from spendspark.scratch import materialize
 
-# The services with most weight each get an axis; any beyond them share as many again, by hash.
-MAX_AXES = 256
-
-# One k-means run often ends far from the best grouping. So many runs are tried on a small sample, and
-# the best of them is where the run over all projects starts.
-SEED_PROJECTS = 2000
-SEED_RUNS = 60
-SEED_PASSES = 15
+# One k-means run often ends far from the best grouping. So several take their first passes side by side,
+# and the best of them goes on.
+RUNS = 24
+TRIAL_PASSES = 2
 
 # The grouping has settled once no more than this share of projects would change group.
 SETTLED_SHARE = 0.01
@@ -38,80 +37,68 @@ def service_mixes(export: DataFrame) -> DataFrame:
     return with_gross.withColumn("share", F.zeroifnull(share("micros", "gross_micros"))).drop("micros")
 
 
-def _billionths() -> Column:
-    return F.sum(F.rint(F.col("share") * _BILLION).cast("bigint"))
-
-
-def _sparse_vectors(mixes: DataFrame, max_axes: int) -> tuple[DataFrame, int]:
-    """Each project's ``mix`` as a list of axis and share, and the number of axes."""
-    by_weight = mixes.groupBy("service").agg(_billionths().alias("weight")).orderBy(F.desc("weight"), "service")
-    services = [row.service for row in by_weight.take(max_axes + 1)]
-    own_axis = F.nullifzero(F.array_position(F.lit(services[:max_axes]).cast("array<string>"), F.col("service"))) - 1
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("service"), max_axes) + max_axes).cast("int")
-    vectors = (
-        mixes.groupBy(*_PROJECT_KEY, axis.alias("axis"))
-        .agg((_billionths() / _BILLION).alias("share"))
-        .groupBy(*_PROJECT_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("mix"))
-    )
-    return materialize(vectors), len(services) if len(services) <= max_axes else 2 * max_axes
-
-
-def _starting_centres(vectors: DataFrame, axes: int, groups: int) -> np.ndarray:
-    sample = vectors.orderBy(F.xxhash64(*_PROJECT_KEY), *_PROJECT_KEY).take(SEED_PROJECTS)
-    points = np.zeros((len(sample), axes))
-    for point, project in zip(points, sample, strict=True):
-        point[[part.axis for part in project.mix]] = [part.share for part in project.mix]
-    distinct, generator = np.unique(points, axis=0), np.random.default_rng(0)
-
-    def one_run() -> tuple[float, np.ndarray]:
-        centres = generator.permutation(distinct)[:groups]
-        for _ in range(SEED_PASSES):
-            scores = (centres**2).sum(axis=1) - 2 * points @ centres.T
-            nearest = scores.argmin(axis=1)
-            centres = np.array([points[nearest == group].mean(axis=0) for group in np.unique(nearest)])
-        return round(scores.min(axis=1).sum(), 9), centres
-
-    return min((one_run() for _ in range(SEED_RUNS)), key=lambda run: run[0])[1]
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre nearest to ``mix``. The mix's own length is the same for all."""
-    scores = [
-        f"aggregate(mix, {centre @ centre}D, (score, part) -> score - 2 * part.share * "
-        f"array({', '.join(f'{value}D' for value in centre)})[part.axis])"
-        for centre in centres
-    ]
-    numbered = [record(score=F.expr(score), number=F.lit(number)) for number, score in enumerate(scores, 1)]
-    return F.array_min(F.array(*numbered))["number"]
+def _steady_sum(value: Column, where: Column | None = None) -> Column:
+    return total(F.rint(value * _BILLION).cast("bigint"), where) / _BILLION
+
+
+def _nearest(mixes: DataFrame, members: DataFrame, groups: int, runs: list[int]) -> DataFrame:
+    """For each run and project, the ``mix_group`` of ``members`` whose mean is nearest, and its ``distance``."""
+    numbers, group = range(1, groups + 1), F.col("mix_group")
+    sizes = members.groupBy("run").agg(*(F.count_if(group == n).alias(f"size{n}") for n in numbers))
+    sums = mixes.join(members, _PROJECT_KEY).groupBy("run", "service")
+    sums = materialize(sums.agg(*(_steady_sum(F.col("share"), group == n).alias(f"sum{n}") for n in numbers)))
+    # The two broadcasts have one row per run.
+    means = {f"mean{n}": F.try_divide(f"sum{n}", f"size{n}") for n in numbers}
+    centres = sums.join(F.broadcast(sizes), "run").withColumns(means)
+    norms = [F.when(F.count(name) > 0, _steady_sum(F.pow(name, 2))) for name in means]
+    norms = F.broadcast(centres.groupBy("run").agg(F.array(*norms).alias("norms")))
+
+    overlaps = F.array(*(_steady_sum(F.col("share") * (2 * F.zeroifnull(name) - F.col("share"))) for name in means))
+    measured = mixes.withColumn("run", F.explode(F.lit(runs))).join(centres, ["run", "service"], "left")
+    measured = measured.groupBy("run", *_PROJECT_KEY).agg(overlaps.alias("overlaps")).join(norms, "run")
+    distances = {n: F.col("norms")[n - 1] - F.col("overlaps")[n - 1] for n in numbers}
+    choices = [F.when(far.isNotNull(), record(distance=far, mix_group=F.lit(n))) for n, far in distances.items()]
+    return measured.select("run", *_PROJECT_KEY, F.inline(F.array(F.array_min(F.array(*choices)))))
+
+
+def _seeds(mixes: DataFrame, groups: int, runs: list[int]) -> DataFrame:
+    """One project per run and group, each drawn with a chance that grows with its distance, as in k-means++."""
+    projects = mixes.select(*_PROJECT_KEY, F.explode(F.lit(runs)).alias("run"), F.lit(1.0).alias("distance"))
+    seeds = None
+    for number in range(1, groups + 1):
+        chance = (F.pmod(F.xxhash64(*_PROJECT_KEY, "run", F.lit(number)), _BILLION) + 0.5) / _BILLION
+        drawn = F.max(F.struct(F.col("distance") / -F.log(chance), *_PROJECT_KEY))
+        candidates = projects if seeds is None else _nearest(mixes, seeds, number - 1, runs)
+        new = candidates.groupBy("run").agg(*(drawn[name].alias(name) for name in _PROJECT_KEY))
+        new = new.withColumn("mix_group", F.lit(number))
+        seeds = materialize(new if seeds is None else seeds.union(new))
+    return seeds
+
+
+def _grouping(mixes: DataFrame, groups: int) -> DataFrame:
+    """Lloyd's algorithm: a few passes of all runs, and then of the best until it has settled."""
+    runs = list(range(RUNS))
+    members = _seeds(mixes, groups, runs)
+    for _ in range(TRIAL_PASSES):
+        members = materialize(_nearest(mixes, members, groups, runs))
+    best = members.groupBy("run").agg(_steady_sum(F.col("distance")).alias("cost")).orderBy("cost", "run").first()
+    members = members.where(F.col("run") == best.run)
+    while True:
+        following = materialize(_nearest(mixes, members, groups, [best.run]))
+        compared = following.withColumnRenamed("mix_group", "next_group").join(members, _PROJECT_KEY)
+        if compared.agg(F.avg((F.col("next_group") != F.col("mix_group")).cast("int"))).first()[0] <= SETTLED_SHARE:
+            return members.select(*_PROJECT_KEY, "mix_group")
+        members = following
 
 
-def _settle(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm over all projects. Each pass collects one sum for each group and axis."""
-    while True:
-        sums = np.zeros_like(centres)
-        parts = vectors.select(_nearest(centres).alias("mix_group"), F.inline("mix"))
-        for group, axis, billionths in parts.groupBy("mix_group", "axis").agg(_billionths()).collect():
-            sums[group - 1, axis] = billionths
-        # Every mix adds up to 1, so a group's sums add up to its size.
-        sizes = sums.sum(axis=1, keepdims=True)
-        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        would_move = (_nearest(means) != _nearest(centres)).cast("int")
-        if vectors.agg(F.avg(would_move)).first()[0] <= SETTLED_SHARE:
-            return centres
-        centres = means
-
-
-def mix_groups(export: DataFrame, groups: int = 6, max_axes: int = MAX_AXES) -> DataFrame:
+def mix_groups(export: DataFrame, groups: int = 6) -> DataFrame:
     """Divide all organisations' projects into peer groups, each project weighing the same.
 
     ``distance`` is the squared distance from a project's mix to its group's mean mix, over all
     services. A high one marks a project that is unlike its peers. Reruns give the same groups.
     """
     mixes = materialize(service_mixes(export))
-    vectors, axes = _sparse_vectors(mixes, max_axes)
-    group = _nearest(_settle(vectors, _starting_centres(vectors, axes, groups))) if axes else F.lit(1)
-    members = materialize(vectors.select(*_PROJECT_KEY, group.alias("mix_group")))
+    members = mixes.select(*_PROJECT_KEY, F.lit(1).alias("mix_group")) if mixes.isEmpty() else _grouping(mixes, groups)
     shares = mixes.join(members, _PROJECT_KEY)
     # The two broadcasts have one row per group.
     sizes = F.broadcast(members.groupBy("mix_group").count())

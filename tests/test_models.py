@@ -13,7 +13,7 @@ from spendspark import InputTables
 from spendspark.models import job_labels, level_shifts, nowcast, overrun_risk, project_mix, seasonal
 from spendspark.operators.providers import standard_providers
 from spendspark.queries import budgets_sql, gcp_sql, models, spend_sql
-from tests.building import charge, day, days, instant, table
+from tests.building import charge, day, days, instant, table, write_tables
 from tests.comparison import assert_same_rows, connect, records_of
 
 
@@ -172,9 +172,7 @@ def distances_to_group_means(mixes: dict[tuple, np.ndarray], rows: list) -> list
     return [{group: float(((mixes[row[:2]] - centre) ** 2).sum()) for group, centre in means.items()} for row in rows]
 
 
-@pytest.mark.parametrize("query", [models.project_mix_clusters])
-def test_projects_are_grouped_with_their_peers(folder, result):
-    mixes, rows = project_mixes(folder), records_of(result)
+def assert_grouped_with_peers(mixes: dict, rows: list) -> None:
     distances = distances_to_group_means(mixes, rows)
     own = [found[row.mix_group] for row, found in zip(rows, distances, strict=True)]
     assert sorted(row[:2] for row in rows) == sorted(mixes)
@@ -184,10 +182,30 @@ def test_projects_are_grouped_with_their_peers(folder, result):
     assert sum(own) <= np.var(list(mixes.values()), axis=0).sum() * len(mixes) / 2
 
 
-def test_grouping_is_repeatable_and_exact_with_more_services_than_axes(spark, sample_folder):
-    export = InputTables(spark, sample_folder)["gcp_billing_export"]
-    rows = project_mix.mix_groups(export, max_axes=4).collect()
-    distances = distances_to_group_means(project_mixes(sample_folder), rows)
-    own = [found[row.mix_group] for row, found in zip(rows, distances, strict=True)]
-    assert [row.distance for row in rows] == pytest.approx(own)
-    assert_same_rows(project_mix.mix_groups(export.repartition(5, F.col("cost")), max_axes=4), rows)
+@pytest.mark.parametrize("query", [models.project_mix_clusters])
+def test_projects_are_grouped_with_their_peers(folder, result):
+    assert_grouped_with_peers(project_mixes(folder), records_of(result))
+
+
+def test_grouping_is_repeatable_and_exact_with_many_services_and_projects(spark, tmp_path):
+    generator, charges = random.Random(0), []
+    for number in range(2100):
+        kind = "rare" if number < 12 else number % 5
+        charges.append(charge("2026-01-01", generator.randint(6, 20), f"main {kind}", f"project {number}"))
+        charges.append(charge("2026-01-01", 1, f"side {generator.randrange(300)}", f"project {number}"))
+    folder = write_tables(tmp_path, {"gcp_billing_export": charges})
+    export = InputTables(spark, folder)["gcp_billing_export"]
+    rows = project_mix.mix_groups(export).collect()
+    assert_grouped_with_peers(project_mixes(folder), rows)
+    assert min(Counter(row.mix_group for row in rows).values()) == 12
+    assert_same_rows(project_mix.mix_groups(export.repartition(5, F.col("cost"))), rows)
+
+
+def test_old_history_and_steep_growth_raise_the_overrun_risk(spark):
+    def risk(amount_of) -> float:
+        spend = [(1, "gcp", date, "", amount_of(date), "USD") for date in days("2022-01-01", "2026-08-17")]
+        inputs = table("spend", spend), table("budgets", [(1, "gcp", 2026, 229_000 + 20 * 136_000, "USD", 0.9)])
+        risks = overrun_risk.overrun_risk(*inputs, standard_providers(spark), day("2026-08-17"))
+        return risks.first().overrun_probability
+
+    assert risk(lambda date: 1000) == 0 < risk(lambda date: 1 if date.year == 2022 else 1000)
