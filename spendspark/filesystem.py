@@ -22,11 +22,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path in name order that matches a glob pattern, or None."""
-    filesystem, located = locate(spark, pattern)
-    matches = filesystem.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, located = locate(spark, path)
+    filesystem.mkdirs(located)
+
+
+def status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """When a file was last changed, in milliseconds since 1970, and its length."""
+    filesystem, located = locate(spark, path)
+    found = filesystem.getFileStatus(located)
+    return found.getModificationTime(), found.getLen()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from spendspark.functions.dates import DayRange
 from spendspark.operators.budgets import alert_digest, budget_outlook, check_requests, key_figures, requested_budgets
 from spendspark.operators.grouping import last_per_key, union_all
+from spendspark.operators.merging import not_outdated
 from spendspark.schemas import BUDGET_KEY
 from spendspark.scratch import materialize, scratch_scope
 from spendspark.sinks.store import Store
 
+REQUEST_ORDER = ["requested_at", "request_id"]
+
 
 def apply_budget_requests(store: Store, requests: DataFrame) -> DataFrame:
     """Let the last valid request for each provider and year set that budget. Other budgets stay.
 
-    Returns what was added to ``store.refused_budgets``: the invalid requests, with the reason.
+    A request that is delivered late or again never undoes a newer one. Returns what was added to
+    ``store.refused_budgets``: the invalid requests, with the reason.
     """
     checked = check_requests(requests, store.providers)
     with scratch_scope(store.spark):
-        latest = last_per_key(requested_budgets(checked), BUDGET_KEY, ["requested_at", "request_id"])
-        store.budgets.upsert(materialize(latest), BUDGET_KEY)
+        latest = materialize(last_per_key(requested_budgets(checked), BUDGET_KEY, REQUEST_ORDER))
+        winners = not_outdated(latest, store.last_requests.read(), BUDGET_KEY, REQUEST_ORDER)
+        store.last_requests.upsert(winners, BUDGET_KEY)
+        store.budgets.upsert(winners, BUDGET_KEY)
     return store.refused_budgets.append(checked.where(F.isnotnull("reason")).distinct())
 
 

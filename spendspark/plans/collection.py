@@ -49,22 +49,19 @@ def collect_runs(
     """Replace what the good runs of ``providers`` cover with what they found. Failed runs change nothing.
 
     ``metric`` is for AWS and ``include_preview`` for DigitalOcean. Use ``incremental`` when runs come
-    in several calls and in any order: runs in ``store.run_log`` are then skipped, and the store remembers
-    which run holds each period, so that an older run cannot undo a newer one.
+    in several calls and in any order: runs in ``store.run_log`` are then skipped, and an older run cannot
+    undo a newer one. For that, the store remembers which run holds each period, in either mode.
     """
     with scratch_scope(store.spark):
         if incremental:
-            runs = runs.where(F.col("provider").isin(*providers))
-            runs = materialize(store.run_log.unlisted(runs, ["run_id"], "started_at"))
+            runs = store.run_log.unlisted(runs.where(F.col("provider").isin(*providers)), ["run_id"], "started_at")
         entries = materialize(_entries(runs, providers, metric, include_preview))
         claims = materialize(_claims(entries))
         if incremental:
             claims = not_outdated(claims, store.last_runs.read_around(claims), DAY_KEY, RUN_ORDER)
-            changes, _ = side_by_side(
-                store.spark, lambda: _apply(store, entries, claims), lambda: store.last_runs.upsert(claims, DAY_KEY)
-            )
-        else:
-            changes = _apply(store, entries, claims)
+        changes, _ = side_by_side(
+            store.spark, lambda: _apply(store, entries, claims), lambda: store.last_runs.upsert(claims, DAY_KEY)
+        )
         return CollectionReport(store.run_log.append(run_outcomes(entries)), changes)
 
 

@@ -25,6 +25,20 @@ def stream_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     return store.spend.read()
 
 
+def stream_spend_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each spend figure after the stream of dropped files, and how much it changed the figure.
+
+    The spend table keeps only the last word. This tells what a report said before a correction, and which file
+    made it.
+    """
+    tables = InputTables(spark, folder)
+    store = trial_store(tables, "spend")
+    profiles = load_default_profiles(tables["csv_profiles"], store.providers)
+    stream = loads.watch_dropped_files(store, tables.stream("csv_files"), profiles=profiles, keep_history=True)
+    stream.awaitTermination()
+    return store.revisions.read()
+
+
 def stream_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The figures that the stream of dropped files refreshes after each batch, as they are in the end.
 

@@ -17,14 +17,20 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a new temporary folder, which is removed when it exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spendspark-"))
+    own_folder = f"file:{tempfile.mkdtemp(prefix='spendspark-')}"
+    filesystem, located = locate(spark, own_folder)
+    filesystem.deleteOnExit(located)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

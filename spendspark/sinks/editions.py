@@ -41,22 +41,33 @@ def edition_folder(root: str, name: str) -> str:
 
 def current_edition(spark: SparkSession, root: str) -> Edition:
     """The latest complete edition under ``root``."""
-    marker = filesystem.last_match(spark, f"{root}/_editions/*.json")
-    return Edition(root, **json.loads(filesystem.read_text(spark, marker))) if marker else Edition(root)
+    # Markers are numbered without gaps, so a galloping search finds the last without listing them.
+    number, step = 0, 1
+    while step:
+        if filesystem.exists(spark, _marker(root, number + step)):
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return Edition(root, **json.loads(filesystem.read_text(spark, _marker(root, number)))) if number else Edition(root)
+
+
+def _marker(root: str, number: int) -> str:
+    return f"{root}/_editions/{number:012d}.json"
 
 
 @contextmanager
 def edition_after(spark: SparkSession, previous: Edition) -> Iterator[Edition]:
     """Yield an edition to write and annotate; it becomes current if the block ends without error.
 
-    Raises ``FileExistsError`` if another writer has replaced ``previous`` in the meantime.
+    Raises ``FileExistsError`` if another writer has replaced ``previous`` in the meantime. Only where a
+    rename cannot overwrite, as on HDFS, does that also catch two writers that finish at the same instant.
     """
     number = previous.number + 1
     edition = Edition(previous.root, number, f"{number}-{uuid.uuid4().hex[:12]}", dict(previous.note))
     yield edition
     marker = json.dumps({"number": number, "name": edition.name, "note": edition.note})
-    markers = f"{edition.root}/_editions"
-    filesystem.write_text(spark, f"{markers}/{number:012d}.json", marker, f"{markers}/{edition.name}.draft")
+    draft = f"{edition.root}/_editions/{edition.name}.draft"
+    filesystem.write_text(spark, _marker(edition.root, number), marker, draft)
 
 
 @contextmanager

@@ -19,6 +19,15 @@ _LAST_FILES = """
     org_id bigint, provider string, spend_date date, service string,
     dropped_at timestamp, file_name string, file_id bigint"""
 _LAST_RUNS = "org_id bigint, provider string, spend_date date, started_at timestamp, run_id bigint"
+_LAST_REQUESTS = "org_id bigint, provider string, budget_year int, requested_at timestamp, request_id bigint"
+_STATEMENTS = f"{_LAST_FILES}, amount {MONEY}, currency string, baseline {MONEY}"
+_REVISIONS = f"""
+    org_id bigint, provider string, spend_date date, service string, version_no int, amount {MONEY}, currency string,
+    amount_change {MONEY}, file_id bigint, valid_from timestamp, valid_to timestamp"""
+_DAILY_LOG = f"""
+    org_id bigint, provider string, as_of date, stored_rows bigint, monthly_spend {MONEY}, ytd {MONEY},
+    projected_year_total double, budget_utilization double, budget_alert boolean"""
+_USAGE_LOG = "org_id bigint, provider string, spend_date date, service string, line_count bigint, replaced_rows bigint"
 _FILE_LOG = """
     file_id bigint, org_id bigint, folder string, file_name string, dropped_at timestamp,
     status string, reason string, records bigint, added bigint, updated bigint"""
@@ -36,11 +45,14 @@ class Store:
     """All tables of one deployment. ``root`` must be reachable from every executor.
 
     ``providers`` is the provider dimension that reports use; by default, the standard one.
+
+    A new table with days is spread over ``org_buckets``, and a change rewrites only the buckets of its own
+    organisations. More buckets make small loads cheaper, and fewer make bulk loads write fewer files.
     """
 
-    def __init__(self, spark: SparkSession, root: str, providers: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, providers: DataFrame | None = None, org_buckets: int = 16):
         self.spark, self.root = spark, str(root).rstrip("/")
-        self._providers = providers
+        self._providers, self._org_buckets = providers, org_buckets
 
         self.spend = self._table("spend", schemas.SPEND, "provider", "spend_date")
         self.budgets = self._table("budgets", schemas.BUDGETS, "provider")
@@ -54,10 +66,17 @@ class Store:
         self.aws_consumption = self._table("aws_consumption", _AWS_CONSUMPTION, day="usage_date")
         self.aws_budget_status = self._table("aws_budget_status", _BUDGET_STATUS, "budget_year")
 
-        # Which file last set each spend key, and which run each day: late input must not undo them.
+        # What each dropped file said about each spend key, and the versions that follow from it.
+        self.statements = self._table("statements", _STATEMENTS, day="spend_date")
+        self.revisions = self._table("revisions", _REVISIONS, day="spend_date")
+
+        # The file, run or request that last set each spend key, day or budget: late input must not undo them.
         self.last_files = self._table("last_files", _LAST_FILES, day="spend_date")
         self.last_runs = self._table("last_runs", _LAST_RUNS, day="spend_date")
+        self.last_requests = self._table("last_requests", _LAST_REQUESTS, "provider")
 
+        self.daily_log = self._log("daily_updates", _DAILY_LOG)
+        self.usage_log = self._log("usage_reports", _USAGE_LOG)
         self.import_log = self._log("imports", _FILE_LOG)
         self.drop_log = self._log("dropped_files", _FILE_LOG)
         self.run_log = self._log("collector_runs", _RUN_LOG)
@@ -77,7 +96,7 @@ class Store:
         return f"{self.root}/checkpoints/{stream_name}"
 
     def _table(self, name: str, schema: str, section: str | None = None, day: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, section, day)
+        return Table(self.spark, f"{self.root}/{name}", schema, section, day, self._org_buckets if day else 1)
 
     def _log(self, name: str, schema: str) -> Log:
         return Log(self.spark, f"{self.root}/logs/{name}", schema)

@@ -3,13 +3,15 @@
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendspark import filesystem
-from spendspark.functions.columns import any_of
+from spendspark.functions.columns import all_of, any_of
 from spendspark.functions.dates import DayRange, month_of, shift_month
 from spendspark.functions.money import sum_money
 from spendspark.operators import merging
@@ -20,20 +22,36 @@ from spendspark.sinks.editions import Edition, current_edition, edition_after, e
 from spendspark.sources.tables import empty_table
 
 
+class BatchId(NamedTuple):
+    """A batch of a stream. ``stream`` is the id of its checkpoint, whose batches are numbered from 0."""
+
+    stream: str
+    number: int
+
+
 class Table:
     """A table partitioned by the column ``section``, by the month of the column ``day``, or by both.
 
+    With more than one of ``buckets``, it is also partitioned by a hash of ``org_id``. Their number is
+    fixed by the first write.
+
     A change rewrites only the partitions it touches, into a new edition whose note says which
-    edition now holds each partition. Partitions are named like ``gcp/2026-07-01``. A table that was
+    edition now holds each partition. Partitions are named like ``gcp/2026-07-01/5``. A table that was
     never written is empty. Rows passed to a change are read more than once, so materialize
     expensive ones first. There must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, section: str | None = None, day: str | None = None
+        self, spark: SparkSession, path: str, schema: str, section: str | None, day: str | None, buckets: int = 1
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self.section, self.day = section, day
+        self.section, self.day, self._buckets_if_new = section, day, buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        """Into how many buckets the organisations are hashed."""
+        note = self._edition().note
+        return note.get("buckets", 1) if "partitions" in note else self._buckets_if_new
 
     def adopt(self, parquet_path: str) -> None:
         """Start from an existing Parquet table, which is read in place and never changed or copied."""
@@ -83,19 +101,22 @@ class Table:
         kept = self._read(edition, partitions).where(~condition)
         self._write(edition, kept.unionByName(rows.select(*kept.columns)), partitions)
 
-    def accumulate(self, rows: DataFrame, amounts: Sequence[str], batch_id: int) -> None:
+    def accumulate(self, rows: DataFrame, amounts: Sequence[str], batch_id: BatchId) -> None:
         """Add a stream batch's ``amounts`` to the stored ones; the other columns are the key.
 
-        The batch id is saved together with the sums, so a replayed batch is not counted again.
+        The batch id is saved together with the sums, so a replayed batch is not counted again. A stream
+        that has lost its checkpoint cannot say which rows were counted, and is refused.
         """
         edition = self._edition()
-        if batch_id <= edition.note.get("batch_id", -1):
+        if edition.note.get("stream", batch_id.stream) != batch_id.stream:
+            raise RuntimeError(f"{self.path} was summed under another checkpoint; restore that or use a new store")
+        if batch_id.number <= edition.note.get("batch_id", -1):
             return
         partitions = self._partitions_of(rows)
         stored = self._read(edition, partitions)
         key = [name for name in stored.columns if name not in amounts]
         sums = stored.unionByName(rows).groupBy(*key).agg(*(sum_money(name).alias(name) for name in amounts))
-        self._write(edition, sums, partitions, batch_id=batch_id)
+        self._write(edition, sums, partitions, stream=batch_id.stream, batch_id=batch_id.number)
 
     def folders_in_use(self) -> list[str]:
         """The edition folders that hold current rows. Others can go once no reader needs them."""
@@ -107,10 +128,14 @@ class Table:
 
     def _partition_columns(self) -> dict[str, Column]:
         columns = {self.section: F.col(self.section)} if self.section else {}
-        return columns | ({"month": month_of(self.day)} if self.day else {})
+        columns |= {"month": month_of(self.day)} if self.day else {}
+        return columns | ({"bucket": self._bucket()} if self.buckets > 1 else {})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col("org_id").cast("bigint")), self.buckets)
 
     def _partitions_of(self, *frames: DataFrame) -> set[str]:
-        """The names of the partitions that the frames' rows fall into: at most sections times months."""
+        """The partitions that the frames' rows fall into: at most sections times months times buckets."""
         columns = self._partition_columns()
         touched = union_all(frame.select(*columns.values()).toDF(*columns) for frame in frames).distinct()
         return {partition[0] for partition in touched.select(F.concat_ws("/", *columns)).collect()}
@@ -119,17 +144,22 @@ class Table:
         """Whether a row belongs to one of ``partitions``, with date bounds that reach a Parquet scan."""
         if not self.day:
             return F.col(self.section).cast("string").isin(sorted(partitions))
-        months_by_section = defaultdict(list)
+        months_of, buckets_of = defaultdict(list), defaultdict(list)
         for partition in sorted(partitions):
-            section, _, month = partition.rpartition("/")
-            months_by_section[section].append(f"DATE '{month}'")
+            rest, _, bucket = partition.rpartition("/") if self.buckets > 1 else (partition, "", "0")
+            section, _, month = rest.rpartition("/")
+            months_of[section, int(bucket)].append(f"DATE '{month}'")
+        for (section, bucket), months in months_of.items():
+            buckets_of[section, tuple(months)].append(bucket)
         cases = []
-        for section, months in months_by_section.items():
+        for (section, months), buckets in buckets_of.items():
             in_months = F.expr(
                 f"{self.day} BETWEEN {months[0]} AND last_day({months[-1]})"
                 f" AND trunc({self.day}, 'month') IN ({', '.join(months)})"
             )
-            cases.append((F.col(self.section) == section) & in_months if self.section else in_months)
+            in_section = [F.col(self.section) == section] if self.section else []
+            in_buckets = [self._bucket().isin(buckets)] if len(buckets) < self.buckets else []
+            cases.append(all_of([*in_section, in_months, *in_buckets]))
         return any_of(cases)
 
     def _read(self, edition: Edition, partitions: set[str] | None = None, window: DayRange | None = None) -> DataFrame:
@@ -146,6 +176,7 @@ class Table:
     def _read_written(self, holders: Mapping[str, str], window: DayRange | None) -> DataFrame:
         """Each partition from the edition that holds it. Spark prunes all other folders."""
         schema = f"{self.schema}, edition string" + (", month date" if self.day else "")
+        schema += ", bucket int" if self.buckets > 1 else ""
         folders = sorted({edition_folder(self.path, name) for name in holders.values()})
         live = sorted(f"{name}/{partition}" for partition, name in holders.items())
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -160,7 +191,7 @@ class Table:
         self._write(edition, change.result, partitions)
         return change
 
-    def _write(self, previous: Edition, rows: DataFrame, partitions: set[str], **note: int) -> None:
+    def _write(self, previous: Edition, rows: DataFrame, partitions: set[str], **note: int | str) -> None:
         if not partitions:
             return
         columns = self._partition_columns()
@@ -169,7 +200,7 @@ class Table:
         with edition_after(self.spark, previous) as edition:
             arranged.write.partitionBy(*columns).parquet(edition.folder)
             holders = previous.note.get("partitions", {}) | dict.fromkeys(sorted(partitions), edition.name)
-            edition.note.update(note, partitions=holders)
+            edition.note.update(note, partitions=holders, buckets=self.buckets)
 
 
 class Log:
@@ -194,12 +225,16 @@ class Log:
     def unlisted(self, inputs: DataFrame, key: Sequence[str], made_at: str) -> DataFrame:
         """The rows of ``inputs`` whose ``key`` the log does not have yet.
 
-        They are found by their keys alone. The earliest ``made_at`` among them then bounds the scan, so
-        that the bulky columns of older inputs are not read at all.
+        They are found by their keys alone, among the log's rows since the earliest input. The earliest
+        ``made_at`` among them then bounds the scan, so that the bulky columns of older inputs are not read at all.
         """
         if not filesystem.exists(self.spark, self.path):
             return inputs
-        found = materialize(inputs.select(*dict.fromkeys([*key, made_at])).join(self.read(), list(key), "left_anti"))
-        earliest = found.agg(F.min(F.unix_micros(made_at))).first()[0]
-        recent = inputs.where(F.col(made_at) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-        return recent.join(found, list(key), "left_semi")
+
+        def since_earliest(rows: DataFrame) -> Column:
+            earliest = rows.agg(F.min(F.unix_micros(made_at))).first()[0]
+            return F.col(made_at) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+
+        listed = self.read().where(since_earliest(inputs))
+        found = materialize(inputs.select(*dict.fromkeys([*key, made_at])).join(listed, list(key), "left_anti"))
+        return inputs.where(since_earliest(found)).join(found, list(key), "left_semi")

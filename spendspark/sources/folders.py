@@ -1,64 +1,90 @@
-"""Folders of loose files as tables of files, one row each. Executors read the contents.
+"""Folders of loose files as tables of files, one row each. Executors list them and read their contents.
 
 Every reader takes ``org_id``. With it, the folder is that organisation's; without it, the folder has
-one subfolder per organisation, named by its id. Spark does not see empty files, nor names that start
-with a dot or an underscore.
+one subfolder per organisation, named by its id. Spark's own file sources pass over empty files and
+names that start with a dot or an underscore. Here every file counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spendspark import filesystem, schemas
-from spendspark.sources.tables import empty_table
+from spendspark import filesystem, task_files
+from spendspark.scratch import materialize
+from spendspark.shipping import ship_package
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = "path string, is_file boolean, modified bigint, length bigint"
+
+
+def expand_rows(rows: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that ``visit`` makes of each row, on the executors. It is meant for rows that stand for files."""
+    ship_package(rows.sparkSession)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(visit(row)), fields)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks).mapInArrow(run, schema)
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], org_id: int) -> DataFrame:
-    """The named files as ``schemas.CSV_FILES``."""
-    return _as_files(spark.read.format("binaryFile").load(list(paths)), F.lit(org_id))
+    """The named files, listed as ``read_drop_folder`` does. A missing one is an error."""
+    entries = [(filesystem.qualified(spark, path), True, *filesystem.status(spark, path)) for path in paths]
+    return _as_files(spark.createDataFrame(entries, _ENTRIES), F.lit(org_id))
 
 
 def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """The files at ``<provider>/<name>`` as ``schemas.CSV_FILES``. A missing folder has none."""
-    if not filesystem.exists(spark, root):
-        return empty_table(spark, schemas.CSV_FILES)
-    return _files_under(spark.read.load(root, "binaryFile", recursiveFileLookup=True), root, org_id)
+    """The files that are now at ``<provider>/<name>``. A missing folder has none.
 
+    They have the columns of ``schemas.CSV_FILES``, but a ``path`` and a ``length`` in place of the content.
+    """
 
-def stream_drop_folder(
-    spark: SparkSession, root: str, org_id: int | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_drop_folder`` as a stream. It reads each path once, so a correction needs a new name."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    files = spark.readStream.load(root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, **limits)
-    return _files_under(files, root, org_id)
+    def children(folder: dict) -> Iterator[dict]:
+        return (entry._asdict() for entry in task_files.listing(folder["path"]))
+
+    entries = spark.range(1).select(F.lit(filesystem.qualified(spark, root)).alias("path"))
+    for _ in range(2 if org_id is None else 1):
+        entries = expand_rows(entries, children, _ENTRIES).where("NOT is_file")
+    owner = F.element_at(F.split("path", "/"), -3).try_cast("bigint") if org_id is None else F.lit(org_id)
+    files = expand_rows(entries, children, _ENTRIES).where(F.col("is_file") & owner.isNotNull())
+    return materialize(_as_files(files, owner))
 
 
 def read_file_store(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """A file-based store's ``spend/``, ``budgets/`` and ``scale/`` files as ``schemas.STORE_FILES``."""
+    """A file-based store's files, like ``schemas.STORE_FILES`` but with a ``path`` in place of the content."""
     files = read_drop_folder(spark, root, org_id)
-    return files.select("org_id", F.concat_ws("/", "folder", "file_name").alias("file_path"), "content")
+    return files.select("org_id", F.concat_ws("/", "folder", "file_name").alias("file_path"), "path")
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """The files with their whole ``content`` in place of a ``path``. Those that have it already stay as they are."""
+    if "content" in files.columns:
+        return files
 
+    def read(file: dict) -> Iterator[dict]:
+        with task_files.reading(file["path"]) as stream:
+            yield file | {"content": stream.read().decode(errors="replace")}
 
-def _files_under(binary_files: DataFrame, root: str, org_id: int | None) -> DataFrame:
-    prefix = filesystem.qualified(binary_files.sparkSession, root).rstrip("/") + "/"
-    steps = F.split(F.substr("path", F.lit(len(prefix) + 1)), "/")
-    owner, depth = (F.get(steps, 0).try_cast("bigint"), 3) if org_id is None else (F.lit(org_id), 2)
-    return _as_files(binary_files.where((F.size(steps) == depth) & owner.isNotNull()), owner)
+    return expand_rows(files, read, f"{files.drop('path').schema.toDDL()}, content string")
 
 
-def _as_files(binary_files: DataFrame, owner: Column) -> DataFrame:
+def _as_files(entries: DataFrame, owner: Column) -> DataFrame:
     steps = F.split("path", "/")
-    return binary_files.select(
+    return entries.select(
         # A file that is dropped again under its old name gets a new id.
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
+        F.xxhash64("path", F.timestamp_millis("modified"), "length").alias("file_id"),
         owner.cast("bigint").alias("org_id"),
         F.element_at(steps, -2).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
-        F.col("modificationTime").alias("dropped_at"),
+        F.timestamp_millis("modified").alias("dropped_at"),
         F.lit(None).cast("string").alias("period_month"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "path",
+        "length",
     )

@@ -4,17 +4,20 @@ A billing correction may come months late and must still count, so there are no
 lives in the store's tables instead, and each batch's handler is safe to run twice.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendspark import filesystem
 from spendspark.scratch import scratch_scope
 from spendspark.sinks.store import Store
+from spendspark.sinks.tables import BatchId
 
 
 def start_stream(
-    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, BatchId], None], every: str | None
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its id, going on from where the stream ``name`` last stopped.
 
@@ -22,9 +25,10 @@ def start_stream(
     taken in what is there now.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(filesystem.read_text(store.spark, f"{store.checkpoint(name)}/metadata"))["id"]
         with scratch_scope(store.spark):
-            handle(batch, batch_id)
+            handle(batch, BatchId(stream_id, number))
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", store.checkpoint(name))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

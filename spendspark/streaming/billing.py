@@ -18,13 +18,14 @@ from spendspark.operators.workloads import ITEMS_PER_DAY, compact_items
 from spendspark.schemas import GROUP_DAY_KEY
 from spendspark.scratch import materialize
 from spendspark.sinks.store import Store
+from spendspark.sinks.tables import BatchId
 from spendspark.streaming.batches import start_stream
 
 
 def watch_gcp_spend(store: Store, export: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``store.gcp_daily_spend`` at the net cost per day and service of all rows so far."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         store.gcp_daily_spend.accumulate(materialize(gcp.daily_spend(batch)), ["amount"], batch_id)
 
     return start_stream(export.select(*gcp.PRICING_COLUMNS, "service"), store, "gcp_daily_spend", handle, every)
@@ -44,7 +45,7 @@ def watch_job_workloads(
     ``store.job_items`` and each day and job that a batch touches is compacted again from them.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         arrived = materialize(by_job(batch, None, label_key, keywords))
         store.job_items.accumulate(arrived, ["cost", "gross"], batch_id)
         touched = arrived.select(*GROUP_DAY_KEY)
@@ -61,7 +62,7 @@ def watch_aws_budgets(store: Store, items: DataFrame, every: str | None = None)
     as they are then.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         arrived = materialize(aws.daily_consumption(batch))
         store.aws_consumption.accumulate(arrived, ["amount"], batch_id)
         touched = arrived.select("org_id", F.year("usage_date").alias("budget_year")).distinct()

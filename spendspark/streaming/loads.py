@@ -12,8 +12,8 @@ from spendspark.plans.budgeting import refresh_figures
 from spendspark.plans.collection import collect_runs
 from spendspark.plans.csv_loads import ingest_dropped_files
 from spendspark.sinks.store import Store
+from spendspark.sinks.tables import BatchId
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
-from spendspark.sources.folders import stream_drop_folder
 from spendspark.streaming.batches import start_stream
 
 
@@ -24,32 +24,40 @@ def watch_dropped_files(
     profiles: Sequence[CsvProfile] = STANDARD_PROFILES,
     report_date: Callable[[], date] | None = None,
     every: str | None = None,
+    keep_history: bool = False,
 ) -> StreamingQuery:
     """Ingest CSV files as they are dropped; ``store.drop_log`` tells what became of each.
 
-    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files.
+    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files. Spark's file
+    source reads each path only once, so a folder is instead listed at every trigger, and a correction may
+    reuse its file's name. With ``keep_history``, ``store.revisions`` has every version of each figure.
+
     With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date
     that it gives. The first batch of a date refreshes everything, later ones only the organisations they touch.
     """
-    files = stream_drop_folder(store.spark, drop_folder) if isinstance(drop_folder, str) else drop_folder
+    is_folder = isinstance(drop_folder, str)
+    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
     refreshed_on: date | None = None
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _: BatchId) -> None:
         nonlocal refreshed_on
-        log = ingest_dropped_files(store, batch, default_currency, profiles)
+        files = drop_folder if is_folder else batch
+        log = ingest_dropped_files(store, files, default_currency, profiles, keep_history=keep_history)
         if report_date:
             as_of = report_date()
             loaded = log.where(F.col("records") > 0).select("org_id", F.col("folder").alias("provider"))
             refresh_figures(store, as_of, loaded if as_of == refreshed_on else None)
             refreshed_on = as_of
 
-    return start_stream(files, store, "dropped_files", handle, every)
+    if is_folder:
+        return start_stream(ticks.load(), store, "drop_folder", handle, every)
+    return start_stream(drop_folder, store, "dropped_files", handle, every)
 
 
 def watch_collector_runs(store: Store, runs: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply collector runs as they are saved, in any order. See ``plans.collection.collector_health``."""
 
-    def handle(batch: DataFrame, _: int) -> None:
+    def handle(batch: DataFrame, _: BatchId) -> None:
         collect_runs(store, batch, incremental=True)
 
     return start_stream(runs, store, "collector_runs", handle, every)

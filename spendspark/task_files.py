@@ -3,12 +3,22 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 
 
+class Entry(NamedTuple):
+    """A file or folder. ``modified`` is in milliseconds since 1970."""
+
+    path: str
+    is_file: bool
+    modified: int
+    length: int
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
     if scheme == "file":
@@ -16,6 +26,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
+def listing(folder: str) -> Iterator[Entry]:
+    """What lies directly in a folder; nothing if it is missing."""
+    filesystem, located = _locate(folder)
+    for found in filesystem.get_file_info(fs.FileSelector(located, allow_not_found=True)):
+        yield Entry(f"{folder}/{found.base_name}", found.is_file, (found.mtime_ns or 0) // 10**6, found.size or 0)
+
+
 def reading(path: str) -> pa.NativeFile:
     """The file at ``path``, open for reading bytes."""
     filesystem, located = _locate(path)

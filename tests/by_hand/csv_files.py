@@ -1,5 +1,7 @@
 """CSV exports, read character by character."""
 
+from collections import Counter, defaultdict
+from contextlib import suppress
 from functools import cache
 
 from tests.by_hand.values import (
@@ -25,9 +27,9 @@ def records(content: str) -> list[list[str]]:
         if state == "quoted":
             state, cell = ("closed", cell) if char == '"' else (state, cell + char)
         elif char == '"':
-            if state == "plain":
+            if state == "plain" and cell.strip():
                 raise Refused("broken_quoting")
-            state, cell = "quoted", cell + char * (state == "closed")
+            state, cell = "quoted", cell + char if state == "closed" else ""
         elif char in ",\n":
             if char == "," or cells or state != "fresh":
                 cells.append(cell)
@@ -115,3 +117,23 @@ def ingest(folder: str) -> tuple[list[Spend], list[tuple]]:
         log.append((file["file_id"], file["org_id"], file["folder"], status, len(rows), added, len(rows) - added))
         spend = upsert(spend, rows)
     return spend, log
+
+
+def revisions(folder: str) -> list[list]:
+    """Every version of each figure, from taking the dropped files one after the other."""
+    amounts, histories = Counter(), defaultdict(list)
+    for row in read_spend(folder):
+        amounts[row[:4]] += row.amount
+    for file, profile in files_and_profiles(folder):
+        if not (profile and file["file_name"].lower().endswith(".csv")):
+            continue
+        with suppress(Refused):
+            for key, row in {row[:4]: row for row in loadable(file | {"period_month": None}, profile)}.items():
+                history, change = histories[key], row.amount - amounts[key]
+                if history and history[-1][5:7] == [row.amount, row.currency]:
+                    continue
+                if history:
+                    history[-1][-1] = file["dropped_at"]
+                history.append([*key, len(history) + 1, *row[4:], change, file["file_id"], file["dropped_at"], None])
+                amounts[key] = row.amount
+    return [version for history in histories.values() for version in history]

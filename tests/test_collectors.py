@@ -64,3 +64,18 @@ def test_a_failed_run_is_reported_and_undoes_nothing(store):
 def test_a_provider_without_a_collector_is_refused(store):
     with pytest.raises(ValueError, match="providers must be"):
         collect_runs(store, table("collector_runs", []), ["azure"])
+
+
+def test_an_older_run_does_not_undo_one_that_was_applied_in_a_full_collection(store):
+    older, newer = aws_run(1, {"2026-07-11": "1"}), aws_run(2, {"2026-07-11": "2"})
+    collect_runs(store, table("collector_runs", [newer]), ["aws"])
+    collect_runs(store, table("collector_runs", [older, newer]), ["aws"], incremental=True)
+    assert_same_rows(store.spend.read().select("amount"), [(2,)])
+
+
+def test_a_body_with_more_json_after_it_fails_the_run_and_changes_nothing(store):
+    store.spend.upsert(table("spend", [(1, "aws", "2026-07-11", "EC2", 5, "USD")]), SPEND_KEY)
+    page = response("cost_and_usage", {}) | {"body": '{"NextPageToken":"a"},"ResultsByTime":[]'}
+    report = collect_runs(store, table("collector_runs", [collector_run(1, "aws", page)]), ["aws"])
+    assert "not a JSON object" in report.runs.first().failure
+    assert_same_rows(store.spend.read().select("amount"), [(5,)])

@@ -6,13 +6,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from spendspark import DayRange, Store, filesystem
+from spendspark import DayRange, Store, filesystem, task_files
 from spendspark.concurrency import side_by_side
 from spendspark.operators import merging
+from spendspark.plans.budgeting import apply_budget_requests
 from spendspark.schemas import SPEND_KEY
 from spendspark.scratch import materialize, scratch_scope, shared_folder
 from spendspark.sinks.editions import current_edition, edition_after
-from spendspark.sinks.exports import publish_csv, publish_json
+from spendspark.sinks.exports import publish_csv
+from spendspark.sinks.plain_files import write_files
 from tests.building import day, table
 from tests.comparison import assert_same_rows
 from tests.failing import Stopped, stopping_at
@@ -61,7 +63,38 @@ def test_only_touched_partitions_are_written_and_earlier_reads_stay_valid(filled
     assert amounts(filled) == [1, 3, 4, 9]
     assert sorted(row.amount for row in before.collect()) == [1, 2, 3, 4]
     edition = Path(current_edition(filled.spark, filled.spend.path).folder)
-    assert {str(f.parent.relative_to(edition)) for f in edition.rglob("*.parquet")} == {"provider=gcp/month=2026-02-01"}
+    (written,) = {file.parent.relative_to(edition) for file in edition.rglob("*.parquet")}
+    assert written.parts[:2] == ("provider=gcp", "month=2026-02-01")
+
+
+def test_one_organisation_rewrites_only_its_bucket(spark, store):
+    rows = [(org_id, "gcp", "2026-01-05", "", 1, "USD") for org_id in range(320)]
+    store.spend.upsert(table("spend", rows), SPEND_KEY)
+    reopened = Store(spark, store.root, org_buckets=3)
+    reopened.spend.upsert(spend(("gcp", "2026-01-05", 2)), SPEND_KEY)
+    assert amounts(store) == [1] * 319 + [2]
+    assert spark.read.parquet(current_edition(spark, store.spend.path).folder).count() < 40
+
+
+def test_an_older_budget_request_never_undoes_a_newer_one(store):
+    for request_id, amount in ((2, 200), (1, 100)):
+        request = (request_id, 1, f"2026-01-0{request_id}", "aws", 2026, amount, "USD", 0.9)
+        apply_budget_requests(store, table("budget_requests", [request]))
+    assert_same_rows(store.budgets.read().select("annual_budget"), [(200,)])
+
+
+def test_a_plain_file_is_replaced_whole_or_not_at_all(tmp_path):
+    (tmp_path / "kept.txt").write_text("old")
+    with pytest.raises(Stopped), task_files.replacing(f"file:{tmp_path}/kept.txt") as file:
+        file.write(b"half")
+        raise Stopped
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["old"]
+
+
+def test_a_plain_file_cannot_leave_its_folder(tmp_path):
+    fragments = table("org_id bigint, file_path string, place int, text string", [(1, "../../out.txt", 0, "x")])
+    with pytest.raises(Exception, match="leads out of"):
+        write_files(fragments, str(tmp_path / "site"))
 
 
 def test_a_row_outside_the_window_fails_the_change(filled):
@@ -102,8 +135,8 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 def test_publishing_replaces_earlier_output(spark, tmp_path):
     for number in (1, 2):
-        publish_json(table("n int", [(number,)]), str(tmp_path))
-    assert_same_rows(spark.read.json(current_edition(spark, str(tmp_path)).folder), [(2,)])
+        publish_csv(table("n int", [(number,)]), str(tmp_path))
+    assert_same_rows(spark.read.csv(current_edition(spark, str(tmp_path)).folder, "n int", header=True), [(2,)])
 
 
 def test_any_text_survives_a_csv_export(tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendspark import InputTables
 from spendspark.plans.collection import collector_health
-from spendspark.schemas import BUDGET_KEY
+from spendspark.schemas import BUDGET_KEY, SPEND_KEY
 from spendspark.streaming import billing, loads
 from tests.building import arrow_table, aws_run, charge, day, labels, line_item, table
 from tests.comparison import assert_same_rows
@@ -115,3 +115,33 @@ def test_later_batches_refresh_only_what_they_touch_with_the_same_result(store,
     figures = store.figures.read().select("org_id", "provider", "ytd", "budget_alert")
     assert_same_rows(figures, [(1, "aws", 5, False), (1, "gcp", 0, None), (2, "aws", 99, True)])
     assert_same_rows(store.outbox.read().select("org_id"), [(2,)])
+
+
+def test_corrections_under_an_old_name_and_late_files_make_versions(store, tmp_path):
+    def drop(name: str, amount: int, at: int) -> None:
+        file = tmp_path / "drop" / "1" / "aws" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"date,cost\n2026-01-01,{amount}")
+        os.utime(file, (at, at))
+
+    def start() -> StreamingQuery:
+        return loads.watch_dropped_files(store, str(tmp_path / "drop"), keep_history=True)
+
+    store.spend.upsert(table("spend", [(1, "aws", "2026-01-01", "", 2, "USD")] * 2), SPEND_KEY)
+    drop("january.csv", 5, at=1)
+    drop("again.csv", 5, at=3)
+    stop_and_resume(start, store.drop_log, "append")
+    drop("late.csv", 8, at=2)
+    drop("january.csv", 6, at=4)
+    start().awaitTermination()
+    history = store.revisions.read().selectExpr("version_no", "amount", "amount_change", "unix_seconds(valid_to)")
+    assert_same_rows(history, [(1, 5, 1, 2), (2, 8, 3, 3), (3, 5, -3, 4), (4, 6, 1, None)])
+    assert_same_rows(store.spend.read().select("amount"), [(6,)])
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(store, deliver, monkeypatch, tmp_path):
+    export = deliver("gcp_billing_export", [charge("2026-08-01 12:00", 2)])
+    billing.watch_gcp_spend(store, export).awaitTermination()
+    monkeypatch.setattr(store, "checkpoint", lambda name: str(tmp_path / "fresh" / name))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        billing.watch_gcp_spend(store, export).awaitTermination()
