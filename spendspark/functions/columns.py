@@ -38,8 +38,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def ordered_list(value: ColumnLike, by: ColumnLike) -> Column:
     """Aggregate: the group's values in the order of ``by``. Only for groups of a bounded size."""
     return F.sort_array(F.collect_list(record(position=by, value=value)))["value"]
-
-
-def part_of(position: ColumnLike, part_size: int) -> Column:
-    """The part, from 1, of a long list that holds the entry at ``position``, from 1."""
-    return (F.floor((as_column(position) - 1) / part_size) + 1).cast("int")

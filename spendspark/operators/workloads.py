@@ -48,7 +48,8 @@ def normalized(rows: DataFrame) -> DataFrame:
     return rows.select(*WORKLOAD_KEY, four_places("cost").alias("cost"), four_places(list_price()).alias("gross"))
 
 
-def _sums(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
+def cost_sums(rows: DataFrame, *keys: ColumnLike) -> DataFrame:
+    """The exact net and gross cost per ``keys``."""
     return rows.groupBy(*keys).agg(sum_money("cost").alias("cost"), sum_money(list_price()).alias("gross"))
 
 
@@ -58,7 +59,7 @@ def _group_name() -> Column:
 
 def compact(rows: DataFrame, keep: int = ITEMS_PER_DAY) -> DataFrame:
     """``compact_items`` for rows in which an item may repeat."""
-    return compact_items(_sums(rows, *WORKLOAD_KEY), keep)
+    return compact_items(cost_sums(rows, *WORKLOAD_KEY), keep)
 
 
 def compact_items(items: DataFrame, keep: int = ITEMS_PER_DAY) -> DataFrame:
@@ -91,7 +92,7 @@ def rollup(rows: DataFrame) -> DataFrame:
     The two daily grains give net cost only, and leave out days that come to nothing.
     """
     group, month, day = "group_name", "month_start", "usage_date"
-    group_days = _sums(rows, *VIEW_KEY, _group_name(), day).withColumn(month, month_of(day))
+    group_days = cost_sums(rows, *VIEW_KEY, _group_name(), day).withColumn(month, month_of(day))
     grains = [[*VIEW_KEY, *columns] for columns in ([], [group], [month], [day], [group, day])]
     sums = group_days.groupingSets(grains, *VIEW_KEY, group, month, day).agg(
         four_places(F.sum("cost")).alias("cost"), four_places(F.sum("gross")).alias("gross")
@@ -127,7 +128,7 @@ def group_summary(rows: DataFrame) -> DataFrame:
 
     For a periodic job, the cost per active day is the price of a run.
     """
-    days = _sums(rows, *VIEW_KEY, _group_name(), "usage_date")
+    days = cost_sums(rows, *VIEW_KEY, _group_name(), "usage_date")
     peaked = days.withColumn("peak", F.max(four_places("cost")).over(Window.partitionBy(*GROUP_KEY)))
     groups = peaked.groupBy(*GROUP_KEY).agg(
         four_places(F.sum("cost")).alias("cost"),
@@ -152,7 +153,7 @@ def rank_groups(groups: DataFrame) -> DataFrame:
 def view_summary(rows: DataFrame) -> DataFrame:
     """One row per view: its first and last date, its whole cost, and its ``daily`` and ``monthly`` series."""
     months = (
-        _sums(rows, *VIEW_KEY, "usage_date")
+        cost_sums(rows, *VIEW_KEY, "usage_date")
         .repartition(*VIEW_KEY)
         .groupBy(*VIEW_KEY, month_label("usage_date").alias("month"))
         .agg(
@@ -180,7 +181,7 @@ def top_items(rows: DataFrame, keep: int = TOP_ITEMS) -> DataFrame:
     ``keep`` of 0 or less lists all items. Shares are among the list's positive costs.
     """
     ranking = [*VIEW_KEY, "grain", "group_name"]
-    by_group = _sums(rows, *VIEW_KEY, _group_name(), or_default("item", NO_ITEM).alias("item"))
+    by_group = cost_sums(rows, *VIEW_KEY, _group_name(), or_default("item", NO_ITEM).alias("item"))
     both_lists = F.stack(F.lit(2), F.lit("group"), "group_name", F.lit("view"), F.lit(""))
     items = (
         by_group.select(*VIEW_KEY, both_lists.alias("grain", "group_name"), "item", "cost")
@@ -226,7 +227,7 @@ def discount_savings(rows: DataFrame, prefixes: Mapping[str, str], months: int =
     ``prefixes`` maps each view to the start of its three column names.
     """
     shown = rows.where(F.col("view_name").isin(*prefixes))
-    monthly = _sums(shown, *VIEW_KEY, month_of("usage_date").alias("month_start")).repartition("org_id")
+    monthly = cost_sums(shown, *VIEW_KEY, month_of("usage_date").alias("month_start")).repartition("org_id")
     cells = []
     for view, prefix in prefixes.items():
         cost = four_places(F.sum(F.when(F.col("view_name") == view, F.col("cost"))))

@@ -11,7 +11,7 @@ from spendspark.plans.budgeting import raise_alerts, stored_outlook
 from spendspark.plans.collection import collect_runs
 from spendspark.plans.publishing import publish_dashboards, publish_report
 from spendspark.plans.restatement import restate
-from spendspark.scratch import materialize
+from spendspark.scratch import materialize, scratch_scope
 from spendspark.sinks.store import Store
 
 
@@ -26,11 +26,11 @@ def daily_update(
 
     GCP spend is derived again for last month and this one, and the collector runs that are new to the
     store are applied. A provider without input, or with only failed runs, keeps its rows and stops no
-    other; ``store.run_log`` tells why runs failed. Dashboards go to ``<output>/dashboards`` and the report
-    to ``<output>/report``.
+    other; ``store.run_log`` tells why runs failed. Each organisation's dashboard and report go to
+    ``<output>/<org_id>``.
 
-    Every step replaces what it wrote before, so after a stop the update is simply run again. Returns each
-    provider's key figures.
+    Every step replaces what it wrote before, so after a stop the update is simply run again. Returns what
+    was added to ``store.daily_log``: each provider's key figures.
     """
     if gcp_export is not None:
         restate(store, DayRange.restated_on(run_date), gcp_export=gcp_export)
@@ -40,14 +40,15 @@ def daily_update(
     generated_at = datetime.combine(run_date, time(DAILY_RUN_HOUR), timezone.utc)
     _, figures = side_by_side(
         store.spark,
-        lambda: publish_dashboards(store, run_date, generated_at, f"{output}/dashboards"),
-        lambda: _report_and_alert(store, run_date, f"{output}/report"),
+        lambda: publish_dashboards(store, run_date, generated_at, output),
+        lambda: _report_and_alert(store, run_date, output),
     )
     return figures
 
 
 def _report_and_alert(store: Store, as_of: date, output: str) -> DataFrame:
-    outlook = materialize(stored_outlook(store, as_of).drop("currency", "monthly_actuals"))
-    publish_report(store, as_of, output, outlook)
-    raise_alerts(store, as_of, outlook)
-    return key_figures(outlook, "stored_rows")
+    with scratch_scope(store.spark):
+        outlook = materialize(stored_outlook(store, as_of).drop("currency", "monthly_actuals"))
+        publish_report(store, as_of, output, outlook)
+        raise_alerts(store, as_of, outlook)
+        return store.daily_log.append(key_figures(outlook, "as_of", "stored_rows")).drop("as_of")

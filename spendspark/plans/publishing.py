@@ -1,39 +1,86 @@
-"""Publishing from the store. Output replaces what was published under its path, and is returned as read back."""
+"""Publishing from the store into a site: a folder per organisation, whose files a static page can fetch.
+
+Every edition has the same paths. Each file is replaced whole, so a reader never meets half of one.
+"""
 
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendspark.concurrency import side_by_side
+from spendspark.functions.money import as_double, total
+from spendspark.operators.grouping import union_all
 from spendspark.operators.workload_views import VIEWS, View
 from spendspark.plans.budgeting import stored_outlook
 from spendspark.scratch import scratch_scope
-from spendspark.sinks.dashboard import dashboard_documents
-from spendspark.sinks.exports import publish_csv, publish_json
-from spendspark.sinks.report import report_lines
+from spendspark.sinks.dashboard import DASHBOARD_FILE, read_dashboards, write_dashboards
+from spendspark.sinks.report import REPORT_FILE, read_reports, write_reports
 from spendspark.sinks.store import Store
-from spendspark.sinks.workload_document import workload_documents
+from spendspark.sinks.workload_document import WORKLOAD_FILE, read_workload_documents, write_workload_documents
 
 
-def publish_dashboards(store: Store, as_of: date, generated_at: datetime, output: str) -> DataFrame:
-    """Write every organisation's dashboard document as a line of JSON."""
+def publish_dashboards(store: Store, as_of: date, generated_at: datetime, site: str) -> None:
+    """Write every organisation's ``dashboard.json``."""
     with scratch_scope(store.spark):
-        documents = dashboard_documents(store.spend.read(), store.budgets.read(), store.providers, as_of, generated_at)
-        return publish_json(documents, output)
+        write_dashboards(store.spend.read(), store.budgets.read(), store.providers, as_of, generated_at, site)
 
 
-def publish_report(store: Store, as_of: date, output: str, outlook: DataFrame | None = None) -> DataFrame:
-    """Write the finance report's lines as CSV. Pass the ``stored_outlook`` if it is at hand."""
-    return publish_csv(report_lines(stored_outlook(store, as_of) if outlook is None else outlook), output)
+def publish_report(store: Store, as_of: date, site: str, outlook: DataFrame | None = None) -> None:
+    """Write every organisation's ``report.csv``. Pass the ``stored_outlook`` if it is at hand."""
+    with scratch_scope(store.spark):
+        write_reports(stored_outlook(store, as_of) if outlook is None else outlook, site)
 
 
-def publish_workloads(store: Store, generated_at: datetime, output: str, views: Sequence[View] = VIEWS) -> DataFrame:
-    """Write every organisation's workload document as a line of JSON, from the whole stored history.
+def publish_workloads(store: Store, generated_at: datetime, site: str, views: Sequence[View] = VIEWS) -> None:
+    """Write every organisation's ``scale.json``, from the whole stored history of ``views``.
 
-    An empty store is an error: it would replace good documents with none.
+    It is an error if these have no rows at all, as then nothing was ever collected.
     """
-    rows = store.workloads.read()
+    rows = _workload_rows(store, views)
     if rows.isEmpty():
-        raise ValueError("no workload rows are stored yet")
+        raise ValueError(f"no workload rows are stored for {', '.join(view.name for view in views)}")
     with scratch_scope(store.spark):
-        return publish_json(workload_documents(rows, generated_at, views), output)
+        write_workload_documents(rows, generated_at, site, views)
+
+
+def publish_site(store: Store, as_of: date, generated_at: datetime, site: str) -> None:
+    """Write the dashboards, the reports and, for organisations that have workloads, their documents."""
+    steps = [lambda: publish_dashboards(store, as_of, generated_at, site), lambda: publish_report(store, as_of, site)]
+    if not _workload_rows(store, VIEWS).isEmpty():
+        steps.append(lambda: publish_workloads(store, generated_at, site))
+    side_by_side(store.spark, *steps)
+
+
+def site_contents(spark: SparkSession, site: str) -> DataFrame:
+    """One row per published file, as read from its path: when it was made, how far it goes and what it adds up to.
+
+    The entries of a dashboard are its current services, those of a report its lines, and those of a workload
+    document its groups. An organisation's dashboard and report must have the same total, its year to date.
+    """
+
+    def document(name: str, documents: DataFrame, through: str, amounts: Column) -> DataFrame:
+        return documents.select(
+            "org_id",
+            F.lit(name).alias("file_name"),
+            F.col("generatedAt").cast("timestamp").alias("generated_at"),
+            F.col(through).alias("through_date"),
+            F.size(amounts).cast("bigint").alias("entry_count"),
+            F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + as_double(amount)).alias("total"),
+        )
+
+    services, groups = F.flatten(F.array_compact("providers.topServices")), F.flatten("clouds.groups")
+    reports = read_reports(spark, site).groupBy("org_id", F.lit(REPORT_FILE).alias("file_name"))
+    year_to_date = total("number_value", F.col("label") == "YTD")
+    return union_all(
+        [
+            document(DASHBOARD_FILE, read_dashboards(spark, site), "asOf", services["ytd"]),
+            document(WORKLOAD_FILE, read_workload_documents(spark, site), "end", groups["cost"]),
+            reports.agg(F.count("*").alias("entry_count"), year_to_date.alias("total")),
+        ]
+    )
+
+
+def _workload_rows(store: Store, views: Sequence[View]) -> DataFrame:
+    return store.workloads.read().where(F.col("view_name").isin([view.name for view in views]))

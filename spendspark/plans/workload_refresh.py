@@ -13,7 +13,7 @@ from spendspark.functions.dates import DayRange
 from spendspark.functions.labels import JOB_LABEL
 from spendspark.operators import workload_views
 from spendspark.operators.grouping import union_all
-from spendspark.operators.workload_views import ACCOUNT_VIEW, JOB_VIEW, PROJECT_VIEW, VIEWS
+from spendspark.operators.workload_views import ACCOUNT_VIEW, JOB_VIEW, PROJECT_VIEW, VIEWS, View
 from spendspark.operators.workloads import ITEMS_PER_DAY, compact_items
 from spendspark.plans.publishing import publish_workloads
 from spendspark.scratch import materialize, scratch_scope
@@ -21,15 +21,18 @@ from spendspark.sinks.store import Store
 
 
 class DerivedView(NamedTuple):
-    """A view's fresh rows, and the raw table they come from."""
+    """A view's fresh rows, the raw table they come from, and how documents describe it."""
 
     name: str
     rows: DataFrame
     source: DataFrame
+    group_kind: str = "group"
+    note: str = ""
 
-    def scope(self) -> DataFrame:
-        """This view of every organisation that has any row in the raw table."""
-        return self.source.select("org_id").distinct().withColumn("view_name", F.lit(self.name))
+
+def _scope(source: DataFrame, *views: View | DerivedView) -> DataFrame:
+    """These views of every organisation that has any row in the raw table."""
+    return source.select("org_id").distinct().withColumn("view_name", F.explode(F.lit([view.name for view in views])))
 
 
 @dataclass(frozen=True)
@@ -47,19 +50,25 @@ class WorkloadSources:
     project_pattern: str = workload_views.PROJECT_PATTERN
     own_views: Sequence[DerivedView] = ()
 
-    def derive(self, window: DayRange | None) -> list[DerivedView]:
-        """The views that have input, for the days of ``window`` or for all days."""
+    @property
+    def views(self) -> list[View]:
+        """The standard views and the own ones."""
+        return [*VIEWS, *(View(view.name, view.group_kind, view.note) for view in self.own_views)]
+
+    def derive(self, window: DayRange | None, skip: Collection[str] = ()) -> list[tuple[DataFrame, DataFrame]]:
+        """For each raw table, the fresh rows of ``window`` or of all days, and whose views they replace."""
         in_window = window.holds_day("usage_date") if window else F.lit(True)
-        views = [view._replace(rows=view.rows.where(in_window)) for view in self.own_views]
-        if self.gcp_export is not None:
-            jobs = workload_views.by_job(self.gcp_export, window, self.label_key, self.job_keywords)
-            projects = workload_views.by_project(self.gcp_export, window, self.project_pattern)
-            views.append(DerivedView(JOB_VIEW.name, jobs, self.gcp_export))
-            views.append(DerivedView(PROJECT_VIEW.name, projects, self.gcp_export))
-        if self.aws_items is not None and self.accounts is not None:
-            accounts = workload_views.by_account(self.aws_items, self.accounts, window)
-            views.append(DerivedView(ACCOUNT_VIEW.name, accounts, self.aws_items))
-        return views
+        own = [view for view in self.own_views if view.name not in skip]
+        derived = [(view.rows.where(in_window), _scope(view.source, view)) for view in own]
+        of_gcp = [view for view in (JOB_VIEW, PROJECT_VIEW) if view.name not in skip]
+        if self.gcp_export is not None and of_gcp:
+            choice = self.label_key, self.job_keywords, self.project_pattern
+            rows = workload_views.gcp_views(self.gcp_export, window, of_gcp, *choice)
+            derived.append((rows, _scope(self.gcp_export, *of_gcp)))
+        if self.aws_items is not None and self.accounts is not None and ACCOUNT_VIEW.name not in skip:
+            rows = workload_views.by_account(self.aws_items, self.accounts, window)
+            derived.append((rows, _scope(self.aws_items, ACCOUNT_VIEW)))
+        return derived
 
 
 def store_workloads(
@@ -74,16 +83,15 @@ def store_workloads(
     An organisation with no row at all in a view's raw table keeps what is stored. Returns what was
     added to ``store.workload_log``: the rows fetched and now stored, per view.
     """
-    if unknown := set(skip) - {view.name for view in (*VIEWS, *sources.own_views)}:
+    if unknown := set(skip) - {view.name for view in sources.views}:
         raise ValueError(f"cannot skip unknown views: {', '.join(sorted(unknown))}")
-    views = [view for view in sources.derive(window) if view.name not in skip]
-    tallies = []
+    derived, tallies = sources.derive(window, skip), []
     with scratch_scope(store.spark):
-        if views:
+        if derived:
             fresh, scope = side_by_side(
                 store.spark,
-                lambda: materialize(compact_items(union_all(view.rows for view in views), items_per_day)),
-                lambda: materialize(union_all(view.scope() for view in views)),
+                lambda: materialize(compact_items(union_all(rows for rows, _ in derived), items_per_day)),
+                lambda: materialize(union_all(scope for _, scope in derived)),
             )
             if window:
                 store.workloads.replace_range(fresh, scope, window)
@@ -111,5 +119,5 @@ def refresh_workloads(
     if window is None and not rebuild_only:
         raise ValueError("a refresh needs a window")
     counts = store_workloads(store, WorkloadSources() if rebuild_only else sources, window, skip)
-    publish_workloads(store, generated_at, output)
+    publish_workloads(store, generated_at, output, sources.views)
     return counts

@@ -1,14 +1,14 @@
 """The published dashboard and report, and the daily update that makes them."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendspark.plans import daily
-from spendspark.plans.publishing import publish_dashboards, publish_report
+from spendspark.plans import daily, publishing
 from spendspark.queries.common import AS_OF, GENERATED_AT, trial_store
 from spendspark.scratch import scratch_path
-from spendspark.sinks.dashboard import dashboard_summary
+from spendspark.sinks.dashboard import dashboard_summary, read_dashboards
+from spendspark.sinks.report import read_reports
 from spendspark.sources.tables import InputTables
 
 
@@ -17,8 +17,9 @@ def dashboard_document(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
     A document holds everything the page shows, for every month so far, so it can be served as a static file.
     """
-    store = trial_store(InputTables(spark, folder), "spend", "budgets")
-    return dashboard_summary(publish_dashboards(store, as_of, GENERATED_AT, scratch_path(spark)))
+    store, site = trial_store(InputTables(spark, folder), "spend", "budgets"), scratch_path(spark)
+    publishing.publish_dashboards(store, as_of, GENERATED_AT, site)
+    return dashboard_summary(read_dashboards(spark, site))
 
 
 def report_lines(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -27,7 +28,20 @@ def report_lines(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataF
     Each provider has seven figures, and five more if it has a budget, each with the format for its spreadsheet
     cell.
     """
-    return publish_report(trial_store(InputTables(spark, folder), "spend", "budgets"), as_of, scratch_path(spark))
+    store, site = trial_store(InputTables(spark, folder), "spend", "budgets"), scratch_path(spark)
+    publishing.publish_report(store, as_of, site)
+    return read_reports(spark, site)
+
+
+def publish_site(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Publish a site as of last month's end and then as of today, and tell what each of its files now holds.
+
+    A static page fetches these files by their fixed paths, so nothing of the earlier edition may be left in them.
+    """
+    store, site = trial_store(InputTables(spark, folder), "spend", "budgets", "workload_rows"), scratch_path(spark)
+    for day in (as_of - timedelta(as_of.day), as_of):
+        publishing.publish_site(store, day, datetime.combine(day, GENERATED_AT.timetz()), site)
+    return publishing.site_contents(spark, site)
 
 
 def daily_update(spark: SparkSession, folder: str, run_date: date = AS_OF) -> DataFrame:

@@ -1,7 +1,8 @@
 """What the published reports say as of 2026-08-17, in DuckDB's SQL."""
 
 from spendspark.queries.budgets_sql import BUDGET_RUNWAY, CURRENT_FIGURES, PORTFOLIO_TOTALS, SNAPSHOT_FIGURES
-from spendspark.queries.spend_sql import AMORTIZED_DAYS, YEAR_SO_FAR
+from spendspark.queries.spend_sql import AMORTIZED_DAYS, SERVICE_BREAKDOWN, YEAR_SO_FAR
+from spendspark.queries.workloads_sql import WORKLOAD_DOCUMENT
 
 DASHBOARD_DOCUMENT = f"""
 WITH figures AS ({SNAPSHOT_FIGURES}), dates AS (SELECT DISTINCT as_of FROM figures), weeks AS (
@@ -48,3 +49,14 @@ FROM ({CURRENT_FIGURES}) LEFT JOIN ({BUDGET_RUNWAY}) USING (org_id, provider), L
     (12, 'Months until budget exhausted', months_until_budget_exhausted)
 ) lines(line_no, label, number_value)
 WHERE line_no <= 7 OR annual_budget > 0"""
+
+PUBLISH_SITE = f"""
+SELECT org_id, 'dashboard.json' AS file_name, TIMESTAMPTZ '2026-08-17 06:00:00+00' AS generated_at,
+    DATE '2026-08-17' AS through_date, count(service) AS entry_count, coalesce(sum(ytd), 0)::DOUBLE AS total
+FROM (SELECT DISTINCT org_id FROM ({CURRENT_FIGURES})) LEFT JOIN ({SERVICE_BREAKDOWN}) USING (org_id) GROUP BY org_id
+UNION ALL
+SELECT org_id, 'report.csv', NULL, NULL, count(*), sum(number_value) FILTER (label = 'YTD')
+FROM ({REPORT_LINES}) GROUP BY org_id
+UNION ALL
+SELECT org_id, 'scale.json', TIMESTAMPTZ '2026-08-17 06:00:00+00', max(end_date), count(*), sum(cost)::DOUBLE
+FROM ({WORKLOAD_DOCUMENT}) GROUP BY org_id"""

@@ -13,7 +13,7 @@ from spendspark.plans.workload_refresh import WorkloadSources, refresh_workloads
 from spendspark.queries.common import AS_OF, GENERATED_AT, trial_store
 from spendspark.schemas import VIEW_KEY
 from spendspark.scratch import scratch_path
-from spendspark.sinks.workload_document import workload_summary
+from spendspark.sinks.workload_document import read_workload_documents, workload_summary
 from spendspark.sources.tables import InputTables
 
 
@@ -114,8 +114,9 @@ def workload_document(spark: SparkSession, folder: str) -> DataFrame:
 
     Nothing is collected, so this is the way to republish after a change of layout.
     """
-    store = trial_store(InputTables(spark, folder), "workload_rows")
-    return workload_summary(publish_workloads(store, GENERATED_AT, scratch_path(spark)))
+    store, site = trial_store(InputTables(spark, folder), "workload_rows"), scratch_path(spark)
+    publish_workloads(store, GENERATED_AT, site)
+    return workload_summary(read_workload_documents(spark, site))
 
 
 def workload_refresh(spark: SparkSession, folder: str, run_date: date = AS_OF) -> DataFrame:

@@ -3,20 +3,34 @@
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendspark.functions.columns import ordered_list, part_of, record
-from spendspark.functions.dates import month_label
-from spendspark.functions.money import as_double
-from spendspark.operators.budgets import budget_outlook
-from spendspark.operators.metrics import portfolio_figures
+from spendspark.concurrency import side_by_side
+from spendspark.functions.columns import ordered_list, record
+from spendspark.functions.dates import DayRange, month_label
+from spendspark.functions.money import as_double, money
+from spendspark.operators.budgets import with_budgets
+from spendspark.operators.grouping import union_all
+from spendspark.operators.metrics import metrics_of_months, portfolio_figures, service_months
 from spendspark.operators.series import weekly_series, year_path
-from spendspark.operators.services import service_breakdown
-from spendspark.schemas import SNAPSHOT_KEY
+from spendspark.operators.services import service_totals
+from spendspark.schemas import DAY_KEY, SNAPSHOT_KEY
+from spendspark.scratch import materialize
 from spendspark.sinks.exports import generation_stamp
+from spendspark.sinks.plain_files import JSON_DOCUMENT, json_text, opening_list, read_files, write_files
 
-SERVICES_PER_DOCUMENT = 5000
+DASHBOARD_FILE = "dashboard.json"
+
+# The parts of a document that ``read_dashboards`` takes.
+_PROVIDERS = """array<struct<
+    provider: string, ytd: double, budget: struct<budgetAlert: boolean>, series: array<struct<cumulative: double>>,
+    weeklySeries: array<struct<weekEnd: date>>, topServices: array<struct<service: string, ytd: double>>>>"""
+_SNAPSHOTS = f"array<struct<label: string, providers: {_PROVIDERS}, totals: struct<ytd: double, alertCount: int>>>"
+_DOCUMENT = f"org_id bigint, generatedAt string, asOf date, providers {_PROVIDERS}, snapshots {_SNAPSHOTS}"
+
+# Where a fragment stands among those of its snapshot or its provider.
+_OPENING, _INSIDE, _CLOSING = range(3)
 
 # The document's name for each figure of a provider, of its budget and of the totals.
 PROVIDER_FIELDS = {
@@ -86,65 +100,87 @@ def _provider_entry() -> Column:
         series=F.transform(year_path(), _month_point),
         weeklySeries="weeks",
         weeklyDerived=_flag(F.col("monthly_billed")),
-        topServices="services",
     )
 
 
-def dashboard_documents(
-    spend: DataFrame,
-    budgets: DataFrame,
-    providers: DataFrame,
-    as_of: date,
-    generated_at: datetime,
-    services_per_document: int = SERVICES_PER_DOCUMENT,
-) -> DataFrame:
-    """One document per organisation: its providers and totals now, and the same for each month so far.
+def _fragment(text: Column, in_snapshot: int, in_provider: int | None = None) -> Column:
+    """``text`` with its place in a snapshot: by provider, and there from the dearest service down."""
+    provider = F.lit(0) if in_provider is None else F.col("sort_order")
+    cost, service = (-F.col("ytd"), F.col("service")) if in_provider == _INSIDE else (F.lit(0), F.lit(""))
+    steps = {"part": F.lit(in_snapshot), "provider": provider, "step": F.lit(in_provider or 0)}
+    return record(order=record(**steps, cost=money(cost), service=service), text=text)
+
+
+def _fragments(rows: DataFrame, as_of: date, *fragments: Column) -> DataFrame:
+    """The fragments of each row that have text. Those of ``as_of`` also make up the document's top level."""
+    is_top = F.explode(F.when(F.col("as_of") == as_of, F.lit([True, False])).otherwise(F.lit([False])))
+    placed = rows.withColumn("is_top", is_top).select("org_id", "as_of", "is_top", F.inline(F.array(*fragments)))
+    place = record(is_nested=~F.col("is_top"), as_of="as_of", order="order")
+    return placed.select("org_id", F.lit(DASHBOARD_FILE).alias("file_path"), place.alias("place"), "text").dropna()
+
+
+def write_dashboards(
+    spend: DataFrame, budgets: DataFrame, providers: DataFrame, as_of: date, generated_at: datetime, site: str
+) -> None:
+    """Write one document per organisation: its providers and totals now, and the same for each month so far.
 
-    All lists but those of services are bounded by the calendar. Services beyond
-    ``services_per_document`` go on in further documents, which have a ``continuation`` number and no totals.
+    Every service is a fragment of its own, so a document may list any number of them.
     """
+    this_year = spend.where(DayRange.year_to_date(as_of).holds_day("spend_date"))
+    months, days = side_by_side(
+        spend.sparkSession,
+        lambda: materialize(service_months(spend, as_of)),
+        lambda: materialize(this_year.groupBy(*DAY_KEY).agg(F.sum("amount").alias("amount"))),
+    )
     week = record(weekEnd="week_end", weekly="amount", cumulative="cumulative")
-    weeks = weekly_series(spend, providers, as_of, snapshots=True).groupBy(*SNAPSHOT_KEY)
-    service = record(service="service", ytd=as_double("ytd"), month=as_double("monthly_spend"))
-    services = service_breakdown(spend, providers, as_of, snapshots=True).groupBy(
-        *SNAPSHOT_KEY, F.nullifzero(part_of("ytd_rank", services_per_document) - 1).alias("continuation")
+    weeks = weekly_series(days, providers, as_of, snapshots=True).groupBy(*SNAPSHOT_KEY)
+    metrics = metrics_of_months(months, providers, as_of, snapshots=True)
+    outlook, weeks = side_by_side(
+        spend.sparkSession,
+        lambda: materialize(with_budgets(metrics, budgets, as_of)),
+        lambda: materialize(weeks.agg(ordered_list(week, "week_end").alias("weeks"))),
     )
-    figures = portfolio_figures()
+
+    figures, is_top = portfolio_figures(), F.col("is_top")
     totals = record(
         **{name: as_double(figures[figure]) for name, figure in TOTAL_FIELDS.items()}, alertCount=figures["alert_count"]
     )
-    snapshots = (
-        budget_outlook(spend, budgets, providers, as_of, snapshots=True)
-        .join(weeks.agg(ordered_list(week, "week_end").alias("weeks")), SNAPSHOT_KEY, "left")
-        .join(services.agg(ordered_list(service, "ytd_rank").alias("services")), SNAPSHOT_KEY, "left")
-        .repartition("org_id", "continuation")
-        .groupBy("org_id", "continuation", "as_of")
-        .agg(
-            ordered_list(_provider_entry(), "sort_order").alias("providers"),
-            F.when(F.isnull("continuation"), totals).alias("totals"),
-        )
+    top = opening_list(record(org_id="org_id", generatedAt=generation_stamp(generated_at), asOf="as_of"), "providers")
+    nested = opening_list(record(label=month_label("as_of"), asOf="as_of"), "providers")
+    ending = F.concat(F.lit('],"totals":'), json_text("totals"), F.when(is_top, ',"snapshots":[').otherwise("}"))
+    snapshots = _fragments(
+        outlook.groupBy("org_id", "as_of").agg(totals.alias("totals")),
+        as_of,
+        _fragment(F.when(is_top, top).otherwise(nested), _OPENING),
+        _fragment(ending, _CLOSING),
     )
-    snapshot = record(label=month_label("as_of"), asOf="as_of", providers="providers", totals="totals")
-    latest = F.element_at("snapshots", -1)
-    return (
-        snapshots.groupBy("org_id", "continuation")
-        .agg(ordered_list(snapshot, "as_of").alias("snapshots"))
-        .select(
-            "org_id",
-            "continuation",
-            generation_stamp(generated_at).alias("generatedAt"),
-            *(latest[name].alias(name) for name in ("asOf", "providers", "totals")),
-            "snapshots",
-        )
+
+    has_services, entry = F.size("monthly_actuals") > 0, F.col("entry")
+    opening = F.when(has_services, opening_list(entry, "topServices")).otherwise(json_text(entry))
+    entries = _fragments(
+        outlook.join(weeks, SNAPSHOT_KEY, "left").withColumn("entry", _provider_entry()),
+        as_of,
+        _fragment(opening, _INSIDE, _OPENING),
+        _fragment(F.when(has_services, "]}"), _INSIDE, _CLOSING),
     )
 
+    services = service_totals(months.withColumnRenamed("month_start", "spend_date"), providers, as_of, snapshots=True)
+    service = json_text(record(service="service", ytd=as_double("ytd"), month=as_double("monthly_spend")))
+    services = _fragments(services.join(providers, "provider"), as_of, _fragment(service, _INSIDE, _INSIDE))
+    write_files(union_all([snapshots, entries, services]), site, JSON_DOCUMENT)
+
+
+def read_dashboards(spark: SparkSession, site: str) -> DataFrame:
+    """The main fields of each published document."""
+    return read_files(spark, site, DASHBOARD_FILE, _DOCUMENT)
+
 
 def dashboard_summary(documents: DataFrame) -> DataFrame:
     """What published documents say, in one flat row per snapshot and provider."""
-    entries = documents.select("org_id", "continuation", F.inline("snapshots")).select(
-        "org_id", "continuation", "label", "totals", F.posexplode("providers").alias("index", "entry")
+    entries = documents.select("org_id", F.inline("snapshots")).select(
+        "org_id", "label", "totals", F.posexplode("providers").alias("index", "entry")
     )
-    flat = entries.select(
+    return entries.select(
         "org_id",
         "label",
         "entry.provider",
@@ -157,7 +193,4 @@ def dashboard_summary(documents: DataFrame) -> DataFrame:
         F.get("entry.topServices", 0)["service"].alias("top_service"),
         F.col("totals.ytd").alias("total_ytd"),
         F.col("totals.alertCount").alias("alert_count"),
-        "continuation",
     )
-    all_services = F.sum("service_count").over(Window.partitionBy("org_id", "label", "provider")).cast("int")
-    return flat.withColumn("service_count", all_services).where(F.isnull("continuation")).drop("continuation")

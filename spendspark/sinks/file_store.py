@@ -1,7 +1,7 @@
-"""Spend and workload rows in the form of the file-based store, which ``sources.file_store`` reads.
+"""Spend, budgets and workload rows as the files of a file-based store, which ``sources.file_store`` reads.
 
-A file is a row of ``org_id``, ``file_path``, ``part`` and ``content``. One that would be very long
-continues in further parts, each valid by itself, so that no task has to hold a whole history.
+The rows alone decide every file's order, so the same tables always give the same bytes. Each function
+returns the ``org_id`` and ``file_path`` of the files that it wrote.
 """
 
 from collections.abc import Sequence
@@ -9,87 +9,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendspark.functions.columns import ordered_list, part_of, record
+from spendspark.functions.columns import record
 from spendspark.functions.text import non_empty
-from spendspark.operators.grouping import number_rows
 from spendspark.operators.workloads import normalized
-from spendspark.schemas import MONEY
-from spendspark.sinks.editions import publishing
-from spendspark.sinks.exports import publish_json
-from spendspark.sources.file_store import SPEND_PATH, WORKLOAD_PATH
+from spendspark.sinks.plain_files import JSON_ARRAY, json_text, write_files
+from spendspark.sources.file_store import BUDGET_PATH, SPEND_PATH, WORKLOAD_PATH
 
-RECORDS_PER_PART = 100_000
 
-_FILE_KEY = ["org_id", "file_path"]
-_SPEND_RECORDS = f"array<struct<provider: string, date: date, amount: {MONEY}, currency: string, service: string>>"
-
-
-def spend_files(spend: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
-    """One JSON array per organisation and provider, in an order that the rows alone decide."""
+def write_spend_files(spend: DataFrame, root: str) -> DataFrame:
+    """One JSON array per organisation and provider. An empty service is left out."""
     entry = record(
         provider="provider", date="spend_date", amount="amount", currency="currency", service=non_empty("service")
     )
-    return _files(
-        spend.withColumn("file_path", F.format_string(SPEND_PATH, "provider")),
-        ["provider", "spend_date", "service", "amount", "currency"],
-        F.to_json(entry, {"ignoreNullFields": "true"}),
-        F.concat(F.lit("[\n"), F.array_join("lines", ",\n"), F.lit("\n]")),
-        records_per_part,
-    )
+    path, order = F.format_string(SPEND_PATH, "provider"), ["spend_date", "service", "amount", "currency"]
+    return write_files(_fragments(spend, path, order, json_text(entry)), root, JSON_ARRAY)
 
 
-def exported_spend(files: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
-    """The records that ``spend_files`` wrote, numbered through all parts. A service that was left out is null."""
-    records = F.from_json("content", _SPEND_RECORDS, {"mode": "FAILFAST"})
-    return files.select("org_id", "part", F.posexplode(records).alias("index", "record")).select(
-        "org_id",
-        "record.provider",
-        ((F.col("part") - 1) * records_per_part + F.col("index") + 1).alias("record_no"),
-        F.col("record.date").alias("spend_date"),
-        "record.service",
-        "record.amount",
-        "record.currency",
+def write_budget_files(budgets: DataFrame, root: str) -> DataFrame:
+    """One JSON array per organisation and provider, by year."""
+    entry = record(
+        provider="provider",
+        year="budget_year",
+        annualBudget="annual_budget",
+        currency="currency",
+        alertThreshold="alert_threshold",
     )
+    path, order = F.format_string(BUDGET_PATH, "provider"), ["budget_year", "annual_budget"]
+    return write_files(_fragments(budgets, path, order, json_text(entry)), root, JSON_ARRAY)
 
 
-def workload_files(rows: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+def write_workload_files(rows: DataFrame, root: str) -> DataFrame:
     """Sorted lines of ``[date, group, item, cost, gross]`` per organisation and view, at four decimals."""
     fields = ["usage_date", "group_name", "item", "cost", "gross"]
-    return _files(
-        normalized(rows).withColumn("file_path", F.format_string(WORKLOAD_PATH, "view_name")),
-        fields,
-        F.to_json(F.array(*(F.col(name).cast("variant") for name in fields))),
-        F.array_join("lines", "\n"),
-        records_per_part,
-    )
-
-
-def _files(rows: DataFrame, order: Sequence[str], line: Column, content: Column, records_per_part: int) -> DataFrame:
-    """Sort each file's rows and cut them into parts. Equal rows travel as one, however many there are."""
-    counted = rows.groupBy(*_FILE_KEY, *order).count()
-    numbered = number_rows(counted, _FILE_KEY, order, "last", copies="count")
-    last, part = F.col("last"), F.col("part")
-    first = last - F.col("count") + 1
-    in_part = F.least(last, part * records_per_part) - F.greatest(first - 1, (part - 1) * records_per_part)
-    parts = F.sequence(part_of(first, records_per_part), part_of(last, records_per_part))
-    return (
-        numbered.withColumn("part", F.explode(parts))
-        .groupBy(*_FILE_KEY, "part")
-        .agg(ordered_list(record(line=line, copies=in_part.cast("int")), last).alias("entries"))
-        .withColumn("lines", F.flatten(F.transform("entries", lambda one: F.array_repeat(one["line"], one["copies"]))))
-        .select(*_FILE_KEY, "part", content.alias("content"))
-    )
-
+    line = F.concat(F.to_json(F.array(*(F.col(name).cast("variant") for name in fields))), F.lit("\n"))
+    return write_files(_fragments(normalized(rows), F.format_string(WORKLOAD_PATH, "view_name"), fields, line), root)
 
-def publish_files(files: DataFrame, root: str, loose: bool = False) -> DataFrame:
-    """Write files in place of an earlier export, and return them as read back.
 
-    By default they are bundled, one to a JSON line, which suits any number of organisations. With
-    ``loose`` each becomes a plain file in a folder of its own, for tools that expect that.
-    """
-    if not loose:
-        return publish_json(files, root)
-    spark = files.sparkSession
-    with publishing(spark, root) as folder:
-        files.write.partitionBy(*_FILE_KEY, "part").text(folder)
-    return spark.read.schema(files.schema).text(folder, wholetext=True).select(*files.columns)
+def _fragments(rows: DataFrame, path: Column, order: Sequence[str], text: Column) -> DataFrame:
+    return rows.select("org_id", path.alias("file_path"), F.struct(*order).alias("place"), text.alias("text"))

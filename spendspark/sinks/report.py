@@ -1,10 +1,17 @@
 """The finance report as lines that a spreadsheet can show one below the other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendspark.functions.columns import record
 from spendspark.functions.money import as_double
+from spendspark.sinks.plain_files import csv_frame, csv_line, read_files, write_files
+
+REPORT_FILE = "report.csv"
+
+_COLUMNS = """
+    org_id bigint, provider string, line_no int, display_name string, label string,
+    number_value double, text_value string, cell_format string"""
 
 # The report's lines in order: label, column of ``budget_outlook``, and cell format.
 REPORT_LINES = (
@@ -23,8 +30,8 @@ REPORT_LINES = (
 )
 
 
-def report_lines(outlook: DataFrame) -> DataFrame:
-    """Each organisation's lines together and in report order. Budget lines need a budget."""
+def write_reports(outlook: DataFrame, site: str) -> None:
+    """Write each organisation's lines as one CSV file, providers in report order. Budget lines need a budget."""
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     alert_text = F.when(F.col("budget_alert"), "YES").when(~F.col("budget_alert"), "no")
     lines = [
@@ -38,10 +45,13 @@ def report_lines(outlook: DataFrame) -> DataFrame:
         )
         for line_no, (label, figure, cell_format) in enumerate(REPORT_LINES, start=1)
     ]
-    return (
-        outlook.repartition("org_id")
-        .select("org_id", "provider", "sort_order", F.inline(F.array(*lines)))
-        .where(F.isnotnull("number_value") | F.isnotnull("text_value"))
-        .sortWithinPartitions("org_id", "sort_order", "line_no")
-        .drop("sort_order")
-    )
+    rows = outlook.select("org_id", "provider", "sort_order", F.inline(F.array(*lines)))
+    names = [column.split()[0] for column in _COLUMNS.split(",")]
+    fragment = {"file_path": F.lit(REPORT_FILE), "place": F.struct("sort_order", "line_no"), "text": csv_line(*names)}
+    filled = rows.where(F.isnotnull("number_value") | F.isnotnull("text_value"))
+    write_files(filled.withColumns(fragment), site, csv_frame(*names))
+
+
+def read_reports(spark: SparkSession, site: str) -> DataFrame:
+    """The lines of all published reports."""
+    return read_files(spark, site, REPORT_FILE, _COLUMNS, header=True, escape='"')

@@ -3,19 +3,32 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendspark.concurrency import side_by_side
-from spendspark.functions.columns import ColumnLike, as_column, ordered_list, part_of, record
+from spendspark.functions.columns import ColumnLike, as_column, ordered_list, record
 from spendspark.functions.money import USD, money
 from spendspark.operators import workloads
 from spendspark.operators.workload_views import VIEWS, View
-from spendspark.schemas import GROUP_KEY, VIEW_KEY
+from spendspark.schemas import GROUP_DAY_KEY, GROUP_KEY, MONEY, VIEW_KEY
 from spendspark.scratch import materialize
 from spendspark.sinks.exports import generation_stamp
+from spendspark.sinks.plain_files import JSON_DOCUMENT, json_text, opening_list, read_files, write_files
 
-GROUPS_PER_DOCUMENT = 1000
+WORKLOAD_FILE = "scale.json"
+
+# The parts of a document that ``read_workload_documents`` takes.
+_DOCUMENT = f"""
+    org_id bigint, generatedAt string, start date, end date,
+    clouds array<struct<
+        cloud: string, groupKind: string, total: {MONEY}, monthly: array<struct<month: string>>,
+        groups: array<struct<
+            name: string, cost: {MONEY}, gross: {MONEY}, activeDays: int,
+            breakdown: array<struct<name: string>>, daily: array<struct<date: string>>>>>>"""
+
+# Where a fragment stands among those of its view. The first view also has the document's head.
+_HEAD, _OPENING, _GROUP, _CLOSING = range(4)
 
 
 def _figure(value: ColumnLike) -> Column:
@@ -50,7 +63,6 @@ def _cloud(views: Sequence[View], position: Column) -> Column:
         currency=F.lit(USD),
         total=_figure("cost"),
         totalGross=_figure("gross"),
-        groups="groups",
         breakdown="breakdown",
         daily=_daily(),
         monthly=F.transform("monthly", _month),
@@ -62,43 +74,41 @@ def _breakdowns(rows: DataFrame) -> DataFrame:
     return materialize(workloads.top_items(rows).groupBy(*GROUP_KEY, "grain").agg(items.alias("breakdown")))
 
 
-def workload_documents(
-    rows: DataFrame,
-    generated_at: datetime,
-    views: Sequence[View] = VIEWS,
-    groups_per_document: int = GROUPS_PER_DOCUMENT,
-) -> DataFrame:
-    """One document per organisation with rows in ``views``: its dates, and each view with its ranked groups.
+def write_workload_documents(rows: DataFrame, generated_at: datetime, site: str, views: Sequence[View] = VIEWS) -> None:
+    """Write one document per organisation with rows in ``views``: its dates, and each view with its ranked groups.
 
-    Groups beyond ``groups_per_document`` go on in further documents, whose ``groupsBefore`` says how
-    many of each view came earlier.
+    Every group is a fragment of its own, so a view may have any number of them.
     """
     names = [view.name for view in views]
     rows = rows.where(F.col("view_name").isin(names))
-    groups, breakdowns = side_by_side(
-        rows.sparkSession, lambda: workloads.rank_groups(workloads.group_summary(rows)), lambda: _breakdowns(rows)
-    )
-    groups_before = F.nullifzero((part_of("group_rank", groups_per_document) - 1) * groups_per_document)
-    group_lists = (
-        groups.join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
-        .groupBy(*VIEW_KEY, groups_before.alias("groupsBefore"))
-        .agg(ordered_list(_group(), "group_rank").alias("groups"))
-    )
-    all_views = Window.partitionBy("org_id")
-    position = F.array_position(F.lit(names), F.col("view_name")).cast("int")
-    return (
-        workloads.view_summary(rows)
-        .withColumns({"start": F.min("first_date").over(all_views), "end": F.max("last_date").over(all_views)})
-        .join(breakdowns.where(F.col("grain") == "view"), VIEW_KEY)
-        .join(group_lists, VIEW_KEY)
-        .groupBy("org_id", "groupsBefore", generation_stamp(generated_at).alias("generatedAt"), "start", "end")
-        .agg(ordered_list(_cloud(views, position), position).alias("clouds"))
+    days, breakdowns = side_by_side(
+        rows.sparkSession, lambda: materialize(workloads.cost_sums(rows, *GROUP_DAY_KEY)), lambda: _breakdowns(rows)
     )
+    position, all_views = F.array_position(F.lit(names), F.col("view_name")).cast("int"), Window.partitionBy("org_id")
+
+    def fragment(step: int, text: Column) -> Column:
+        place = record(view=position, step=F.lit(step), cost=money(-F.col("cost")), name="group_name")
+        return record(file_path=F.lit(WORKLOAD_FILE), place=place, text=text)
+
+    span = {"start": F.min("first_date").over(all_views), "end": F.max("last_date").over(all_views)}
+    head = opening_list(record(org_id="org_id", generatedAt=generation_stamp(generated_at), **span), "clouds")
+    clouds = workloads.view_summary(days).join(breakdowns.where(F.col("grain") == "view"), VIEW_KEY)
+    clouds = clouds.withColumn("head", F.when(position == F.min(position).over(all_views), head))
+    texts = {_HEAD: F.col("head"), _OPENING: opening_list(_cloud(views, position), "groups"), _CLOSING: F.lit("]}")}
+    around = clouds.select("org_id", F.inline(F.array(*(fragment(*part) for part in texts.items())))).dropna()
+    groups = workloads.group_summary(days).join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
+    inside = groups.select("org_id", F.inline(F.array(fragment(_GROUP, json_text(_group())))))
+    write_files(around.unionByName(inside), site, JSON_DOCUMENT)
+
+
+def read_workload_documents(spark: SparkSession, site: str) -> DataFrame:
+    """The main fields of each published document."""
+    return read_files(spark, site, WORKLOAD_FILE, _DOCUMENT)
 
 
 def workload_summary(documents: DataFrame) -> DataFrame:
     """What published documents say, in one flat row per group."""
-    clouds = documents.select("org_id", "groupsBefore", "start", "end", F.inline("clouds"))
+    clouds = documents.select("org_id", "start", "end", F.inline("clouds"))
     groups = clouds.withColumn("month_count", F.size("monthly")).select(
         "*", F.posexplode("groups").alias("index", "group")
     )
@@ -111,7 +121,7 @@ def workload_summary(documents: DataFrame) -> DataFrame:
         F.col("groupKind").alias("group_kind"),
         money("total").alias("view_total"),
         "month_count",
-        (F.zeroifnull("groupsBefore") + F.col("index") + 1).alias("list_position"),
+        (F.col("index") + 1).alias("list_position"),
         money("group.cost").alias("cost"),
         money("group.gross").alias("gross"),
         F.col("group.activeDays").alias("active_days"),

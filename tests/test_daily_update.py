@@ -3,6 +3,7 @@
 import csv
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,18 +11,13 @@ from spendspark.operators.providers import standard_providers
 from spendspark.plans import daily
 from spendspark.plans.restatement import collect_gcp_month, restate_recent
 from spendspark.schemas import BUDGET_KEY, SPEND_KEY
-from spendspark.sinks.dashboard import dashboard_documents, dashboard_summary
-from spendspark.sinks.editions import current_edition
+from spendspark.scratch import shared_folder
+from spendspark.sinks.dashboard import write_dashboards
 from tests.building import charge, day, instant, table
 from tests.comparison import assert_same_rows
 from tests.failing import Stopped, stopping_at
 
 
-def published_lines(spark, root: Path) -> list[str]:
-    files = sorted(Path(current_edition(spark, str(root)).folder).glob("part-*"))
-    return [line for file in files for line in file.read_text().splitlines()]
-
-
 def test_late_costs_are_taken_in_by_the_next_run_and_only_once(store):
     charges = [charge("2026-07-15 12:00", 10), charge("2026-07-15 12:00", 1, export_time="2026-08-03 06:00")]
     export = table("gcp_billing_export", charges)
@@ -44,15 +40,18 @@ def test_the_update_finishes_after_a_stop(spark, store, tmp_path):
     arguments = store, day("2026-02-14"), str(tmp_path), table("gcp_billing_export", [charge("2026-02-10 12:00", 45)])
     with stopping_at(daily, "raise_alerts"), pytest.raises(Stopped):
         daily.daily_update(*arguments)
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    tables_before = set(scratch.glob("*/"))
     figures = daily.daily_update(*arguments)
+    assert set(scratch.glob("*/")) == tables_before
 
     assert_same_rows(figures, [(1, "gcp", 1, 45, 45, 365.0, 3.65, True), (1, "ibm-z", 1, 0, 0, 0.0, None, None)])
     assert store.outbox.read().count() == 1
-    lines = csv.DictReader(published_lines(spark, tmp_path / "report"))
+    lines = csv.DictReader((tmp_path / "1/report.csv").read_text().splitlines())
     report = [(line["provider"], int(line["line_no"])) for line in lines]
     assert report == [("gcp", number) for number in range(1, 13)] + [("ibm-z", number) for number in range(1, 8)]
 
-    (document,) = map(json.loads, published_lines(spark, tmp_path / "dashboards"))
+    document = json.loads((tmp_path / "1/dashboard.json").read_text())
     assert list(document) == ["org_id", "generatedAt", "asOf", "providers", "totals", "snapshots"]
     dates = [(snapshot["label"], snapshot["asOf"]) for snapshot in document["snapshots"]]
     assert dates == [("2026-01", "2026-01-31"), ("2026-02", "2026-02-14")]
@@ -67,13 +66,13 @@ def test_the_update_finishes_after_a_stop(spark, store, tmp_path):
     assert ibm["weeklyDerived"] and not {"budget", "weeklySeries", "topServices"} & set(ibm)
 
 
-def test_further_services_continue_in_further_documents(spark):
-    rows = [(1, "aws", "2026-01-01", f"service {n}", n, "USD") for n in range(5)]
+def test_thousands_of_services_make_one_complete_document(spark, tmp_path):
+    rows = [(1, "aws", "2026-01-01", f"] service {n} [", n, "USD") for n in range(5001)]
     rows.append((1, "gcp", "2026-01-01", "", 1, ""))
     inputs = table("spend", rows), table("budgets", []), standard_providers(spark)
-    documents = dashboard_documents(*inputs, day("2026-01-31"), instant("2026-02-01"), services_per_document=2)
-    assert documents.count() == 3
-    assert_same_rows(
-        dashboard_summary(documents).select("provider", "list_position", "service_count", "top_service", "total_ytd"),
-        [("gcp", 1, 1, "(unspecified)", 11.0), ("aws", 2, 5, "service 4", 11.0)],
-    )
+    write_dashboards(*inputs, day("2026-01-31"), instant("2026-02-01"), str(tmp_path))
+    (file,) = tmp_path.glob("*/*")
+    gcp, aws = json.loads(file.read_text())["providers"]
+    assert gcp["topServices"] == [{"service": "(unspecified)", "ytd": 1, "month": 1}]
+    assert [service["ytd"] for service in aws["topServices"]] == list(range(5000, -1, -1))
+    assert aws["ytd"] == sum(range(5001))

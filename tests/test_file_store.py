@@ -3,8 +3,9 @@
 import json
 from decimal import Decimal
 
-import pytest
+from pyspark.sql import functions as F
 
+from spendspark.operators.providers import standard_providers
 from spendspark.plans import migration
 from spendspark.schemas import SPEND_KEY
 from spendspark.sources.folders import read_file_store
@@ -43,28 +44,50 @@ def test_a_missing_folder_is_empty(spark, store, tmp_path):
     assert loaded.rows.isEmpty() and loaded.rejected.isEmpty()
 
 
-@pytest.mark.parametrize("loose", [False, True])
-def test_a_long_spend_file_continues_in_parts(store, tmp_path, loose):
-    rows = [(1, "gcp", day(f"2026-01-0{number}"), "", number, "USD") for number in range(1, 6)]
-    store.spend.upsert(table("spend", rows[::-1]), SPEND_KEY)
-    records = migration.export_spend_files(store, str(tmp_path / "out"), loose, records_per_part=2)
-    assert_same_rows(records, [(1, "gcp", number, date, None, number, "USD") for _, _, date, _, number, _ in rows])
-    if loose:
-        (file,) = tmp_path.glob("out/*/org_id=1/*/part=3/part-*")
-        (record,) = json.loads(file.read_text())
-        assert record == {"provider": "gcp", "date": "2026-01-05", "amount": 5, "currency": "USD"}
+def test_a_very_long_spend_file_is_one_array_and_a_second_export_replaces_it(spark, store, tmp_path):
+    def exported() -> list[dict]:
+        read_back = migration.export_spend_files(store, str(tmp_path / "out"))
+        (file,) = (path for path in (tmp_path / "out").rglob("*") if path.is_file())
+        assert file == tmp_path / "out/1/spend/gcp.json"
+        records = json.loads(file.read_text())
+        assert read_back.count() == len(records)
+        return records
 
-
-def test_copies_of_one_row_may_span_several_parts(store, tmp_path):
-    amounts = [1, 2, 2, 2, 2, 2, 2, 2, 3]
-    store.spend.upsert(table("spend", [(1, "gcp", "2026-01-01", "", amount, "USD") for amount in amounts]), SPEND_KEY)
-    records = migration.export_spend_files(store, str(tmp_path / "out"), records_per_part=3)
-    assert_same_rows(records.select("record_no", "amount"), enumerate(amounts, 1))
+    one = table("spend", [(1, "gcp", "2026-01-05", "", 5, "USD")])
+    store.spend.upsert(one.withColumn("amount", F.explode(F.sequence(F.lit(100_000), F.lit(0)))), SPEND_KEY)
+    assert [record["amount"] for record in exported()] == list(range(100_001))
+    store.spend.upsert(one, SPEND_KEY)
+    assert exported() == [{"provider": "gcp", "date": "2026-01-05", "amount": 5, "currency": "USD"}]
 
 
 def test_workload_lines_are_sorted_and_stable(tmp_path):
     rows = [(1, "aws", "2026-01-06", "é", "", "0.00005", None), (1, "aws", "2026-01-05", "b", '"', 20, 28)]
-    once = migration.export_workload_files(table("workload_rows", rows), str(tmp_path / "once"), loose=True)
-    migration.export_workload_files(once, str(tmp_path / "twice"), loose=True)
-    texts = [file.read_text(encoding="utf-8") for file in tmp_path.glob("*/*/org_id=1/*/part=1/part-*")]
+    once = migration.export_workload_files(table("workload_rows", rows), str(tmp_path / "once"))
+    migration.export_workload_files(once, str(tmp_path / "twice"))
+    texts = [file.read_text(encoding="utf-8") for file in tmp_path.glob("*/1/scale/aws.jsonl")]
     assert texts == ['["2026-01-05","b","\\"",20,28]\n["2026-01-06","é","",0.0001,0.0001]\n'] * 2
+
+
+def test_a_whole_store_is_brought_up_to_date_and_exporting_again_changes_no_byte(spark, tmp_path):
+    (tmp_path / "1/spend").mkdir(parents=True)
+    (tmp_path / "1/spend/aws.json").write_text("")
+    (tmp_path / "1/spend/gcp.json").write_text("[cut off")
+    tables = (
+        table("spend", [(1, name, f"2026-0{month}-01", "", 2, "USD") for name in ("aws", "AWS") for month in (2, 1)]),
+        table("budgets", [(2, "aws", year, 10, "USD", 0.9) for year in (2026, 2025)]),
+        table("workload_rows", [(1, view, "2026-01-05", "job", "cpu", 1, None) for view in ("gcp", "gcp", "lab")]),
+        standard_providers(spark),
+    )
+    assert_same_rows(
+        migration.export_file_store(*tables, str(tmp_path)),
+        [
+            (1, "spend/aws.json", "replaced", 2, 4, "2026-01-01", "2026-02-01"),
+            (1, "spend/gcp.json", "kept", None, None, None, None),
+            (1, "scale/gcp.jsonl", "created", 2, 2, "2026-01-05", "2026-01-05"),
+            (2, "budgets/aws.json", "created", 2, 20, "2025", "2026"),
+        ],
+    )
+    contents = {file: file.read_bytes() for file in tmp_path.glob("*/*/*")}
+    migration.export_file_store(*tables, str(tmp_path))
+    assert contents == {file: file.read_bytes() for file in tmp_path.glob("*/*/*")}
+    assert contents[tmp_path / "1/spend/gcp.json"] == b"[cut off"

@@ -7,6 +7,8 @@ import pytest
 from spendspark import DayRange, InputTables
 from spendspark.operators import aws as aws_operators
 from spendspark.operators import gcp as gcp_operators
+from spendspark.operators.workloads import compact_items
+from spendspark.plans.workload_refresh import WorkloadSources
 from spendspark.queries import aws, budgets, collectors, csv_loads, gcp, models, spend, workloads
 
 
@@ -69,3 +71,24 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_folder, query):
 
 def test_each_response_is_parsed_once(spark, sample_folder):
     assert final_plan(spark, collectors.invoice_reconcile(spark, sample_folder)).count("from_json") == 1
+
+
+def steps_above_scan(plan: str, table: str) -> list[str]:
+    """The joins, sorts and aggregates that the rows of a table go through, in that order."""
+    above = plan[: re.search(rf"FileScan.*/{table}\.parquet", plan).start()]
+    return re.findall(r"(Join|Sort|HashAggregate)[ (]", above)[::-1]
+
+
+def test_the_spend_table_is_hashed_and_not_sorted(spark, sample_folder):
+    plan = final_plan(spark, budgets.spend_metrics(spark, sample_folder))
+    assert steps_above_scan(plan, "spend")[:2] == ["HashAggregate"] * 2
+
+
+def test_line_items_meet_the_accounts_before_they_are_summed(spark, sample_folder):
+    plan = final_plan(spark, workloads.workload_by_account(spark, sample_folder))
+    assert steps_above_scan(plan, "aws_line_items") == ["Join", "HashAggregate", "HashAggregate"]
+
+
+def test_both_gcp_views_come_from_one_scan(spark, sample_folder):
+    ((rows, _),) = WorkloadSources(InputTables(spark, sample_folder)["gcp_billing_export"]).derive(None)
+    assert len(re.findall("FileScan", final_plan(spark, compact_items(rows)))) == 1

@@ -9,7 +9,7 @@ from spendspark import DayRange, Store
 from spendspark.operators import workloads
 from spendspark.plans.publishing import publish_workloads
 from spendspark.plans.workload_refresh import DerivedView, WorkloadSources, refresh_workloads, store_workloads
-from spendspark.sinks.workload_document import workload_documents, workload_summary
+from spendspark.sinks.workload_document import write_workload_documents
 from tests.building import charge, instant, labels, line_item, table
 from tests.comparison import assert_same_rows
 
@@ -43,8 +43,15 @@ def sources():
     )
 
 
-def test_the_document_of_two_jobs(two_jobs):
-    document = json.loads(workload_documents(two_jobs, NOW).selectExpr("to_json(struct(*))").first()[0])
+def published(site):
+    (file,) = site.glob("*/*")
+    assert file == site / "1/scale.json"
+    return json.loads(file.read_text())
+
+
+def test_the_document_of_two_jobs(two_jobs, tmp_path):
+    write_workload_documents(two_jobs, NOW, str(tmp_path))
+    document = published(tmp_path)
     (cloud,) = document.pop("clouds")
     assert document == {"org_id": 1, "generatedAt": "2026-08-17T06:00:00Z", "start": "2026-07-01", "end": "2026-08-02"}
     assert (cloud["cloud"], cloud["groupKind"], cloud["total"], cloud["totalGross"]) == ("gcp", "job", 311, 421)
@@ -64,11 +71,12 @@ def test_the_document_of_two_jobs(two_jobs):
     }
 
 
-def test_further_groups_continue_in_further_documents(two_jobs):
-    documents = workload_documents(two_jobs, NOW, groups_per_document=1)
-    assert documents.count() == 2
-    summary = workload_summary(documents).select("group_name", "list_position", "view_total")
-    assert_same_rows(summary, [("job-a", 1, 311), ("job-b", 2, 311)])
+def test_over_a_thousand_groups_make_one_complete_document(tmp_path):
+    rows = job_rows(*(("2026-07-01", f"job {cost}", "cpu", cost, None) for cost in range(1001)))
+    write_workload_documents(rows, NOW, str(tmp_path))
+    (cloud,) = published(tmp_path)["clouds"]
+    assert [group["cost"] for group in cloud["groups"]] == list(range(1000, -1, -1))
+    assert cloud["total"] == sum(range(1001))
 
 
 @pytest.mark.parametrize(("keep", "last"), [(2, ("Other", True)), (0, ("disk", False))])
@@ -106,8 +114,7 @@ def test_skipped_views_keep_their_rows(store, sources, tmp_path):
     assert_same_rows(counts, [("gcp", 0, 1), ("gcp-projects", 1, 2), ("aws", 1, 1)])
     counts = refresh_workloads(store, sources, None, NOW, str(tmp_path / "documents"), rebuild_only=True)
     assert_same_rows(counts, [("gcp", 0, 1), ("gcp-projects", 0, 2), ("aws", 0, 1)])
-    (file,) = tmp_path.glob("documents/edition=*/*.json")
-    assert [cloud["cloud"] for cloud in json.loads(file.read_text())["clouds"]] == ["gcp", "gcp-projects", "aws"]
+    assert [cloud["cloud"] for cloud in published(tmp_path / "documents")["clouds"]] == ["gcp", "gcp-projects", "aws"]
 
 
 def test_an_own_view_is_compacted_and_stored_like_the_others(store, two_jobs):
@@ -116,6 +123,15 @@ def test_an_own_view_is_compacted_and_stored_like_the_others(store, two_jobs):
     assert_same_rows(store.workloads.read().where("is_tail").select("item", "cost"), [("Other", 50)])
 
 
+def test_an_own_view_is_published_and_cannot_pass_for_the_standard_ones(store, two_jobs, tmp_path):
+    own = WorkloadSources(own_views=[DerivedView("lab", two_jobs.replace("gcp", "lab"), two_jobs, "rack")])
+    refresh_workloads(store, own, DayRange.month("2026-07"), NOW, str(tmp_path / "documents"))
+    (cloud,) = published(tmp_path / "documents")["clouds"]
+    assert (cloud["cloud"], cloud["groupKind"], cloud["total"]) == ("lab", "rack", 271)
+    with pytest.raises(ValueError, match="no workload rows"):
+        publish_workloads(store, NOW, str(tmp_path / "documents"))
+
+
 def test_nothing_is_published_from_an_empty_store(store, tmp_path):
     with pytest.raises(ValueError, match="no workload rows"):
         publish_workloads(store, NOW, str(tmp_path / "documents"))
