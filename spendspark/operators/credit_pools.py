@@ -1,72 +1,167 @@
-"""Donated credits: how usage draws each pool down, and when it will be empty.
+"""Donated credits: how usage draws each pool of grants down, what expires unused, and when it will be empty.
 
-``pools`` has one row per ``org_id`` and ``provider``, with ``opened_on`` and ``pool_amount`` in the
-provider's unit.
+A pool is all grants of one organisation, provider and unit. Units are never converted; none means dollars.
 """
 
+import math
+from collections import Counter
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendspark.functions.dates import DayRange, on_calendar
-from spendspark.functions.money import as_double, money, share, sum_money
-from spendspark.operators.audits import stored_and_raw_days
-from spendspark.schemas import DAY_KEY, SERIES_KEY
+from spendspark.functions.columns import record
+from spendspark.functions.dates import day_of, on_calendar
+from spendspark.functions.money import USD, as_double, from_micros, money, sum_money, to_micros
+from spendspark.functions.text import or_default
+from spendspark.operators import aws, gcp
+from spendspark.operators.grouping import union_all
+from spendspark.schemas import MONEY, SERIES_KEY
+from spendspark.shipping import ship_package
 
 # The current draw is averaged over whole months, so that it holds the same number of invoices every day.
 RECENT_MONTHS = 3
 WARNING_DAYS = 60
 
+POOL_KEY = [*SERIES_KEY, "currency"]
 
-def daily_usage(spend: DataFrame, gcp_export: DataFrame, aws_items: DataFrame, window: DayRange) -> DataFrame:
-    """What each provider's usage cost per day, before any donated credit paid for it.
+_AMOUNT = pa.decimal128(28, 10)
+_LEDGER = pa.struct({"drawn": _AMOUNT, "balance": _AMOUNT, "emptied_on": pa.date32(), "days_of_cover": pa.float64()})
 
-    A series with raw billing rows in the window is taken from those, as they also hold costs that came
-    too late for the store. Any other is taken from the stored spend.
+
+def daily_usage(spend: DataFrame, gcp_export: DataFrame, aws_items: DataFrame) -> DataFrame:
+    """What usage cost before any donated credit paid for it, as spend rows.
+
+    From a provider's first day with raw billing rows on it is taken from those, as they also hold costs
+    that came too late for the store. Before that, and for other providers, it is the stored spend.
     """
-    days = stored_and_raw_days(spend, gcp_export, aws_items, window)
-    has_raw = F.count("raw").over(Window.partitionBy(*SERIES_KEY)) > 0
-    amount = F.when(has_raw, F.col("raw")).otherwise(F.col("stored"))
-    return days.select(*DAY_KEY, amount.alias("amount")).dropna(subset="amount")
-
-
-def pool_balances(usage: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each pool's ``balance`` after every day with usage. An unused pool has one row without a day."""
-    used = usage.select(*(F.col(name).alias(f"used_{name}") for name in SERIES_KEY), "spend_date", "amount")
-    draws = [F.col(name) == F.col(f"used_{name}") for name in SERIES_KEY] + [F.col("spend_date") >= F.col("opened_on")]
-    drawn = F.zeroifnull(F.sum("amount").over(Window.partitionBy(*SERIES_KEY).orderBy("spend_date")))
-    return pools.join(used, draws, "left").select(
-        *pools.columns, "spend_date", "amount", money(F.col("pool_amount") - money(drawn)).alias("balance")
-    )
+    raw = gcp.daily_spend(gcp_export).unionByName(aws.daily_spend(aws_items)).withColumn("is_raw", F.lit(True))
+    days = union_all([raw, spend.withColumn("is_raw", F.lit(False))]).groupBy(*POOL_KEY, "spend_date", "is_raw")
+    raw_since = F.min(F.when(F.col("is_raw"), F.col("spend_date"))).over(Window.partitionBy(*SERIES_KEY))
+    days = days.agg(sum_money("amount").alias("amount")).withColumn("has_raw", F.col("spend_date") >= raw_since)
+    return days.where("is_raw OR has_raw IS NOT TRUE").drop("is_raw", "has_raw")
+
+
+def billed_credits(gcp_export: DataFrame, aws_items: DataFrame) -> DataFrame:
+    """What the bills show as paid by donated credit, as positive spend rows: GCP promotions and AWS credits."""
+    promotions = gcp.dated_lines(gcp_export).where(F.col("credit.type") == "PROMOTION")
+    promoted = -from_micros(to_micros("credit.amount"))
+    of_gcp = promotions.select("org_id", F.lit("gcp"), F.lit(USD), "usage_date", promoted)
+    credits = aws_items.where(F.col("record_type") == "Credit")
+    of_aws = credits.select("org_id", F.lit("aws"), "currency", day_of("usage_start_time"), -F.col("unblended_cost"))
+    return of_gcp.union(of_aws).toDF(*POOL_KEY, "spend_date", "amount")
+
+
+class _Pool:
+    """What is left of a pool's grants, by their last valid day. The grant that expires first is used first."""
+
+    def __init__(self) -> None:
+        self.left: Counter[date] = Counter()
+        self.drawn = self.refund = Decimal(0)
+        self.emptied_on: date | None = None
+
+    def expire(self, today: date) -> None:
+        while self.left and min(self.left) < today:
+            self.emptied_on = min(self.left)
+            del self.left[self.emptied_on]
+
+    def draw(self, today: date, amount: Decimal) -> None:
+        """Usage on a day without credit is simply not covered. A negative day is set against the next usage."""
+        due, self.refund = max(amount - self.refund, 0), max(self.refund - amount, 0)
+        while due and self.left:
+            first = min(self.left)
+            taken = min(due, self.left[first])
+            due, self.drawn = due - taken, self.drawn + taken
+            self.left[first] -= taken
+            if not self.left[first]:
+                self.emptied_on = today
+                del self.left[first]
 
+    def days_of_cover(self, today: date, daily_draw: float) -> float | None:
+        """How long until the last grant is used up or has expired; None if not within the calendar."""
+        days = 0.0
+        for last_day, amount in sorted(self.left.items()):
+            days = min(days + (float(amount) / daily_draw if daily_draw > 0 else math.inf), (last_day - today).days)
+        return days if days < (date.max - today).days else None
 
-def pool_runway(usage: DataFrame, pools: DataFrame, as_of: date, warning_days: int = WARNING_DAYS) -> DataFrame:
-    """Each open pool's balance, its recent daily draw, and ``day_zero``, when it ran or will run out.
 
-    ``status`` is exhausted, warning (empty within ``warning_days``), ok, or idle if nothing draws on it.
+def _ledger(events: list[dict], daily_draw: float, as_of: date) -> tuple:
+    """Play one pool's grants, which have an expiry, and its usage in the order of their days."""
+    pool = _Pool()
+    for event in events:
+        pool.expire(event["day"])
+        if event["expires_on"]:
+            pool.left[event["expires_on"]] += event["amount"]
+        else:
+            pool.draw(event["day"], event["amount"])
+    pool.expire(as_of)
+    return pool.drawn, pool.left.total(), pool.emptied_on, pool.days_of_cover(as_of, daily_draw)
+
+
+def _play(events: Column, daily_draw: Column, as_of: date) -> Column:
+    @F.arrow_udf(f"struct<drawn: {MONEY}, balance: {MONEY}, emptied_on: date, days_of_cover: double>")
+    def play(pools: pa.Array, draws: pa.Array) -> pa.Array:
+        return pa.array([_ledger(pool.as_py(), draw.as_py(), as_of) for pool, draw in zip(pools, draws)], _LEDGER)
+
+    return play(events, daily_draw)
+
+
+def pool_runway(
+    usage: DataFrame, credits: DataFrame, grants: DataFrame, as_of: date, warning_days: int = WARNING_DAYS
+) -> DataFrame:
+    """Each pool's account up to ``as_of``, its recent daily draw, and ``day_zero``, when it ran or will run out.
+
+    What was ``granted`` is ``drawn``, ``expired`` or still the ``balance``. ``credits_billed`` stands beside
+    ``drawn``, so that a gap between the books and the bills shows. ``status`` is exhausted, warning (empty
+    or expired within ``warning_days``), ok, idle if neither usage nor expiry will end it, or no_grant for
+    billed credits without any grant. A grant counts once, if it is positive and valid on some day so far.
     """
-    open_pools = pools.where(F.col("opened_on") <= as_of)
-    recent_start = F.greatest(F.date_add(F.add_months(F.lit(as_of), -RECENT_MONTHS), 1), "opened_on")
-    recent_draw = as_double(sum_money("amount", F.col("spend_date") >= recent_start))
-    state = (
-        pool_balances(usage.where(F.col("spend_date") <= as_of), open_pools)
-        .groupBy(*SERIES_KEY, "opened_on", "pool_amount")
-        .agg(
-            sum_money("amount").alias("drawn"),
-            money(F.col("pool_amount") - sum_money("amount")).alias("balance"),
-            (recent_draw / (F.datediff(F.lit(as_of), recent_start) + 1)).alias("daily_draw"),
-            F.min(F.when(F.col("balance") <= 0, F.col("spend_date"))).alias("day_zero"),
-        )
+    ship_package(usage.sparkSession)
+    expiry = F.coalesce("expires_on", F.lit(date.max))
+    valid = grants.distinct().where((F.col("amount") > 0) & (expiry >= F.col("granted_on")))
+    kinds = {
+        "grant": valid.select(*POOL_KEY, F.col("granted_on").alias("spend_date"), expiry.alias("expires_on"), "amount"),
+        "usage": usage,
+        "billed": credits,
+    }
+    kind, day = F.col("kind"), F.col("spend_date")
+    events = (
+        union_all(rows.withColumn("kind", F.lit(name)) for name, rows in kinds.items())
+        .where(day <= as_of)
+        .groupBy(*SERIES_KEY, or_default("currency", USD).alias("currency"), "spend_date", "kind", "expires_on")
+        .agg(sum_money("amount").alias("amount"))
+    )
+    before_recent = F.add_months(F.lit(as_of), -RECENT_MONTHS)
+    recent = as_double(sum_money("amount", (kind == "usage") & (day > before_recent)))
+    event = record(day=day, kind=kind, expires_on="expires_on", amount="amount")
+    pools = events.groupBy(*POOL_KEY).agg(
+        sum_money("amount", kind == "grant").alias("granted"),
+        sum_money("amount", kind == "billed").alias("credits_billed"),
+        (recent / F.datediff(F.lit(as_of), before_recent)).alias("daily_draw"),
+        F.sort_array(F.collect_list(F.when(kind != "billed", event))).alias("events"),
+    )
+    pools = pools.where("granted > 0 OR credits_billed != 0")
+    played = pools.withColumn("ledger", _play(F.col("events"), F.col("daily_draw"), as_of)).select("*", "ledger.*")
+
+    cover, is_empty = F.col("days_of_cover"), F.col("balance") == 0
+    expected_zero = on_calendar(F.date_add(F.lit(as_of), F.ceil(cover).cast("int")))
+    status = (
+        F.when(F.col("granted") == 0, "no_grant")
+        .when(is_empty, "exhausted")
+        .when(cover <= warning_days, "warning")
+        .when(cover.isNotNull() | (F.col("daily_draw") > 0), "ok")
     )
-    exhausted = F.col("balance") <= 0
-    cover = F.when(exhausted, 0.0).otherwise(share("balance", "daily_draw"))
-    expected_zero = on_calendar(F.date_add(F.lit(as_of), F.ceil(cover).try_cast("int")))
-    status = F.when(exhausted, "exhausted").when(cover <= warning_days, "warning").when(cover.isNotNull(), "ok")
-    return state.withColumns(
-        {
-            "day_zero": F.when(exhausted, F.col("day_zero")).otherwise(expected_zero),
-            "days_of_cover": cover,
-            "status": status.otherwise("idle"),
-        }
+    return played.select(
+        *POOL_KEY,
+        "granted",
+        "drawn",
+        money(F.col("granted") - F.col("drawn") - F.col("balance")).alias("expired"),
+        "balance",
+        "credits_billed",
+        "daily_draw",
+        "days_of_cover",
+        F.when(is_empty, F.col("emptied_on")).otherwise(expected_zero).alias("day_zero"),
+        status.otherwise("idle").alias("status"),
     )

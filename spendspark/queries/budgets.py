@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendspark.functions.dates import DayRange, month_label
+from spendspark.functions.dates import month_label
 from spendspark.operators import budgets, credit_pools, metrics
+from spendspark.operators.providers import of_known_providers
 from spendspark.plans.budgeting import apply_budget_requests, raise_alerts
 from spendspark.queries.common import AS_OF, outlook, trial_store
 from spendspark.schemas import SERIES_KEY, SNAPSHOT_KEY
@@ -138,11 +139,11 @@ def budget_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def credit_pool_runway(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What is left of each provider's donated credits, and the day they reach zero.
 
-    This is for organisations that run on donations, where the year's budget is the credit that was
-    granted for it.
+    Usage draws on the grant that expires first. The credits that the bills really show stand beside that
+    account, also for providers of which no grant is known.
     """
-    tables, year = InputTables(spark, folder), DayRange.year_to_date(as_of)
-    granted = tables["budgets"].where((F.col("budget_year") == as_of.year) & (F.col("annual_budget") > 0))
-    pools = granted.withColumns({"opened_on": F.lit(year.start), "pool_amount": F.col("annual_budget")})
-    usage = credit_pools.daily_usage(tables["spend"], tables["gcp_billing_export"], tables["aws_line_items"], year)
-    return credit_pools.pool_runway(usage, pools, as_of)
+    tables = InputTables(spark, folder)
+    raw = tables["gcp_billing_export"], tables["aws_line_items"]
+    usage, credits = credit_pools.daily_usage(tables["spend"], *raw), credit_pools.billed_credits(*raw)
+    grants = of_known_providers(tables["credit_grants"], tables["providers"])
+    return credit_pools.pool_runway(usage, credits, grants, as_of)

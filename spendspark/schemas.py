@@ -25,6 +25,10 @@ BUDGET_REQUESTS = f"""
     request_id bigint, org_id bigint, requested_at timestamp, provider string, budget_year int,
     amount {MONEY}, currency string, alert_threshold double"""
 
+CREDIT_GRANTS = f"""
+    grant_id bigint, org_id bigint, provider string, granted_on date, expires_on date,
+    amount {MONEY}, currency string"""
+
 PROVIDERS = "provider string, display_name string, sort_order int, monthly_billed boolean, default_format string"
 
 WORKLOAD_ROWS = f"""
@@ -65,6 +69,8 @@ STORE_FILES = "org_id bigint, file_path string, content string"
 
 INPUT_TABLES = {
     "spend": SPEND,
+    "spend_archive": SPEND,
+    "credit_grants": CREDIT_GRANTS,
     "budgets": BUDGETS,
     "budget_requests": BUDGET_REQUESTS,
     "providers": PROVIDERS,

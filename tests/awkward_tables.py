@@ -153,6 +153,17 @@ class _Maker(random.Random):
             "alert_threshold": self.pick(0.0, 0.5, None),
         }
 
+    def credit_grants(self, number: int) -> dict:
+        return {
+            "grant_id": number,
+            "org_id": self.randint(1, 6),
+            "provider": self.mostly(self.choice(PROVIDERS), "AWS"),
+            "granted_on": self.choice(DAYS),
+            "expires_on": self.pick(None, self.choice(DAYS), date(2026, 9, 1)),
+            "amount": self.mostly(self.pick(Decimal(500), self.choice(AMOUNTS))),
+            "currency": self.pick("USD", "USD", "GB", "", None),
+        }
+
     def workload_accounts(self, number: int) -> dict:
         org_id, account = 1 + number // 3, number % 3
         return {"linked_account": f"0{org_id}{account}", "org_id": org_id, "account_name": self.pick("e2e", "", None)}
@@ -309,12 +320,38 @@ ROW_COUNTS = {
 REPEATING = ("gcp_billing_export", "aws_line_items", "spend", "workload_rows", "budget_requests")
 
 
+def _nearly_sound_rows() -> dict[str, list[dict]]:
+    """JSON values with more JSON after them, and quoted cells with white space before them."""
+    made_at = datetime(2026, 8, 9, tzinfo=timezone.utc)
+    window = {"window_start": date(2026, 4, 1), "window_end": DAYS[-1]}
+    page = {"endpoint": "cost_and_usage", "status": 200, "body": '{"NextPageToken":"a"},"ResultsByTime":[]'}
+    files = {
+        "spend/aws.json": '[{"date":"2026-01-01","amount":1}],"x":1',
+        "budgets/aws.json": '{"year":2025,"annualBudget":1},{"year":2026,"annualBudget":2}',
+        "scale/aws.jsonl": '["2026-01-01","a","b",1],"closed":true}',
+    }
+    padded = f'date, "cost",\t"service"\n "2026-01-01",{NBSP}"1,000", " b,""c"""\r\n "" , \n "", ""'
+    exports = [padded, padded.replace('"" ,', '"",')]
+    export = {"org_id": 1, "folder": "aws", "file_name": "padded.csv", "dropped_at": made_at}
+    return {
+        "collector_runs": [
+            {"run_id": 1, "org_id": 1, "provider": "aws", "started_at": made_at, **window, "responses": [page]}
+        ],
+        "store_files": [{"org_id": 1000, "file_path": path, "content": content} for path, content in files.items()],
+        "csv_files": [export | {"file_id": number, "content": content} for number, content in enumerate(exports, 1)],
+    }
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of every input table."""
     maker = _Maker(seed)
     tables = {name: [getattr(maker, name)(number) for number in range(count)] for name, count in ROW_COUNTS.items()}
     for name in REPEATING:
         tables[name] += tables[name][::10]
+    tables["spend_archive"] = [row | {"spend_date": row["spend_date"] - timedelta(365)} for row in tables["spend"][::4]]
+    tables["credit_grants"] = [maker.credit_grants(number) for number in range(150)] * 2
+    for name, rows in _nearly_sound_rows().items():
+        tables[name] += rows
     tables["providers"] = [provider._asdict() for provider in STANDARD_PROVIDERS]
     tables["csv_profiles"] = [dataclasses.asdict(profile) for profile in STANDARD_PROFILES]
     return tables
