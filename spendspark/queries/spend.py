@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendspark.operators import audits, metrics, providers, series, services, workloads
+from spendspark.operators import audits, metrics, providers, series, services, trends, workloads
 from spendspark.queries.common import AS_OF, outlook, spend_and_providers
 from spendspark.sources.tables import InputTables
 
@@ -108,3 +108,12 @@ def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = InputTables(spark, folder)
     return audits.reconcile(tables["spend"], tables["gcp_billing_export"], tables["aws_line_items"])
+
+
+def multi_year_trends(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each provider's months over the archived and the current years, with trailing totals and yearly growth.
+
+    The other reports start again every January. This shows whether spend is growing from year to year.
+    """
+    tables = InputTables(spark, folder)
+    return trends.monthly_trends(tables["spend_archive"].union(tables["spend"]), tables["providers"], as_of)

@@ -170,3 +170,19 @@ SELECT org_id, provider, date_trunc('month', spend_date)::DATE AS month_start, s
     sum(raw) AS raw_amount, sum(kept - raw) AS difference, (count(*) FILTER (gap >= 0.01))::INT AS days_differing,
     first(spend_date ORDER BY gap DESC, spend_date) FILTER (gap >= 0.01) AS worst_day
 FROM days GROUP BY ALL"""
+
+MULTI_YEAR_TRENDS = """
+WITH months AS (
+    SELECT org_id, provider, date_trunc('month', spend_date)::DATE AS month_start, sum(amount) AS amount,
+        sum(amount) FILTER (spend_date NOT BETWEEN DATE '2025-08-18' AND DATE '2025-08-31') AS comparable
+    FROM (FROM spend_archive UNION ALL FROM spend) SEMI JOIN providers USING (provider)
+    WHERE spend_date <= DATE '2026-08-17' GROUP BY ALL
+)
+SELECT org_id, provider, this.month_start, this.amount,
+    sum(other.amount) FILTER (date_diff('month', other.month_start, this.month_start) < 12) AS trailing_amount,
+    (count(*) FILTER (date_diff('month', other.month_start, this.month_start) < 12))::INT AS trailing_months,
+    sum(other.comparable) FILTER (date_diff('month', other.month_start, this.month_start) = 12) AS year_ago_amount,
+    CASE WHEN year_ago_amount > 0 THEN this.amount::DOUBLE / year_ago_amount::DOUBLE END AS year_ratio
+FROM months this JOIN months other USING (org_id, provider)
+WHERE other.month_start <= this.month_start
+GROUP BY org_id, provider, this.month_start, this.amount"""
