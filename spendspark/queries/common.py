@@ -27,8 +27,11 @@ def outlook(spark: SparkSession, folder: str, as_of: date, snapshots: bool = Fal
 
 
 def trial_store(tables: InputTables, *starting_as: str) -> Store:
-    """A new store in the scratch folder, whose tables start as the named input tables."""
-    store = Store(tables.spark, scratch_path(tables.spark), tables["providers"])
+    """A new store in the scratch folder, whose tables start as the named input tables.
+
+    It gets one bulk load of all organisations, so it has no use for buckets.
+    """
+    store = Store(tables.spark, scratch_path(tables.spark), tables["providers"], org_buckets=1)
     targets = {"spend": store.spend, "budgets": store.budgets, "workload_rows": store.workloads}
     for name in starting_as:
         targets[name].adopt(tables.path(name))
