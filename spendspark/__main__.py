@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame
 from spendspark import DayRange, InputTables, Store, build_session
 from spendspark.functions.money import USD
 from spendspark.plans.budgeting import apply_budget_requests
-from spendspark.plans.csv_loads import ingest_dropped_files
+from spendspark.plans.csv_loads import ingest_dropped_files, load_usage_reports
 from spendspark.plans.daily import daily_update
+from spendspark.plans.migration import export_file_store
+from spendspark.plans.publishing import publish_site, site_contents
 from spendspark.plans.restatement import restate
 from spendspark.plans.workload_refresh import WorkloadSources, refresh_workloads
+from spendspark.sources.csv_profiles import STANDARD_PROFILES
+from spendspark.sources.folders import read_csv_files
+
+_PROFILES = {profile.format_name: profile for profile in STANDARD_PROFILES}
 
 
 def _window(options: argparse.Namespace) -> DayRange:
@@ -22,8 +28,19 @@ def _window(options: argparse.Namespace) -> DayRange:
 
 
 def _run(store: Store, options: argparse.Namespace) -> DataFrame:
+    now = datetime.now(timezone.utc)
     if options.job == "ingest":
-        return ingest_dropped_files(store, options.drop_folder, options.currency, org_id=options.org_id)
+        choices = {"org_id": options.org_id, "keep_history": options.keep_history}
+        return ingest_dropped_files(store, options.drop_folder, options.currency, **choices)
+    if options.job == "usage":
+        reports = read_csv_files(store.spark, options.reports, options.org_id)
+        return load_usage_reports(store, reports, _PROFILES[options.format])
+    if options.job == "publish":
+        publish_site(store, options.date, now, options.output)
+        return site_contents(store.spark, options.output)
+    if options.job == "export":
+        stored = (table.read() for table in (store.spend, store.budgets, store.workloads))
+        return export_file_store(*stored, store.providers, options.output)
     tables = InputTables(store.spark, options.tables)
     gcp_export, aws_items = tables.get("gcp_billing_export"), tables.get("aws_line_items")
     if options.job == "budgets":
@@ -32,7 +49,7 @@ def _run(store: Store, options: argparse.Namespace) -> DataFrame:
         return daily_update(store, options.date, options.output, gcp_export, tables.get("collector_runs"))
     if options.job == "restate":
         return restate(store, _window(options), gcp_export, aws_items)
-    sources, now = WorkloadSources(gcp_export, aws_items, tables.get("workload_accounts")), datetime.now(timezone.utc)
+    sources = WorkloadSources(gcp_export, aws_items, tables.get("workload_accounts"))
     return refresh_workloads(store, sources, _window(options), now, options.output, options.skip, options.rebuild_only)
 
 
@@ -51,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("daily", parents=[tables, output, dated], help="collect, publish and alert")
     jobs.add_parser("budgets", parents=[tables], help="apply budget requests, and show the refused ones")
     jobs.add_parser("restate", parents=[tables, dated, window], help="derive GCP and AWS spend from raw rows")
+    jobs.add_parser("publish", parents=[output, dated], help="write every organisation's files for the site")
+    jobs.add_parser("export", parents=[output], help="bring a file-based store up to date")
 
     workloads = jobs.add_parser("workloads", parents=[tables, output, dated, window], help="refresh workload views")
     workloads.add_argument("--skip", action="append", default=[], metavar="VIEW", help="view to leave as it is")
@@ -60,6 +79,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("drop_folder")
     ingest.add_argument("--org-id", type=int, help="whose folder it is, if it has no subfolder per organisation")
     ingest.add_argument("--currency", default=USD, help="currency of rows that name none")
+    ingest.add_argument("--keep-history", action="store_true", help="also keep every version of each figure")
+
+    usage = jobs.add_parser("usage", help="load line-level usage reports as daily sums")
+    usage.add_argument("reports", nargs="+", help="CSV files of any size")
+    usage.add_argument("--org-id", type=int, required=True, help="whose reports they are")
+    usage.add_argument("--format", choices=_PROFILES, default="aws-csv")
     return parser
 
 
