@@ -3,9 +3,12 @@
 Where an operator's output is as large as the corpus, the report holds a digest of it.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendspark import filesystem
 from spendspark.llm import (
     byte_bpe,
     exact_dedup,
@@ -24,12 +27,22 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 TOXIC_SCORE = 0.7
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """The table ``<name>.parquet`` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's documents, dealt over all cores if they lie in a few files too small for Spark to split."""
+    docs, cores = read_table(spark, folder), spark.sparkContext.defaultParallelism
+    files = docs.inputFiles()
+    lengths = (filesystem.status(spark, unquote(file))[1] for file in files)
+    return docs.repartition(cores) if len(files) < cores and max(lengths, default=0) < _ROW_GROUP_BYTES else docs
+
+
 def token_shard_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as wavelet shards, and read back each document's place, length and checksum."""
     vocabulary = vocabulary_path("word_bpe_49k.json")
@@ -58,12 +71,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, whether it is kept, and the lines that each rule removes."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     removed = [f"n_{rule}_lines" for rule in quality.RULES]
-    return quality.assess(read_table(spark, folder)).select("doc_id", *base, "kept", *removed, "lost_chars")
+    return quality.assess(spread_documents(spark, folder)).select("doc_id", *base, "kept", *removed, "lost_chars")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the third marked ``held_out``."""
-    docs, held_out = read_table(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs, held_out = spread_documents(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity_training.fit(docs, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     hits = ["n_hits", "n_misspelt", "n_quoted"]
@@ -72,12 +85,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, which share three quarters of their five-word shingles."""
-    return jaccard_join.components(read_table(spark, folder))
+    return jaccard_join.components(spread_documents(spark, folder))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the text that came back."""
-    coded = byte_bpe.round_trip(read_table(spark, folder), vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    coded = byte_bpe.round_trip(spread_documents(spark, folder), vocabulary_path("byte_bpe_multi_50k.tiktoken"))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -88,7 +101,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(read_table(spark, folder)).select(
+    return suffix_dedup.remove_repeats(spread_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
