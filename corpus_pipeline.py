@@ -8,7 +8,7 @@ an empty table stays empty, and further columns pass through whatever their name
 from pyspark.sql import DataFrame, SparkSession
 
 from spendspark.llm import exact_dedup, jaccard_join, quality, suffix_dedup
-from spendspark.llm.queries import packed_pieces_of, read_table
+from spendspark.llm.queries import packed_pieces_of, spread_documents
 from spendspark.scratch import scratch_path, scratch_scope
 
 
@@ -54,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage's result is left under its name in ``output``, by default a new scratch folder.
     """
-    output, docs = output or scratch_path(spark), read_table(spark, sf_dir)
+    output, docs = output or scratch_path(spark), spread_documents(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
