@@ -244,7 +244,9 @@ def _with_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFram
         raise ValueError("window and bucket_suffixes must be positive")
     layout = _Layout(window)
     named = texts.withColumns({"source_id": F.coalesce("doc_id", F.lit(0)), "checksum": F.xxhash64("text")})
-    forward, fragments = _sorted_pass(named.select(*_SOURCE, "text"), layout, bucket_suffixes)
+    # Where a record ends depends on the texts before it, so a task that runs again must meet them in the same order.
+    in_order = named.select(*_SOURCE, "text").sortWithinPartitions(*_SOURCE)
+    forward, fragments = _sorted_pass(in_order, layout, bucket_suffixes)
     backward, fragments = _sorted_pass(fragments, layout, bucket_suffixes)
     mirrored = backward.union(_shared_windows(fragments, window))
     spans = union_all([forward, mirrored.withColumns({"first": -F.col("end"), "end": -F.col("first")})])
