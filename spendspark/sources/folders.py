@@ -5,6 +5,7 @@ one subfolder per organisation, named by its id. Spark's own file sources pass o
 names that start with a dot or an underscore. Here every file counts.
 """
 
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from spendspark import filesystem, task_files
 from spendspark.scratch import materialize
 from spendspark.shipping import ship_package
 
+# The range of a long file that one task reads at a time.
+PIECE_BYTES = 4 << 20
+
 _ENTRIES = "path string, is_file boolean, modified bigint, length bigint"
 
 
@@ -58,21 +62,32 @@ def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None)
 
 
 def read_file_store(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """A file-based store's files, like ``schemas.STORE_FILES`` but with a ``path`` in place of the content."""
+    """A file-based store's files, like ``schemas.STORE_FILES`` but with ``path`` and ``length`` for content."""
     files = read_drop_folder(spark, root, org_id)
-    return files.select("org_id", F.concat_ws("/", "folder", "file_name").alias("file_path"), "path")
+    return files.select("org_id", F.concat_ws("/", "folder", "file_name").alias("file_path"), "path", "length")
+
 
+def with_content(files: DataFrame, by_lines: bool = False) -> DataFrame:
+    """The files with their ``content`` in place of a ``path``, and the ``first_byte`` of its range.
 
-def with_content(files: DataFrame) -> DataFrame:
-    """The files with their whole ``content`` in place of a ``path``. Those that have it already stay as they are."""
+    With ``by_lines`` a long file comes in pieces, each with the lines that begin in its range.
+    """
     if "content" in files.columns:
-        return files
+        return files.withColumn("first_byte", F.lit(0))
+    size = PIECE_BYTES if by_lines else 1 << 62
 
     def read(file: dict) -> Iterator[dict]:
-        with task_files.reading(file["path"]) as stream:
-            yield file | {"content": stream.read().decode(errors="replace")}
-
-    return expand_rows(files, read, f"{files.drop('path').schema.toDDL()}, content string")
+        with io.BufferedReader(task_files.reading(file["path"])) as stream:
+            if start := file["first_byte"]:
+                stream.seek(start - 1)
+                stream.readline()
+            content = stream.read(max(min(start + size, file["length"]) - stream.tell(), 0))
+            content += stream.readline() if content and not content.endswith(b"\n") else b""
+        yield file | {"content": content.decode(errors="replace")}
+
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(size))
+    ranges = files.withColumn("first_byte", F.explode(starts))
+    return expand_rows(ranges, read, f"{ranges.drop('path', 'length').schema.toDDL()}, content string")
 
 
 def _as_files(entries: DataFrame, owner: Column) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spendspark.operators.providers import standard_providers
 from spendspark.plans import migration
 from spendspark.schemas import SPEND_KEY
+from spendspark.sources import folders
+from spendspark.sources.file_store import load_workloads
 from spendspark.sources.folders import read_file_store
 from tests.building import day, table
 from tests.comparison import assert_same_rows
@@ -39,6 +41,17 @@ def test_a_folder_moves_into_a_store(spark, store, tmp_path):
     }
 
 
+def test_line_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 29)
+    lines = [json.dumps(["2026-01-05", "job" * (cost % 25), "cpu", cost]) if cost % 9 else "" for cost in range(90)]
+    (tmp_path / "scale").mkdir()
+    (tmp_path / "scale/aws.jsonl").write_text("\n".join(lines))
+    (tmp_path / "scale/gcp.jsonl").write_text("\n".join([*lines, "[", *lines, "]"]))
+    rows, rejected = load_workloads(read_file_store(spark, str(tmp_path), org_id=1))
+    assert_same_rows(rows.select("record_no", "cost"), enumerate((cost for cost in range(90) if cost % 9), 1))
+    assert_same_rows(rejected, [(1, "scale/gcp.jsonl", "bad line 91")])
+
+
 def test_a_missing_folder_is_empty(spark, store, tmp_path):
     loaded = migration.import_spend_files(store, read_file_store(spark, str(tmp_path / "absent")))
     assert loaded.rows.isEmpty() and loaded.rejected.isEmpty()

@@ -9,7 +9,8 @@ from spendspark.operators import aws as aws_operators
 from spendspark.operators import gcp as gcp_operators
 from spendspark.operators.workloads import compact_items
 from spendspark.plans.workload_refresh import WorkloadSources
-from spendspark.queries import aws, budgets, collectors, csv_loads, gcp, models, spend, workloads
+from spendspark.queries import aws, budgets, collectors, csv_loads, gcp, models, reports, spend, workloads
+from spendspark.sinks import dashboard
 
 
 def final_plan(spark, rows) -> str:
@@ -92,3 +93,19 @@ def test_line_items_meet_the_accounts_before_they_are_summed(spark, sample_folde
 def test_both_gcp_views_come_from_one_scan(spark, sample_folder):
     ((rows, _),) = WorkloadSources(InputTables(spark, sample_folder)["gcp_billing_export"]).derive(None)
     assert len(re.findall("FileScan", final_plan(spark, compact_items(rows)))) == 1
+
+
+def test_the_dashboard_reads_the_spend_table_twice(spark, sample_folder, monkeypatch):
+    def counting(step):
+        def counted(rows, *arguments):
+            scans.extend(re.findall(r"FileScan.*/spend\.parquet", final_plan(spark, rows)))
+            return step(rows, *arguments)
+
+        return counted
+
+    scans = []
+    for name in ("materialize", "write_files"):
+        monkeypatch.setattr(dashboard, name, counting(getattr(dashboard, name)))
+    monkeypatch.setattr(dashboard, "side_by_side", lambda _, *steps: [step() for step in steps])
+    reports.dashboard_document(spark, sample_folder)
+    assert len(scans) == 2
