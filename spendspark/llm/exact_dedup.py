@@ -79,7 +79,9 @@ def _merged_pages(entries: DataFrame) -> DataFrame:
     """For each link of an overflow page, its text's ``keep_id`` and ``group_size`` over all pages."""
     heads = entries.where("overflows AND head").select(*_LINK, "stored.text", "keep_id", "group_size")
     best, size = F.max(F.struct("keep_id", "page")).alias("best"), F.sum("group_size").alias("group_size")
-    merged = heads.select(*_LINK, "text").join(heads.groupBy("key", "text").agg(best, size), ["key", "text"])
+    # Spark can split a text with very many pages over tasks only if the join does not share this shuffle.
+    wholes = materialize(heads.groupBy("key", "text").agg(best, size))
+    merged = heads.select(*_LINK, "text").join(wholes, ["key", "text"])
     return merged.select(*_LINK, "best.keep_id", "group_size", (F.col("page") == F.col("best.page")).alias("wins"))
 
 
@@ -133,11 +135,11 @@ def build_index(docs: DataFrame, folder: str, bucket_keys: int = 512, key_bits:
     if bucket_keys < 1 or not 1 <= key_bits <= 63:
         raise ValueError("bucket_keys must be positive, and key_bits from 1 to 63")
     index = TextIndex(docs.sparkSession, folder)
+    rows = texts_of(docs, F.col("text").isNull().alias("was_null"), other_columns())
     with scratch_scope(index.spark):
         _directory(docs, bucket_keys, key_bits).write.parquet(f"{folder}/directory")
-    rows = texts_of(docs, F.col("text").isNull().alias("was_null"), other_columns())
-    _chained(index.place(rows)).write.parquet(f"{folder}/buckets", compression="zstd")
-    _merged_pages(index.table("buckets")).write.parquet(f"{folder}/overflow")
+        _chained(index.place(rows)).write.parquet(f"{folder}/buckets", compression="zstd")
+        _merged_pages(index.table("buckets")).write.parquet(f"{folder}/overflow")
     return index
 
 
