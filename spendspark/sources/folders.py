@@ -34,8 +34,7 @@ def expand_rows(rows: DataFrame, visit: Callable[[dict], Iterable[dict]], schema
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(list(visit(row)), fields)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks).mapInArrow(run, schema)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, schema)
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], org_id: int) -> DataFrame:
