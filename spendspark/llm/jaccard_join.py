@@ -65,7 +65,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return {"doc_id": docs["doc_id"], "n_shingles": map(len, sets), "fingerprint": map(_fingerprint, sets)}
 
     rows = materialize(map_slices(texts, profile, "doc_id long, n_shingles long, fingerprint binary"))
-    least = rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    copied = rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    least = join_side(copied.where("copies > 1"))
     set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
     return materialize(rows.join(least, "fingerprint", "left").select(*rows.columns, set_id.alias("set_id")))
 
