@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.llm.corpus import Batches, Columns, as_documents, map_batches, map_slices, other_columns, texts_of
@@ -72,13 +72,18 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _first_regions(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``region`` of two sets or more, with their ``fingerprint``, ``set_id`` and ``n_shingles``."""
+    """Each ``region`` of two sets or more, with their ``fingerprint``, ``set_id`` and ``n_shingles``.
+
+    A group of near copies makes many regions with almost the same members. So each region is merged into
+    that of the least pivot which any of its members has.
+    """
     n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     regions = pivot_regions(texts, similarity.shingle_words, similarity.percent, n_shingles)
-    sets = profiles.where("doc_id = set_id AND n_shingles > 0").distinct()
-    members = materialize(regions.join(sets, "doc_id").withColumn("region", F.col("pivot").cast("string")))
-    crowded = members.groupBy("region").count().where("count > 1")
-    return materialize(members.join(crowded, "region", "semi").drop("doc_id", "pivot"))
+    members = materialize(regions.join(profiles.where("doc_id = set_id AND n_shingles > 0"), "doc_id"))
+    homed = members.withColumn("home", F.min("pivot").over(Window.partitionBy("doc_id"))).groupBy("pivot")
+    merged = homed.agg(F.min("home").cast("string").alias("region"), F.count("*").alias("size")).where("size > 1")
+    columns = ["region", "fingerprint", "set_id", "n_shingles"]
+    return materialize(members.join(join_side(merged), "pivot").select(*columns).distinct())
 
 
 def _stored_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,7 +106,7 @@ def _each_group(members: DataFrame, sets: DataFrame, work, schema: str) -> DataF
             rows = list({(row["place"], row["fingerprint"]): row for row in group}.values())
             yield work(rows, [np.frombuffer(row["shingles"], np.uint64) for row in rows])
 
-    loaded = members.join(sets, "fingerprint").repartition("group")
+    loaded = sets.join(join_side(members), "fingerprint").repartition("group")
     return map_batches(loaded.sortWithinPartitions("group", "place", "fingerprint"), run, schema)
 
 
@@ -135,7 +140,7 @@ def _measured(members: DataFrame, loads: DataFrame, sets: DataFrame, similarity:
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Regions in blocks of half a load, and a ``group`` for each two blocks that are not known to be connected."""
     kind = F.struct("region", "known").alias("kind")
-    kinds = members.groupBy(kind).agg(F.ceil(2 * similarity.load()).alias("n_blocks"))
+    kinds = join_side(members.groupBy(kind).agg(F.ceil(2 * similarity.load()).alias("n_blocks")))
     block = F.concat_ws(":", "known", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
     placed = materialize(members.select("*", kind).join(kinds, "kind").select(*members.columns, block.alias("block")))
     blocks = placed.select("region", "block", "known").distinct()
