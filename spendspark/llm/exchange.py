@@ -12,6 +12,7 @@ from operator import itemgetter
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendspark.llm.corpus import Batches, Columns, map_batches
 
@@ -40,8 +41,13 @@ class Exchange:
         parcels = [compressor.compress(group.tobytes("F" if self.by_column else "C")) for group in groups]
         return {"bucket": buckets[starts], "parcel": parcels}
 
-    def map_buckets(self, parcels: DataFrame, work: Callable[[int, np.ndarray], Columns], schema: str) -> DataFrame:
-        """What ``work`` makes of each bucket's number and records. These come in no particular order."""
+    def map_buckets(
+        self, parcels: DataFrame, n_buckets: int, work: Callable[[int, np.ndarray], Columns], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of each bucket's number and records. These come in no particular order.
+
+        Buckets are dealt to the tasks in turn. Hashing them would give some tasks several times their share.
+        """
 
         def run(batches: Batches) -> Iterator[Columns]:
             rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"].to_pylist()))
@@ -51,7 +57,9 @@ class Exchange:
                     content += self._unpacked(parcel)
                 yield work(bucket, np.frombuffer(content, self.dtype))
 
-        return map_batches(parcels.repartition("bucket").sortWithinPartitions("bucket"), run, schema)
+        tasks = min(n_buckets, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+        return map_batches(dealt.sortWithinPartitions("bucket"), run, schema)
 
     def _unpacked(self, parcel: bytes) -> bytes:
         content = zstandard.decompress(parcel)

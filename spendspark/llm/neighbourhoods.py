@@ -115,7 +115,7 @@ def pivot_regions(texts: DataFrame, width: int, percent: int, n_shingles: int) -
     """
     spark = texts.sparkSession
     common = spark.sparkContext.broadcast(_common_shingles(texts, width))
-    n_buckets = max(n_shingles // _POSTINGS_PER_BUCKET, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_buckets = max(n_shingles // _POSTINGS_PER_BUCKET, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def post(batches: Batches) -> Iterator[Columns]:
         listed = pa.array(common.value["shingle"])
@@ -125,5 +125,5 @@ def pivot_regions(texts: DataFrame, width: int, percent: int, n_shingles: int) -
         shares = _shares(postings, common.value)
         return _SHARES.parcels(shares, scrambled(shares["doc_id"]) % np.uint64(n_buckets))
 
-    shares = _POSTINGS.map_buckets(map_batches(texts, post, PARCELS), answer, PARCELS)
-    return _SHARES.map_buckets(shares, _leading_pivots, "doc_id long, pivot long")
+    shares = _POSTINGS.map_buckets(map_batches(texts, post, PARCELS), n_buckets, answer, PARCELS)
+    return _SHARES.map_buckets(shares, n_buckets, _leading_pivots, "doc_id long, pivot long")

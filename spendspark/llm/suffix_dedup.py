@@ -214,7 +214,8 @@ def _sorted_pass(rows: DataFrame, layout: _Layout, bucket_suffixes: int) -> tupl
     def search(bucket: int, suffixes: np.ndarray) -> Columns:
         return _findings(suffixes, splitters.value[max(bucket // lanes - 1, 0) : bucket // lanes + 1], layout)
 
-    found = materialize(exchange.map_buckets(map_batches(rows, deal, PARCELS), search, _FINDINGS))
+    parcels = map_batches(rows, deal, PARCELS)
+    found = materialize(exchange.map_buckets(parcels, (len(keys) + 1) * lanes, search, _FINDINGS))
     return found.where(F.isnull("fragment")).select(*_SOURCE, "first", "end"), found.where(F.isnotnull("fragment"))
 
 
