@@ -11,8 +11,9 @@
 Shingles are compared as 64-bit hashes. Nothing else is approximate, and nothing is capped or sampled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -72,18 +73,22 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _first_regions(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``region`` of two sets or more, with their ``fingerprint``, ``set_id`` and ``n_shingles``.
+    """The members of each ``region``, with their ``fingerprint``, ``set_id``, ``n_shingles`` and ``n_shared``.
 
     A group of near copies makes many regions with almost the same members. So each region is merged into
-    that of the least pivot which any of its members has.
+    that of the least pivot which any of its members has. A member leaves if it is alone, or if it shares
+    too few shingles to link even with the region's smallest set.
     """
-    n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    regions = pivot_regions(texts, similarity.shingle_words, similarity.percent, n_shingles)
+    n_shingles, percent = profiles.agg(F.sum("n_shingles")).first()[0] or 0, similarity.percent
+    regions = pivot_regions(texts, similarity.shingle_words, percent, n_shingles)
     members = materialize(regions.join(profiles.where("doc_id = set_id AND n_shingles > 0"), "doc_id"))
-    homed = members.withColumn("home", F.min("pivot").over(Window.partitionBy("doc_id"))).groupBy("pivot")
-    merged = homed.agg(F.min("home").cast("string").alias("region"), F.count("*").alias("size")).where("size > 1")
-    columns = ["region", "fingerprint", "set_id", "n_shingles"]
-    return materialize(members.join(join_side(merged), "pivot").select(*columns).distinct())
+    homed = members.withColumn("home", F.min("pivot").over(Window.partitionBy("doc_id")))
+    merged = homed.groupBy("pivot").agg(
+        F.min("home").cast("string").alias("region"), F.count("*").alias("size"), F.min("n_shingles").alias("smallest")
+    )
+    may_link = (100 + percent) * F.col("n_shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
+    staying = members.join(join_side(merged.where("size > 1")), "pivot").where(may_link)
+    return materialize(staying.select("region", "fingerprint", "set_id", "n_shingles", "n_shared").distinct())
 
 
 def _stored_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,7 +103,9 @@ def _stored_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -
     return materialize(sets)
 
 
-def _each_group(members: DataFrame, sets: DataFrame, work, schema: str) -> DataFrame:
+def _each_group(
+    members: DataFrame, sets: DataFrame, work: Callable[[list[dict], list[np.ndarray]], Columns], schema: str
+) -> DataFrame:
     """What ``work`` makes of the rows and the sets of each ``group``, which come in the order of ``place``."""
 
     def run(batches: Batches) -> Iterator[Columns]:
@@ -114,6 +121,7 @@ def _measured(members: DataFrame, loads: DataFrame, sets: DataFrame, similarity:
     """Each member with its Voronoi ``cells``, and as ``known`` the least pivot that it is found connected to.
 
     A region is dealt out in parts of one task's load, and each part gets a copy of the region's pivots.
+    These are the members with the fewest shingles of their own, as such lie in the middle of a crowd.
     """
 
     def measure(rows: list[dict], shingles: list[np.ndarray]) -> Columns:
@@ -130,7 +138,7 @@ def _measured(members: DataFrame, loads: DataFrame, sets: DataFrame, similarity:
 
     columns, parts = members.columns, F.ceil("load")
     dealt = members.join(loads, "region")
-    pivots = top_per_group(dealt, ["region"], ["fingerprint"], PIVOTS, "place")
+    pivots = top_per_group(dealt, ["region"], [F.col("n_shingles") - F.col("n_shared"), "fingerprint"], PIVOTS, "place")
     copies = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("place", F.lit(0))
     rows = union_all([copies, dealt.withColumns({"part": F.pmod(F.xxhash64("fingerprint"), parts), "place": F.lit(1)})])
     schema = f"{members.schema.toDDL()}, cells array<int>, known long"
@@ -150,45 +158,45 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return placed.join(unsettled.select("region", "block", group.alias("group")), ["region", "block"]).drop("block")
 
 
+def _split(measured: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the cells that become regions, and those of the regions that pivots cannot part."""
+    placed = measured.select("*", F.posexplode("cells").alias("copy", "cell"))
+    is_first_copy = F.col("copy") == 0
+    cells = placed.groupBy("region", "cell").agg(F.count("*").alias("size"), F.count_if(is_first_copy).alias("own"))
+    pairs_left = F.sum(F.pow("size", 2)) / F.pow(F.sum("own"), 2)
+    parted = materialize(cells.groupBy("region").agg(pairs_left.alias("left")).where(F.col("left") <= USEFUL_SPLIT))
+    inner = placed.join(parted, "region", "semi").withColumn("region", F.concat_ws("/", "region", "cell"))
+    return materialize(inner.drop("cells", "copy", "cell", "known")), measured.join(parted, "region", "anti")
+
+
+def _joined(rows: list[dict], shingles: list[np.ndarray], percent: int, spanning: bool) -> Columns:
+    """The links within one group. Spanning links lead straight to the least id that the group connects them to."""
+    space, ids = SetSpace(shingles, percent, spanning, [row["known"] for row in rows]), [row["set_id"] for row in rows]
+    space.join(np.arange(len(rows)))
+    least = {name: set_id for set_id, name in sorted(zip(ids, space.classes, strict=True), reverse=True)}
+    stars = [(set_id, least[name]) for set_id, name in zip(ids, space.classes, strict=True) if set_id != least[name]]
+    links = stars if spanning else [(ids[one], ids[other]) for one, other in space.links]
+    return {"set_id": [one for one, _ in links], "other_id": [other for _, other in links]}
+
+
 def _links(texts: DataFrame, profiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Pairs of ``set_id`` and ``other_id``: all links, or with ``spanning`` enough to connect the same sets."""
-    named = texts.where(F.col("doc_id").isNotNull())
+    named, unknown = texts.where(F.col("doc_id").isNotNull()), F.lit(None).cast("long")
     members = _first_regions(named, profiles, similarity)
-    sets, columns = _stored_sets(named, members, similarity), members.columns
-    groups, found = [], []
+    sets, groups, found = _stored_sets(named, members, similarity), [], []
     while True:
         loads = materialize(members.groupBy("region").agg(similarity.load().alias("load")).where("load > 1"))
-        small = members.join(loads, "region", "anti")
-        groups.append(small.withColumns({"group": F.col("region"), "known": F.lit(None).cast("long")}))
+        groups.append(members.join(loads, "region", "anti").withColumns({"group": F.col("region"), "known": unknown}))
         if loads.isEmpty():
             break
         measured = materialize(_measured(members, loads, sets, similarity))
-        measured = measured if spanning else measured.withColumn("known", F.lit(None).cast("long"))
+        measured = measured if spanning else measured.withColumn("known", unknown)
         found.append(measured.select("set_id", F.col("known").alias("other_id")).dropna())
-
-        placed = measured.select("*", F.posexplode("cells").alias("copy", "cell"))
-        cells = placed.groupBy("region", "cell").agg(F.count("*").alias("size"), F.count_if(F.col("copy") == 0))
-        parted = cells.toDF("region", "cell", "size", "own").groupBy("region")
-        parted = parted.agg((F.sum(F.pow("size", 2)) / F.pow(F.sum("own"), 2)).alias("pairs_left"))
-        parted = materialize(parted.where(F.col("pairs_left") <= USEFUL_SPLIT))
-        groups.append(_tiles(measured.join(parted, "region", "anti").drop("cells"), similarity))
-        if parted.isEmpty():
-            break
-        inner = placed.join(parted, "region", "semi").withColumn("region", F.concat_ws("/", "region", "cell"))
-        members = materialize(inner.select(*columns))
-
-    def join(rows: list[dict], shingles: list[np.ndarray]) -> Columns:
-        space = SetSpace(shingles, similarity.percent, spanning, [row["known"] for row in rows])
-        space.join(np.arange(len(rows)))
-        ids = np.array([row["set_id"] for row in rows])
-        if not spanning:
-            return dict(zip(("set_id", "other_id"), ids[np.array(list(space.links), int).reshape(-1, 2).T]))
-        least = np.full(len(ids), ids.max())
-        np.minimum.at(least, space.classes, ids)
-        moved = least[space.classes] != ids
-        return {"set_id": ids[moved], "other_id": least[space.classes][moved]}
+        members, crowds = _split(measured)
+        groups.append(_tiles(crowds.drop("cells"), similarity))
 
     leaves = union_all(groups).withColumn("place", F.lit(0))
+    join = partial(_joined, percent=similarity.percent, spanning=spanning)
     return union_all([*found, _each_group(leaves, sets, join, "set_id long, other_id long")])
 
 

@@ -102,15 +102,16 @@ def _leading_pivots(_bucket: int, shares: np.ndarray) -> Columns:
     """The pivots of the shingles that have at least ``needed - 1`` others after them in their document."""
     shares = _summed(shares)
     is_first, before = run_starts(shares["doc_id"], shares["needed"]), bounds_of(shares["count"])
-    document_ends = np.append(before[:-1][is_first][1:], before[-1])[np.cumsum(is_first) - 1]
-    leading = shares[document_ends - before[:-1] >= shares["needed"]]
-    doc_ids, pivots = np.unique(np.stack([leading["doc_id"], leading["pivot"]]), axis=1)
-    return {"doc_id": doc_ids, "pivot": pivots}
+    bounds, document = np.append(before[:-1][is_first], before[-1]), np.cumsum(is_first) - 1
+    is_leading = bounds[document + 1] - before[:-1] >= shares["needed"]
+    rows = np.stack([shares["doc_id"], shares["pivot"], np.diff(bounds)[document]])
+    return dict(zip(("doc_id", "pivot", "n_shared"), np.unique(rows[:, is_leading], axis=1), strict=True))
 
 
 def pivot_regions(texts: DataFrame, width: int, percent: int, n_shingles: int) -> DataFrame:
     """Rows of ``doc_id`` and ``pivot``. Documents whose similarity reaches ``percent`` have a pivot in common.
 
+    Each row also has ``n_shared``: no more of the document's shingles than that occur in any other.
     ``n_shingles`` is the total over all documents, by which the shuffle is cut into buckets of one size.
     """
     spark = texts.sparkSession
@@ -126,4 +127,4 @@ def pivot_regions(texts: DataFrame, width: int, percent: int, n_shingles: int) -
         return _SHARES.parcels(shares, scrambled(shares["doc_id"]) % np.uint64(n_buckets))
 
     shares = _POSTINGS.map_buckets(map_batches(texts, post, PARCELS), n_buckets, answer, PARCELS)
-    return _SHARES.map_buckets(shares, n_buckets, _leading_pivots, "doc_id long, pivot long")
+    return _SHARES.map_buckets(shares, n_buckets, _leading_pivots, "doc_id long, pivot long, n_shared long")
