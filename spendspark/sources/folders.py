@@ -6,10 +6,11 @@ names that start with a dot or an underscore. Here every file counts.
 """
 
 import io
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from spendspark.shipping import ship_package
 # The range of a long file that one task reads at a time.
 PIECE_BYTES = 4 << 20
 
-_ENTRIES = "path string, is_file boolean, modified bigint, length bigint"
+_ENTRIES = "org_id bigint, path string, is_file boolean, modified bigint, length bigint"
 
 
 def expand_rows(rows: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
@@ -39,8 +40,8 @@ def expand_rows(rows: DataFrame, visit: Callable[[dict], Iterable[dict]], schema
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], org_id: int) -> DataFrame:
     """The named files, listed as ``read_drop_folder`` does. A missing one is an error."""
-    entries = [(filesystem.qualified(spark, path), True, *filesystem.status(spark, path)) for path in paths]
-    return _as_files(spark.createDataFrame(entries, _ENTRIES), F.lit(org_id))
+    entries = [(org_id, filesystem.qualified(spark, path), True, *filesystem.status(spark, path)) for path in paths]
+    return _as_files(spark.createDataFrame(entries, _ENTRIES))
 
 
 def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
@@ -48,22 +49,16 @@ def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None)
 
     They have the columns of ``schemas.CSV_FILES``, but a ``path`` and a ``length`` in place of the content.
     """
-
-    def children(folder: dict) -> Iterator[dict]:
-        return (entry._asdict() for entry in task_files.listing(folder["path"]))
-
-    entries = spark.range(1).select(F.lit(filesystem.qualified(spark, root)).alias("path"))
-    for _ in range(2 if org_id is None else 1):
-        entries = expand_rows(entries, children, _ENTRIES).where("NOT is_file")
-    owner = F.element_at(F.split("path", "/"), -3).try_cast("bigint") if org_id is None else F.lit(org_id)
-    files = expand_rows(entries, children, _ENTRIES).where(F.col("is_file") & owner.isNotNull())
-    return materialize(_as_files(files, owner))
+    providers = _children(_owned_folders(spark, root, org_id)).where("NOT is_file")
+    return materialize(_as_files(_children(providers).where("is_file")))
 
 
 def read_file_store(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """A file-based store's files, like ``schemas.STORE_FILES`` but with ``path`` and ``length`` for content."""
-    files = read_drop_folder(spark, root, org_id)
-    return files.select("org_id", F.concat_ws("/", "folder", "file_name").alias("file_path"), "path", "length")
+    """All files of a file-based store, like ``schemas.STORE_FILES`` but with ``path`` and ``length`` for content."""
+    own_folder = re.escape(filesystem.qualified(spark, root)) + ("/[^/]+" if org_id is None else "")
+    file_path = F.regexp_replace("path", rf"\A{own_folder}/", "").alias("file_path")
+    files = _children(_owned_folders(spark, root, org_id), recursive=True).where("is_file")
+    return materialize(files.select("org_id", file_path, "path", "length"))
 
 
 def with_content(files: DataFrame, by_lines: bool = False) -> DataFrame:
@@ -89,12 +84,28 @@ def with_content(files: DataFrame, by_lines: bool = False) -> DataFrame:
     return expand_rows(ranges, read, f"{ranges.drop('path', 'length').schema.toDDL()}, content string")
 
 
-def _as_files(entries: DataFrame, owner: Column) -> DataFrame:
+def _children(folders: DataFrame, recursive: bool = False) -> DataFrame:
+    def listed(folder: dict) -> Iterator[dict]:
+        return (folder | entry._asdict() for entry in task_files.listing(folder["path"], recursive))
+
+    return expand_rows(folders, listed, _ENTRIES)
+
+
+def _owned_folders(spark: SparkSession, root: str, org_id: int | None) -> DataFrame:
+    """The ``path`` of each organisation's folder."""
+    top = spark.range(1).select(F.lit(org_id).cast("bigint"), F.lit(filesystem.qualified(spark, root)))
+    if org_id is not None:
+        return top.toDF("org_id", "path")
+    owner = F.substring_index("path", "/", -1).try_cast("bigint")
+    return _children(top.toDF("org_id", "path")).withColumn("org_id", owner).where("NOT is_file AND org_id IS NOT NULL")
+
+
+def _as_files(entries: DataFrame) -> DataFrame:
     steps = F.split("path", "/")
     return entries.select(
         # A file that is dropped again under its old name gets a new id.
         F.xxhash64("path", F.timestamp_millis("modified"), "length").alias("file_id"),
-        owner.cast("bigint").alias("org_id"),
+        "org_id",
         F.element_at(steps, -2).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
         F.timestamp_millis("modified").alias("dropped_at"),

@@ -1,5 +1,6 @@
 """Plain files as tasks read and write them. Paths come from ``filesystem.qualified``."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 
+_DRAFT = ".spendspark-draft-"
+
 
 class Entry(NamedTuple):
     """A file or folder. ``modified`` is in milliseconds since 1970."""
@@ -26,11 +29,13 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def listing(folder: str) -> Iterator[Entry]:
-    """What lies directly in a folder; nothing if it is missing."""
+def listing(folder: str, recursive: bool = False) -> Iterator[Entry]:
+    """What lies in a folder, but for the drafts that lost tasks have left; nothing if it is missing."""
     filesystem, located = _locate(folder)
-    for found in filesystem.get_file_info(fs.FileSelector(located, allow_not_found=True)):
-        yield Entry(f"{folder}/{found.base_name}", found.is_file, (found.mtime_ns or 0) // 10**6, found.size or 0)
+    for found in filesystem.get_file_info(fs.FileSelector(located, allow_not_found=True, recursive=recursive)):
+        if not found.base_name.startswith(_DRAFT):
+            path = f"{folder}/{posixpath.relpath(found.path, located)}"
+            yield Entry(path, found.is_file, (found.mtime_ns or 0) // 10**6, found.size or 0)
 
 
 def reading(path: str) -> pa.NativeFile:
@@ -47,7 +52,7 @@ def replacing(path: str) -> Iterator[pa.NativeFile]:
     """
     filesystem, target = _locate(path)
     folder = target.rpartition("/")[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    draft = f"{folder}/{_DRAFT}{uuid.uuid4().hex}"
     filesystem.create_dir(folder)
     stream = filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 20)
     try:
