@@ -6,6 +6,7 @@ history of every organisation's series and comparing it with what followed. The
 trials that grew by more than the budget allows.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from spendspark.functions.dates import DayRange, month_length, month_of
 from spendspark.functions.money import as_double, share, sum_money, total
-from spendspark.schemas import DAY_KEY, SERIES_KEY
+from spendspark.operators.grouping import union_all
+from spendspark.schemas import DAY_KEY, SERIES_KEY, SNAPSHOT_KEY
 from spendspark.scratch import materialize
 
 LEVEL_DAYS = 56
@@ -114,3 +116,23 @@ def overrun_risk(spend: DataFrame, budgets: DataFrame, providers: DataFrame, as_
             trials.alias("trials"),
         )
     )
+
+
+def backtest(spend: DataFrame, budgets: DataFrame, providers: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """``overrun_risk`` on each of some ``dates`` in closed years, beside the run rate's guess and what happened."""
+    risks = union_all(overrun_risk(spend, budgets, providers, day).withColumn("as_of", F.lit(day)) for day in dates)
+    years = spend.groupBy(*SERIES_KEY, F.year("spend_date").alias("year")).agg(sum_money("amount").alias("spent"))
+    year_days = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
+    year_total, budget = F.zeroifnull("spent"), F.col("annual_budget")
+    return (
+        risks.withColumn("year", F.year("as_of"))
+        .join(years, [*SERIES_KEY, "year"], "left")
+        .select(
+            *SNAPSHOT_KEY,
+            "annual_budget",
+            "overrun_probability",
+            (as_double("ytd") / F.dayofyear("as_of") * year_days > budget).alias("run_rate_overruns"),
+            year_total.alias("year_total"),
+            (year_total > budget).alias("overran"),
+        )
+    )

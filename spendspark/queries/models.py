@@ -1,9 +1,10 @@
 """What can be learned from the billing history."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendspark.models import anomalies, job_labels, level_shifts, nowcast, overrun_risk, project_mix, seasonal
 from spendspark.queries.common import AS_OF, spend_and_providers
@@ -49,6 +50,18 @@ def budget_overrun_risk(spark: SparkSession, folder: str, as_of: date = AS_OF) -
     return overrun_risk.overrun_risk(tables["spend"], tables["budgets"], tables["providers"], as_of)
 
 
+def overrun_risk_backtest(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The overrun risk at this time of each archived year, beside the run rate's verdict and the real year end.
+
+    It tells how far today's probabilities can be trusted. Each one uses only the spend up to its own date.
+    """
+    tables = InputTables(spark, folder)
+    budgets = tables["budget_archive"].where(F.col("budget_year").between(date.min.year, as_of.year))
+    years = [year for (year,) in budgets.select("budget_year").distinct().collect()] or [as_of.year]
+    dates = [date(year, as_of.month, 1) + timedelta(as_of.day - 1) for year in years]
+    return overrun_risk.backtest(tables["spend_archive"], budgets, tables["providers"], dates)
+
+
 def late_cost_nowcast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What recent GCP days will have cost once their bills are complete.
 

@@ -72,6 +72,7 @@ INPUT_TABLES = {
     "spend_archive": SPEND,
     "credit_grants": CREDIT_GRANTS,
     "budgets": BUDGETS,
+    "budget_archive": BUDGETS,
     "budget_requests": BUDGET_REQUESTS,
     "providers": PROVIDERS,
     "workload_rows": WORKLOAD_ROWS,

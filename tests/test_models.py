@@ -111,6 +111,15 @@ def test_overrun_risk_is_a_probability_for_every_budget(folder, result):
     assert all(row.overrun_probability == 1 for row in risks if row.ytd > row.annual_budget)
 
 
+def test_overrun_risk_beats_the_run_rate_in_the_archived_years(spark, sample_folder):
+    rows = models.overrun_risk_backtest(spark, sample_folder).collect()
+    years = "SELECT (org_id, provider, year(spend_date)), sum(amount) FROM spend_archive GROUP BY ALL"
+    spent = dict(connect(sample_folder).sql(years).fetchall())
+    assert all(row.year_total == spent.get((row.org_id, row.provider, row.as_of.year), 0) for row in rows)
+    wrong_by_run_rate = mean(row.run_rate_overruns != row.overran for row in rows)
+    assert mean((row.overrun_probability - row.overran) ** 2 for row in rows) < wrong_by_run_rate
+
+
 def clusters_by_hand(folder: str) -> dict[tuple, tuple]:
     """Each cluster's split, row count and true job."""
     query = f"SELECT org_id, {gcp_sql.first_label('cluster')}, job, usage_start_time FROM ({gcp_sql.EXPORT_ROWS})"
