@@ -112,7 +112,8 @@ def write_shards(
             shard.write(f"{root}/{name}")
             yield {"file": [name], "n_docs": [len(shard.doc_ids)], "n_tokens": shard.bounds[-1:]}
 
-    written = map_batches(texts_of(docs).orderBy("doc_id", "text"), write, "file string, n_docs long, n_tokens long")
+    in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    written = map_batches(in_order, write, "file string, n_docs long, n_tokens long")
     with scratch_scope(spark):
         listed = materialize(written.withColumn("shard", F.monotonically_increasing_id()))
         placed = with_preceding(listed, [], ["shard"], {"start": (F.sum, "n_tokens")})
