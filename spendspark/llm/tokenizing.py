@@ -17,6 +17,9 @@ TOKEN_ID = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1024
 
+# Room for about two million words. Encoding the words that are not among them is most of a task's work.
+_CACHE_BYTES = 96 << 20
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, which defaults to the one named by the environment variable TOKENIZER_DIR."""
@@ -39,7 +42,7 @@ def _load(definition: str) -> WordCache:
         starts = range(0, len(words), _WORDS_PER_CALL)
         return pa.concat_arrays([encode_some(words[start : start + _WORDS_PER_CALL]) for start in starts])
 
-    return WordCache(encode)
+    return WordCache(encode, _CACHE_BYTES)
 
 
 class DocumentTokenizer:
