@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendspark.operators.grouping import with_group_totals
-from spendspark.scratch import materialize
+from spendspark.scratch import join_side, materialize
 
 
 def component_roots(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
@@ -37,8 +36,12 @@ def _are_stars(edges: DataFrame, graph: Sequence[str]) -> bool:
 
 
 def _with_smallest(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Add to each edge the smallest of its ``node`` and that node's neighbours. Hubs are salted."""
-    return with_group_totals(edges, [*graph, "node"], ["other"], {"smallest": F.least("node", "other")}, F.min)
+    """Add to each edge the smallest of its ``node`` and that node's neighbours.
+
+    The minima are stored first, so the join is a broadcast or one in which Spark can split a hub's edges.
+    """
+    smallest = edges.groupBy(*graph, "node").agg(F.min(F.least("node", "other")).alias("smallest"))
+    return edges.join(join_side(smallest), [*graph, "node"])
 
 
 def _large_star(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
