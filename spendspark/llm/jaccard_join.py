@@ -146,16 +146,20 @@ def _measured(members: DataFrame, loads: DataFrame, sets: DataFrame, similarity:
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Regions in blocks of half a load, and a ``group`` for each two blocks that are not known to be connected."""
-    kind = F.struct("region", "known").alias("kind")
-    kinds = join_side(members.groupBy(kind).agg(F.ceil(2 * similarity.load()).alias("n_blocks")))
-    block = F.concat_ws(":", "known", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
-    placed = materialize(members.select("*", kind).join(kinds, "kind").select(*members.columns, block.alias("block")))
-    blocks = placed.select("region", "block", "known").distinct()
-    pairs = blocks.join(blocks.toDF("region", "other", "other_known"), "region")
-    unsettled = pairs.where(F.col("known").isNull() | ~F.col("known").eqNullSafe(F.col("other_known")))
-    group = F.concat_ws("#", "region", F.least("block", "other"), F.greatest("block", "other"))
-    return placed.join(unsettled.select("region", "block", group.alias("group")), ["region", "block"]).drop("block")
+    """Regions in blocks of half a load, and a ``group`` for each two blocks that are not known to be connected.
+
+    Members are of one kind if they are ``known`` to the same pivot or to none, so a region has only a few kinds.
+    """
+    kind, known = F.struct("region", "known").alias("kind"), F.col("known")
+    kinds = members.groupBy("region", "known").agg(F.ceil(2 * similarity.load()).alias("n_blocks"))
+    kinds = kinds.withColumn("all", F.collect_list(F.struct("known", "n_blocks")).over(Window.partitionBy("region")))
+    partners = F.filter("all", lambda other: known.isNull() | ~known.eqNullSafe(other["known"])).alias("partners")
+    paired = members.select("*", kind).join(join_side(kinds.select(kind, "n_blocks", partners)), "kind")
+    paired = paired.withColumn("other", F.explode("partners"))
+    paired = paired.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other.n_blocks") - 1)))
+    own_block = F.concat_ws(":", known, F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
+    blocks = F.sort_array(F.array(own_block, F.concat_ws(":", "other.known", "number")))
+    return paired.select(*members.columns, F.concat_ws("#", "region", blocks).alias("group"))
 
 
 def _split(measured: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -66,13 +66,31 @@ def test_crowds_chains_and_odd_rows():
     assert_same_rows(jaccard_join.components(documents(rows), Similarity(region_docs=16)), by_brute_force(rows))
 
 
-def test_all_links_survive_the_splitting_of_large_regions():
-    sets = clustered_sets(5, 400, 8, 40)
+def results_of(monkeypatch, name):
+    """A list that gets what the step ``name`` of the join returns."""
+    step, results = getattr(jaccard_join, name), []
+    monkeypatch.setattr(jaccard_join, name, lambda *arguments: results.append(step(*arguments)) or results[-1])
+    return results
+
+
+def test_a_crowd_around_one_original_is_settled_by_its_pivots_alone(monkeypatch):
+    words, tiles = prose(1, 200).split(), results_of(monkeypatch, "_tiles")
+    texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(3000)]
+    groups = jaccard_join.components(documents(list(enumerate(texts)))).groupBy("component_id").count()
+    assert_same_rows(groups, [(0, 3000)])
+    assert [members.count() for members in tiles] == [0]
+
+
+@pytest.mark.parametrize(("universe", "percent", "levels"), [(40, 85, 0), (22, 92, 2)], ids=["blocks", "cells"])
+def test_all_links_survive_the_cutting_of_large_regions(monkeypatch, universe, percent, levels):
+    sets, splits = clustered_sets(5, 400, 8, universe), results_of(monkeypatch, "_split")
     rows = [(doc_id, " ".join(map(str, members))) for doc_id, members in enumerate(sets)]
-    links, membership = jaccard_join.similar_pairs(documents(rows), Similarity(1, 85, region_docs=24))
+    links, membership = jaccard_join.similar_pairs(documents(rows), Similarity(1, percent, region_docs=24))
     first = [sets.index(members) for members in sets]
     assert_same_rows(membership, [(doc_id, len(members), first[doc_id]) for doc_id, members in enumerate(sets)])
-    assert_same_rows(links, [(a, b) for a, b in combinations(sorted(set(first)), 2) if is_close(sets[a], sets[b], 85)])
+    pairs = combinations(sorted(set(first)), 2)
+    assert_same_rows(links, [(a, b) for a, b in pairs if is_close(sets[a], sets[b], percent)])
+    assert sum(not cells.isEmpty() for cells, _ in splits) >= levels
 
 
 def test_the_stage_keeps_the_least_id_of_each_group():
