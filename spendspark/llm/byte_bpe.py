@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding of a corpus, by a file of ranked tokens as tiktoken stores them."""
 
 import base64
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -11,6 +12,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from spendspark.llm.bpe_transducer import MergeTransducer, Utf8Stream
 from spendspark.llm.corpus import Columns, flat_bytes, map_batches, map_slices, texts_of
@@ -21,6 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _TOKENS_PER_STEP = 4096
 
+# A code point that no version of Unicode will ever assign.
+_NONCHARACTER = "\uffff"
+
 
 def _ranks(rank_file: bytes) -> dict[bytes, int]:
     entries = (line.split() for line in rank_file.splitlines() if line.strip())
@@ -34,9 +39,25 @@ def _broadcast_ranks(rows: DataFrame, ranks_path: str) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(rank_file)
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that lists the matches of ``pattern`` in a text.
+
+    ``regex`` may know letters and digits that are newer than the Unicode tables of the tokenizer libraries.
+    The pattern sees these as unassigned, as it does there, so that a model later meets the same ids.
+    """
+    compiled, hide_unassigned = regex.compile(pattern), normalizers.Replace(Regex(r"\p{Cn}"), _NONCHARACTER)
+
+    def split(text: str) -> list[str]:
+        if text.isascii():
+            return compiled.findall(text)
+        return [text[slice(*match.span())] for match in compiled.finditer(hide_unassigned.normalize_str(text))]
+
+    return split
+
+
 @lru_cache(maxsize=1)
 def _encoder(rank_file: bytes, pattern: str) -> WordCache:
-    encode_piece, pieces = MergeTransducer(_ranks(rank_file)).encode, regex.compile(pattern).findall
+    encode_piece, pieces = MergeTransducer(_ranks(rank_file)).encode, _splitter(pattern)
 
     def encode_word(word: str) -> list[int]:
         return [token for piece in pieces(word) for token in encode_piece(piece.encode())]

@@ -61,6 +61,13 @@ def test_odd_rows_and_random_characters(path, ranks, pattern):
     assert_same_rows(byte_bpe.decode(encoded, path), [(doc_id, text or "") for doc_id, text in rows])
 
 
+def test_characters_of_all_planes_are_split_alike_however_new_they_are(path, ranks):
+    points = [point for point in range(0, 0x40000, 7) if not 0xD800 <= point < 0xE000] + [0xFFFF, 0x10FFFF]
+    rows = [(point, f"a{chr(point)}'s 1{chr(point)}") for point in points]
+    encoded, library = byte_bpe.encode(documents(rows), path), library_encoding(ranks)
+    assert_same_rows(encoded, [(point, library.encode_ordinary(text)) for point, text in rows])
+
+
 def test_ids_that_are_no_text(path, ranks):
     letter, half = ranks[b"a"], ranks[b"\xc3"]
     encoded = table("doc_id long, ids array<int>", [(1, None), (2, [letter, half]), (3, [-1, None, 10**6, letter])])
