@@ -2,7 +2,7 @@
 
 The template is also a finite-state machine whose state is the role that spoke last. It moves on every
 turn, and notes a problem where the template does not allow the move. A turn therefore needs only the
-one before it, and a conversation of any length is formatted by many tasks.
+one before it, and a very long conversation is formatted by many tasks.
 """
 
 import hashlib
@@ -13,17 +13,21 @@ from functools import cached_property
 from itertools import groupby, islice, product
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.functions.columns import any_of, record
 from spendspark.functions.text import or_empty
 from spendspark.llm.corpus import Batches, Columns, map_batches
 from spendspark.operators.grouping import with_preceding
+from spendspark.scratch import join_side
 
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _DIGESTS_PER_BATCH = 4096
 
+# What the machine remembers of a turn. Turns are ordered by this and then by their text.
+_STATE = ("unnumbered", "turn", "role")
+
 
 @dataclass(frozen=True)
 class Role:
@@ -119,22 +123,44 @@ def _problem(template: ChatTemplate) -> Column:
     )
 
 
-def format_turns(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def _stepped_whole(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy(*_STATE, "text")
+    position, previous = F.row_number().over(in_order).cast("long") - 1, F.lag(F.struct(*_STATE)).over(in_order)
+    return turns.withColumns({"position": position, "previous": previous})
+
+
+def _stepped_in_slices(turns: DataFrame) -> DataFrame:
+    before = {"position": (F.sum, F.lit(1)), "previous": (F.max, F.struct(*_STATE))}
+    return with_preceding(turns, ["conv_id"], [*_STATE, "text"], before).fillna({"position": 0})
+
+
+def _stepped(turns: DataFrame, task_turns: int) -> DataFrame:
+    """Each turn with its ``position`` and the ``previous`` state. Only long conversations pay for being sliced."""
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = join_side(lengths.where(F.col("count") > task_turns).select("long_id"))
+    if long_ones.isEmpty():
+        return _stepped_whole(turns)
+    short, long = (turns.join(long_ones, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
+    return _stepped_whole(short).unionByName(_stepped_in_slices(long))
+
+
+def format_turns(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), task_turns: int = 4096
+) -> DataFrame:
     """Each turn with its ``position`` from 0, its ``problem`` if any, and its ``segments`` of text and loss flag.
 
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. A conversation's formatted text is
     all its segments by position. Every row is formatted, also a repeated one or one with a problem. A null
     text or role is empty, and rows without a ``conv_id`` are one conversation. Rows go by turn, those
     without one last, and ties go by role and then text.
+
+    A conversation of over ``task_turns`` rows is cut into slices for many tasks, which never changes the result.
     """
     ids = [F.col(name).cast("long") for name in ("conv_id", "turn")]
     turns = conversations.select(*ids, *(or_empty(name).alias(name) for name in ("role", "text")))
-    order = ["unnumbered", "turn", "role"]
-    before = {"position": (F.sum, F.lit(1)), "previous": (F.max, F.struct(*order))}
-    stepped = with_preceding(turns.withColumn("unnumbered", F.isnull("turn")), ["conv_id"], [*order, "text"], before)
-    return stepped.select(
+    return _stepped(turns.withColumn("unnumbered", F.isnull("turn")), task_turns).select(
         "conv_id",
-        F.coalesce("position", F.lit(0)).alias("position"),
+        "position",
         "turn",
         "role",
         _problem(template).alias("problem"),
@@ -149,6 +175,11 @@ def verdicts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return formatted.groupBy("conv_id").agg(F.coalesce(first_problem, unfinished).alias("problem"))
 
 
+def validate(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """The ``verdicts`` on conversations that are not formatted. No text can change one, so none is read."""
+    return verdicts(format_turns(conversations.withColumn("text", F.lit("")), template), template)
+
+
 def parse(text: str, template: ChatTemplate = ChatTemplate()) -> Iterator[tuple[str, str]]:
     """The role and the original text of each turn in formatted text, told from its markers alone."""
     pieces, roles = re.split(f"({template.any_marker})", text), {role.opening: role.name for role in template.roles}

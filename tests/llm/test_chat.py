@@ -48,8 +48,9 @@ def test_the_segments_of_a_conversation():
     ]
 
 
+@pytest.mark.parametrize("task_turns", [1, 300, 4096])
 @pytest.mark.parametrize("template", [ChatTemplate(), TAGGED])
-def test_hostile_texts_odd_rows_and_a_very_long_conversation_come_back(template, many_partitions):
+def test_hostile_texts_odd_rows_and_a_very_long_conversation_come_back(template, task_turns, many_partitions):
     chance = random.Random(1)
     scraps = [*template.markers, *(marker[:-1] for marker in template.markers), *"\\\\<[>]\n$1🙂"]
 
@@ -59,7 +60,7 @@ def test_hostile_texts_odd_rows_and_a_very_long_conversation_come_back(template,
     roles = ["user", "assistant", "assistant", "tool", None, "[TURN]\\"]
     rows = [(*map(chance.choice, ([None, 1, 1, 1, 2, 3], [None, turn, turn, 7], roles)), text()) for turn in range(900)]
     rows += [*rows[:20], (4, 0, "assistant", "</s>" * 100_000)]
-    result = chat.read_back(chat.format_turns(conversations(rows), template), template)
+    result = chat.read_back(chat.format_turns(conversations(rows), template, task_turns), template)
     assert_same_rows(result.drop("formatted_chars"), digests(rows))
 
 
@@ -76,6 +77,18 @@ def test_each_conversation_gets_its_first_problem(many_partitions):
     rows += [(-1, 0, "user", ""), (-1, 0, "user", ""), (-2, 0, "user", ""), (-2, None, "assistant", "")]
     expected = [*enumerate(cases.values()), (-1, "repeated_turn"), (-2, "no_turn_number")]
     assert_same_rows(chat.verdicts(chat.format_turns(conversations(rows))), expected)
+    assert_same_rows(chat.verdicts(chat.format_turns(conversations(rows), task_turns=1)), expected)
+    assert_same_rows(chat.validate(conversations(rows)), expected)
+
+
+def test_ordinary_conversations_are_shuffled_once_to_be_formatted_and_read_back(capsys):
+    chat.read_back(chat.format_turns(conversations([(1, 0, "user", "Hi"), (2, 0, "user", "Ho")]))).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_long_conversation_is_formatted_by_several_tasks(many_partitions):
+    formatted = chat.format_turns(conversations([(1, turn, "user", "Hi") for turn in range(800)]), task_turns=100)
+    assert len({row.task for row in formatted.withColumn("task", F.spark_partition_id()).collect()}) > 2
 
 
 @pytest.mark.parametrize("marker", ["[INST]", "#", "###", "<\\s>", "a[TOOL]"])
