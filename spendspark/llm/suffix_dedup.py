@@ -275,6 +275,20 @@ def _remainder(whole_characters: bool) -> Column:
     return remainder(F.col("text").cast("binary"), cuts)
 
 
+def _passages(min_bytes: int, min_words: int) -> Column:
+    """The ``spans`` that have so many bytes, or else so many words."""
+
+    def among(text: Column) -> Column:
+        def is_passage(span: Column) -> Column:
+            first, length = span["first"].cast("int"), (span["end"] - span["first"]).cast("int")
+            n_words = F.regexp_count(text.substr(first + 1, length).cast("string"), F.lit(r"\S+"))
+            return (length >= min_bytes) | (n_words >= min_words)
+
+        return F.filter("spans", is_passage)
+
+    return let(F.col("text").cast("binary"), among)
+
+
 def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 1 << 15) -> DataFrame:
     """Each document's ``n_bytes``, its removed ``spans`` as maximal runs of bytes, and the ``kept`` bytes.
 
@@ -290,12 +304,19 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 1
     return marked.select("doc_id", n_bytes, "spans", _remainder(whole_characters=False).alias("kept"))
 
 
-def without_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 1 << 15) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, window: int = 400, bucket_suffixes: int = 1 << 15, min_words: int = 0
+) -> DataFrame:
     """The documents with their own columns, the text that ``remove_repeats`` keeps and its ``n_chars``.
 
+    A repeated run shorter than two windows stays if it has under ``min_words`` words. So a window can be
+    short enough for a passage of short words, and yet spare stock sentences.
+
     A character that loses some of its bytes goes whole. A document that loses all its text is dropped.
     """
     marked = _with_spans(texts_of(docs, other_columns()), window, bucket_suffixes)
+    # The generator keeps these nested lambdas out of the Python function's arguments, where Spark cannot plan them.
+    marked = marked.withColumn("spans", F.explode_outer(F.array(_passages(2 * window, min_words))))
     is_whole_text = F.exists("spans", lambda span: span["end"] - span["first"] == F.octet_length("text"))
     rest = marked.where(~is_whole_text).withColumn("text", _remainder(whole_characters=True).cast("string"))
     return as_documents(rest, docs, recount=True)

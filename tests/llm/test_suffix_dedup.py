@@ -65,6 +65,13 @@ def test_the_stage_keeps_whole_characters_and_drops_emptied_documents():
     assert_same_rows(kept, as_stored([(1, "ab"), (2, "cd"), (4, ""), (None, "short")]))
 
 
+def test_a_short_repeat_is_cut_only_if_it_has_enough_words():
+    few, enough, unspaced = "stock phrases appear everywhere", "a bé c d efghijklmnopqrs", "一二三四五六七八九十百千万億"
+    rows = [(1, f"<{few}>"), (2, few), (3, f"({enough})"), (4, enough), (5, f"[{unspaced}]"), (6, f"-{unspaced}-")]
+    kept = suffix_dedup.without_repeats(documents(rows), window=20, min_words=5)
+    assert_same_rows(kept, as_stored([*rows[:2], (3, "()"), (5, "[]"), (6, "--")]))
+
+
 def test_an_empty_table():
     assert suffix_dedup.remove_repeats(documents([])).collect() == []
 
