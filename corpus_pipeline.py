@@ -11,6 +11,10 @@ from spendspark.llm import exact_dedup, jaccard_join, quality, suffix_dedup
 from spendspark.llm.queries import packed_pieces_of, spread_documents
 from spendspark.scratch import scratch_path, scratch_scope
 
+# A repeat of this many words is a copied passage. Even short words take four bytes each, with their space.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 4 * PASSAGE_WORDS
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that are short, repetitive or lose too much by it.
@@ -31,8 +35,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of each long passage that occurs twice, and drop rows of which nothing is left."""
-    return suffix_dedup.without_repeats(docs)
+    """Cut every occurrence of each passage that occurs twice, and drop rows of which nothing is left.
+
+    A passage has 50 words and 200 bytes, or 400 bytes however few its words.
+    """
+    return suffix_dedup.without_repeats(docs, window=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
