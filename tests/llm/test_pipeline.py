@@ -30,6 +30,13 @@ def test_planted_cases_go_at_their_own_stage(spark, tmp_path):
         assert memoryview(packed).cast("I").tolist() == encode(text)
 
 
+def test_a_passage_of_short_words_goes_and_a_stock_sentence_stays(spark):
+    passage, sentence = " ".join(f"w{number:02}" for number in range(51)), " ".join(f"word{n:03}" for n in range(40))
+    rows = [(1, f"({passage})"), (2, f"[{passage}]"), (3, f"({sentence})"), (4, f"[{sentence}]")]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(rows), "")
+    assert_same_rows(kept, as_stored([(1, "()"), (2, "[]"), *rows[2:]]))
+
+
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
