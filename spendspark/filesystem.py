@@ -28,6 +28,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(located)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    filesystem, located = locate(spark, folder)
+    return sorted(found.getPath().getName() for found in filesystem.listStatus(located))
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> str:
+    """Move a file or folder into ``folder``, which is created if need be, and return its new path."""
+    filesystem, source = locate(spark, path)
+    target = f"{folder}/{source.getName()}"
+    make_folder(spark, folder)
+    if exists(spark, target) or not filesystem.rename(source, locate(spark, target)[1]):
+        raise OSError(f"cannot move {path} to {target}")
+    return target
+
+
 def status(spark: SparkSession, path: str) -> tuple[int, int]:
     """When a file was last changed, in milliseconds since 1970, and its length."""
     filesystem, located = locate(spark, path)

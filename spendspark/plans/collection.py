@@ -54,7 +54,7 @@ def collect_runs(
     """
     with scratch_scope(store.spark):
         if incremental:
-            runs = store.run_log.unlisted(runs.where(F.col("provider").isin(*providers)), ["run_id"], "started_at")
+            runs = store.run_log.unlisted(runs.where(F.col("provider").isin(*providers)), ["run_id"])
         entries = materialize(_entries(runs, providers, metric, include_preview))
         claims = materialize(_claims(entries))
         if incremental:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendspark import schemas
 from spendspark.operators.providers import standard_providers
 from spendspark.schemas import MONEY
-from spendspark.sinks.tables import Log, Table
+from spendspark.sinks.tables import InputLog, Log, Table
 
 _WORKLOADS = f"{schemas.WORKLOAD_ROWS}, is_tail boolean"
 _OUTBOX = "org_id bigint, as_of date, alert_count int, message string"
@@ -78,8 +78,8 @@ class Store:
         self.daily_log = self._log("daily_updates", _DAILY_LOG)
         self.usage_log = self._log("usage_reports", _USAGE_LOG)
         self.import_log = self._log("imports", _FILE_LOG)
-        self.drop_log = self._log("dropped_files", _FILE_LOG)
-        self.run_log = self._log("collector_runs", _RUN_LOG)
+        self.drop_log = self._input_log("dropped_files", _FILE_LOG, "dropped_at")
+        self.run_log = self._input_log("collector_runs", _RUN_LOG, "started_at")
         self.collection_log = self._log("collections", _COLLECTION_LOG)
         self.restatement_log = self._log("restatements", _RESTATEMENT_LOG)
         self.workload_log = self._log("workload_refreshes", _WORKLOAD_LOG)
@@ -100,3 +100,6 @@ class Store:
 
     def _log(self, name: str, schema: str) -> Log:
         return Log(self.spark, f"{self.root}/logs/{name}", schema)
+
+    def _input_log(self, name: str, schema: str, made_at: str) -> InputLog:
+        return InputLog(self.spark, f"{self.root}/logs/{name}", schema, made_at)

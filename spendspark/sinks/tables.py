@@ -3,6 +3,7 @@
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date, timedelta
 from functools import cached_property
 from typing import NamedTuple
 
@@ -211,18 +212,39 @@ class Log:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new entry, and return them as read back."""
-        entry = f"{self.path}/entry-{uuid.uuid4().hex}"
-        rows.withColumn("logged_at", F.current_timestamp()).write.parquet(entry)
+        entry = self._write_entry(rows.withColumn("logged_at", F.current_timestamp()), f"entry-{uuid.uuid4().hex}")
         return self.spark.read.schema(self.schema).parquet(entry)
 
     def read(self) -> DataFrame:
         """The rows of all entries, each with the time it was ``logged_at``."""
+        return self._read([self.path] if filesystem.exists(self.spark, self.path) else [])
+
+    def _write_entry(self, rows: DataFrame, name: str) -> str:
+        entry = f"{self.path}/{name}"
+        rows.write.parquet(entry)
+        return entry
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, logged_at timestamp"
-        if not filesystem.exists(self.spark, self.path):
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
-    def unlisted(self, inputs: DataFrame, key: Sequence[str], made_at: str) -> DataFrame:
+
+class InputLog(Log):
+    """A log of the inputs that jobs have taken in, which tells new inputs from those that come again.
+
+    Each entry is filed under the UTC day of its latest ``made_at``. Checking a batch of recent inputs
+    therefore lists only recent entries, however long the log has grown.
+    """
+
+    _DAY_PREFIX = "until-"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, made_at: str) -> None:
+        super().__init__(spark, path, schema)
+        self.made_at = made_at
+
+    def unlisted(self, inputs: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows of ``inputs`` whose ``key`` the log does not have yet.
 
         They are found by their keys alone, among the log's rows since the earliest input. The earliest
@@ -230,11 +252,28 @@ class Log:
         """
         if not filesystem.exists(self.spark, self.path):
             return inputs
-
-        def since_earliest(rows: DataFrame) -> Column:
-            earliest = rows.agg(F.min(F.unix_micros(made_at))).first()[0]
-            return F.col(made_at) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-
-        listed = self.read().where(since_earliest(inputs))
-        found = materialize(inputs.select(*dict.fromkeys([*key, made_at])).join(listed, list(key), "left_anti"))
-        return inputs.where(since_earliest(found)).join(found, list(key), "left_semi")
+        listed = self._read_since(self._micros(inputs, F.min))
+        found = materialize(inputs.select(*dict.fromkeys([*key, self.made_at])).join(listed, list(key), "left_anti"))
+        return inputs.where(self._is_since(self._micros(found, F.min))).join(found, list(key), "left_semi")
+
+    def _write_entry(self, rows: DataFrame, name: str) -> str:
+        draft = super()._write_entry(rows, f"_drafts/{name}")
+        latest = self._micros(self._read([draft]), F.max)
+        return filesystem.move_into(self.spark, draft, f"{self.path}/{self._day_folder(latest or 0)}")
+
+    def _read_since(self, micros: int | None) -> DataFrame:
+        if micros is None:
+            return self._read([])
+        names, first = filesystem.names_in(self.spark, self.path), self._day_folder(micros)
+        recent = [name for name in names if name.startswith(self._DAY_PREFIX) and name >= first]
+        unfiled = [name for name in names if name.startswith("entry-")]
+        return self._read([f"{self.path}/{name}" for name in recent + unfiled]).where(self._is_since(micros))
+
+    def _micros(self, rows: DataFrame, extreme: Callable[[Column], Column]) -> int | None:
+        return rows.agg(extreme(F.unix_micros(self.made_at))).first()[0]
+
+    def _is_since(self, micros: int | None) -> Column:
+        return F.col(self.made_at) >= F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+    def _day_folder(self, micros: int) -> str:
+        return f"{self._DAY_PREFIX}{date(1970, 1, 1) + timedelta(microseconds=micros)}"

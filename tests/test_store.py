@@ -15,6 +15,7 @@ from spendspark.scratch import materialize, scratch_scope, shared_folder
 from spendspark.sinks.editions import current_edition, edition_after
 from spendspark.sinks.exports import publish_csv
 from spendspark.sinks.plain_files import write_files
+from spendspark.sinks.tables import Log
 from tests.building import day, table
 from tests.comparison import assert_same_rows
 from tests.failing import Stopped, stopping_at
@@ -34,6 +35,10 @@ def series(provider: str):
     return table("org_id bigint, provider string", [(1, provider)])
 
 
+def runs(*rows):
+    return table("run_id bigint, started_at timestamp", rows)
+
+
 @pytest.fixture(params=["written", "adopted"])
 def filled(request, store, tmp_path) -> Store:
     odd_name = ("a/b %", "2026-02-05", 4)
@@ -83,6 +88,31 @@ def test_an_older_budget_request_never_undoes_a_newer_one(store):
     assert_same_rows(store.budgets.read().select("annual_budget"), [(200,)])
 
 
+def test_recent_inputs_are_checked_without_opening_old_log_entries(store):
+    store.run_log.append(runs((1, "2026-01-05")))
+    old_files = list(Path(store.run_log.path).rglob("*.parquet"))
+    for entry in (runs((2, "2026-01-04"), (3, "2026-03-01 23:59:59")), runs()):
+        store.run_log.append(entry)
+    assert_same_rows(store.run_log.read().select("run_id"), [(1,), (2,), (3,)])
+    assert store.run_log.unlisted(runs((1, "2026-01-05"), (2, "2026-01-04")), ["run_id"]).isEmpty()
+    assert store.run_log.unlisted(runs(), ["run_id"]).isEmpty()
+
+    # Damage that is made up for the test: reading the old entry would now fail.
+    for file in old_files:
+        file.write_text("not Parquet")
+    batch = runs((3, "2026-03-01 23:59:59"), (4, "2026-03-02"))
+    assert_same_rows(store.run_log.unlisted(batch, ["run_id"]).select("run_id"), [(4,)])
+
+
+def test_entries_of_a_plain_log_count_and_unfinished_ones_do_not(spark, store):
+    Log(spark, store.run_log.path, store.run_log.schema).append(runs((1, "2026-01-05")))
+    with stopping_at(filesystem, "move_into"), pytest.raises(Stopped):
+        store.run_log.append(runs((2, "2026-01-05")))
+    assert_same_rows(store.run_log.read().select("run_id"), [(1,)])
+    batch = runs((1, "2026-01-05"), (2, "2026-01-05"))
+    assert_same_rows(store.run_log.unlisted(batch, ["run_id"]).select("run_id"), [(2,)])
+
+
 def test_a_plain_file_is_replaced_whole_or_not_at_all(tmp_path):
     (tmp_path / "kept.txt").write_text("old")
     with pytest.raises(Stopped), task_files.replacing(f"file:{tmp_path}/kept.txt") as file:
