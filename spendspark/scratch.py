@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,9 @@ from spendspark.filesystem import locate
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Parquet options for rows of megabytes each, of which Spark would otherwise write and read hundreds at once.
+BULKY_ROWS = {"parquet.block.row.count.limit": "2"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -39,7 +42,7 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope_folder.get() or shared_folder(spark)}/spendspark-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
     Several steps can then share the rows without repeating the work, and Spark picks its joins
@@ -47,7 +50,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def result_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``job`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        rows = job()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -57,7 +69,11 @@ def join_side(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     A narrow table of decisions can then be applied to wide rows without moving them. The size of its
     files would be no guide, as ids compress to almost nothing. A larger table is joined by a shuffle.
     """
-    stored = materialize(rows)
+    return broadcast_if_small(materialize(rows), max_bytes)
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``join_side`` for rows that are stored already."""
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
