@@ -59,10 +59,10 @@ def map_slices(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
     return map_batches(docs, lambda batches: map(work, slices(batches)), schema)
 
 
-def slices(batches: Batches) -> Batches:
-    """The same rows in batches of about ``SLICE_BYTES`` of text. A longer text stays whole."""
+def slices(batches: Batches, column: str = "text") -> Batches:
+    """The same rows in batches with about ``SLICE_BYTES`` in ``column``. A longer value stays whole."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)

@@ -16,16 +16,22 @@ from spendspark.llm import (
     packing,
     quality,
     suffix_dedup,
+    token_alignment,
     token_shards,
     toxicity,
     toxicity_training,
+    vector_search,
+    whitening,
 )
 from spendspark.llm.tokenizing import vocabulary_path
-from spendspark.scratch import scratch_path
+from spendspark.llm.vectors import quantised
+from spendspark.scratch import result_of, scratch_path
 
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 TOXIC_SCORE = 0.7
+NEIGHBOURS = 5
+WHITENED_COMPONENTS = 32
 
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -108,3 +114,41 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    items = read_table(spark, folder, "embeddings").select("vec_id", quantised("embedding", 256).alias("vector"))
+    asked = items.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+
+    def search() -> DataFrame:
+        return vector_search.build_index(items, scratch_path(spark)).search(asked, NEIGHBOURS, skip_own_id=True)
+
+    return result_of(spark, search)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    vocabularies = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    alignment = token_alignment.align(spread_documents(spark, folder), scratch_path(spark), *vocabularies)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return alignment.link_scores().join(alignment.as_text().select("row", digest), "row").drop("row")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's strongest 32 whitened components, one row each, with the figures of the fit.
+
+    Entries are taken in steps of 1/64 and moved a million steps from zero, which centring must undo exactly.
+    """
+    vector = quantised("embedding", 64, offset=1_000_000).alias("vector")
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", vector)
+    rows, model, identity_error = whitening.whiten(vectors, WHITENED_COMPONENTS)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.mean.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )

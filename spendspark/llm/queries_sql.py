@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the results of those corpus queries that SQL can express, over a view ``documents``."""
+"""DuckDB SQL that states the results of those corpus queries that SQL can express, over views of their tables."""
 
 EXACT_COPIES = """
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
@@ -45,3 +45,20 @@ reached (doc_id, other_id) AS (
 )
 SELECT doc_id, n AS n_shingles, min(other_id) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+NEAREST_EMBEDDINGS = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * entry::DOUBLE)::BIGINT FOR entry IN embedding] AS vector
+    FROM embeddings
+    WHERE len([1 FOR entry IN embedding IF isfinite(entry)]) = len(embedding)
+),
+scored AS (
+    SELECT asked.vec_id AS query_id, item.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asked.vector, item.vector)]), 0)::BIGINT AS score
+    FROM vectors asked JOIN vectors item ON item.vec_id != asked.vec_id
+    WHERE asked.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""

@@ -1,6 +1,7 @@
 """Token ids of whole documents, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,8 +27,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> WordCache:
+def word_encoder(definition: str) -> Callable[[list[str]], pa.ListArray]:
+    """The function that gives the ids of each of some words, by the content of a vocabulary file."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -42,7 +43,12 @@ def _load(definition: str) -> WordCache:
         starts = range(0, len(words), _WORDS_PER_CALL)
         return pa.concat_arrays([encode_some(words[start : start + _WORDS_PER_CALL]) for start in starts])
 
-    return WordCache(encode, _CACHE_BYTES)
+    return encode
+
+
+@lru_cache(maxsize=1)
+def _load(definition: str) -> WordCache:
+    return WordCache(word_encoder(definition), _CACHE_BYTES)
 
 
 class DocumentTokenizer:

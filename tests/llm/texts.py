@@ -70,9 +70,16 @@ def sample_rows(folder: str) -> Rows:
     return list(zip(columns["doc_id"], columns["text"], strict=True))
 
 
-def run_sql(statement: str, folder: str) -> list[tuple]:
+def embeddings(rows: list[tuple], partitions: int = 3) -> DataFrame:
+    """Rows of an id and an integer vector, with further columns whose names could get in an operator's way."""
+    clashing = [*CLASHING_NAMES, "row", "cell", "shard", "rank", "salt", "copies", "weight", "digest", "whitened"]
+    vectors = table("vec_id long, vector array<long>", rows).repartition(partitions)
+    return vectors.select("*", *(F.lit(name).alias(name) for name in clashing))
+
+
+def run_sql(statement: str, folder: str, name: str = "documents") -> list[tuple]:
     connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection.execute(statement).fetchall()
 
 
