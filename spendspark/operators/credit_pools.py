@@ -5,53 +5,37 @@ A pool is all grants of one organisation, provider and unit. Units are never con
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.functions.columns import record
-from spendspark.functions.dates import day_of, on_calendar
+from spendspark.functions.dates import DayRange, day_of
 from spendspark.functions.money import USD, as_double, from_micros, money, sum_money, to_micros
 from spendspark.functions.text import or_default
-from spendspark.operators import aws, gcp
+from spendspark.operators import gcp
 from spendspark.operators.grouping import union_all
 from spendspark.schemas import MONEY, SERIES_KEY
 from spendspark.shipping import ship_package
 
-# The current draw is averaged over whole months, so that it holds the same number of invoices every day.
-RECENT_MONTHS = 3
-WARNING_DAYS = 60
-
-POOL_KEY = [*SERIES_KEY, "currency"]
+POOL_KEY = [*SERIES_KEY, "unit"]
 
+_EVENT = [*SERIES_KEY, "currency", "spend_date", "amount"]
 _AMOUNT = pa.decimal128(28, 10)
-_LEDGER = pa.struct({"drawn": _AMOUNT, "balance": _AMOUNT, "emptied_on": pa.date32(), "days_of_cover": pa.float64()})
-
-
-def daily_usage(spend: DataFrame, gcp_export: DataFrame, aws_items: DataFrame) -> DataFrame:
-    """What usage cost before any donated credit paid for it, as spend rows.
-
-    From a provider's first day with raw billing rows on it is taken from those, as they also hold costs
-    that came too late for the store. Before that, and for other providers, it is the stored spend.
-    """
-    raw = gcp.daily_spend(gcp_export).unionByName(aws.daily_spend(aws_items)).withColumn("is_raw", F.lit(True))
-    days = union_all([raw, spend.withColumn("is_raw", F.lit(False))]).groupBy(*POOL_KEY, "spend_date", "is_raw")
-    raw_since = F.min(F.when(F.col("is_raw"), F.col("spend_date"))).over(Window.partitionBy(*SERIES_KEY))
-    days = days.agg(sum_money("amount").alias("amount")).withColumn("has_raw", F.col("spend_date") >= raw_since)
-    return days.where("is_raw OR has_raw IS NOT TRUE").drop("is_raw", "has_raw")
+_LEDGER = pa.struct({"drawn": _AMOUNT, "balance": _AMOUNT, "uncovered": _AMOUNT, "day_zero": pa.date32()})
 
 
 def billed_credits(gcp_export: DataFrame, aws_items: DataFrame) -> DataFrame:
-    """What the bills show as paid by donated credit, as positive spend rows: GCP promotions and AWS credits."""
-    promotions = gcp.dated_lines(gcp_export).where(F.col("credit.type") == "PROMOTION")
-    promoted = -from_micros(to_micros("credit.amount"))
-    of_gcp = promotions.select("org_id", F.lit("gcp"), F.lit(USD), "usage_date", promoted)
+    """What the bills show as paid by donated credit, as mostly negative spend rows: GCP promotions and AWS credits."""
+    promotions = gcp_export.select("org_id", "usage_start_time", F.inline("credits")).where("type = 'PROMOTION'")
+    of_gcp = promotions.select("org_id", F.lit("gcp"), F.lit(USD), gcp.billing_day(), from_micros(to_micros("amount")))
     credits = aws_items.where(F.col("record_type") == "Credit")
-    of_aws = credits.select("org_id", F.lit("aws"), "currency", day_of("usage_start_time"), -F.col("unblended_cost"))
-    return of_gcp.union(of_aws).toDF(*POOL_KEY, "spend_date", "amount")
+    of_aws = credits.select("org_id", F.lit("aws"), "currency", day_of("usage_start_time"), "unblended_cost")
+    return of_gcp.union(of_aws).toDF(*_EVENT)
 
 
 class _Pool:
@@ -59,109 +43,95 @@ class _Pool:
 
     def __init__(self) -> None:
         self.left: Counter[date] = Counter()
-        self.drawn = self.refund = Decimal(0)
-        self.emptied_on: date | None = None
+        self.drawn = self.uncovered = Decimal(0)
 
     def expire(self, today: date) -> None:
         while self.left and min(self.left) < today:
-            self.emptied_on = min(self.left)
-            del self.left[self.emptied_on]
+            del self.left[min(self.left)]
 
-    def draw(self, today: date, amount: Decimal) -> None:
-        """Usage on a day without credit is simply not covered. A negative day is set against the next usage."""
-        due, self.refund = max(amount - self.refund, 0), max(self.refund - amount, 0)
+    def draw(self, due: Decimal) -> None:
+        """What the grants cannot pay on its own day stays uncovered."""
         while due and self.left:
             first = min(self.left)
             taken = min(due, self.left[first])
             due, self.drawn = due - taken, self.drawn + taken
             self.left[first] -= taken
             if not self.left[first]:
-                self.emptied_on = today
                 del self.left[first]
+        self.uncovered += due
 
-    def days_of_cover(self, today: date, daily_draw: float) -> float | None:
-        """How long until the last grant is used up or has expired; None if not within the calendar."""
-        days = 0.0
+    def day_zero(self, today: date, daily_rate: Fraction) -> date | None:
+        """The first day from ``today`` at whose end nothing valid is left; None if not within the calendar."""
+        covered, days = Fraction(0), 0
         for last_day, amount in sorted(self.left.items()):
-            days = min(days + (float(amount) / daily_draw if daily_draw > 0 else math.inf), (last_day - today).days)
-        return days if days < (date.max - today).days else None
+            valid_days = (last_day - today).days
+            used_up = covered + Fraction(amount) / daily_rate if daily_rate > 0 else math.inf
+            covered, days = (used_up, math.ceil(used_up)) if used_up <= valid_days else (valid_days, valid_days + 1)
+        return today + timedelta(days) if days <= (date.max - today).days else None
 
 
-def _ledger(events: list[dict], daily_draw: float, as_of: date) -> tuple:
+def _ledger(events: list[dict], year_to_date: Decimal, as_of: date) -> tuple:
     """Play one pool's grants, which have an expiry, and its usage in the order of their days."""
-    pool = _Pool()
+    pool, daily_rate = _Pool(), Fraction(year_to_date) / DayRange.year_to_date(as_of).days
     for event in events:
         pool.expire(event["day"])
         if event["expires_on"]:
             pool.left[event["expires_on"]] += event["amount"]
         else:
-            pool.draw(event["day"], event["amount"])
+            pool.draw(event["amount"])
     pool.expire(as_of)
-    return pool.drawn, pool.left.total(), pool.emptied_on, pool.days_of_cover(as_of, daily_draw)
+    return pool.drawn, pool.left.total(), pool.uncovered, pool.day_zero(as_of, daily_rate)
 
 
-def _play(events: Column, daily_draw: Column, as_of: date) -> Column:
-    @F.arrow_udf(f"struct<drawn: {MONEY}, balance: {MONEY}, emptied_on: date, days_of_cover: double>")
-    def play(pools: pa.Array, draws: pa.Array) -> pa.Array:
-        return pa.array([_ledger(pool.as_py(), draw.as_py(), as_of) for pool, draw in zip(pools, draws)], _LEDGER)
+def _play(events: Column, year_to_date: Column, as_of: date) -> Column:
+    @F.arrow_udf(f"struct<drawn: {MONEY}, balance: {MONEY}, uncovered: {MONEY}, day_zero: date>")
+    def play(pools: pa.Array, totals: pa.Array) -> pa.Array:
+        return pa.array([_ledger(pool.as_py(), total.as_py(), as_of) for pool, total in zip(pools, totals)], _LEDGER)
 
-    return play(events, daily_draw)
+    return play(events, year_to_date)
 
 
-def pool_runway(
-    usage: DataFrame, credits: DataFrame, grants: DataFrame, as_of: date, warning_days: int = WARNING_DAYS
-) -> DataFrame:
-    """Each pool's account up to ``as_of``, its recent daily draw, and ``day_zero``, when it ran or will run out.
+def pool_runway(spend: DataFrame, credits: DataFrame, grants: DataFrame, as_of: date) -> DataFrame:
+    """Each pool's account through ``as_of``, and ``day_zero``, the first day from then that ends with nothing left.
 
-    What was ``granted`` is ``drawn``, ``expired`` or still the ``balance``. ``credits_billed`` stands beside
-    ``drawn``, so that a gap between the books and the bills shows. ``status`` is exhausted, warning (empty
-    or expired within ``warning_days``), ok, idle if neither usage nor expiry will end it, or no_grant for
-    billed credits without any grant. A grant counts once, if it is positive and valid on some day so far.
+    Each day's spend, if positive, draws on the grants valid that day. What was ``granted`` is thus ``drawn``,
+    ``expired`` or still the ``balance``, and what they could not pay is ``uncovered``. Later days are taken to
+    spend this year's ``daily_rate``, and a ``warning`` means that day zero falls in this year. The sum of
+    ``credits`` stands beside the account, so that a gap between the books and the bills shows. A grant counts
+    once, if it is positive and valid on some day so far.
     """
-    ship_package(usage.sparkSession)
-    expiry = F.coalesce("expires_on", F.lit(date.max))
+    ship_package(spend.sparkSession)
+    expiry, this_year = F.least("expires_on", F.lit(date.max)), DayRange.year_to_date(as_of)
     valid = grants.distinct().where((F.col("amount") > 0) & (expiry >= F.col("granted_on")))
     kinds = {
-        "grant": valid.select(*POOL_KEY, F.col("granted_on").alias("spend_date"), expiry.alias("expires_on"), "amount"),
-        "usage": usage,
-        "billed": credits,
+        "grant": valid.withColumnRenamed("granted_on", "spend_date").select(*_EVENT, expiry.alias("expires_on")),
+        "usage": spend.select(*_EVENT),
+        "billed": credits.select(*_EVENT),
     }
     kind, day = F.col("kind"), F.col("spend_date")
     events = (
         union_all(rows.withColumn("kind", F.lit(name)) for name, rows in kinds.items())
         .where(day <= as_of)
-        .groupBy(*SERIES_KEY, or_default("currency", USD).alias("currency"), "spend_date", "kind", "expires_on")
+        .groupBy(*SERIES_KEY, or_default("currency", USD).alias("unit"), "spend_date", "kind", "expires_on")
         .agg(sum_money("amount").alias("amount"))
     )
-    before_recent = F.add_months(F.lit(as_of), -RECENT_MONTHS)
-    recent = as_double(sum_money("amount", (kind == "usage") & (day > before_recent)))
     event = record(day=day, kind=kind, expires_on="expires_on", amount="amount")
     pools = events.groupBy(*POOL_KEY).agg(
         sum_money("amount", kind == "grant").alias("granted"),
-        sum_money("amount", kind == "billed").alias("credits_billed"),
-        (recent / F.datediff(F.lit(as_of), before_recent)).alias("daily_draw"),
-        F.sort_array(F.collect_list(F.when(kind != "billed", event))).alias("events"),
-    )
-    pools = pools.where("granted > 0 OR credits_billed != 0")
-    played = pools.withColumn("ledger", _play(F.col("events"), F.col("daily_draw"), as_of)).select("*", "ledger.*")
-
-    cover, is_empty = F.col("days_of_cover"), F.col("balance") == 0
-    expected_zero = on_calendar(F.date_add(F.lit(as_of), F.ceil(cover).cast("int")))
-    status = (
-        F.when(F.col("granted") == 0, "no_grant")
-        .when(is_empty, "exhausted")
-        .when(cover <= warning_days, "warning")
-        .when(cover.isNotNull() | (F.col("daily_draw") > 0), "ok")
+        sum_money("amount", kind == "billed").alias("billed_credits"),
+        sum_money("amount", (kind == "usage") & this_year.holds_day(day)).alias("ytd"),
+        F.sort_array(F.collect_list(F.when((kind != "billed") & (F.col("amount") > 0), event))).alias("events"),
     )
-    return played.select(
+    played = pools.where("granted > 0").withColumn("ledger", _play(F.col("events"), F.col("ytd"), as_of))
+    return played.select("*", "ledger.*").select(
         *POOL_KEY,
         "granted",
         "drawn",
         money(F.col("granted") - F.col("drawn") - F.col("balance")).alias("expired"),
         "balance",
-        "credits_billed",
-        "daily_draw",
-        "days_of_cover",
-        F.when(is_empty, F.col("emptied_on")).otherwise(expected_zero).alias("day_zero"),
-        status.otherwise("idle").alias("status"),
+        "uncovered",
+        (as_double("ytd") / this_year.days).alias("daily_rate"),
+        "day_zero",
+        F.year("day_zero").eqNullSafe(as_of.year).alias("warning"),
+        "billed_credits",
     )

@@ -139,11 +139,9 @@ def budget_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def credit_pool_runway(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What is left of each provider's donated credits, and the day they reach zero.
 
-    Usage draws on the grant that expires first. The credits that the bills really show stand beside that
-    account, also for providers of which no grant is known.
+    Spend draws on the grant that expires first. The credits that the bills really show stand beside that account.
     """
     tables = InputTables(spark, folder)
-    raw = tables["gcp_billing_export"], tables["aws_line_items"]
-    usage, credits = credit_pools.daily_usage(tables["spend"], *raw), credit_pools.billed_credits(*raw)
+    credits = credit_pools.billed_credits(tables["gcp_billing_export"], tables["aws_line_items"])
     grants = of_known_providers(tables["credit_grants"], tables["providers"])
-    return credit_pools.pool_runway(usage, credits, grants, as_of)
+    return credit_pools.pool_runway(tables["spend"], credits, grants, as_of)
