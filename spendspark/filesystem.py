@@ -1,12 +1,21 @@
 """The few direct file operations we need, on whichever file system a path names."""
 
-from py4j.java_gateway import JavaObject
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of Hadoop's file system package."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = hadoop_class(spark, "Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -28,6 +37,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(located)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose path starts with ``prefix``, and remove it when the block ends."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    filesystem, located = locate(spark, path)
+    filesystem.mkdirs(located)
+    try:
+        yield path
+    finally:
+        filesystem.delete(located, True)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in a folder."""
     filesystem, located = locate(spark, folder)
@@ -61,6 +82,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def outer_bytes(spark: SparkSession, path: str, count: int) -> tuple[bytes, bytes]:
+    """The first and the last ``count`` bytes of a file."""
+    filesystem, located = locate(spark, path)
+    with closing(filesystem.open(located)) as stream:
+        first = bytes(stream.readNBytes(count))
+        stream.seek(max(filesystem.getFileStatus(located).getLen() - count, 0))
+        return first, bytes(stream.readNBytes(count))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file. ``target`` must not exist yet."""
+    ends = *locate(spark, source), *locate(spark, target)
+    hadoop_class(spark, "FileUtil").copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file. ``path`` must not exist yet."""
     filesystem, located = locate(spark, path)

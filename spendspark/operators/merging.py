@@ -72,6 +72,16 @@ def replace_range(
     return replace(stored, incoming, scope, only=window.holds_day(day))
 
 
+def replace_spans(stored: DataFrame, incoming: DataFrame, spans: DataFrame, day: str) -> Change:
+    """Replace the days from ``first_day`` through ``last_day`` of each series in ``spans``."""
+    series = [name for name in spans.columns if name not in ("first_day", "last_day")]
+    spans = spans.toDF(*(f"_span_{name}" for name in spans.columns))
+    in_series = all_of(F.col(name) == F.col(f"_span_{name}") for name in series)
+    in_span = in_series & F.col(day).between(F.col("_span_first_day"), F.col("_span_last_day"))
+    kept, removed = (stored.join(spans, in_span, how) for how in ("left_anti", "left_semi"))
+    return Change(stored, kept, removed, incoming.select(*stored.columns))
+
+
 def not_outdated(incoming: DataFrame, applied: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The incoming rows that are at least as recent, by ``order``, as what was applied to their key."""
     latest = applied.select(*key, F.struct(*order).alias("_applied"))

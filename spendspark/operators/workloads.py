@@ -80,6 +80,21 @@ def compact_items(items: DataFrame, keep: int = ITEMS_PER_DAY) -> DataFrame:
     )
 
 
+def monthly_summaries(rows: DataFrame) -> DataFrame:
+    """All that documents need of each month's rows: a group's exact cost per day, and per item.
+
+    A day's row has no ``item``, and an item's row is dated to the first of its month. ``row_count`` counts the
+    rows behind either. No summary reaches beyond its month, so a month that did not change keeps its own.
+    """
+    month = [*GROUP_KEY, "month_start"]
+    rows = rows.withColumns({"month_start": month_of("usage_date"), "item": or_empty("item")})
+    sums = rows.groupingSets([[*month, "usage_date"], [*month, "item"]], *month, "usage_date", "item").agg(
+        sum_money("cost").alias("cost"), sum_money(list_price()).alias("gross"), F.count("*").alias("row_count")
+    )
+    dated = sums.withColumn("usage_date", F.coalesce("usage_date", "month_start"))
+    return dated.select(*WORKLOAD_KEY, "cost", "gross", "row_count")
+
+
 def view_days(rows: DataFrame) -> DataFrame:
     """Each view's net cost per day, without the days that come to nothing."""
     days = rows.groupBy(*VIEW_KEY, "usage_date").agg(four_places(F.sum("cost")).alias("cost"))

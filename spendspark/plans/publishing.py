@@ -1,6 +1,7 @@
 """Publishing from the store into a site: a folder per organisation, whose files a static page can fetch.
 
-Every edition has the same paths. Each file is replaced whole, so a reader never meets half of one.
+Every edition has the same paths. Each file is replaced whole, so a reader never meets half of one. A file
+for which an edition has no figures any more is replaced by an empty one, so a site belongs to one store.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from spendspark.operators.workload_views import VIEWS, View
 from spendspark.plans.budgeting import stored_outlook
 from spendspark.scratch import scratch_scope
 from spendspark.sinks.dashboard import DASHBOARD_FILE, read_dashboards, write_dashboards
+from spendspark.sinks.plain_files import owner_of, read_files
 from spendspark.sinks.report import REPORT_FILE, read_reports, write_reports
 from spendspark.sinks.store import Store
 from spendspark.sinks.workload_document import WORKLOAD_FILE, read_workload_documents, write_workload_documents
@@ -38,19 +40,22 @@ def publish_workloads(store: Store, generated_at: datetime, site: str, views: Se
 
     It is an error if these have no rows at all, as then nothing was ever collected.
     """
-    rows = _workload_rows(store, views)
-    if rows.isEmpty():
+    summaries = store.workload_summaries.current()
+    if summaries.where(F.col("view_name").isin([view.name for view in views])).isEmpty():
         raise ValueError(f"no workload rows are stored for {', '.join(view.name for view in views)}")
     with scratch_scope(store.spark):
-        write_workload_documents(rows, generated_at, site, views)
+        write_workload_documents(summaries, generated_at, site, views)
 
 
-def publish_site(store: Store, as_of: date, generated_at: datetime, site: str) -> None:
+def publish_site(store: Store, as_of: date, generated_at: datetime, site: str, views: Sequence[View] = VIEWS) -> None:
     """Write the dashboards, the reports and, for organisations that have workloads, their documents."""
-    steps = [lambda: publish_dashboards(store, as_of, generated_at, site), lambda: publish_report(store, as_of, site)]
-    if not _workload_rows(store, VIEWS).isEmpty():
-        steps.append(lambda: publish_workloads(store, generated_at, site))
-    side_by_side(store.spark, *steps)
+    with scratch_scope(store.spark):
+        side_by_side(
+            store.spark,
+            lambda: publish_dashboards(store, as_of, generated_at, site),
+            lambda: publish_report(store, as_of, site),
+            lambda: write_workload_documents(store.workload_summaries.current(), generated_at, site, views),
+        )
 
 
 def site_contents(spark: SparkSession, site: str) -> DataFrame:
@@ -60,27 +65,26 @@ def site_contents(spark: SparkSession, site: str) -> DataFrame:
     document its groups. An organisation's dashboard and report must have the same total, its year to date.
     """
 
-    def document(name: str, documents: DataFrame, through: str, amounts: Column) -> DataFrame:
-        return documents.select(
-            "org_id",
-            F.lit(name).alias("file_name"),
-            F.col("generatedAt").cast("timestamp").alias("generated_at"),
-            F.col(through).alias("through_date"),
-            F.size(amounts).cast("bigint").alias("entry_count"),
-            F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + as_double(amount)).alias("total"),
+    def document(name: str, pieces: DataFrame, through: str, amounts: Column) -> DataFrame:
+        # An entry that was cut has its amount in just one of its pieces.
+        amounts = F.array_compact(amounts)
+        in_piece = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + as_double(amount))
+        return pieces.groupBy("org_id", F.lit(name).alias("file_name")).agg(
+            F.max(F.col("generatedAt").cast("timestamp")).alias("generated_at"),
+            F.max(through).alias("through_date"),
+            total(F.array_size(amounts)).alias("entry_count"),
+            total(in_piece).alias("total"),
         )
 
-    services, groups = F.flatten(F.array_compact("providers.topServices")), F.flatten("clouds.groups")
-    reports = read_reports(spark, site).groupBy("org_id", F.lit(REPORT_FILE).alias("file_name"))
+    services, groups = (F.flatten(F.array_compact(lists)) for lists in ("providers.topServices", "clouds.groups"))
+    report_files = read_files(spark, site, REPORT_FILE, "binaryFile").select(owner_of("path"))
+    reports = union_all([report_files, read_reports(spark, site)])
+    reports = reports.groupBy("org_id", F.lit(REPORT_FILE).alias("file_name"))
     year_to_date = total("number_value", F.col("label") == "YTD")
     return union_all(
         [
             document(DASHBOARD_FILE, read_dashboards(spark, site), "asOf", services["ytd"]),
             document(WORKLOAD_FILE, read_workload_documents(spark, site), "end", groups["cost"]),
-            reports.agg(F.count("*").alias("entry_count"), year_to_date.alias("total")),
+            reports.agg(F.count("line_no").alias("entry_count"), year_to_date.alias("total")),
         ]
     )
-
-
-def _workload_rows(store: Store, views: Sequence[View]) -> DataFrame:
-    return store.workloads.read().where(F.col("view_name").isin([view.name for view in views]))

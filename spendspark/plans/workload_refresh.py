@@ -1,8 +1,13 @@
-"""Keeping the workload table current: derive each view's days, compact them and replace them."""
+"""Keeping the workload table current: derive each view's days, compact them and replace them.
+
+A refresh reads raw and stored rows of its window's months only. Counts and documents, which cover the whole
+history, come from the store's monthly summaries.
+"""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,11 +16,13 @@ from pyspark.sql import functions as F
 from spendspark.concurrency import side_by_side
 from spendspark.functions.dates import DayRange
 from spendspark.functions.labels import JOB_LABEL
+from spendspark.functions.money import total
 from spendspark.operators import workload_views
 from spendspark.operators.grouping import union_all
 from spendspark.operators.workload_views import ACCOUNT_VIEW, JOB_VIEW, PROJECT_VIEW, VIEWS, View
 from spendspark.operators.workloads import ITEMS_PER_DAY, compact_items
 from spendspark.plans.publishing import publish_workloads
+from spendspark.schemas import VIEW_KEY
 from spendspark.scratch import materialize, scratch_scope
 from spendspark.sinks.store import Store
 
@@ -30,9 +37,27 @@ class DerivedView(NamedTuple):
     note: str = ""
 
 
-def _scope(source: DataFrame, *views: View | DerivedView) -> DataFrame:
-    """These views of every organisation that has any row in the raw table."""
-    return source.select("org_id").distinct().withColumn("view_name", F.explode(F.lit([view.name for view in views])))
+class Origin(NamedTuple):
+    """A raw table, its ``recent`` rows in the window, and the views that are derived from it."""
+
+    table: DataFrame
+    recent: DataFrame
+    views: Sequence[View | DerivedView]
+
+    def covered(self, stored_views: DataFrame) -> DataFrame:
+        """Those of some organisations' views that this table speaks for, since it has a row of the organisation.
+
+        The window's rows settle that for nearly all. The whole history is searched only for the others.
+        """
+        own = stored_views.where(F.col("view_name").isin([view.name for view in self.views]))
+        absent = own
+        for rows in (self.recent, self.table):
+            least, greatest = absent.agg(F.min("org_id"), F.max("org_id")).first()
+            if least is None:
+                break
+            present = rows.select("org_id").where(F.col("org_id").between(least, greatest)).distinct()
+            absent = materialize(absent.join(present, "org_id", "left_anti"))
+        return own.exceptAll(absent)
 
 
 @dataclass(frozen=True)
@@ -55,22 +80,32 @@ class WorkloadSources:
         """The standard views and the own ones."""
         return [*VIEWS, *(View(view.name, view.group_kind, view.note) for view in self.own_views)]
 
-    def derive(self, window: DayRange | None, skip: Collection[str] = ()) -> list[tuple[DataFrame, DataFrame]]:
-        """For each raw table, the fresh rows of ``window`` or of all days, and whose views they replace."""
+    def derive(self, window: DayRange | None, skip: Collection[str] = ()) -> list[tuple[DataFrame, Origin]]:
+        """For each raw table, the fresh rows of ``window`` or of all days, and where they come from."""
         in_window = window.holds_day("usage_date") if window else F.lit(True)
+        is_recent = window.holds_instant("usage_start_time") if window else F.lit(False)
         own = [view for view in self.own_views if view.name not in skip]
-        derived = [(view.rows.where(in_window), _scope(view.source, view)) for view in own]
+        derived = [(view.rows.where(in_window), Origin(view.source, view.source.limit(0), [view])) for view in own]
         of_gcp = [view for view in (JOB_VIEW, PROJECT_VIEW) if view.name not in skip]
         if self.gcp_export is not None and of_gcp:
             choice = self.label_key, self.job_keywords, self.project_pattern
             rows = workload_views.gcp_views(self.gcp_export, window, of_gcp, *choice)
-            derived.append((rows, _scope(self.gcp_export, *of_gcp)))
+            derived.append((rows, Origin(self.gcp_export, self.gcp_export.where(is_recent), of_gcp)))
         if self.aws_items is not None and self.accounts is not None and ACCOUNT_VIEW.name not in skip:
             rows = workload_views.by_account(self.aws_items, self.accounts, window)
-            derived.append((rows, _scope(self.aws_items, ACCOUNT_VIEW)))
+            derived.append((rows, Origin(self.aws_items, self.aws_items.where(is_recent), [ACCOUNT_VIEW])))
         return derived
 
 
+def _scope(fresh: DataFrame, stored: DataFrame, origins: Sequence[Origin]) -> DataFrame:
+    """The views whose ``stored`` rows go: those with ``fresh`` rows, and those whose raw table gives none."""
+    keys = union_all([fresh.select(*VIEW_KEY, F.lit(True).alias("is_fresh")), stored.select(*VIEW_KEY)])
+    views = materialize(keys.groupBy(*VIEW_KEY).agg(F.bool_or("is_fresh").alias("is_fresh")))
+    quiet = views.where(F.isnull("is_fresh")).select(*VIEW_KEY)
+    emptied = side_by_side(fresh.sparkSession, *(partial(origin.covered, quiet) for origin in origins))
+    return materialize(union_all([views.where("is_fresh").select(*VIEW_KEY), *emptied]))
+
+
 def store_workloads(
     store: Store,
     sources: WorkloadSources,
@@ -88,18 +123,16 @@ def store_workloads(
     derived, tallies = sources.derive(window, skip), []
     with scratch_scope(store.spark):
         if derived:
-            fresh, scope = side_by_side(
-                store.spark,
-                lambda: materialize(compact_items(union_all(rows for rows, _ in derived), items_per_day)),
-                lambda: materialize(union_all(scope for _, scope in derived)),
-            )
+            fresh = materialize(compact_items(union_all(rows for rows, _ in derived), items_per_day))
+            scope = _scope(fresh, store.workloads.read(window), [origin for _, origin in derived])
             if window:
                 store.workloads.replace_range(fresh, scope, window)
             else:
                 store.workloads.replace(fresh, scope)
-            tallies.append(fresh.select("view_name", F.lit(True).alias("is_fresh")))
-        tallies.append(store.workloads.read().select("view_name", F.lit(False).alias("is_fresh")))
-        counts = [F.count_if("is_fresh").alias("fetched"), F.count_if(~F.col("is_fresh")).alias("stored")]
+            tallies.append(fresh.select("view_name", F.lit(1).alias("fetched")))
+        days = store.workload_summaries.current().where(F.isnull("item"))
+        tallies.append(days.select("view_name", F.lit(0).alias("fetched"), "row_count"))
+        counts = [total("fetched").alias("fetched"), total("row_count").alias("stored")]
         return store.workload_log.append(union_all(tallies).groupBy("view_name").agg(*counts))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendspark.concurrency import side_by_side
@@ -18,7 +18,15 @@ from spendspark.operators.services import service_totals
 from spendspark.schemas import DAY_KEY, SNAPSHOT_KEY
 from spendspark.scratch import materialize
 from spendspark.sinks.exports import generation_stamp
-from spendspark.sinks.plain_files import JSON_DOCUMENT, json_text, opening_list, read_files, write_files
+from spendspark.sinks.plain_files import (
+    JSON_DOCUMENT,
+    empty_list,
+    json_text,
+    opening_list,
+    read_documents,
+    write_edition,
+)
+from spendspark.sources.json_pieces import explode_list, first_given, last_given, length_so_far
 
 DASHBOARD_FILE = "dashboard.json"
 
@@ -27,7 +35,7 @@ _PROVIDERS = """array<struct<
     provider: string, ytd: double, budget: struct<budgetAlert: boolean>, series: array<struct<cumulative: double>>,
     weeklySeries: array<struct<weekEnd: date>>, topServices: array<struct<service: string, ytd: double>>>>"""
 _SNAPSHOTS = f"array<struct<label: string, providers: {_PROVIDERS}, totals: struct<ytd: double, alertCount: int>>>"
-_DOCUMENT = f"org_id bigint, generatedAt string, asOf date, providers {_PROVIDERS}, snapshots {_SNAPSHOTS}"
+_DOCUMENT = f"generatedAt string, asOf date, providers {_PROVIDERS}, snapshots {_SNAPSHOTS}"
 
 # Where a fragment stands among those of its snapshot or its provider.
 _OPENING, _INSIDE, _CLOSING = range(3)
@@ -124,7 +132,8 @@ def write_dashboards(
 ) -> None:
     """Write one document per organisation: its providers and totals now, and the same for each month so far.
 
-    Every service is a fragment of its own, so a document may list any number of them.
+    Every service is a fragment of its own, so a document may list any number of them. An organisation that
+    had a document and has no spend now gets one without providers.
     """
     this_year = spend.where(DayRange.year_to_date(as_of).holds_day("spend_date"))
     months, days = side_by_side(
@@ -145,7 +154,8 @@ def write_dashboards(
     totals = record(
         **{name: as_double(figures[figure]) for name, figure in TOTAL_FIELDS.items()}, alertCount=figures["alert_count"]
     )
-    top = opening_list(record(org_id="org_id", generatedAt=generation_stamp(generated_at), asOf="as_of"), "providers")
+    head = {"org_id": "org_id", "generatedAt": generation_stamp(generated_at), "asOf": F.lit(as_of)}
+    top = opening_list(record(**head), "providers")
     nested = opening_list(record(label=month_label("as_of"), asOf="as_of"), "providers")
     ending = F.concat(F.lit('],"totals":'), json_text("totals"), F.when(is_top, ',"snapshots":[').otherwise("}"))
     snapshots = _fragments(
@@ -167,30 +177,39 @@ def write_dashboards(
     services = service_totals(months.withColumnRenamed("month_start", "spend_date"), providers, as_of, snapshots=True)
     service = json_text(record(service="service", ytd=as_double("ytd"), month=as_double("monthly_spend")))
     services = _fragments(services.join(providers, "provider"), as_of, _fragment(service, _INSIDE, _INSIDE))
-    write_files(union_all([snapshots, entries, services]), site, JSON_DOCUMENT)
+    no_totals = record(**dict.fromkeys(TOTAL_FIELDS, F.lit(0.0)), alertCount=F.lit(0))
+    blank = json_text(record(**head, providers=empty_list(), totals=no_totals, snapshots=empty_list()))
+    write_edition(union_all([snapshots, entries, services]), site, JSON_DOCUMENT, DASHBOARD_FILE, blank)
 
 
 def read_dashboards(spark: SparkSession, site: str) -> DataFrame:
-    """The main fields of each published document."""
-    return read_files(spark, site, DASHBOARD_FILE, _DOCUMENT)
+    """The main fields of the published documents, a long one in many pieces."""
+    return read_documents(spark, site, DASHBOARD_FILE, _DOCUMENT)
 
 
-def dashboard_summary(documents: DataFrame) -> DataFrame:
-    """What published documents say, in one flat row per snapshot and provider."""
-    entries = documents.select("org_id", F.inline("snapshots")).select(
-        "org_id", "label", "totals", F.posexplode("providers").alias("index", "entry")
-    )
-    return entries.select(
-        "org_id",
-        "label",
-        "entry.provider",
-        (F.col("index") + 1).alias("list_position"),
-        "entry.ytd",
-        F.element_at("entry.series", -1)["cumulative"].alias("december_cumulative"),
-        F.col("entry.budget.budgetAlert").alias("budget_alert"),
-        F.zeroifnull(F.array_size("entry.weeklySeries")).alias("week_count"),
-        F.zeroifnull(F.array_size("entry.topServices")).alias("service_count"),
-        F.get("entry.topServices", 0)["service"].alias("top_service"),
-        F.col("totals.ytd").alias("total_ytd"),
-        F.col("totals.alertCount").alias("alert_count"),
+def dashboard_summary(pieces: DataFrame) -> DataFrame:
+    """What published documents say, in one flat row per snapshot and provider.
+
+    Each piece is reduced to its share of these rows before any shuffle, so no task holds a whole document.
+    """
+    lists = ["snapshots", "providers"]
+    snapshots = explode_list(pieces, "snapshots", lists[:1], "snapshot")
+    entries = explode_list(snapshots, "snapshot.providers", lists, "entry")
+    of_snapshot = {"label": "label", "total_ytd": "totals.ytd", "alert_count": "totals.alertCount"}
+    of_entry = {
+        "provider": F.max("entry.provider"),
+        "list_position": (F.col("entry_index") + 1).cast("int"),
+        "ytd": F.max("entry.ytd"),
+        "december_cumulative": last_given(F.try_element_at("entry.series", F.lit(-1))["cumulative"]),
+        "budget_alert": F.max("entry.budget.budgetAlert"),
+        "week_count": F.max(length_so_far("entry.weeklySeries", [*lists, "weeklySeries"])),
+        "service_count": F.max(length_so_far("entry.topServices", [*lists, "topServices"])),
+        "top_service": first_given(F.get("entry.topServices", 0)["service"]),
+    }
+    merged = entries.groupBy("org_id", "snapshot_index", "entry_index").agg(
+        *(F.max(f"snapshot.{field}").alias(name) for name, field in of_snapshot.items()),
+        *(value.alias(name) for name, value in of_entry.items()),
     )
+    whole_snapshot = Window.partitionBy("org_id", "snapshot_index")
+    merged = merged.withColumns({name: F.max(name).over(whole_snapshot) for name in of_snapshot})
+    return merged.where(F.isnotnull("entry_index")).select("org_id", "label", *of_entry, "total_ytd", "alert_count")

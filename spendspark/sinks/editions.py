@@ -39,6 +39,11 @@ def edition_folder(root: str, name: str) -> str:
     return f"{root}/edition={name}"
 
 
+def edition_number(name: str) -> int:
+    """The number of the edition called ``name``."""
+    return int(name.partition("-")[0])
+
+
 def current_edition(spark: SparkSession, root: str) -> Edition:
     """The latest complete edition under ``root``."""
     # Markers are numbered without gaps, so a galloping search finds the last without listing them.

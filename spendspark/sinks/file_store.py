@@ -1,7 +1,8 @@
 """Spend, budgets and workload rows as the files of a file-based store, which ``sources.file_store`` reads.
 
 The rows alone decide every file's order, so the same tables always give the same bytes. Each function
-returns the ``org_id`` and ``file_path`` of the files that it wrote.
+returns the ``org_id`` and ``file_path`` of the files that it wrote. With ``as_edition``, the files of an
+earlier edition that now get no rows are emptied; otherwise they stay.
 """
 
 from collections.abc import Sequence
@@ -12,20 +13,20 @@ from pyspark.sql import functions as F
 from spendspark.functions.columns import record
 from spendspark.functions.text import non_empty
 from spendspark.operators.workloads import normalized
-from spendspark.sinks.plain_files import JSON_ARRAY, json_text, write_files
+from spendspark.sinks.plain_files import JSON_ARRAY, Frame, json_text, write_edition, write_files
 from spendspark.sources.file_store import BUDGET_PATH, SPEND_PATH, WORKLOAD_PATH
 
 
-def write_spend_files(spend: DataFrame, root: str) -> DataFrame:
+def write_spend_files(spend: DataFrame, root: str, as_edition: bool = False) -> DataFrame:
     """One JSON array per organisation and provider. An empty service is left out."""
     entry = record(
         provider="provider", date="spend_date", amount="amount", currency="currency", service=non_empty("service")
     )
     path, order = F.format_string(SPEND_PATH, "provider"), ["spend_date", "service", "amount", "currency"]
-    return write_files(_fragments(spend, path, order, json_text(entry)), root, JSON_ARRAY)
+    return _write(_fragments(spend, path, order, json_text(entry)), root, JSON_ARRAY, "spend", as_edition)
 
 
-def write_budget_files(budgets: DataFrame, root: str) -> DataFrame:
+def write_budget_files(budgets: DataFrame, root: str, as_edition: bool = False) -> DataFrame:
     """One JSON array per organisation and provider, by year."""
     entry = record(
         provider="provider",
@@ -35,14 +36,21 @@ def write_budget_files(budgets: DataFrame, root: str) -> DataFrame:
         alertThreshold="alert_threshold",
     )
     path, order = F.format_string(BUDGET_PATH, "provider"), ["budget_year", "annual_budget"]
-    return write_files(_fragments(budgets, path, order, json_text(entry)), root, JSON_ARRAY)
+    return _write(_fragments(budgets, path, order, json_text(entry)), root, JSON_ARRAY, "budgets", as_edition)
 
 
-def write_workload_files(rows: DataFrame, root: str) -> DataFrame:
+def write_workload_files(rows: DataFrame, root: str, as_edition: bool = False) -> DataFrame:
     """Sorted lines of ``[date, group, item, cost, gross]`` per organisation and view, at four decimals."""
     fields = ["usage_date", "group_name", "item", "cost", "gross"]
-    line = F.concat(F.to_json(F.array(*(F.col(name).cast("variant") for name in fields))), F.lit("\n"))
-    return write_files(_fragments(normalized(rows), F.format_string(WORKLOAD_PATH, "view_name"), fields, line), root)
+    line = F.to_json(F.array(*(F.col(name).cast("variant") for name in fields)))
+    fragments = _fragments(normalized(rows), F.format_string(WORKLOAD_PATH, "view_name"), fields, line)
+    return _write(fragments, root, Frame(), "scale", as_edition)
+
+
+def _write(fragments: DataFrame, root: str, frame: Frame, kind: str, as_edition: bool) -> DataFrame:
+    if as_edition:
+        return write_edition(fragments, root, frame, kind, F.lit(frame.opening.strip() + frame.closing.strip()))
+    return write_files(fragments, root, frame)
 
 
 def _fragments(rows: DataFrame, path: Column, order: Sequence[str], text: Column) -> DataFrame:

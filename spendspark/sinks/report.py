@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendspark.functions.columns import record
 from spendspark.functions.money import as_double
-from spendspark.sinks.plain_files import csv_frame, csv_line, read_files, write_files
+from spendspark.sinks.plain_files import csv_frame, csv_line, read_files, write_edition
 
 REPORT_FILE = "report.csv"
 
@@ -31,7 +31,10 @@ REPORT_LINES = (
 
 
 def write_reports(outlook: DataFrame, site: str) -> None:
-    """Write each organisation's lines as one CSV file, providers in report order. Budget lines need a budget."""
+    """Write each organisation's lines as one CSV file, providers in report order. Budget lines need a budget.
+
+    An organisation that had a report and has no figures now is left with just the header.
+    """
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     alert_text = F.when(F.col("budget_alert"), "YES").when(~F.col("budget_alert"), "no")
     lines = [
@@ -49,9 +52,10 @@ def write_reports(outlook: DataFrame, site: str) -> None:
     names = [column.split()[0] for column in _COLUMNS.split(",")]
     fragment = {"file_path": F.lit(REPORT_FILE), "place": F.struct("sort_order", "line_no"), "text": csv_line(*names)}
     filled = rows.where(F.isnotnull("number_value") | F.isnotnull("text_value"))
-    write_files(filled.withColumns(fragment), site, csv_frame(*names))
+    write_edition(filled.withColumns(fragment), site, csv_frame(*names), REPORT_FILE, F.lit(",".join(names)))
 
 
 def read_reports(spark: SparkSession, site: str) -> DataFrame:
     """The lines of all published reports."""
-    return read_files(spark, site, REPORT_FILE, _COLUMNS, header=True, escape='"')
+    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
+    return read_files(spark, site, REPORT_FILE, "csv", schema=_COLUMNS, **options)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendspark import schemas
 from spendspark.operators.providers import standard_providers
+from spendspark.operators.workloads import monthly_summaries
 from spendspark.schemas import MONEY
-from spendspark.sinks.tables import InputLog, Log, Table
+from spendspark.sinks.tables import InputLog, Log, Summary, Table
 
 _WORKLOADS = f"{schemas.WORKLOAD_ROWS}, is_tail boolean"
+_WORKLOAD_SUMMARIES = f"{schemas.WORKLOAD_ROWS}, row_count bigint"
 _OUTBOX = "org_id bigint, as_of date, alert_count int, message string"
 _FIGURES = f"""
     org_id bigint, provider string, as_of date, monthly_spend {MONEY}, ytd {MONEY},
@@ -39,6 +41,9 @@ _RESTATEMENT_LOG = f"""
 _WORKLOAD_LOG = "view_name string, fetched bigint, stored bigint"
 _REFUSED_BUDGETS = f"{schemas.BUDGET_REQUESTS}, reason string"
 _REJECTED_STORE_FILES = "org_id bigint, file_path string, reason string"
+_STORE_IMPORTS = f"""
+    org_id bigint, file_path string, status string, reason string, removed bigint, added bigint,
+    stored_rows bigint, stored_total {MONEY}"""
 
 
 class Store:
@@ -59,6 +64,11 @@ class Store:
         self.workloads = self._table("workloads", _WORKLOADS, "view_name", "usage_date")
         self.outbox = self._table("outbox", _OUTBOX, "as_of")
 
+        # Follows the workload table month by month, so that publishing need not read its whole history.
+        self.workload_summaries = Summary(
+            f"{self.root}/workload_summaries", _WORKLOAD_SUMMARIES, self.workloads, monthly_summaries
+        )
+
         # Kept by the streaming jobs.
         self.figures = self._table("figures", _FIGURES, "as_of")
         self.gcp_daily_spend = self._table("gcp_daily_spend", schemas.SPEND, day="spend_date")
@@ -85,6 +95,7 @@ class Store:
         self.workload_log = self._log("workload_refreshes", _WORKLOAD_LOG)
         self.refused_budgets = self._log("refused_budgets", _REFUSED_BUDGETS)
         self.rejected_store_files = self._log("rejected_store_files", _REJECTED_STORE_FILES)
+        self.store_import_log = self._log("store_imports", _STORE_IMPORTS)
 
     @property
     def providers(self) -> DataFrame:

@@ -19,7 +19,7 @@ from spendspark.operators import merging
 from spendspark.operators.grouping import union_all
 from spendspark.operators.merging import Change
 from spendspark.scratch import materialize
-from spendspark.sinks.editions import Edition, current_edition, edition_after, edition_folder
+from spendspark.sinks.editions import Edition, current_edition, edition_after, edition_folder, edition_number
 from spendspark.sources.tables import empty_table
 
 
@@ -54,6 +54,11 @@ class Table:
         note = self._edition().note
         return note.get("buckets", 1) if "partitions" in note else self._buckets_if_new
 
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._edition().number
+
     def adopt(self, parquet_path: str) -> None:
         """Start from an existing Parquet table, which is read in place and never changed or copied."""
         edition, parquet_path = self._edition(), filesystem.qualified(self.spark, parquet_path)
@@ -95,6 +100,16 @@ class Table:
         partitions = self._partitions_of(scope.withColumn(self.day, months))
         return self._apply(partitions, lambda stored: merging.replace_range(stored, rows, scope, window, self.day))
 
+    def replace_spans(self, rows: DataFrame, series: Sequence[str]) -> Change:
+        """Let the ``rows`` of each series replace its stored ones from their first day through their last."""
+        ends = F.min(self.day).alias("first_day"), F.max(self.day).alias("last_day")
+        spans = materialize(rows.groupBy(*series).agg(*ends))
+
+        def change(stored: DataFrame) -> Change:
+            return merging.replace_spans(stored, rows, spans, self.day)
+
+        return self._apply(self._partitions_of(rows, change(self.read()).removed), change)
+
     def replace_where(self, rows: DataFrame, condition: Column) -> None:
         """Swap all stored rows that meet ``condition`` for ``rows``."""
         edition = self._edition()
@@ -204,6 +219,32 @@ class Table:
             edition.note.update(note, partitions=holders, buckets=self.buckets)
 
 
+class Summary(Table):
+    """What ``summarise`` makes of another table, whose every partition it must summarise on its own."""
+
+    def __init__(self, path: str, schema: str, source: Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        super().__init__(source.spark, path, schema, source.section, source.day)
+        self._source, self._summarise = source, summarise
+
+    @property
+    def buckets(self) -> int:
+        return self._source.buckets
+
+    def current(self) -> DataFrame:
+        """The rows, brought up to date from just those partitions that any job has rewritten since the last time."""
+        own, source = self._edition(), self._source._edition()
+        summarised = own.note.get("source_edition", 0)
+        if summarised:
+            holders = source.note.get("partitions", {})
+            changed = {name for name, holder in holders.items() if edition_number(holder) > summarised}
+            rows = self._source._read(source, changed)
+        else:
+            rows = self._source._read(source)
+            changed = self._partitions_of(rows)
+        self._write(own, self._summarise(rows), changed, source_edition=source.number)
+        return self.read()
+
+
 class Log:
     """A table that only grows: each job run appends its report as one entry."""
 
@@ -256,6 +297,11 @@ class InputLog(Log):
         found = materialize(inputs.select(*dict.fromkeys([*key, self.made_at])).join(listed, list(key), "left_anti"))
         return inputs.where(self._is_since(self._micros(found, F.min))).join(found, list(key), "left_semi")
 
+    def entries_of(self, inputs: DataFrame, key: Sequence[str]) -> DataFrame:
+        """What the log says of ``inputs``. Only its rows since the earliest of them are read."""
+        earliest = self._micros(inputs, F.min) if filesystem.exists(self.spark, self.path) else None
+        return self._read_since(earliest).join(inputs.select(*key), list(key), "left_semi")
+
     def _write_entry(self, rows: DataFrame, name: str) -> str:
         draft = super()._write_entry(rows, f"_drafts/{name}")
         latest = self._micros(self._read([draft]), F.max)

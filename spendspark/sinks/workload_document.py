@@ -6,21 +6,28 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendspark.concurrency import side_by_side
 from spendspark.functions.columns import ColumnLike, as_column, ordered_list, record
 from spendspark.functions.money import USD, money
 from spendspark.operators import workloads
 from spendspark.operators.workload_views import VIEWS, View
-from spendspark.schemas import GROUP_DAY_KEY, GROUP_KEY, MONEY, VIEW_KEY
+from spendspark.schemas import GROUP_KEY, MONEY, VIEW_KEY
 from spendspark.scratch import materialize
 from spendspark.sinks.exports import generation_stamp
-from spendspark.sinks.plain_files import JSON_DOCUMENT, json_text, opening_list, read_files, write_files
+from spendspark.sinks.plain_files import (
+    JSON_DOCUMENT,
+    empty_list,
+    json_text,
+    opening_list,
+    read_documents,
+    write_edition,
+)
+from spendspark.sources.json_pieces import explode_list, first_given, length_so_far
 
 WORKLOAD_FILE = "scale.json"
 
 # The parts of a document that ``read_workload_documents`` takes.
 _DOCUMENT = f"""
-    org_id bigint, generatedAt string, start date, end date,
+    generatedAt string, start date, end date,
     clouds array<struct<
         cloud: string, groupKind: string, total: {MONEY}, monthly: array<struct<month: string>>,
         groups: array<struct<
@@ -74,16 +81,17 @@ def _breakdowns(rows: DataFrame) -> DataFrame:
     return materialize(workloads.top_items(rows).groupBy(*GROUP_KEY, "grain").agg(items.alias("breakdown")))
 
 
-def write_workload_documents(rows: DataFrame, generated_at: datetime, site: str, views: Sequence[View] = VIEWS) -> None:
+def write_workload_documents(
+    summaries: DataFrame, generated_at: datetime, site: str, views: Sequence[View] = VIEWS
+) -> None:
     """Write one document per organisation with rows in ``views``: its dates, and each view with its ranked groups.
 
-    Every group is a fragment of its own, so a view may have any number of them.
+    It is made from the ``workloads.monthly_summaries`` of the rows. Every group is a fragment of its own, so a
+    view may have any number of them. An organisation that had a document and has no rows now gets one without views.
     """
     names = [view.name for view in views]
-    rows = rows.where(F.col("view_name").isin(names))
-    days, breakdowns = side_by_side(
-        rows.sparkSession, lambda: materialize(workloads.cost_sums(rows, *GROUP_DAY_KEY)), lambda: _breakdowns(rows)
-    )
+    summaries = summaries.where(F.col("view_name").isin(names))
+    days, breakdowns = summaries.where(F.isnull("item")), _breakdowns(summaries.where(F.isnotnull("item")))
     position, all_views = F.array_position(F.lit(names), F.col("view_name")).cast("int"), Window.partitionBy("org_id")
 
     def fragment(step: int, text: Column) -> Column:
@@ -91,41 +99,48 @@ def write_workload_documents(rows: DataFrame, generated_at: datetime, site: str,
         return record(file_path=F.lit(WORKLOAD_FILE), place=place, text=text)
 
     span = {"start": F.min("first_date").over(all_views), "end": F.max("last_date").over(all_views)}
-    head = opening_list(record(org_id="org_id", generatedAt=generation_stamp(generated_at), **span), "clouds")
+    stamp = {"org_id": "org_id", "generatedAt": generation_stamp(generated_at)}
+    head = opening_list(record(**stamp, **span), "clouds")
     clouds = workloads.view_summary(days).join(breakdowns.where(F.col("grain") == "view"), VIEW_KEY)
     clouds = clouds.withColumn("head", F.when(position == F.min(position).over(all_views), head))
     texts = {_HEAD: F.col("head"), _OPENING: opening_list(_cloud(views, position), "groups"), _CLOSING: F.lit("]}")}
     around = clouds.select("org_id", F.inline(F.array(*(fragment(*part) for part in texts.items())))).dropna()
     groups = workloads.group_summary(days).join(breakdowns.where(F.col("grain") == "group"), GROUP_KEY)
     inside = groups.select("org_id", F.inline(F.array(fragment(_GROUP, json_text(_group())))))
-    write_files(around.unionByName(inside), site, JSON_DOCUMENT)
+    blank = json_text(record(**stamp, clouds=empty_list()))
+    write_edition(around.unionByName(inside), site, JSON_DOCUMENT, WORKLOAD_FILE, blank)
 
 
 def read_workload_documents(spark: SparkSession, site: str) -> DataFrame:
-    """The main fields of each published document."""
-    return read_files(spark, site, WORKLOAD_FILE, _DOCUMENT)
-
-
-def workload_summary(documents: DataFrame) -> DataFrame:
-    """What published documents say, in one flat row per group."""
-    clouds = documents.select("org_id", "start", "end", F.inline("clouds"))
-    groups = clouds.withColumn("month_count", F.size("monthly")).select(
-        "*", F.posexplode("groups").alias("index", "group")
-    )
-    return groups.select(
-        "org_id",
-        F.col("cloud").alias("view_name"),
-        F.col("group.name").alias("group_name"),
-        F.col("start").alias("start_date"),
-        F.col("end").alias("end_date"),
-        F.col("groupKind").alias("group_kind"),
-        money("total").alias("view_total"),
-        "month_count",
-        (F.col("index") + 1).alias("list_position"),
-        money("group.cost").alias("cost"),
-        money("group.gross").alias("gross"),
-        F.col("group.activeDays").alias("active_days"),
-        F.get("group.breakdown", 0)["name"].alias("top_item"),
-        F.size("group.breakdown").alias("item_count"),
-        F.size("group.daily").alias("day_count"),
-    )
+    """The main fields of the published documents, a long one in many pieces."""
+    return read_documents(spark, site, WORKLOAD_FILE, _DOCUMENT)
+
+
+def workload_summary(pieces: DataFrame) -> DataFrame:
+    """What published documents say, in one flat row per group. No task holds a whole document."""
+    lists, cloud_key = ["clouds", "groups"], ["org_id", "cloud_index"]
+    clouds = explode_list(pieces, "clouds", lists[:1], "cloud")
+    clouds = clouds.withColumn("month_count", length_so_far("cloud.monthly", ["clouds", "monthly"]))
+    groups = explode_list(clouds, "cloud.groups", lists, "group")
+    of_document = {"start_date": F.max("start"), "end_date": F.max("end")}
+    of_cloud = {
+        "group_kind": F.max("cloud.groupKind"),
+        "view_total": money(F.max("cloud.total")),
+        "month_count": F.max("month_count"),
+    }
+    of_group = {
+        "list_position": (F.col("group_index") + 1).cast("int"),
+        "cost": money(F.max("group.cost")),
+        "gross": money(F.max("group.gross")),
+        "active_days": F.max("group.activeDays"),
+        "top_item": first_given(F.get("group.breakdown", 0)["name"]),
+        "item_count": F.max(length_so_far("group.breakdown", [*lists, "breakdown"])),
+        "day_count": F.max(length_so_far("group.daily", [*lists, "daily"])),
+    }
+    fields = {"view_name": F.max("cloud.cloud"), "group_name": F.max("group.name")} | of_document | of_cloud | of_group
+    merged = groups.groupBy(*cloud_key, "group_index").agg(*(value.alias(name) for name, value in fields.items()))
+    merged, shared = materialize(merged), ["view_name", *of_document, *of_cloud]
+    clouds = merged.groupBy(*cloud_key).agg(*(F.max(name).alias(name) for name in shared))
+    clouds = clouds.withColumns({name: F.max(name).over(Window.partitionBy("org_id")) for name in of_document})
+    listed = merged.where(F.isnotnull("group_index")).select(*cloud_key, "group_name", *of_group)
+    return listed.join(clouds, cloud_key).select("org_id", *fields)

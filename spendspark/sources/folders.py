@@ -1,106 +1,51 @@
-"""Folders of loose files as tables of files, one row each. Executors list them and read their contents.
+"""Folders of loose files as tables of files, one row each, with a ``path`` and a ``length`` in place of the content.
 
 Every reader takes ``org_id``. With it, the folder is that organisation's; without it, the folder has
 one subfolder per organisation, named by its id. Spark's own file sources pass over empty files and
 names that start with a dot or an underscore. Here every file counts.
 """
 
-import io
+import math
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spendspark import filesystem, task_files
-from spendspark.scratch import materialize
-from spendspark.shipping import ship_package
+from spendspark import filesystem
+from spendspark.file_access import Files, arrow_schema, files_at, visit_paths
+from spendspark.task_files import Entry
 
-# The range of a long file that one task reads at a time.
-PIECE_BYTES = 4 << 20
+# ``modified`` is in milliseconds since 1970.
+LISTED_FILES = "org_id bigint, path string, modified bigint, length bigint"
 
-_ENTRIES = "org_id bigint, path string, is_file boolean, modified bigint, length bigint"
+# How far below its organisation's folder a dropped file lies: ``<provider>/<name>``.
+DROP_DEPTH = 2
 
-
-def expand_rows(rows: DataFrame, visit: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """The rows that ``visit`` makes of each row, on the executors. It is meant for rows that stand for files."""
-    ship_package(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(visit(row)), fields)
-
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, schema)
+Listing = Callable[[str], Iterator[Entry]]
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], org_id: int) -> DataFrame:
     """The named files, listed as ``read_drop_folder`` does. A missing one is an error."""
-    entries = [(org_id, filesystem.qualified(spark, path), True, *filesystem.status(spark, path)) for path in paths]
-    return _as_files(spark.createDataFrame(entries, _ENTRIES))
+    entries = {(org_id, filesystem.qualified(spark, path), *filesystem.status(spark, path)) for path in paths}
+    return as_dropped_files(spark.createDataFrame(sorted(entries), LISTED_FILES))
 
 
 def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """The files that are now at ``<provider>/<name>``. A missing folder has none.
-
-    They have the columns of ``schemas.CSV_FILES``, but a ``path`` and a ``length`` in place of the content.
-    """
-    providers = _children(_owned_folders(spark, root, org_id)).where("NOT is_file")
-    return materialize(_as_files(_children(providers).where("is_file")))
+    """The files that are now at ``<provider>/<name>``, like ``schemas.CSV_FILES``. A missing folder has none."""
+    return as_dropped_files(_listed(spark, root, org_id, DROP_DEPTH))
 
 
 def read_file_store(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """All files of a file-based store, like ``schemas.STORE_FILES`` but with ``path`` and ``length`` for content."""
+    """All files of a file-based store, like ``schemas.STORE_FILES``."""
     own_folder = re.escape(filesystem.qualified(spark, root)) + ("/[^/]+" if org_id is None else "")
     file_path = F.regexp_replace("path", rf"\A{own_folder}/", "").alias("file_path")
-    files = _children(_owned_folders(spark, root, org_id), recursive=True).where("is_file")
-    return materialize(files.select("org_id", file_path, "path", "length"))
-
-
-def with_content(files: DataFrame, by_lines: bool = False) -> DataFrame:
-    """The files with their ``content`` in place of a ``path``, and the ``first_byte`` of its range.
-
-    With ``by_lines`` a long file comes in pieces, each with the lines that begin in its range.
-    """
-    if "content" in files.columns:
-        return files.withColumn("first_byte", F.lit(0))
-    size = PIECE_BYTES if by_lines else 1 << 62
-
-    def read(file: dict) -> Iterator[dict]:
-        with io.BufferedReader(task_files.reading(file["path"])) as stream:
-            if start := file["first_byte"]:
-                stream.seek(start - 1)
-                stream.readline()
-            content = stream.read(max(min(start + size, file["length"]) - stream.tell(), 0))
-            content += stream.readline() if content and not content.endswith(b"\n") else b""
-        yield file | {"content": content.decode(errors="replace")}
-
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(size))
-    ranges = files.withColumn("first_byte", F.explode(starts))
-    return expand_rows(ranges, read, f"{ranges.drop('path', 'length').schema.toDDL()}, content string")
-
-
-def _children(folders: DataFrame, recursive: bool = False) -> DataFrame:
-    def listed(folder: dict) -> Iterator[dict]:
-        return (folder | entry._asdict() for entry in task_files.listing(folder["path"], recursive))
+    return _listed(spark, root, org_id, math.inf).select("org_id", file_path, "path", "length")
 
-    return expand_rows(folders, listed, _ENTRIES)
 
-
-def _owned_folders(spark: SparkSession, root: str, org_id: int | None) -> DataFrame:
-    """The ``path`` of each organisation's folder."""
-    top = spark.range(1).select(F.lit(org_id).cast("bigint"), F.lit(filesystem.qualified(spark, root)))
-    if org_id is not None:
-        return top.toDF("org_id", "path")
-    owner = F.substring_index("path", "/", -1).try_cast("bigint")
-    return _children(top.toDF("org_id", "path")).withColumn("org_id", owner).where("NOT is_file AND org_id IS NOT NULL")
-
-
-def _as_files(entries: DataFrame) -> DataFrame:
+def as_dropped_files(entries: DataFrame) -> DataFrame:
+    """Rows of ``LISTED_FILES`` with the columns of ``schemas.CSV_FILES``."""
     steps = F.split("path", "/")
     return entries.select(
         # A file that is dropped again under its old name gets a new id.
@@ -111,5 +56,33 @@ def _as_files(entries: DataFrame) -> DataFrame:
         F.timestamp_millis("modified").alias("dropped_at"),
         F.lit(None).cast("string").alias("period_month"),
         "path",
+        "modified",
         "length",
     )
+
+
+def owned_folders(listing: Listing, root: str) -> Iterator[dict]:
+    """The ``org_id`` and ``path`` of each organisation's folder."""
+    for entry in listing(root):
+        name = entry.path.rpartition("/")[2]
+        if not entry.is_file and re.fullmatch(r"-?[0-9]+", name) and -(2**63) <= int(name) < 2**63:
+            yield {"org_id": int(name), "path": entry.path}
+
+
+def files_below(listing: Listing, folder: dict, depth: float) -> Iterator[dict]:
+    """The ``LISTED_FILES`` at just ``depth`` below an owned folder, or with an infinite one at any."""
+    for entry in listing(folder["path"]):
+        if entry.is_file and depth in (1, math.inf):
+            yield folder | {"path": entry.path, "modified": entry.modified, "length": entry.length}
+        elif not entry.is_file and depth > 1:
+            yield from files_below(listing, folder | {"path": entry.path}, depth - 1)
+
+
+def _listed(spark: SparkSession, root: str, org_id: int | None, depth: float) -> DataFrame:
+    def visit(files: Files, folder: dict) -> Iterator[dict]:
+        return files_below(files.listing, folder, depth)
+
+    root = filesystem.qualified(spark, root)
+    owned = owned_folders(files_at(spark, root).listing, root) if org_id is None else [{"org_id": org_id, "path": root}]
+    folders = spark.createDataFrame(pa.Table.from_pylist(list(owned), arrow_schema("org_id bigint, path string")))
+    return visit_paths(folders.repartition(spark.sparkContext.defaultParallelism), root, visit, LISTED_FILES)

@@ -1,6 +1,5 @@
 """Plain files as tasks read and write them. Paths come from ``filesystem.qualified``."""
 
-import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,20 +21,34 @@ class Entry(NamedTuple):
     length: int
 
 
+def mounted_path(path: str) -> str | None:
+    """The operating system's name for a ``file:`` path; None for any other."""
+    scheme, _, rest = path.partition(":")
+    return "/" + rest.lstrip("/") if scheme == "file" else None
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if mounted := mounted_path(path):
+        return fs.LocalFileSystem(), mounted
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def listing(folder: str, recursive: bool = False) -> Iterator[Entry]:
+def reachable(path: str) -> str:
+    """``path`` itself, if tasks can open its file system. They lack the session's Hadoop settings."""
+    try:
+        _locate(path)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"tasks cannot open {path}; use a mounted folder, HDFS, S3 or GCS") from error
+    return path
+
+
+def listing(folder: str) -> Iterator[Entry]:
     """What lies in a folder, but for the drafts that lost tasks have left; nothing if it is missing."""
     filesystem, located = _locate(folder)
-    for found in filesystem.get_file_info(fs.FileSelector(located, allow_not_found=True, recursive=recursive)):
+    for found in filesystem.get_file_info(fs.FileSelector(located, allow_not_found=True)):
         if not found.base_name.startswith(_DRAFT):
-            path = f"{folder}/{posixpath.relpath(found.path, located)}"
-            yield Entry(path, found.is_file, (found.mtime_ns or 0) // 10**6, found.size or 0)
+            yield Entry(f"{folder}/{found.base_name}", found.is_file, (found.mtime_ns or 0) // 10**6, found.size or 0)
 
 
 def reading(path: str) -> pa.NativeFile:

@@ -4,6 +4,7 @@ import json
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,6 +54,23 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     return str(folder)
 
 
+class Place(NamedTuple):
+    """A folder of plain files: where the test finds it, and the ``path`` by which the library gets it."""
+
+    folder: Path
+    path: str
+
+    def filled(self, contents: dict[str, str]) -> str:
+        for name, text in contents.items():
+            (self.folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (self.folder / name).write_bytes(text.encode())
+        return self.path
+
+    def contents(self) -> dict[str, str]:
+        files = (file for file in self.folder.rglob("*") if file.is_file() and file.suffix != ".crc")
+        return {str(file.relative_to(self.folder)): file.read_bytes().decode(errors="replace") for file in files}
+
+
 def labels(**values: str | None) -> list[dict]:
     return [{"key": key, "value": value} for key, value in values.items()]
 

@@ -1,6 +1,7 @@
 """The JSON files of a file-based store, read with the standard library."""
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from contextlib import suppress
 from decimal import Decimal
@@ -72,3 +73,41 @@ def load(folder: str, path_pattern: str, records_of: Callable[[str], list[tuple]
             with suppress(Refused):
                 rows += [(file["org_id"], match[1], *record) for record in records_of(file["content"])]
     return rows
+
+
+def import_report(folder: str) -> list[tuple]:
+    """What importing each file does to the stored rows of its provider or view."""
+    stored, providers = defaultdict(list), [row["provider"] for row in read_table(folder, "providers")]
+    kinds = {
+        "spend/%s.json": ("spend", "provider", "spend_date", "amount"),
+        "budgets/%s.json": ("budgets", "provider", "budget_year", "annual_budget"),
+        "scale/%s.jsonl": ("workload_rows", "view_name", "usage_date", "cost"),
+    }
+    for path, (name, section, key, amount) in kinds.items():
+        for row in read_table(folder, name):
+            stored[row["org_id"], path % row[section]].append((row[key], row[amount]))
+    views = "gcp", "gcp-projects", "aws"
+    known = {path % name for path in kinds for name in (views if "scale" in path else providers)}
+
+    report = []
+    for file in read_table(folder, "store_files"):
+        place, content, status, added = (file["org_id"], file["file_path"]), file["content"], "imported", []
+        if place[1] not in known:
+            report.append((*place, "ignored", 0, 0, None, None))
+            continue
+        try:
+            if place[1].startswith("spend"):
+                added = [(record[1], record[3]) for record in spend_records(content)]
+            elif place[1].startswith("scale"):
+                added = [(record[0], record[3]) for record in workload_records(content)]
+            else:
+                added = [record[1:3] for record in budget_records(content) if record[-1]]
+        except Refused:
+            status = "rejected"
+        keys = sorted(key for key, _ in added)
+        kept = [row for row in stored[place] if row[0] not in keys]
+        if keys and not place[1].startswith("budgets"):
+            kept = [row for row in kept if not keys[0] <= row[0] <= keys[-1]]
+        amounts = [amount for _, amount in kept + added]
+        report.append((*place, status, len(stored[place]) - len(kept), len(added), len(amounts), sum(amounts)))
+    return report

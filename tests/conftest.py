@@ -1,12 +1,14 @@
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 
 from spendspark import Store, build_session
+from spendspark.sources import pieces
 from tests.awkward_tables import awkward_tables
-from tests.building import write_tables
+from tests.building import Place, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -64,3 +66,24 @@ def result(query_runs, query, folder) -> pa.Table:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def mounted(tmp_path) -> Place:
+    (tmp_path / "files").mkdir()
+    return Place(tmp_path / "files", str(tmp_path / "files"))
+
+
+@pytest.fixture(params=["mounted", "spark-only"])
+def place(request, spark, mounted) -> Place:
+    """An empty folder: first under its plain path, then under one that only Spark can open."""
+    if request.param == "mounted":
+        return mounted
+    name = f"test{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./files", mounted.folder.as_uri())
+    return mounted._replace(path=f"viewfs://{name}/files")
+
+
+@pytest.fixture
+def tiny_pieces(monkeypatch) -> None:
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 37)

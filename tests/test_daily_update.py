@@ -71,7 +71,7 @@ def test_thousands_of_services_make_one_complete_document(spark, tmp_path):
     rows.append((1, "gcp", "2026-01-01", "", 1, ""))
     inputs = table("spend", rows), table("budgets", []), standard_providers(spark)
     write_dashboards(*inputs, day("2026-01-31"), instant("2026-02-01"), str(tmp_path))
-    (file,) = tmp_path.glob("*/*")
+    (file,) = tmp_path.glob("[!_]*/*")
     gcp, aws = json.loads(file.read_text())["providers"]
     assert gcp["topServices"] == [{"service": "(unspecified)", "ytd": 1, "month": 1}]
     assert [service["ytd"] for service in aws["topServices"]] == list(range(5000, -1, -1))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spendspark.operators.providers import standard_providers
 from spendspark.plans import migration
 from spendspark.schemas import SPEND_KEY
-from spendspark.sources import folders
 from spendspark.sources.file_store import load_workloads
 from spendspark.sources.folders import read_file_store
 from tests.building import day, table
@@ -41,17 +40,42 @@ def test_a_folder_moves_into_a_store(spark, store, tmp_path):
     }
 
 
-def test_line_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "PIECE_BYTES", 29)
+def test_line_files_are_read_in_pieces(spark, place, tiny_pieces):
     lines = [json.dumps(["2026-01-05", "job" * (cost % 25), "cpu", cost]) if cost % 9 else "" for cost in range(90)]
-    (tmp_path / "scale").mkdir()
-    (tmp_path / "scale/aws.jsonl").write_text("\n".join(lines))
-    (tmp_path / "scale/gcp.jsonl").write_text("\n".join([*lines, "[", *lines, "]"]))
-    rows, rejected = load_workloads(read_file_store(spark, str(tmp_path), org_id=1))
+    contents = {"scale/aws.jsonl": "\n".join(lines), "scale/gcp.jsonl": "\n".join([*lines, "[", *lines, "]"])}
+    rows, rejected = load_workloads(read_file_store(spark, place.filled(contents), org_id=1))
     assert_same_rows(rows.select("record_no", "cost"), enumerate((cost for cost in range(90) if cost % 9), 1))
     assert_same_rows(rejected, [(1, "scale/gcp.jsonl", "bad line 91")])
 
 
+def test_a_file_replaces_just_the_days_it_spans_and_importing_again_changes_nothing(store, mounted):
+    store.spend.upsert(table("spend", [(1, "aws", f"2026-0{n}-15", "", 10**n, "USD") for n in range(1, 6)]), SPEND_KEY)
+    records = [{"date": date, "amount": 1} for date in ("2026-04-15", "2026-02-15", "2026-02-15")]
+    contents = {"1/spend/aws.json": json.dumps(records), "1/spend/gcp.json": "[]", "1/budgets/aws.json": ""}
+    contents |= {"1/spend/AWS.json": json.dumps(records), "1/scale/lab.jsonl": "", "1/.keep": ""}
+    for _ in range(2):
+        report = migration.import_file_store(store, mounted.filled(contents))
+        assert sorted(row.amount for row in store.spend.read().collect()) == [1, 1, 1, 10, 100_000]
+    ignored = "ignored", "not the file of a known provider or view", 0, 0, None, None
+    assert_same_rows(
+        report,
+        [
+            (1, "spend/aws.json", "imported", None, 3, 3, 5, 100_013),
+            (1, "spend/gcp.json", "imported", None, 0, 0, 0, 0),
+            (1, "budgets/aws.json", "rejected", "not JSON of the expected form", 0, 0, 0, 0),
+            *((1, path, *ignored) for path in ("spend/AWS.json", "scale/lab.jsonl", ".keep")),
+        ],
+    )
+    assert mounted.contents() == contents
+
+
+def test_a_second_export_empties_the_line_files_that_it_has_no_rows_for(place):
+    rows = [(1, view, day("2026-01-05"), "job", "cpu", 1, 2) for view in ("aws", "gcp")]
+    for some in (rows, rows[:1]):
+        assert_same_rows(migration.export_workload_files(table("workload_rows", some), place.path), some)
+    assert place.contents()["1/scale/gcp.jsonl"] == "\n"
+
+
 def test_a_missing_folder_is_empty(spark, store, tmp_path):
     loaded = migration.import_spend_files(store, read_file_store(spark, str(tmp_path / "absent")))
     assert loaded.rows.isEmpty() and loaded.rejected.isEmpty()
@@ -60,7 +84,7 @@ def test_a_missing_folder_is_empty(spark, store, tmp_path):
 def test_a_very_long_spend_file_is_one_array_and_a_second_export_replaces_it(spark, store, tmp_path):
     def exported() -> list[dict]:
         read_back = migration.export_spend_files(store, str(tmp_path / "out"))
-        (file,) = (path for path in (tmp_path / "out").rglob("*") if path.is_file())
+        (file,) = (path for path in (tmp_path / "out").glob("[!_]*/**/*") if path.is_file())
         assert file == tmp_path / "out/1/spend/gcp.json"
         records = json.loads(file.read_text())
         assert read_back.count() == len(records)

@@ -104,7 +104,7 @@ def test_the_dashboard_reads_the_spend_table_twice(spark, sample_folder, monkeyp
         return counted
 
     scans = []
-    for name in ("materialize", "write_files"):
+    for name in ("materialize", "write_edition"):
         monkeypatch.setattr(dashboard, name, counting(getattr(dashboard, name)))
     monkeypatch.setattr(dashboard, "side_by_side", lambda _, *steps: [step() for step in steps])
     reports.dashboard_document(spark, sample_folder)

@@ -2,13 +2,16 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendspark import DayRange, Store
 from spendspark.operators import workloads
+from spendspark.operators.workload_views import ACCOUNT_VIEW
 from spendspark.plans.publishing import publish_workloads
-from spendspark.plans.workload_refresh import DerivedView, WorkloadSources, refresh_workloads, store_workloads
+from spendspark.plans.workload_refresh import DerivedView, Origin, WorkloadSources, refresh_workloads, store_workloads
 from spendspark.sinks.workload_document import write_workload_documents
 from tests.building import charge, instant, labels, line_item, table
 from tests.comparison import assert_same_rows
@@ -44,13 +47,13 @@ def sources():
 
 
 def published(site):
-    (file,) = site.glob("*/*")
+    (file,) = site.glob("[!_]*/*")
     assert file == site / "1/scale.json"
     return json.loads(file.read_text())
 
 
 def test_the_document_of_two_jobs(two_jobs, tmp_path):
-    write_workload_documents(two_jobs, NOW, str(tmp_path))
+    write_workload_documents(workloads.monthly_summaries(two_jobs), NOW, str(tmp_path))
     document = published(tmp_path)
     (cloud,) = document.pop("clouds")
     assert document == {"org_id": 1, "generatedAt": "2026-08-17T06:00:00Z", "start": "2026-07-01", "end": "2026-08-02"}
@@ -73,7 +76,7 @@ def test_the_document_of_two_jobs(two_jobs, tmp_path):
 
 def test_over_a_thousand_groups_make_one_complete_document(tmp_path):
     rows = job_rows(*(("2026-07-01", f"job {cost}", "cpu", cost, None) for cost in range(1001)))
-    write_workload_documents(rows, NOW, str(tmp_path))
+    write_workload_documents(workloads.monthly_summaries(rows), NOW, str(tmp_path))
     (cloud,) = published(tmp_path)["clouds"]
     assert [group["cost"] for group in cloud["groups"]] == list(range(1000, -1, -1))
     assert cloud["total"] == sum(range(1001))
@@ -117,6 +120,34 @@ def test_skipped_views_keep_their_rows(store, sources, tmp_path):
     assert [cloud["cloud"] for cloud in published(tmp_path / "documents")["clouds"]] == ["gcp", "gcp-projects", "aws"]
 
 
+def test_a_refresh_reads_no_stored_row_of_other_months_and_publishes_as_a_full_rebuild(store, tmp_path):
+    def usage(*items: dict) -> WorkloadSources:
+        accounts = table("workload_accounts", [("007", org_id, None) for org_id in (1, 2, 3)])
+        return WorkloadSources(aws_items=table("aws_line_items", list(items)), accounts=accounts)
+
+    history = [line_item(f"2026-0{n}-15", n, usage_type=str(n % 2), org_id=org) for n in (5, 6, 7) for org in (1, 2, 3)]
+    store_workloads(store, usage(*history), None)
+    earlier = {file: file.read_bytes() for file in Path(store.workloads.path).glob("*/*/month=2026-0[56]*/*/*.parquet")}
+    for file in earlier:
+        file.write_text("made unreadable for the test")
+    july = usage(line_item("2026-07-20", 100, usage_type="1"), line_item("2026-05-15", 5, org_id=2))
+    counts = refresh_workloads(store, july, DayRange.month("2026-07"), NOW, str(tmp_path / "refreshed"))
+    assert earlier and counts.collect() == [("aws", 1, 8)]
+
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert_same_rows(store.workloads.read(DayRange.month("2026-07")).select("org_id", "cost"), [(1, 100), (3, 7)])
+    write_workload_documents(workloads.monthly_summaries(store.workloads.read()), NOW, str(tmp_path / "rebuilt"))
+    for name in ("1/scale.json", "2/scale.json", "3/scale.json"):
+        assert (tmp_path / "refreshed" / name).read_text() == (tmp_path / "rebuilt" / name).read_text()
+
+
+def test_raw_history_is_not_read_for_organisations_that_the_window_has():
+    recent = table("aws_line_items", [line_item("2026-07-15", 3)])
+    origin = Origin(recent.where(F.raise_error("the history was read").isNull()), recent, [ACCOUNT_VIEW])
+    assert_same_rows(origin.covered(table("org_id bigint, view_name string", [(1, "aws"), (2, "gcp")])), [(1, "aws")])
+
+
 def test_an_own_view_is_compacted_and_stored_like_the_others(store, two_jobs):
     own = WorkloadSources(own_views=[DerivedView("lab", two_jobs.replace("gcp", "lab"), source=two_jobs)])
     assert_same_rows(store_workloads(store, own, DayRange.month("2026-07"), items_per_day=1), [("lab", 4, 4)])
