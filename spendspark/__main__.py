@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from spendspark import DayRange, InputTables, Store, build_session
 from spendspark.functions.money import USD
+from spendspark.plans.archiving import work_off_drop_folder
 from spendspark.plans.budgeting import apply_budget_requests
 from spendspark.plans.csv_loads import ingest_dropped_files, load_usage_reports
 from spendspark.plans.daily import daily_update
-from spendspark.plans.migration import export_file_store
+from spendspark.plans.migration import export_file_store, import_file_store
 from spendspark.plans.publishing import publish_site, site_contents
 from spendspark.plans.restatement import restate
 from spendspark.plans.workload_refresh import WorkloadSources, refresh_workloads
@@ -31,6 +32,8 @@ def _run(store: Store, options: argparse.Namespace) -> DataFrame:
     now = datetime.now(timezone.utc)
     if options.job == "ingest":
         choices = {"org_id": options.org_id, "keep_history": options.keep_history}
+        if options.archive:
+            return work_off_drop_folder(store, options.drop_folder, options.archive, now, options.currency, **choices)
         return ingest_dropped_files(store, options.drop_folder, options.currency, **choices)
     if options.job == "usage":
         reports = read_csv_files(store.spark, options.reports, options.org_id)
@@ -38,6 +41,8 @@ def _run(store: Store, options: argparse.Namespace) -> DataFrame:
     if options.job == "publish":
         publish_site(store, options.date, now, options.output)
         return site_contents(store.spark, options.output)
+    if options.job == "import":
+        return import_file_store(store, options.source, options.org_id)
     if options.job == "export":
         stored = (table.read() for table in (store.spend, store.budgets, store.workloads))
         return export_file_store(*stored, store.providers, options.output)
@@ -80,6 +85,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--org-id", type=int, help="whose folder it is, if it has no subfolder per organisation")
     ingest.add_argument("--currency", default=USD, help="currency of rows that name none")
     ingest.add_argument("--keep-history", action="store_true", help="also keep every version of each figure")
+    ingest.add_argument("--archive", help="folder to move the loaded files to; by default they stay")
+
+    migrate = jobs.add_parser("import", help="move a file-based store into the tables")
+    migrate.add_argument("source")
+    migrate.add_argument("--org-id", type=int, help="whose folder it is, if it has no subfolder per organisation")
 
     usage = jobs.add_parser("usage", help="load line-level usage reports as daily sums")
     usage.add_argument("reports", nargs="+", help="CSV files of any size")

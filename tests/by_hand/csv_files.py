@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from contextlib import suppress
+from datetime import datetime
 from functools import cache
 
 from tests.by_hand.values import (
@@ -137,3 +138,26 @@ def revisions(folder: str) -> list[list]:
                 history.append([*key, len(history) + 1, *row[4:], change, file["file_id"], file["dropped_at"], None])
                 amounts[key] = row.amount
     return [version for history in histories.values() for version in history]
+
+
+def archive(folder: str, run_times: list[datetime]) -> list[tuple]:
+    """Each file that is in the drop folder or the archive after these runs, and the rows that it wrote last."""
+    pending, present, found, writers = files_and_profiles(folder)[::-1], {}, [], {}
+    for run_at in [*run_times, None]:
+        while pending and (run_at is None or pending[-1][0]["dropped_at"] < run_at):
+            file, profile = pending.pop()
+            present[file["org_id"], file["folder"], file["file_name"]] = [file, profile, "waiting"]
+        for place in sorted(present) if run_at else ():
+            file, profile, _ = present[place]
+            present[place][2] = "rejected" if profile and place[2].lower().endswith(".csv") else "skipped"
+            if present[place][2] == "rejected":
+                with suppress(Refused):
+                    stored = *place[:2], f"{run_at:%Y%m%dT%H%M%SZ}-{place[2]}"
+                    rows = loadable(file | {"period_month": None}, profile)
+                    writers |= {row[:4]: (stored, row.amount) for row in rows}
+                    found.append((stored, present.pop(place)[0], "archived"))
+    live = defaultdict(list)
+    for place, amount in writers.values():
+        live[place].append(amount)
+    found += [(place, file, state) for place, (file, _, state) in present.items()]
+    return [(*at, state, len(file["content"].encode()), len(live[at]), sum(live[at])) for at, file, state in found]
