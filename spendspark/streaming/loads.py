@@ -1,20 +1,23 @@
 """Streams that keep the spend table current. For ``every``, see ``batches.start_stream``."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendspark.functions.money import USD
-from spendspark.plans.budgeting import refresh_figures
+from spendspark.plans.archiving import archive_loaded_files
 from spendspark.plans.collection import collect_runs
 from spendspark.plans.csv_loads import ingest_dropped_files
+from spendspark.scratch import materialize
 from spendspark.sinks.store import Store
 from spendspark.sinks.tables import BatchId
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
 from spendspark.streaming.batches import start_stream
+from spendspark.streaming.folder_source import stream_drop_folder
+from spendspark.streaming.refreshing import refreshing_after
 
 
 def watch_dropped_files(
@@ -25,33 +28,34 @@ def watch_dropped_files(
     report_date: Callable[[], date] | None = None,
     every: str | None = None,
     keep_history: bool = False,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Ingest CSV files as they are dropped; ``store.drop_log`` tells what became of each.
 
-    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files. Spark's file
-    source reads each path only once, so a folder is instead listed at every trigger, and a correction may
-    reuse its file's name. With ``keep_history``, ``store.revisions`` has every version of each figure.
+    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files. A folder makes
+    a batch only when it has changed, and a correction may reuse its file's name. With ``archive``, its loaded files
+    move there, which keeps the listing short. With ``keep_history``, ``store.revisions`` has every version of
+    each figure.
 
-    With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date
-    that it gives. The first batch of a date refreshes everything, later ones only the organisations they touch.
+    With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date that it
+    gives. The first batch of a date refreshes everything. Later ones refresh only the organisations they touch,
+    also after a restart.
     """
     is_folder = isinstance(drop_folder, str)
-    ticks = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-    refreshed_on: date | None = None
+    if archive and not is_folder:
+        raise ValueError("only the files of a folder can be archived")
+    name = "drop_folder_changes" if is_folder else "dropped_files"
 
     def handle(batch: DataFrame, _: BatchId) -> None:
-        nonlocal refreshed_on
-        files = drop_folder if is_folder else batch
-        log = ingest_dropped_files(store, files, default_currency, profiles, keep_history=keep_history)
-        if report_date:
-            as_of = report_date()
-            loaded = log.where(F.col("records") > 0).select("org_id", F.col("folder").alias("provider"))
-            refresh_figures(store, as_of, loaded if as_of == refreshed_on else None)
-            refreshed_on = as_of
-
-    if is_folder:
-        return start_stream(ticks.load(), store, "drop_folder", handle, every)
-    return start_stream(drop_folder, store, "dropped_files", handle, every)
+        # Every use of a folder's batch would list the folder anew, and might find other files.
+        files, state_folder = materialize(batch) if is_folder else batch, f"{store.checkpoint(name)}/figures"
+        with refreshing_after(store, files, report_date(), state_folder) if report_date else nullcontext():
+            ingest_dropped_files(store, files, default_currency, profiles, keep_history=keep_history)
+        if archive:
+            archive_loaded_files(store, files, archive)
+
+    stream = stream_drop_folder(store.spark, drop_folder) if is_folder else drop_folder
+    return start_stream(stream, store, name, handle, every)
 
 
 def watch_collector_runs(store: Store, runs: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spendspark import InputTables
 from spendspark.plans.collection import collector_health
 from spendspark.schemas import BUDGET_KEY, SPEND_KEY
-from spendspark.streaming import billing, loads
+from spendspark.streaming import billing, loads, refreshing
+from spendspark.streaming.folder_source import DropFolderReader
 from tests.building import arrow_table, aws_run, charge, day, labels, line_item, table
 from tests.comparison import assert_same_rows
 from tests.failing import stopping_at
@@ -139,6 +140,58 @@ def test_corrections_under_an_old_name_and_late_files_make_versions(store, tmp_p
     assert_same_rows(store.spend.read().select("amount"), [(6,)])
 
 
+def test_offsets_pass_on_new_files_and_miss_none_with_an_old_time(mounted):
+    def batch_after(name: str, at: int) -> list[str]:
+        start = reader.latestOffset()
+        mounted.filled({name: "x"})
+        os.utime(mounted.folder / name, (at, at))
+        end = reader.latestOffset()
+        assert start != end == reader.latestOffset()
+        return sorted(path[-1] for share in reader.partitions(start, end) for _, path, *_ in reader.read(share))
+
+    reader = DropFolderReader(f"file:{mounted.path}", shares=16)
+    assert reader.latestOffset() == reader.initialOffset()
+    assert batch_after("1/aws/a", at=10) == ["a"]
+    assert batch_after("2/aws/b", at=5) == ["b"]
+    assert batch_after("1/gcp/c", at=11) == ["c"]
+    # A replaced or backdated file passes on its own share of the organisations, and no other.
+    assert batch_after("1/aws/a", at=12) == ["a", "c"]
+    assert batch_after("1/aws/d", at=3) == ["a", "c", "d"]
+
+
+def test_an_unchanged_folder_makes_no_batch_and_loaded_files_can_be_archived(store, mounted):
+    def run(**options) -> None:
+        loads.watch_dropped_files(store, f"{mounted.path}/drop", **options).awaitTermination()
+
+    mounted.filled({"drop/1/aws/a.csv": "date,cost\n2026-01-01,1"})
+    run()
+    with stopping_at(loads, "ingest_dropped_files"):
+        run()
+    mounted.filled({"drop/1/aws/a.csv": "date,cost\n2026-01-01,2"})
+    os.utime(mounted.folder / "drop/1/aws/a.csv", (4e9, 4e9))
+    run(archive=f"{mounted.path}/archive")
+    assert_same_rows(store.spend.read().select("amount"), [(2,)])
+    assert list(mounted.contents()) == ["archive/1/aws/20961002T070640Z-a.csv"]
+
+
+def test_after_a_restart_only_touched_organisations_are_refreshed(store, deliver, monkeypatch):
+    def start(org_id: int, as_of: str = "2026-12-30") -> Callable[[], StreamingQuery]:
+        files = deliver("csv_files", [(org_id, org_id, "aws", "a.csv", "2026-08-01", None, "date,cost\n2026-01-01,7")])
+        return lambda: loads.watch_dropped_files(store, files, report_date=lambda: day(as_of))
+
+    def note(_store, _as_of, loaded) -> None:
+        refreshed.append("all" if loaded is None else [row.org_id for row in loaded.collect()])
+
+    refreshed = []
+    monkeypatch.setattr(refreshing, "refresh_figures", note)
+    start(1)().awaitTermination()
+    stop_and_resume(start(2), refreshing, "refresh_figures")
+    store.budgets.upsert(table("budgets", [(1, "aws", 2026, 100, "USD", 0.9)]), BUDGET_KEY)
+    start(3)().awaitTermination()
+    start(4, "2026-12-31")().awaitTermination()
+    assert refreshed == ["all", [2], "all", "all"]
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(store, deliver, monkeypatch, tmp_path):
     export = deliver("gcp_billing_export", [charge("2026-08-01 12:00", 2)])
     billing.watch_gcp_spend(store, export).awaitTermination()
