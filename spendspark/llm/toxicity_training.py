@@ -46,18 +46,18 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return materialize(held.join(settings, "word", "left").select("word", "clean", support))
 
 
-def _terms(counts: DataFrame, toxic_share: float, max_terms: int) -> list[Term]:
+def _terms(counts: DataFrame, toxic_share: float) -> list[Term]:
     """The words that occur mostly in toxic documents, and too often for chance; the surest first."""
     support, clean = F.col("support"), F.col("clean")
     share = support / (support + clean)
     against = F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
     rated = counts.where(support > clean).withColumn("evidence", support * F.log(share / toxic_share) + against)
     best = rated.where((F.col("evidence") >= _MIN_EVIDENCE) & (support * (1 - toxic_share) > clean * toxic_share))
-    best = best.orderBy(F.desc("evidence"), "word").limit(max_terms)
+    best = best.orderBy(F.desc("evidence"), "word")
     return [Term(*row) for row in best.select("word", support / (support + clean + 1)).collect()]
 
 
-def _with_misspellings(model: ToxicityModel, counts: DataFrame, max_terms: int) -> ToxicityModel:
+def _with_misspellings(model: ToxicityModel, counts: DataFrame) -> ToxicityModel:
     """Learn from the words near each term which are words of their own, and how far to trust the others."""
 
     def neighbours(batches: Batches) -> Iterator[Columns]:
@@ -69,7 +69,7 @@ def _with_misspellings(model: ToxicityModel, counts: DataFrame, max_terms: int)
 
     near = materialize(map_batches(counts, neighbours, "word string, clean long, support long, term int"))
     is_innocent = (F.col("clean") > 1) & (F.col("clean") > F.col("support"))
-    innocent = near.where(is_innocent).orderBy(F.desc("clean"), "word").limit(max_terms).collect()
+    innocent = near.where(is_innocent).select("word").collect()
     seen = {term: sums for term, *sums in near.where(~is_innocent).groupBy("term").sum("support", "clean").collect()}
 
     def trusted(number: int, term: Term) -> Term:
@@ -103,16 +103,12 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
 
 
 def fit(
-    docs: DataFrame,
-    labels: DataFrame,
-    start: ToxicityModel = ToxicityModel(),
-    max_examples: int = 50_000,
-    max_terms: int = 20_000,
+    docs: DataFrame, labels: DataFrame, start: ToxicityModel = ToxicityModel(), max_examples: int = 50_000
 ) -> ToxicityModel:
     """The model ``start`` with the terms and coefficients that ``labels`` (``doc_id``, ``toxic`` 0 or 1) teach.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id, and adds at
-    most ``max_terms`` terms and as many innocent words. Labels with a null are ignored, and a document
+    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id, and keeps every
+    term and innocent word that these give evidence for. Labels with a null are ignored, and a document
     or text that is labelled both ways counts as toxic. Without both kinds of example, ``start`` is returned.
     """
     with scratch_scope(docs.sparkSession):
@@ -121,6 +117,6 @@ def fit(
         if toxic_share in (None, 0, 1):
             return start
         counts, given = _word_counts(examples), {term.word for term in start.terms}
-        learnt = [term for term in _terms(counts, toxic_share, max_terms) if term.word not in given]
-        model = _with_misspellings(replace(start, terms=(*start.terms, *learnt)), counts, max_terms)
+        learnt = [term for term in _terms(counts, toxic_share) if term.word not in given]
+        model = _with_misspellings(replace(start, terms=(*start.terms, *learnt)), counts)
         return _calibrated(model, examples)

@@ -1,13 +1,16 @@
 """Misspelt abuse is caught and quoted abuse is not. All insults here are made up for the tests."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendspark.llm import queries, toxicity, toxicity_training
 from spendspark.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from spendspark.llm.toxicity import Term, ToxicityModel
 from tests.building import table
+from tests.comparison import assert_same_rows
 from tests.llm.texts import documents, odd_rows, prose
 
 MODEL = ToxicityModel((Term("nitwit"), Term("blockhead")), innocent=frozenset({"blockheat"}))
@@ -22,6 +25,35 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def words_in_quotes(text):
+    """Each word of a text whose words and marks stand apart, and whether it is quoted."""
+    for line in text.lower().split("\n"):
+        stretches = line.removeprefix(">").split('"')
+        for number, stretch in enumerate(stretches):
+            is_quoted = line.startswith(">") or (number % 2 == 1 and number < len(stretches) - 1)
+            yield from ((word, is_quoted) for word in stretch.split())
+
+
+def scored_by_hand(text, model):
+    words, strengths, n_misspelt, n_quoted = list(words_in_quotes(text)), {}, 0, 0
+    for at, (word, is_quoted) in enumerate(words):
+        edits, term = min(((edit_distance(word, term.word), term) for term in model.terms), key=lambda near: near[0])
+        if word in model.innocent or edits > allowed_edits(term.word, model.max_edits):
+            continue
+        context = {other for other, _ in words[max(at - model.window, 0) : at + model.window + 1]}
+        strength = term.misspelt_weight if edits else term.weight
+        strength = 1 - (1 - strength) ** 2 if context & toxicity.ADDRESSING_WORDS else strength
+        strength *= model.reported_factor if context & toxicity.REPORTING_WORDS else 1
+        strengths[at] = strength * (model.quoted_factor if is_quoted else 1)
+        n_misspelt, n_quoted = n_misspelt + (edits > 0), n_quoted + is_quoted
+    windows = ([value for at, value in strengths.items() if abs(at - hit) <= model.window] for hit in strengths)
+    peak = max((1 - math.prod(1 - value for value in window) for window in windows), default=0)
+    total = sum(value**2 for value in strengths.values())
+    features = 1, peak, math.log1p(total), total and peak * total / (total + len(words) / 200)
+    logit = sum(slope * feature for slope, feature in zip(model.coefficients, features, strict=True))
+    return len(strengths), n_misspelt, n_quoted, 1 / (1 + math.exp(-logit))
+
+
 def flagged(texts, model):
     scores = toxicity.score(documents(list(enumerate(texts))), model).collect()
     return sorted(texts[row.doc_id] for row in scores if row.score >= queries.TOXIC_SCORE)
@@ -45,6 +77,14 @@ def test_context_tells_abuse_from_quotation():
     assert flagged(abusive + harmless, MODEL) == sorted(abusive)
 
 
+def test_scores_agree_with_weighing_every_word_and_its_window():
+    chance = random.Random(1)
+    items = [*"Nitwit nitwitt blockhead blokhead blockheat you said".split(), '"', '"', "\n", "\n>", *["plain"] * 30]
+    rows = [(doc_id, " ".join(chance.choices(items, k=chance.randrange(60)))) for doc_id in range(300)]
+    expected = [(doc_id, *scored_by_hand(text, MODEL)) for doc_id, text in rows]
+    assert_same_rows(toxicity.score(documents(rows), MODEL), expected)
+
+
 def test_odd_rows_get_the_score_of_a_text_without_hits():
     scores = toxicity.score(documents(odd_rows()), MODEL).collect()
     assert len(scores) == len(odd_rows()) and all(0 < row.score == scores[0].score < 0.1 for row in scores)
@@ -72,4 +112,13 @@ def test_the_query_on_held_out_documents(spark, sample_folder):
     held_out = queries.toxicity_scores(spark, sample_folder).where("held_out")
     rows = held_out.join(queries.read_table(spark, sample_folder, "labels"), "doc_id").collect()
     caught, missed = (sum(row.toxic == 1 and row.predicted == verdict for row in rows) for verdict in (1, 0))
-    assert caught > missed and sum(row.toxic == row.predicted for row in rows) > 0.92 * len(rows)
+    assert caught > 3 * missed and sum(row.toxic == row.predicted for row in rows) > 0.92 * len(rows)
+
+
+def test_held_out_labels_cannot_change_a_score(spark, sample_folder, tmp_path):
+    is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    flipped = F.when(is_held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = queries.read_table(spark, sample_folder, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    queries.read_table(spark, sample_folder).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, sample_folder))
