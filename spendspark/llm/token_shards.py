@@ -101,7 +101,7 @@ def write_shards(
     long one makes its shard longer than ``shard_tokens``.
     """
     spark = docs.sparkSession
-    shards = TokenShards(spark, filesystem.qualified(spark, folder))
+    shards = TokenShards(spark, task_files.reachable(filesystem.qualified(spark, folder)))
     if filesystem.exists(spark, shards.manifest_path):
         raise FileExistsError(f"{folder} holds token shards already")
     tokenizer, root = DocumentTokenizer(spark, tokenizer_path, end_id), shards.folder
