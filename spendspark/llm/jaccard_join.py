@@ -29,7 +29,7 @@ from spendspark.llm.shingles import shingle_sets
 from spendspark.llm.voronoi import PIVOTS, USEFUL_SPLIT, SetSpace, cells_of, radius_of
 from spendspark.operators.components import component_roots
 from spendspark.operators.grouping import top_per_group, union_all
-from spendspark.scratch import join_side, materialize
+from spendspark.scratch import broadcast_if_small, join_side, materialize, result_of
 
 
 @dataclass(frozen=True)
@@ -225,7 +225,10 @@ def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFr
     Rows with one id are one node of the graph, and each is returned. A row without an id cannot be
     linked to, and its component is null.
     """
-    texts = texts_of(docs)
+    return result_of(docs.sparkSession, lambda: _components(texts_of(docs), similarity))
+
+
+def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = _profiles(texts, similarity)
     copies = profiles.where("doc_id != set_id").select("doc_id", "set_id")
     edges = _links(texts, profiles, similarity, spanning=True).union(copies).toDF("node", "other")
@@ -238,4 +241,4 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """The rows, unchanged, whose id is the least of its component. Rows with one id stay or go together."""
     dropped = components(docs, similarity).where("doc_id != component_id").select("doc_id")
     rows = docs.select("doc_id", "text", other_columns())
-    return as_documents(rows.join(join_side(dropped), "doc_id", "anti"), docs)
+    return as_documents(rows.join(broadcast_if_small(dropped), "doc_id", "anti"), docs)

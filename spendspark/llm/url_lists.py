@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spendspark.functions.columns import ColumnLike, let, record
 from spendspark.operators.grouping import union_all, with_preceding
-from spendspark.scratch import join_side, materialize
+from spendspark.scratch import broadcast_if_small, materialize, result_of
 
 # What a change can do to an entry. Of two at the same instant, the one further right holds.
 ACTIONS = ("remove", "allow", "block")
@@ -105,11 +105,14 @@ def judge(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     fetch = record(url=F.col("url"), fetched_at=F.col("fetched_at").cast("timestamp")).alias("fetch")
     fetches = captures.select(fetch).select("fetch.*").dropna().distinct()
-    active = _active_entries(fetches, materialize(validity_intervals(changes)))
     precedence = F.struct(_depth(), _strictness("action"), *_ENTRY, "action", "valid_from")
-    decided = active.groupBy(fetch).agg(F.max(precedence).alias("entry"), F.count("*").alias("n_entries"))
 
-    rows = captures.select(fetch, F.struct("*").alias("capture")).join(join_side(decided), "fetch", "left")
+    def decide() -> DataFrame:
+        active = _active_entries(fetches, materialize(validity_intervals(changes)))
+        return active.groupBy(fetch).agg(F.max(precedence).alias("entry"), F.count("*").alias("n_entries"))
+
+    decided = broadcast_if_small(result_of(captures.sparkSession, decide))
+    rows = captures.select(fetch, F.struct("*").alias("capture")).join(decided, "fetch", "left")
     is_readable = (F.size(_address("fetch.url")["labels"]) > 0) & F.col("fetch.fetched_at").isNotNull()
     added = {
         "verdict": F.coalesce("entry.action", F.when(is_readable, "unlisted"), F.lit("unreadable")),

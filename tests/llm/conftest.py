@@ -1,5 +1,10 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
+from spendspark.scratch import shared_folder
+
 
 @pytest.fixture
 def many_partitions(spark):
@@ -7,3 +12,11 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def scratch_tables(spark):
+    """Tells how many tables the test has left in the scratch folder so far."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.glob("*/"))
+    return lambda: len(set(folder.glob("*/")) - before)
