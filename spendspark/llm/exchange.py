@@ -2,10 +2,15 @@
 
 A task sends its records for one bucket as a single compressed parcel, and the bucket's task gets them
 all as one NumPy array. Callers choose their buckets so that each stays small.
+
+Buckets grow in number with the corpus, and parcels would shrink to a record each. So a task never fills more
+than ``fan_out`` parcels at a time. With more buckets, a parcel serves a whole range of them, and relay tasks
+gather such parcels and deal their records on.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,6 +23,11 @@ from spendspark.llm.corpus import Batches, Columns, map_batches
 
 PARCELS = "bucket long, parcel binary"
 
+# A relay deals its records on when it has gathered this much.
+_RELAY_BYTES = 32 << 20
+
+Work = Callable[[int, np.ndarray], Columns]
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -29,9 +39,43 @@ class Exchange:
 
     dtype: np.dtype
     by_column: bool = True
-
-    def parcels(self, records: np.ndarray, buckets: np.ndarray) -> Columns:
-        """The columns ``PARCELS`` that send each record to its bucket."""
+    fan_out: int = 1 << 10
+
+    def parcels(self, records: np.ndarray, buckets: np.ndarray, n_buckets: int) -> Columns:
+        """The columns ``PARCELS`` that send each record on the way to its bucket."""
+        return self._hop(records, buckets, self._first_stride(n_buckets))
+
+    def map_buckets(self, parcels: DataFrame, n_buckets: int, work: Work, schema: str) -> DataFrame:
+        """What ``work`` makes of each bucket's number and records. These come in no particular order."""
+
+        def pass_on(stride: int, _relay: int, arrived: np.ndarray) -> Columns:
+            return self._hop(np.ascontiguousarray(arrived["record"]), arrived["bucket"], stride)
+
+        stride = self._first_stride(n_buckets)
+        while stride > 1:
+            # The sender picks one of a range's relays, so that a task which runs again picks the same.
+            relayed = parcels.withColumn("bucket", F.col("bucket") + F.spark_partition_id() % stride)
+            stride //= self.fan_out
+            parcels = self._addressed()._deliver(relayed, n_buckets, partial(pass_on, stride), PARCELS, _RELAY_BYTES)
+        return self._deliver(parcels, n_buckets, work, schema)
+
+    def _first_stride(self, n_buckets: int) -> int:
+        """How many buckets one of the first parcels serves."""
+        stride = 1
+        while stride * self.fan_out < n_buckets:
+            stride *= self.fan_out
+        return stride
+
+    def _addressed(self) -> "Exchange":
+        return replace(self, dtype=np.dtype([("bucket", "<i8"), ("record", self.dtype)]))
+
+    def _hop(self, records: np.ndarray, buckets: np.ndarray, stride: int) -> Columns:
+        if stride == 1:
+            return self._packed(records, buckets)
+        relaying = self._addressed()
+        return relaying._packed(records_of(relaying.dtype, bucket=buckets, record=records), buckets - buckets % stride)
+
+    def _packed(self, records: np.ndarray, buckets: np.ndarray) -> Columns:
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
         buckets = buckets[order].astype(np.int64)
         starts = np.flatnonzero(np.diff(buckets, prepend=-1))
@@ -41,10 +85,8 @@ class Exchange:
         parcels = [compressor.compress(group.tobytes("F" if self.by_column else "C")) for group in groups]
         return {"bucket": buckets[starts], "parcel": parcels}
 
-    def map_buckets(
-        self, parcels: DataFrame, n_buckets: int, work: Callable[[int, np.ndarray], Columns], schema: str
-    ) -> DataFrame:
-        """What ``work`` makes of each bucket's number and records. These come in no particular order.
+    def _deliver(self, parcels: DataFrame, n_buckets: int, work: Work, schema: str, lot: float = np.inf) -> DataFrame:
+        """Call ``work`` with each bucket's records, or with about ``lot`` bytes of them at a time.
 
         Buckets are dealt to the tasks in turn. Hashing them would give some tasks several times their share.
         """
@@ -54,6 +96,9 @@ class Exchange:
             for bucket, arrived in groupby(rows, itemgetter(0)):
                 content = bytearray()
                 for _, parcel in arrived:
+                    if len(content) >= lot:
+                        yield work(bucket, np.frombuffer(content, self.dtype))
+                        content = bytearray()
                     content += self._unpacked(parcel)
                 yield work(bucket, np.frombuffer(content, self.dtype))
 

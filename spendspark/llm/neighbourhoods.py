@@ -73,7 +73,7 @@ def _postings(docs: pa.RecordBatch, width: int, percent: int, common: pa.Array,
     names, needed = np.where(is_common, places, shingles), -(-percent * sizes // 100)
     buckets = np.where(is_common, scrambled(doc_ids), shingles.view(np.uint64) >> np.uint64(32)) % np.uint64(n_buckets)
     postings = records_of(_POSTINGS.dtype, doc_id=doc_ids, needed=needed, shingle=names, is_common=is_common)
-    return _POSTINGS.parcels(postings, buckets)
+    return _POSTINGS.parcels(postings, buckets, n_buckets)
 
 
 def _summed(shares: np.ndarray) -> np.ndarray:
@@ -124,7 +124,7 @@ def pivot_regions(texts: DataFrame, width: int, percent: int, n_shingles: int) -
 
     def answer(_bucket: int, postings: np.ndarray) -> Columns:
         shares = _shares(postings, common.value)
-        return _SHARES.parcels(shares, scrambled(shares["doc_id"]) % np.uint64(n_buckets))
+        return _SHARES.parcels(shares, scrambled(shares["doc_id"]) % np.uint64(n_buckets), n_buckets)
 
     shares = _POSTINGS.map_buckets(map_batches(texts, post, PARCELS), n_buckets, answer, PARCELS)
     return _SHARES.map_buckets(shares, n_buckets, _leading_pivots, "doc_id long, pivot long, n_shared long")

@@ -203,19 +203,20 @@ def _sorted_pass(rows: DataFrame, layout: _Layout, bucket_suffixes: int) -> tupl
     """The spans that repeat within a bucket, and the fragments that lie at a bucket's boundary."""
     keys, lanes = _splitters(rows, layout, bucket_suffixes)
     splitters, exchange = rows.sparkSession.sparkContext.broadcast(keys), Exchange(layout.dtype, by_column=False)
+    n_buckets = (len(keys) + 1) * lanes
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for suffixes in _shipments(batches, layout):
             leads = suffixes["around"][:, layout.width : layout.width + layout.lead]
             lane = scrambled(leads @ scrambled(np.arange(1, layout.lead + 1))) % np.uint64(lanes)
             ranges = np.searchsorted(splitters.value, layout.keys(suffixes), side="right")
-            yield exchange.parcels(suffixes, ranges * lanes + lane.astype(np.int64))
+            yield exchange.parcels(suffixes, ranges * lanes + lane.astype(np.int64), n_buckets)
 
     def search(bucket: int, suffixes: np.ndarray) -> Columns:
         return _findings(suffixes, splitters.value[max(bucket // lanes - 1, 0) : bucket // lanes + 1], layout)
 
     parcels = map_batches(rows, deal, PARCELS)
-    found = materialize(exchange.map_buckets(parcels, (len(keys) + 1) * lanes, search, _FINDINGS))
+    found = materialize(exchange.map_buckets(parcels, n_buckets, search, _FINDINGS))
     return found.where(F.isnull("fragment")).select(*_SOURCE, "first", "end"), found.where(F.isnotnull("fragment"))
 
 
