@@ -44,7 +44,7 @@ class OpenedByTasks:
 
         def read(file: dict) -> Iterator[dict]:
             with task_files.reading(file["path"]) as opened:
-                yield file | {"content": opened.read(file["length"])}
+                yield file | {"content": opened.read()}
 
         return expand_rows(self._files.repartition(self._tasks), read, f"{self._files.schema.toDDL()}, content binary")
 
