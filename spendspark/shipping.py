@@ -1,12 +1,14 @@
 """Making this package importable in the executors' Python workers, wherever a job was started from."""
 
 import io
+import os
 import threading
 import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 from spendspark import filesystem
 from spendspark.scratch import shared_folder
@@ -33,3 +35,21 @@ def ship_package(spark: SparkSession) -> None:
         filesystem.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _applications.add(context.applicationId)
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Register one of the package's data sources.
+
+    Spark asks for a stream's offsets in a Python process of its own on the driver's machine, which does not get
+    the shipped files. So the source also takes along the path at which the package lies there.
+    """
+    ship_package(spark)
+    context = spark.sparkContext
+    with _lock:
+        usual = context.environment
+        search_path = os.pathsep.join(filter(None, [usual.get("PYTHONPATH"), str(_PACKAGE.parent.absolute())]))
+        context.environment = usual | {"PYTHONPATH": search_path}
+        try:
+            spark.dataSource.register(source)
+        finally:
+            context.environment = usual

@@ -18,7 +18,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from spendspark import filesystem, task_files
-from spendspark.shipping import ship_package
+from spendspark.shipping import register_source
 from spendspark.sources.folders import DROP_DEPTH, LISTED_FILES, as_dropped_files, files_below, owned_folders
 
 SHARES = 256
@@ -29,8 +29,7 @@ _SHARES_PER_TASK = 32
 def stream_drop_folder(spark: SparkSession, root: str, shares: int = SHARES) -> DataFrame:
     """``sources.folders.read_drop_folder`` as a stream. The folder must be one that ``task_files`` can open."""
     root = task_files.reachable(filesystem.qualified(spark, root))
-    ship_package(spark)
-    spark.dataSource.register(DropFolderSource)
+    register_source(spark, DropFolderSource)
     return as_dropped_files(spark.readStream.format(DropFolderSource.name()).options(root=root, shares=shares).load())
 
 
