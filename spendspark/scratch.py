@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendspark.filesystem import locate
+from spendspark.filesystem import locate, own_folder
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -30,16 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = f"file:{tempfile.mkdtemp(prefix='spendspark-')}"
-    filesystem, located = locate(spark, own_folder)
+    temporary = f"file:{tempfile.mkdtemp(prefix='spendspark-')}"
+    filesystem, located = locate(spark, temporary)
     filesystem.deleteOnExit(located)
-    context.setCheckpointDir(own_folder)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
+def _prefix(spark: SparkSession) -> str:
+    return f"{_scope_folder.get() or shared_folder(spark)}/spendspark"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scope_folder.get() or shared_folder(spark)}/spendspark-{uuid.uuid4().hex}"
+    return f"{_prefix(spark)}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -84,12 +88,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Whatever must outlive the block has to be written elsewhere before it ends.
     """
-    folder = scratch_path(spark)
-    filesystem, own_folder = locate(spark, folder)
-    filesystem.mkdirs(own_folder)
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        filesystem.delete(own_folder, True)
+    with own_folder(spark, _prefix(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
