@@ -4,11 +4,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendspark.operators.workload_views import ACCOUNT_VIEW, VIEWS
 from spendspark.plans import daily, publishing
 from spendspark.queries.common import AS_OF, GENERATED_AT, trial_store
 from spendspark.scratch import scratch_path
 from spendspark.sinks.dashboard import dashboard_summary, read_dashboards
 from spendspark.sinks.report import read_reports
+from spendspark.sinks.workload_document import write_workload_documents
 from spendspark.sources.tables import InputTables
 
 
@@ -44,6 +46,17 @@ def publish_site(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataF
     return publishing.site_contents(spark, site)
 
 
+def workload_view_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all workload views and, a day later, only that of AWS accounts; then tell what each document holds.
+
+    An organisation without such accounts must not go on serving the withdrawn figures. Its document becomes empty.
+    """
+    store, site = trial_store(InputTables(spark, folder), "workload_rows"), scratch_path(spark)
+    for generated_at, views in ((GENERATED_AT - timedelta(1), VIEWS), (GENERATED_AT, [ACCOUNT_VIEW])):
+        write_workload_documents(store.workload_summaries.current(), generated_at, site, views)
+    return publishing.site_contents(spark, site)
+
+
 def daily_update(spark: SparkSession, folder: str, run_date: date = AS_OF) -> DataFrame:
     """Each provider's key figures after the whole daily update.
 

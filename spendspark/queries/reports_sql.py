@@ -60,3 +60,14 @@ FROM ({REPORT_LINES}) GROUP BY org_id
 UNION ALL
 SELECT org_id, 'scale.json', TIMESTAMPTZ '2026-08-17 06:00:00+00', max(end_date), count(*), sum(cost)::DOUBLE
 FROM ({WORKLOAD_DOCUMENT}) GROUP BY org_id"""
+
+WORKLOAD_VIEW_WITHDRAWAL = """
+WITH groups AS (
+    SELECT org_id, view_name, coalesce(nullif(group_name, ''), '(unlabelled)') AS shown_name,
+        max(usage_date) AS last_date, round(sum(cost), 4) AS cost
+    FROM workload_rows WHERE view_name IN ('gcp', 'gcp-projects', 'aws') GROUP BY ALL
+)
+SELECT org_id, 'scale.json' AS file_name, TIMESTAMPTZ '2026-08-17 06:00:00+00' AS generated_at,
+    max(last_date) FILTER (view_name = 'aws') AS through_date, count(*) FILTER (view_name = 'aws') AS entry_count,
+    coalesce(sum(cost) FILTER (view_name = 'aws'), 0)::DOUBLE AS total
+FROM groups GROUP BY org_id"""

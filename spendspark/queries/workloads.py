@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendspark.functions.dates import DayRange, month_of
-from spendspark.functions.money import sum_money
+from spendspark.functions.money import sum_money, total
 from spendspark.operators import workload_views, workloads
 from spendspark.plans.publishing import publish_workloads
 from spendspark.plans.workload_refresh import WorkloadSources, refresh_workloads, store_workloads
 from spendspark.queries.common import AS_OF, GENERATED_AT, trial_store
-from spendspark.schemas import VIEW_KEY
+from spendspark.schemas import GROUP_KEY, VIEW_KEY
 from spendspark.scratch import scratch_path
 from spendspark.sinks.workload_document import read_workload_documents, workload_summary
 from spendspark.sources.tables import InputTables
@@ -130,6 +130,25 @@ def workload_refresh(spark: SparkSession, folder: str, run_date: date = AS_OF) -
     return workloads.normalized(store.workloads.read())
 
 
+def workload_monthly_summary(spark: SparkSession, folder: str, run_date: date = AS_OF) -> DataFrame:
+    """What each job, project and account cost per month, from the store's summaries after a daily refresh.
+
+    The stored history is summarised once. The refresh then makes only its own two months be summarised again.
+    """
+    tables = InputTables(spark, folder)
+    store, is_day = trial_store(tables, "workload_rows"), F.isnull("item")
+    store.workload_summaries.current()
+    store_workloads(store, _sources(tables), DayRange.restated_on(run_date))
+    months = store.workload_summaries.current().groupBy(*GROUP_KEY, month_of("usage_date").alias("month_start"))
+    return months.agg(
+        sum_money("cost", is_day).alias("cost"),
+        sum_money("gross", is_day).alias("gross"),
+        total("row_count", is_day).alias("stored_rows"),
+        F.count_if(is_day).alias("day_count"),
+        F.count("item").alias("item_count"),
+    )
+
+
 def workload_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build the workload table from the whole billing history, and tell what it holds per month.
 

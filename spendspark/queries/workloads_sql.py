@@ -153,10 +153,10 @@ FROM ({WORKLOAD_COST_PER_RUN})
 JOIN kinds USING (view_name) JOIN dates USING (org_id) JOIN of_view USING (org_id, view_name)
 JOIN of_group USING (org_id, view_name, group_name) JOIN items USING (org_id, view_name, group_name)"""
 
-WORKLOAD_REFRESH = f"""
+REFRESHED_ROWS = f"""
 SELECT * EXCLUDE (is_tail) FROM ({FRESH_ROWS}) WHERE usage_date BETWEEN DATE '2026-07-01' AND DATE '2026-08-17'
 UNION ALL
-SELECT org_id, view_name, usage_date, group_name, item, round(cost, 4), round(coalesce(gross, cost), 4)
+SELECT org_id, view_name, usage_date, group_name, item, cost, coalesce(gross, cost)
 FROM workload_rows
 WHERE NOT (
     usage_date BETWEEN DATE '2026-07-01' AND DATE '2026-08-17'
@@ -164,6 +164,14 @@ WHERE NOT (
         OR view_name = 'aws' AND org_id IN (SELECT org_id FROM aws_line_items))
 )"""
 
+WORKLOAD_REFRESH = f"SELECT * REPLACE (round(cost, 4) AS cost, round(gross, 4) AS gross) FROM ({REFRESHED_ROWS})"
+
+WORKLOAD_MONTHLY_SUMMARY = f"""
+SELECT org_id, view_name, group_name, date_trunc('month', usage_date)::DATE AS month_start, sum(cost) AS cost,
+    sum(gross) AS gross, count(*) AS stored_rows, count(DISTINCT usage_date) AS day_count,
+    count(DISTINCT item) AS item_count
+FROM ({REFRESHED_ROWS}) GROUP BY ALL"""
+
 WORKLOAD_BACKFILL = f"""
 SELECT org_id, view_name, date_trunc('month', usage_date)::DATE AS month_start, count(*) AS stored_rows,
     count(DISTINCT group_name) AS group_count, sum(cost) AS cost, sum(gross) AS gross
