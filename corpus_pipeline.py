@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendspark.llm import exact_dedup, jaccard_join, quality, suffix_dedup
 from spendspark.llm.queries import packed_pieces_of, spread_documents
+from spendspark.llm.suffix_dedup import PASSAGE_BYTES, PASSAGE_WORDS
 from spendspark.scratch import scratch_path, scratch_scope
 
-# A repeat of this many words is a copied passage. Even short words take four bytes each, with their space.
-PASSAGE_WORDS = 50
-PASSAGE_BYTES = 4 * PASSAGE_WORDS
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and documents that are short, repetitive or lose too much by it.

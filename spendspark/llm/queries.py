@@ -106,13 +106,24 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(spread_documents(spark, folder)).select(
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    Fifty words often take fewer bytes than that. So ``text`` is the document without its repeated passages of
+    fifty words, which ``n_passages`` and ``passage_bytes`` count. A document that is repeated from its first
+    byte to its last ``is_copy``; it has no text left, and counts no passage.
+    """
+    lengths = F.transform("passages", lambda span: span["end"] - span["first"])
+    inner = F.array_remove(lengths, F.col("n_bytes"))
+    return suffix_dedup.repeats_and_passages(spread_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size(inner).cast("long").alias("n_passages"),
+        F.aggregate(inner, F.lit(0).cast("long"), lambda total, length: total + length).alias("passage_bytes"),
+        F.array_contains(lengths, F.col("n_bytes")).alias("is_copy"),
+        "text",
     )
 
 

@@ -15,7 +15,7 @@ the bytes before it. Equal windows have equal anchors, and so no match is lost.
 Matches are always decided on the bytes, never on hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -40,7 +40,11 @@ from spendspark.llm.corpus import (
 from spendspark.llm.exchange import PARCELS, Exchange, records_of, run_starts, scrambled
 from spendspark.llm.suffix_sorting import WORD_BYTES, common_prefixes, matched_reach, window_anchors
 from spendspark.operators.grouping import union_all
-from spendspark.scratch import join_side, materialize
+from spendspark.scratch import broadcast_if_small, materialize, result_of
+
+# A repeat of this many words is a copied passage. Even short words take four bytes each, with their space.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 4 * PASSAGE_WORDS
 
 # Splitters are broadcast, so there are no more than this. Larger ranges are cut further by a hash.
 MAX_SPLITTERS = 1 << 17
@@ -241,11 +245,11 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda low, high: record(first=low["first"], end=high["end"]))
 
 
-def _with_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+def _runs(named: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    """The ``spans`` of each source that has any: its maximal runs of bytes in repeated windows."""
     if min(window, bucket_suffixes) < 1:
         raise ValueError("window and bucket_suffixes must be positive")
     layout = _Layout(window)
-    named = texts.withColumns({"source_id": F.coalesce("doc_id", F.lit(0)), "checksum": F.xxhash64("text")})
     # Where a record ends depends on the texts before it, so a task that runs again must meet them in the same order.
     in_order = named.select(*_SOURCE, "text").sortWithinPartitions(*_SOURCE)
     forward, fragments = _sorted_pass(in_order, layout, bucket_suffixes)
@@ -256,11 +260,45 @@ def _with_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFram
     # A span takes the furthest end so far, after which both the starts and the ends ascend.
     spans = spans.withColumn("end", F.max("end").over(Window.partitionBy(*_SOURCE).orderBy("first"))).distinct()
     listed = spans.groupBy(*_SOURCE).agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("spans"))
-    runs = join_side(listed.withColumn("spans", let(F.col("spans"), _merged)))
-    return named.join(runs, _SOURCE, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return listed.withColumn("spans", let(F.col("spans"), _merged))
+
+
+def _runs_within_spans(marked: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    """``_runs`` for rows that have the ``spans`` of a shorter window already.
+
+    Every occurrence of a long repeat lies within one span of the short ones, so only those are sorted again.
+    """
+
+    def parts_of(text: Column) -> Column:
+        long_enough = F.filter("spans", lambda span: span["end"] - span["first"] >= window)
+        return F.transform(long_enough, lambda span: record(offset=span["first"], text=_bytes_of(text, span)))
+
+    def shifted(span: Column) -> Column:
+        return record(first=F.col("offset") + span["first"], end=F.col("offset") + span["end"])
+
+    parts = marked.select(F.struct(*_SOURCE).alias("owner"), F.inline(let(F.col("text").cast("binary"), parts_of)))
+    parts = materialize(parts.select("*", "owner.source_id", F.xxhash64("owner", "offset").alias("checksum")))
+    found = _runs(parts, window, bucket_suffixes).join(parts.drop("text").distinct(), _SOURCE)
+    spans = F.sort_array(F.flatten(F.collect_list(F.transform("spans", shifted))))
+    return found.groupBy("owner").agg(spans.alias("spans")).select("owner.*", "spans")
+
+
+def _marked(named: DataFrame, find_runs: Callable[[], DataFrame], name: str = "spans") -> DataFrame:
+    """The rows with their runs in the column ``name``. Only that narrow table stays in the scratch folder."""
+    runs = broadcast_if_small(result_of(named.sparkSession, find_runs).withColumnRenamed("spans", name))
+    return named.join(runs, _SOURCE, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
-def _remainder(whole_characters: bool) -> Column:
+def _with_spans(texts: DataFrame, window: int, bucket_suffixes: int) -> DataFrame:
+    named = texts.withColumns({"source_id": F.coalesce("doc_id", F.lit(0)), "checksum": F.xxhash64("text")})
+    return _marked(named, lambda: _runs(named, window, bucket_suffixes))
+
+
+def _bytes_of(text: Column, span: Column) -> Column:
+    return text.substr(span["first"].cast("int") + 1, (span["end"] - span["first"]).cast("int"))
+
+
+def _remainder(whole_characters: bool, spans: str = "spans") -> Column:
     """The bytes of ``text`` outside its ``spans``, if so wished without the characters that these cut."""
 
     def without(text: bytes, cuts: list[int]) -> bytes:
@@ -272,7 +310,7 @@ def _remainder(whole_characters: bool) -> Column:
     def remainder(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         return pa.array(map(without, texts.to_pylist(), cuts.to_pylist()), pa.binary())
 
-    cuts = F.flatten(F.transform("spans", lambda span: F.array(span["first"], span["end"])))
+    cuts = F.flatten(F.transform(spans, lambda span: F.array(span["first"], span["end"])))
     return remainder(F.col("text").cast("binary"), cuts)
 
 
@@ -281,13 +319,13 @@ def _passages(min_bytes: int, min_words: int) -> Column:
 
     def among(text: Column) -> Column:
         def is_passage(span: Column) -> Column:
-            first, length = span["first"].cast("int"), (span["end"] - span["first"]).cast("int")
-            n_words = F.regexp_count(text.substr(first + 1, length).cast("string"), F.lit(r"\S+"))
-            return (length >= min_bytes) | (n_words >= min_words)
+            n_words = F.regexp_count(_bytes_of(text, span).cast("string"), F.lit(r"\S+"))
+            return (span["end"] - span["first"] >= min_bytes) | (n_words >= min_words)
 
         return F.filter("spans", is_passage)
 
-    return let(F.col("text").cast("binary"), among)
+    # The generator keeps these nested lambdas out of a Python function's arguments, where Spark cannot plan them.
+    return F.explode_outer(F.array(let(F.col("text").cast("binary"), among)))
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, bucket_suffixes: int = 1 << 15) -> DataFrame:
@@ -316,8 +354,34 @@ def without_repeats(
     A character that loses some of its bytes goes whole. A document that loses all its text is dropped.
     """
     marked = _with_spans(texts_of(docs, other_columns()), window, bucket_suffixes)
-    # The generator keeps these nested lambdas out of the Python function's arguments, where Spark cannot plan them.
-    marked = marked.withColumn("spans", F.explode_outer(F.array(_passages(2 * window, min_words))))
+    marked = marked.withColumn("spans", _passages(2 * window, min_words))
     is_whole_text = F.exists("spans", lambda span: span["end"] - span["first"] == F.octet_length("text"))
     rest = marked.where(~is_whole_text).withColumn("text", _remainder(whole_characters=True).cast("string"))
     return as_documents(rest, docs, recount=True)
+
+
+def repeats_and_passages(
+    docs: DataFrame,
+    window: int = 400,
+    passage_bytes: int = PASSAGE_BYTES,
+    passage_words: int = PASSAGE_WORDS,
+    bucket_suffixes: int = 1 << 15,
+) -> DataFrame:
+    """What ``remove_repeats`` returns, and beside it the result of a rule that also counts words.
+
+    A window of bytes misses a copied passage of short words. So ``passages`` are the runs of repeated
+    strings of ``passage_bytes`` that have ``passage_words`` or a whole ``window``, and ``text`` is the text
+    without them and the characters that they cut. Odd rows are treated as in ``remove_repeats``.
+    """
+    if passage_bytes > window:
+        raise ValueError("passage_bytes must not exceed the window")
+    short = _with_spans(texts_of(docs), passage_bytes, bucket_suffixes)
+    both = _marked(short, lambda: _runs_within_spans(short, window, bucket_suffixes), "long_spans")
+    return both.withColumn("passages", _passages(window, passage_words)).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.col("long_spans").alias("spans"),
+        _remainder(whole_characters=False, spans="long_spans").alias("kept"),
+        "passages",
+        _remainder(whole_characters=True, spans="passages").cast("string").alias("text"),
+    )

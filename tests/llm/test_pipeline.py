@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows
-from tests.llm.texts import as_stored, documents, edited, plain_encoder, prose
+from tests.llm import test_jaccard_join
+from tests.llm.test_suffix_dedup import passages_by_brute_force
+from tests.llm.texts import as_stored, documents, edited, odd_rows, plain_encoder, prose
 
 
 def test_planted_cases_go_at_their_own_stage(spark, tmp_path):
@@ -37,6 +39,24 @@ def test_a_passage_of_short_words_goes_and_a_stock_sentence_stays(spark):
     assert_same_rows(kept, as_stored([(1, "()"), (2, "[]"), *rows[2:]]))
 
 
+def test_near_copies_among_odd_rows(spark, scratch_tables):
+    rows = [*odd_rows(), (1, edited(prose(904, 30_000), 1, 100)), (999, prose(908, 90))]
+    verdicts = test_jaccard_join.by_brute_force(rows)
+    staying = [row for row, (doc_id, _, least) in zip(rows, verdicts, strict=True) if doc_id == least]
+    assert len(staying) == len(rows) - 2
+    assert_same_rows(corpus_pipeline.drop_near_copies(spark, documents(rows), ""), as_stored(staying))
+    assert scratch_tables() == 1
+
+
+def test_passages_among_odd_rows(spark, scratch_tables):
+    words = prose(904, 30_000).split(" ")
+    rows = [*odd_rows(), *((n, f"<{' '.join(words[200 * n : 201 * n])}>") for n in range(20, 70))]
+    left = zip(rows, passages_by_brute_force(rows), strict=True)
+    expected = [(doc_id, text) for (doc_id, _), (lengths, text) in left if text or not lengths]
+    assert_same_rows(corpus_pipeline.cut_repeated_passages(spark, documents(rows), ""), as_stored(expected))
+    assert scratch_tables() == 1
+
+
 def test_an_empty_table_gives_no_pieces(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

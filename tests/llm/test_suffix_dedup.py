@@ -16,18 +16,38 @@ from tests.comparison import assert_same_rows
 from tests.llm.texts import as_stored, documents, edited, odd_rows, prose, sample_rows
 
 
-def by_brute_force(rows, window):
+def repeated_bytes(rows, window):
+    """Each text's bytes, and which of them lie in a window that occurs twice."""
     texts = [(text or "").encode() for _, text in rows]
     seen = Counter(hash(text[at : at + window]) for text in texts for at in range(len(text) - window + 1))
-    for (doc_id, _), text in zip(rows, texts, strict=True):
+    for text in texts:
         removed = np.zeros(len(text), bool)
         for at in range(len(text) - window + 1):
             if seen[hash(text[at : at + window])] > 1:
                 removed[at : at + window] = True
+        yield text, removed
+
+
+def by_brute_force(rows, window):
+    for (doc_id, _), (text, removed) in zip(rows, repeated_bytes(rows, window), strict=True):
         n_spans = sum(gone for gone, _ in groupby(removed.tolist()))
         yield doc_id, len(text), n_spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def passages_by_brute_force(rows, window=400, passage_bytes=200, passage_words=50):
+    """For each row, the lengths of its passages and its text without them."""
+    for text, removed in repeated_bytes(rows, passage_bytes):
+        lengths, kept, at = [], [b""], 0
+        for gone, flags in groupby(removed.tolist()):
+            run = text[at : (at := at + len(list(flags)))]
+            if gone and (len(run) >= window or len(run.split()) >= passage_words):
+                lengths.append(len(run))
+                kept.append(b"")
+            else:
+                kept[-1] += run
+        yield lengths, "".join(part.decode(errors="ignore") for part in kept)
+
+
 def assert_agrees(rows, window, bucket_suffixes):
     result = suffix_dedup.remove_repeats(documents(rows), window, bucket_suffixes)
     assert_same_rows(result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept"), by_brute_force(rows, window))
@@ -72,13 +92,28 @@ def test_a_short_repeat_is_cut_only_if_it_has_enough_words():
     assert_same_rows(kept, as_stored([*rows[:2], (3, "()"), (5, "[]"), (6, "--")]))
 
 
+def test_long_repeats_are_all_found_within_the_spans_of_short_ones():
+    chance = random.Random(5)
+    rows = [(doc_id % 240 or None, "".join(chance.choices("aé ", k=chance.randrange(150)))) for doc_id in range(250)]
+    rows += [*rows[:5], (300, None), (301, ""), (302, "la " * 500)]
+    result = suffix_dedup.repeats_and_passages(documents(rows), 18, 13, 4, bucket_suffixes=64)
+    both = zip(by_brute_force(rows, 18), passages_by_brute_force(rows, 18, 13, 4), strict=True)
+    assert_same_rows(
+        result.selectExpr("doc_id", "n_bytes", "size(spans)", "kept", "size(passages)", "text"),
+        [(*repeats, len(lengths), text) for repeats, (lengths, text) in both],
+    )
+
+
 def test_an_empty_table():
     assert suffix_dedup.remove_repeats(documents([])).collect() == []
+    assert suffix_dedup.repeats_and_passages(documents([])).collect() == []
 
 
 def test_the_query(spark, sample_folder):
-    expected = [
-        (doc_id, size, size - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, n_spans, kept in by_brute_force(sample_rows(sample_folder), 400)
-    ]
+    rows, expected = sample_rows(sample_folder), []
+    both = zip(by_brute_force(rows, 400), passages_by_brute_force(rows), strict=True)
+    for (doc_id, size, n_spans, kept), (lengths, text) in both:
+        inner = [length for length in lengths if length < size]
+        repeats = doc_id, size, size - len(kept), n_spans, hashlib.sha256(kept).hexdigest()
+        expected.append((*repeats, len(inner), sum(inner), inner != lengths, text))
     assert_same_rows(queries.repeated_passages(spark, sample_folder), expected)
