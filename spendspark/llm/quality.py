@@ -17,20 +17,28 @@ _SYMBOLS = "#*$%&|<>"
 _SENTENCE_MARKS = ".!?:…。！？؟।"
 _MENU_SEPARATOR = " [|>»›•·/] "
 
-# The whole text of common menu entries and buttons, in lower case.
-MENU_ENTRIES = ("home", "menu", "search", "log in", "sign in", "sign up", "next", "previous", "read more", "share")
+# Signs that need no language: a few words that point on or back, a bare address, and a copyright mark with its year.
+_POINTER = r"(?:[←‹<] ?\S+(?: \S+){0,2}|\S+(?: \S+){0,2} [→›>]|(?:https?://|www\.)\S+)"
+_COPYRIGHT = r"(?:©|\(c\)|copyright) ?(?:19|20)\d\d"
+
+# The whole text of common menu entries and buttons in English, German, French and Spanish, in lower case.
+MENU_ENTRIES = (
+    *("home", "menu", "search", "log in", "sign in", "sign up", "next", "previous", "read more", "share"),
+    *("startseite", "menü", "suche", "anmelden", "registrieren", "weiter", "zurück", "weiterlesen", "teilen"),
+    *("accueil", "rechercher", "se connecter", "s'inscrire", "suivant", "précédent", "lire la suite", "partager"),
+    *("inicio", "menú", "buscar", "iniciar sesión", "registrarse", "siguiente", "anterior", "leer más", "compartir"),
+)
 
-# Phrases of legal and technical notices, in lower case.
+# Phrases of legal and technical notices in the same languages, in lower case.
 NOTICES = (
-    "all rights reserved",
-    "licensed under",
-    "released under the",
-    "terms of use",
-    "privacy policy",
-    "cookie policy",
-    "uses cookies",
-    "enable javascript",
-    "lorem ipsum",
+    *("all rights reserved", "licensed under", "released under the", "terms of use", "privacy policy"),
+    *("cookie policy", "uses cookies", "enable javascript", "lorem ipsum"),
+    *("alle rechte vorbehalten", "lizenziert unter", "nutzungsbedingungen", "datenschutzerklärung"),
+    *("verwendet cookies", "aktivieren sie javascript"),
+    *("tous droits réservés", "sous licence", "conditions d'utilisation", "politique de confidentialité"),
+    *("utilise des cookies", "activer javascript"),
+    *("todos los derechos reservados", "bajo licencia", "condiciones de uso", "política de privacidad"),
+    *("utiliza cookies", "activa javascript"),
 )
 
 RULES = ("navigation", "boilerplate", "punctuation")
@@ -40,14 +48,15 @@ RULES = ("navigation", "boilerplate", "punctuation")
 class QualityRules:
     """What a line and a document must be like. Shares are in percent.
 
-    A line is *navigation* if it is one of ``menu_entries``, or if two or more separators such as ``|``
-    make up ``separator_share`` of its words. It is *boilerplate* if it holds one of ``notices`` and has at
-    most ``notice_words``. It fails on *punctuation* if it has no sentence mark at all, or if symbols and
-    doubled exclamation marks are over ``symbol_share`` of its characters.
+    A line is *navigation* if it is one of ``menu_entries``, a web address, or up to three words with an arrow,
+    or if two or more separators such as ``|`` make up ``separator_share`` of its words. It is *boilerplate* if
+    it holds one of ``notices`` or a dated copyright mark, and has at most ``notice_words``. It fails on
+    *punctuation* if it has no sentence mark at all, or if symbols and doubled exclamation marks are over
+    ``symbol_share`` of its characters. A line that passes all these is *repeated* if it equals an earlier one.
 
     A document fails the base rules with under ``min_words``, or with over ``repeat_share`` of its words
     in three-word windows that occur twice. It is also rejected if its failing lines hold over
-    ``lost_share`` of its characters.
+    ``lost_share`` of its characters. A repeated line is no loss, since its first occurrence stays.
     """
 
     menu_entries: tuple[str, ...] = MENU_ENTRIES
@@ -87,12 +96,14 @@ def _line(text: Column, rules: QualityRules) -> Column:
         n_words, lower, separators = _size(line["words"]), line["lower"], line["separators"]
         is_list = (separators >= 2) & (100 * separators >= rules.separator_share * n_words)
         is_entry = F.btrim(lower, F.lit(_SPACES + _SENTENCE_MARKS)).isin(*rules.menu_entries)
-        is_notice = (n_words <= rules.notice_words) & any_of(lower.contains(notice) for notice in rules.notices)
+        is_pointer = (n_words <= 4) & F.btrim(lower, F.lit(_SPACES)).rlike(rf"\A{_POINTER}\z")
+        has_notice = any_of(lower.contains(notice) for notice in rules.notices) | lower.rlike(_COPYRIGHT)
+        is_notice = (n_words <= rules.notice_words) & has_notice
         shouting = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!!"), F.lit("")))
         is_noise = 100 * (line["symbols"] + shouting) > rules.symbol_share * F.length(text).cast("long")
         fails = (
             F.when(n_words == 0, None)
-            .when(is_list | is_entry, "navigation")
+            .when(is_list | is_entry | is_pointer, "navigation")
             .when(is_notice, "boilerplate")
             .when(is_noise | ~text.rlike(f"[{re.escape(_SENTENCE_MARKS)}]"), "punctuation")
         )
@@ -123,6 +134,20 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
+def _first_occurrences(texts: Column) -> Column:
+    """The lines in their order, without those that have a word and equal an earlier one."""
+
+    def firsts(by_text: Column) -> Column:
+        def is_first(line: Column, rank: Column) -> Column:
+            is_blank = F.btrim(line["text"], F.lit(_SPACES)) == ""
+            return is_blank | ~line["text"].eqNullSafe(F.get(by_text, rank - 1)["text"])
+
+        kept = F.transform(F.filter(by_text, is_first), lambda line: record(place=line["place"], text=line["text"]))
+        return F.sort_array(kept)["text"]
+
+    return let(F.sort_array(F.transform(texts, lambda text, place: record(text=text, place=place))), firsts)
+
+
 def _measures(lines: Column) -> Column:
     worded = F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"]
     passing = F.filter(lines, lambda line: line["fails"].isNull())["text"]
@@ -131,6 +156,7 @@ def _measures(lines: Column) -> Column:
     def failures(rule: str) -> Column:
         return _size(F.filter(lines, lambda line: line["fails"] == rule))
 
+    prose = F.filter(lines, lambda line: (F.size(line["words"]) > 0) & line["fails"].isNull())["text"]
     return record(
         n_words=_total(F.transform(lines, lambda line: F.size(line["words"]))),
         word_chars=F.length("text") - _count(F.col("text"), _SPACES),
@@ -138,8 +164,9 @@ def _measures(lines: Column) -> Column:
         n_dup_lines=_size(worded) - _size(F.array_distinct(worded)),
         n_repeat_words=let(F.flatten(lines["words"]), _repeated_words),
         **{f"n_{rule}_lines": failures(rule) for rule in RULES},
+        n_repeated_lines=_size(prose) - _size(F.array_distinct(prose)),
         lost_chars=_total(F.transform(failing, lambda text: F.length(text))),
-        clean_text=F.array_join(passing, "\n"),
+        clean_text=F.array_join(_first_occurrences(passing), "\n"),
     )
 
 

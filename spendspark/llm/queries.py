@@ -76,7 +76,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, whether it is kept, and the lines that each rule removes."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    removed = [f"n_{rule}_lines" for rule in quality.RULES]
+    removed = [f"n_{rule}_lines" for rule in (*quality.RULES, "repeated")]
     return quality.assess(spread_documents(spark, folder)).select("doc_id", *base, "kept", *removed, "lost_chars")
 
 

@@ -1,16 +1,19 @@
 """The quality measures agree with plain Python, and the line rules remove what is not prose."""
 
+import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spendspark.llm import quality, queries
 from tests.comparison import assert_same_rows
 from tests.llm.texts import as_stored, documents, odd_rows, prose, sample_rows
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
+SPACES, MARKS, REMOVALS = " \t\n\v\f\r", ".!?:…。！？؟।", (*quality.RULES, "repeated")
 
 
 def base_measures(doc_id, text):
@@ -22,6 +25,62 @@ def base_measures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def failed_rule(line):
+    words, lower = WORDS(line), line.lower()
+    separators, spaced = len(re.findall(" [|>»›•·/] ", line)), lower.strip(SPACES).split(" ")
+    is_list = separators >= 2 and 5 * separators >= len(words)
+    is_address = len(words) == 1 and re.match(r"(https?://|www\.).", spaced[0])
+    points_back = spaced[0][:1] in "←‹<" and 1 <= len(WORDS(" ".join(spaced)[1:])) <= 3
+    points_on = spaced[-1] in "→›>" and 2 <= len(spaced) <= 4
+    is_pointer = spaced == WORDS(lower) and (points_back or points_on)
+    if is_list or is_address or is_pointer or lower.strip(SPACES + MARKS) in quality.MENU_ENTRIES:
+        return "navigation"
+    is_dated = re.search(r"(©|\(c\)|copyright) ?(19|20)[0-9]{2}", lower)
+    if len(words) <= 30 and (is_dated or any(notice in lower for notice in quality.NOTICES)):
+        return "boilerplate"
+    noise = sum(map(line.count, "#*$%&|<>")) + 2 * line.count("!!")
+    return "punctuation" if 100 * noise > 12 * len(line) or not set(MARKS) & set(line) else None
+
+
+def line_verdicts(doc_id, text):
+    """The number of lines that go by each rule, the characters lost, the verdict and the clean text."""
+    removed, lost, kept = Counter(), 0, []
+    for line in (text or "").split("\n"):
+        rule = WORDS(line) and (failed_rule(line) or (line in kept and "repeated"))
+        if rule:
+            removed[rule] += 1
+            lost += len(line) * (rule != "repeated")
+        else:
+            kept.append(line)
+    is_kept = not base_measures(doc_id, text)[-1] and 100 * lost <= 30 * len(text)
+    return doc_id, *(removed[rule] for rule in REMOVALS), lost, is_kept, "\n".join(kept)
+
+
+def test_line_verdicts_and_the_stage_on_mixed_and_odd_rows(spark):
+    chance, bits = random.Random(1), "Home Weiter. ← > › | | » !! $ # . © 2026 (C)1999 www.x.org word word".split()
+    bits += ["", "\r", "Lorem ipsum", "tous droits réservés"]
+
+    def line():
+        return chance.choice([prose(chance.randrange(40), 9), " ".join(chance.choices(bits, k=chance.randrange(6)))])
+
+    rows = [(doc_id, "\n".join(line() for _ in range(chance.randrange(30)))) for doc_id in range(300)] + odd_rows()
+    expected = [line_verdicts(*row) for row in rows]
+    counts = [f"n_{rule}_lines" for rule in REMOVALS]
+    assessed = quality.assess(documents(rows)).select("doc_id", *counts, "lost_chars", "kept", "clean_text")
+    assert_same_rows(assessed, expected)
+    staying = [(doc_id, text) for doc_id, *_, is_kept, text in expected if is_kept]
+    assert 50 < len(staying) < 250
+    assert_same_rows(corpus_pipeline.apply_quality_rules(spark, documents(rows), ""), as_stored(staying))
+
+
+def test_notices_and_menus_go_in_four_languages_and_so_do_repeated_lines():
+    junk = ["Diese Seite verwendet Cookies.", "Weiterlesen…", "Tous droits réservés.", "← Page précédente."]
+    junk += ["Lee la política de privacidad.", "Leer más…", "© 2026 Esimerkki Oy.", "https://example.org/a.html"]
+    kept = ["« Bonjour ! »", prose(1, 200), "", "Ende der Seite.", ""]
+    cleaned = quality.clean(documents([(1, "\n".join([*junk, *kept, "Ende der Seite."]))]))
+    assert_same_rows(cleaned, as_stored([(1, "\n".join(kept))]))
+
+
 def test_base_measures_of_odd_rows():
     half_repeated = " ".join(map(str, [*range(45), *range(15)]))
     texts = ["a b", "a a a", "a a a a", "x\n\nx\n x\nx\r\n \n \nx", "#*$%&|<>🙂", half_repeated, half_repeated + " 15"]
