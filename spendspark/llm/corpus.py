@@ -54,16 +54,18 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     return rows.mapInArrow(run, schema)
 
 
-def map_slices(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_slices(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """What ``work`` makes of each slice of the documents."""
-    return map_batches(docs, lambda batches: map(work, slices(batches)), schema)
+    return map_batches(docs, lambda batches: map(work, slices(batches, size=size)), schema)
 
 
-def slices(batches: Batches, column: str = "text") -> Batches:
-    """The same rows in batches with about ``SLICE_BYTES`` in ``column``. A longer value stays whole."""
+def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
+    """The same rows in batches with about ``size`` bytes in ``column``. A longer value stays whole."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)
 

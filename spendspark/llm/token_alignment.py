@@ -9,6 +9,7 @@ Texts are tokenised once and never shuffled. Only counts of id pairs move, summe
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ MAX_BROADCAST_PAIRS = 1 << 21
 # A task hands on its sums when it has this many.
 _PAIRS_PER_TASK = 1 << 20
 
+# Two tokenizers and their caches leave a task less room for the arrays that it makes of a slice of text.
+_SLICE_BYTES = 1 << 20
+
 _SIZES = "doc_id long, n_a long, n_b long, n_groups long"
 _SCORES = ("n_best", "count_sum")
 
@@ -55,7 +59,8 @@ def align(docs: DataFrame, path: str, a_vocabulary: str, b_vocabulary: str) -> "
     """
     spark = docs.sparkSession
     tokenizers = ByteTokenizer(spark, a_vocabulary), ByteTokenizer(spark, b_vocabulary)
-    aligned = map_slices(texts_of(docs), lambda some: _aligned(some, tokenizers), f"{_SIZES}, codes binary")
+    work = partial(_aligned, tokenizers=tokenizers)
+    aligned = map_slices(texts_of(docs), work, f"{_SIZES}, codes binary", _SLICE_BYTES)
     aligned.withColumn("row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     return Alignment(spark, path)
 
