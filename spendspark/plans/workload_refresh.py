@@ -57,7 +57,7 @@ class Origin(NamedTuple):
                 break
             present = rows.select("org_id").where(F.col("org_id").between(least, greatest)).distinct()
             absent = materialize(absent.join(present, "org_id", "left_anti"))
-        return own.exceptAll(absent)
+        return own.join(absent, "org_id", "left_anti")
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ class WorkloadSources:
         """For each raw table, the fresh rows of ``window`` or of all days, and where they come from."""
         in_window = window.holds_day("usage_date") if window else F.lit(True)
         is_recent = window.holds_instant("usage_start_time") if window else F.lit(False)
-        own = [view for view in self.own_views if view.name not in skip]
-        derived = [(view.rows.where(in_window), Origin(view.source, view.source.limit(0), [view])) for view in own]
+        own = [(view.rows.where(in_window), view) for view in self.own_views if view.name not in skip]
+        derived = [(rows, Origin(view.source, rows, [view])) for rows, view in own]
         of_gcp = [view for view in (JOB_VIEW, PROJECT_VIEW) if view.name not in skip]
         if self.gcp_export is not None and of_gcp:
             choice = self.label_key, self.job_keywords, self.project_pattern
@@ -97,13 +97,10 @@ class WorkloadSources:
         return derived
 
 
-def _scope(fresh: DataFrame, stored: DataFrame, origins: Sequence[Origin]) -> DataFrame:
-    """The views whose ``stored`` rows go: those with ``fresh`` rows, and those whose raw table gives none."""
-    keys = union_all([fresh.select(*VIEW_KEY, F.lit(True).alias("is_fresh")), stored.select(*VIEW_KEY)])
-    views = materialize(keys.groupBy(*VIEW_KEY).agg(F.bool_or("is_fresh").alias("is_fresh")))
-    quiet = views.where(F.isnull("is_fresh")).select(*VIEW_KEY)
-    emptied = side_by_side(fresh.sparkSession, *(partial(origin.covered, quiet) for origin in origins))
-    return materialize(union_all([views.where("is_fresh").select(*VIEW_KEY), *emptied]))
+def _covered_views(stored: DataFrame, origins: Sequence[Origin]) -> DataFrame:
+    """The views whose ``stored`` rows go even if no fresh ones come."""
+    views = materialize(stored.select(*VIEW_KEY).distinct())
+    return union_all(side_by_side(stored.sparkSession, *(partial(origin.covered, views) for origin in origins)))
 
 
 def store_workloads(
@@ -123,8 +120,12 @@ def store_workloads(
     derived, tallies = sources.derive(window, skip), []
     with scratch_scope(store.spark):
         if derived:
-            fresh = materialize(compact_items(union_all(rows for rows, _ in derived), items_per_day))
-            scope = _scope(fresh, store.workloads.read(window), [origin for _, origin in derived])
+            fresh, covered = side_by_side(
+                store.spark,
+                lambda: materialize(compact_items(union_all(rows for rows, _ in derived), items_per_day)),
+                lambda: materialize(_covered_views(store.workloads.read(window), [origin for _, origin in derived])),
+            )
+            scope = covered.union(fresh.select(*VIEW_KEY).distinct())
             if window:
                 store.workloads.replace_range(fresh, scope, window)
             else:

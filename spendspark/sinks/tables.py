@@ -234,7 +234,7 @@ class Summary(Table):
         """The rows, brought up to date from just those partitions that any job has rewritten since the last time."""
         own, source = self._edition(), self._source._edition()
         summarised = own.note.get("source_edition", 0)
-        if summarised:
+        if summarised or "adopted" not in source.note:
             holders = source.note.get("partitions", {})
             changed = {name for name, holder in holders.items() if edition_number(holder) > summarised}
             rows = self._source._read(source, changed)
