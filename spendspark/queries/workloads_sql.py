@@ -154,7 +154,8 @@ JOIN kinds USING (view_name) JOIN dates USING (org_id) JOIN of_view USING (org_i
 JOIN of_group USING (org_id, view_name, group_name) JOIN items USING (org_id, view_name, group_name)"""
 
 REFRESHED_ROWS = f"""
-SELECT * EXCLUDE (is_tail) FROM ({FRESH_ROWS}) WHERE usage_date BETWEEN DATE '2026-07-01' AND DATE '2026-08-17'
+SELECT * EXCLUDE (is_tail) REPLACE (cost::DECIMAL(28, 10) AS cost, gross::DECIMAL(28, 10) AS gross)
+FROM ({FRESH_ROWS}) WHERE usage_date BETWEEN DATE '2026-07-01' AND DATE '2026-08-17'
 UNION ALL
 SELECT org_id, view_name, usage_date, group_name, item, cost, coalesce(gross, cost)
 FROM workload_rows
