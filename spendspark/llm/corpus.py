@@ -50,6 +50,9 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     def run(batches: Batches) -> Batches:
         for columns in work(batches):
             yield pa.record_batch([typed(columns[field.name], field.type) for field in fields], schema=fields)
+        # A Python worker outlives its task, and would hold on to the most memory that any task has needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -92,14 +92,14 @@ class Exchange:
         """
 
         def run(batches: Batches) -> Iterator[Columns]:
-            rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"].to_pylist()))
+            rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
             for bucket, arrived in groupby(rows, itemgetter(0)):
                 content = bytearray()
                 for _, parcel in arrived:
                     if len(content) >= lot:
                         yield work(bucket, np.frombuffer(content, self.dtype))
                         content = bytearray()
-                    content += self._unpacked(parcel)
+                    content += self._unpacked(parcel.as_py())
                 yield work(bucket, np.frombuffer(content, self.dtype))
 
         tasks = min(n_buckets, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))

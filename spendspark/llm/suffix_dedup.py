@@ -34,6 +34,7 @@ from spendspark.llm.corpus import (
     cut_bytes,
     flat_bytes,
     map_batches,
+    map_slices,
     other_columns,
     texts_of,
 )
@@ -51,10 +52,11 @@ MAX_SPLITTERS = 1 << 17
 
 _SAMPLES_PER_BUCKET = 32
 _WINDOWS_PER_STEP = 1 << 17
-_SUFFIXES_PER_SHIPMENT = 1 << 15
+_SHIPMENT_BYTES = 12 << 20
 
 # A document is named by its id and a checksum, which tell apart different texts with one id or none.
 _SOURCE = ["source_id", "checksum"]
+_SPANS = "array<struct<first: long, end: long>>"
 _FINDINGS = "source_id long, checksum long, first long, end long, anchor int, fragment binary"
 
 
@@ -117,7 +119,7 @@ def _anchored_suffixes(docs: pa.RecordBatch, layout: _Layout) -> Iterator[np.nda
         doc = np.searchsorted(edges, first, side="right") - 1
         last = np.minimum(np.append(first[1:], len(chosen)) - 1, edges[doc + 1] - layout.window)
         whole = np.flatnonzero(first <= last)
-        for some in np.array_split(whole, len(whole) // _SUFFIXES_PER_SHIPMENT + 1):
+        for some in np.array_split(whole, len(whole) * layout.dtype.itemsize // _SHIPMENT_BYTES + 1):
             anchors = chosen[first[some]].astype(np.int64)
             reach = {"n_before": anchors - first[some], "n_after": last[some] + layout.window - anchors}
             named = {name: values[doc[some]] for name, values in sources.items()}
@@ -154,7 +156,7 @@ def _shipments(batches: Batches, layout: _Layout) -> Iterator[np.ndarray]:
     for batch in batches:
         for lot in (_anchored_suffixes if "text" in batch.column_names else _mirrored_suffixes)(batch, layout):
             lots.append(lot)
-            if sum(map(len, lots)) >= _SUFFIXES_PER_SHIPMENT:
+            if sum(lot.nbytes for lot in lots) >= _SHIPMENT_BYTES:
                 shipment, lots = np.concatenate(lots), []
                 yield shipment
     if lots:
@@ -298,20 +300,25 @@ def _bytes_of(text: Column, span: Column) -> Column:
     return text.substr(span["first"].cast("int") + 1, (span["end"] - span["first"]).cast("int"))
 
 
-def _remainder(whole_characters: bool, spans: str = "spans") -> Column:
-    """The bytes of ``text`` outside its ``spans``, if so wished without the characters that these cut."""
+def _outside(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
+    """The bytes of each text outside its spans, if so wished without the characters that these cut."""
 
-    def without(text: bytes, cuts: list[int]) -> bytes:
-        edges = [0, *cuts, len(text)]
+    def without(text: bytes, cuts: list[dict]) -> bytes:
+        edges = [0, *(span[edge] for span in cuts for edge in ("first", "end")), len(text)]
         parts = (text[first:end] for first, end in zip(edges[::2], edges[1::2], strict=True))
         return b"".join(part.decode(errors="ignore").encode() if whole_characters and cuts else part for part in parts)
 
+    return pa.array(map(without, texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()), pa.binary())
+
+
+def _remainder(whole_characters: bool) -> Column:
+    """``_outside`` of the columns ``text`` and ``spans``."""
+
     @F.arrow_udf("binary")
-    def remainder(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array(map(without, texts.to_pylist(), cuts.to_pylist()), pa.binary())
+    def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return _outside(texts, spans, whole_characters)
 
-    cuts = F.flatten(F.transform(spans, lambda span: F.array(span["first"], span["end"])))
-    return remainder(F.col("text").cast("binary"), cuts)
+    return remainder(F.col("text").cast("binary"), "spans")
 
 
 def _passages(min_bytes: int, min_words: int) -> Column:
@@ -375,13 +382,18 @@ def repeats_and_passages(
     """
     if passage_bytes > window:
         raise ValueError("passage_bytes must not exceed the window")
+
+    def cut(rows: pa.RecordBatch) -> Columns:
+        kept = _outside(rows["text"], rows["spans"], whole_characters=False)
+        text = _outside(rows["text"], rows["passages"], whole_characters=True).view(pa.string())
+        return {name: rows[name] for name in rows.column_names} | {"kept": kept, "text": text}
+
     short = _with_spans(texts_of(docs), passage_bytes, bucket_suffixes)
-    both = _marked(short, lambda: _runs_within_spans(short, window, bucket_suffixes), "long_spans")
-    return both.withColumn("passages", _passages(window, passage_words)).select(
-        "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.col("long_spans").alias("spans"),
-        _remainder(whole_characters=False, spans="long_spans").alias("kept"),
-        "passages",
-        _remainder(whole_characters=True, spans="passages").cast("string").alias("text"),
-    )
+    # The records of the longer window are larger, so fewer of them make a bucket of the same size.
+    fewer = -(-bucket_suffixes * passage_bytes // window)
+    both = _marked(short, lambda: _runs_within_spans(short, window, fewer), "long_spans")
+    both = both.withColumn("passages", _passages(window, passage_words))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary, passages {_SPANS}, text string"
+    rows = both.select("doc_id", n_bytes, F.col("long_spans").alias("spans"), "passages", "text")
+    return map_slices(rows, cut, schema)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -64,6 +65,7 @@ def test_multikey_quicksort_sorts(strings):
 @pytest.mark.parametrize(("window", "bucket_suffixes", "max_splitters"), [(17, 16, 10_000), (21, 40, 5)])
 def test_matches_are_found_across_many_bucket_boundaries(window, bucket_suffixes, max_splitters, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "MAX_SPLITTERS", max_splitters)
+    monkeypatch.setattr(suffix_dedup, "Exchange", partial(suffix_dedup.Exchange, fan_out=32))
     chance = random.Random(window)
     rows = [(doc_id, "".join(chance.choices("a\0", k=chance.randrange(120)))) for doc_id in range(250)]
     assert_agrees(rows, window, bucket_suffixes)
