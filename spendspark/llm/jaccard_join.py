@@ -5,7 +5,8 @@
 3. A region that is too large for one task gets pivots of its own. Its members go to their Voronoi
    cells, and those in a window along a border are copied across it. That repeats on the cells.
 4. A large region that pivots cannot part, such as a crowd of near copies, is cut into blocks that meet
-   in pairs. Blocks that the pivots have connected already do not need to.
+   in pairs. Blocks that are connected already do not need to. So where the pivots have connected little,
+   as among pages filled in from one template, the crowd first meets a few times in random groups.
 5. Each small region is joined inside a task by the same recursion, in ``voronoi``.
 
 Shingles are compared as 64-bit hashes. Nothing else is approximate, and nothing is capped or sampled.
@@ -31,6 +32,11 @@ from spendspark.operators.components import component_roots
 from spendspark.operators.grouping import top_per_group, union_all
 from spendspark.scratch import broadcast_if_small, join_side, materialize, result_of
 
+_LINKS = "set_id long, other_id long"
+
+# How often a loose crowd is dealt into random groups at first. Every further try doubles the total.
+_FIRST_DEALS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -183,6 +189,46 @@ def _joined(rows: list[dict], shingles: list[np.ndarray], percent: int, spanning
     return {"set_id": [one for one, _ in links], "other_id": [other for _, other in links]}
 
 
+def _drawn_together(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, list[DataFrame]]:
+    """The crowds with more members ``known`` to be connected, and the links that show it.
+
+    Tiles ship a whole crowd once for each block outside its largest component. A deal into random groups ships it
+    just once, and a few deals connect nearly all members if each links with even a small share of the others. So a
+    crowd is dealt while that costs under half of its tiles and, by the links found so far, can still connect it.
+    The tiles then find the rest.
+    """
+    deals, links = range(_FIRST_DEALS), []
+    by_pivots = crowds.select("set_id", F.col("known").alias("other_id")).dropna()
+    join = partial(_joined, percent=similarity.percent, spanning=True)
+    # ``gain`` is the share of a crowd's members that one deal connects.
+    crowds = crowds.withColumn("gain", F.lit(1.0))
+    while True:
+        kinds = crowds.groupBy("region", "gain", "known").agg(similarity.load().alias("load"))
+        whole, largest = F.sum("load"), F.zeroifnull(F.max(F.when(F.isnotnull("known"), F.col("load"))))
+        affordable = (whole - largest**2 / whole).alias("affordable")
+        regions = kinds.groupBy("region", "gain").agg(F.ceil(whole).alias("n_groups"), affordable)
+        regions = regions.where(f"affordable > {len(deals)} AND affordable * gain > 0.5").select("region", "n_groups")
+        if regions.isEmpty():
+            return crowds.drop("gain"), links
+        dealt = crowds.join(join_side(regions), "region").withColumn("deal", F.explode(F.lit(list(deals))))
+        group = F.concat_ws("#", "region", "deal", F.pmod(F.xxhash64("fingerprint", "deal"), "n_groups"))
+        grouped = dealt.withColumns({"group": group, "place": F.lit(0)})
+        links.append(materialize(_each_group(grouped, sets, join, _LINKS)))
+        crowds = _by_largest_component(crowds, union_all([by_pivots, *links]), deals.stop)
+        deals = range(deals.stop, 2 * deals.stop)
+
+
+def _by_largest_component(crowds: DataFrame, links: DataFrame, n_deals: int) -> DataFrame:
+    """The crowds with just the members of each one's largest component ``known``, and with its ``gain`` so far."""
+    roots = component_roots(links.toDF("node", "other"), []).withColumnRenamed("node", "set_id")
+    rooted = crowds.drop("gain").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    gain = ((1 - F.count("*") / F.sum("count")) / n_deals).alias("gain")
+    summary = rooted.groupBy("region", "root").count().groupBy("region").agg(F.max_by("root", "count"), gain)
+    marked = rooted.join(join_side(summary.toDF("region", "largest", "gain")), "region")
+    known = F.when(F.col("root") == F.col("largest"), F.col("root"))
+    return materialize(marked.withColumn("known", known).select(*crowds.columns))
+
+
 def _links(texts: DataFrame, profiles: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Pairs of ``set_id`` and ``other_id``: all links, or with ``spanning`` enough to connect the same sets."""
     named, unknown = texts.where(F.col("doc_id").isNotNull()), F.lit(None).cast("long")
@@ -197,11 +243,13 @@ def _links(texts: DataFrame, profiles: DataFrame, similarity: Similarity, spanni
         measured = measured if spanning else measured.withColumn("known", unknown)
         found.append(measured.select("set_id", F.col("known").alias("other_id")).dropna())
         members, crowds = _split(measured)
+        crowds, drawing = _drawn_together(crowds, sets, similarity) if spanning else (crowds, [])
+        found += drawing
         groups.append(_tiles(crowds.drop("cells"), similarity))
 
     leaves = union_all(groups).withColumn("place", F.lit(0))
     join = partial(_joined, percent=similarity.percent, spanning=spanning)
-    return union_all([*found, _each_group(leaves, sets, join, "set_id long, other_id long")])
+    return union_all([*found, _each_group(leaves, sets, join, _LINKS)])
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

@@ -66,19 +66,40 @@ def test_crowds_chains_and_odd_rows():
     assert_same_rows(jaccard_join.components(documents(rows), Similarity(region_docs=16)), by_brute_force(rows))
 
 
-def results_of(monkeypatch, name):
-    """A list that gets what the step ``name`` of the join returns."""
+def results_of(monkeypatch, name, note=lambda result: result):
+    """A list that gets the ``note`` of what the step ``name`` returns, taken while the join's tables still exist."""
+
+    def noting(*arguments):
+        results.append(note(result := step(*arguments)))
+        return result
+
     step, results = getattr(jaccard_join, name), []
-    monkeypatch.setattr(jaccard_join, name, lambda *arguments: results.append(step(*arguments)) or results[-1])
+    monkeypatch.setattr(jaccard_join, name, noting)
     return results
 
 
 def test_a_crowd_around_one_original_is_settled_by_its_pivots_alone(monkeypatch):
-    words, tiles = prose(1, 200).split(), results_of(monkeypatch, "_tiles")
+    words, tiles = prose(1, 200).split(), results_of(monkeypatch, "_tiles", lambda members: members.count())
     texts = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(3000)]
     groups = jaccard_join.components(documents(list(enumerate(texts)))).groupBy("component_id").count()
     assert_same_rows(groups, [(0, 3000)])
-    assert [members.count() for members in tiles] == [0]
+    assert tiles == [0]
+
+
+def test_pages_of_one_template_are_shipped_a_few_times_each_and_stragglers_are_still_found(monkeypatch):
+    def counted(members, *arguments):
+        shipped.append(members.count())
+        return ship(members, *arguments)
+
+    chance, ship, shipped = random.Random(1), jaccard_join._each_group, []
+    pages = [[f"w{n}" for n in range(9)] + [f"{slot}={chance.randrange(3)}" for slot in range(12)] for _ in range(1600)]
+    pages += [[*pages[number][:-3], f"a{number}", f"b{number}", f"c{number}"] for number in range(5)]
+    rows = list(enumerate(map(" ".join, pages)))
+    monkeypatch.setattr(jaccard_join, "_each_group", counted)
+    groups = jaccard_join.components(documents(rows), Similarity(shingle_words=1, region_docs=128))
+    assert_same_rows(groups, by_brute_force(rows, width=1))
+    # Tiles alone would ship every page to each of 26 blocks.
+    assert sum(shipped) < 14 * len(rows)
 
 
 @pytest.mark.parametrize(("universe", "percent", "levels"), [(40, 85, 0), (22, 92, 2)], ids=["blocks", "cells"])
