@@ -34,7 +34,6 @@ from spendspark.llm.corpus import (
     cut_bytes,
     flat_bytes,
     map_batches,
-    map_slices,
     other_columns,
     texts_of,
 )
@@ -300,25 +299,24 @@ def _bytes_of(text: Column, span: Column) -> Column:
     return text.substr(span["first"].cast("int") + 1, (span["end"] - span["first"]).cast("int"))
 
 
-def _outside(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
-    """The bytes of each text outside its spans, if so wished without the characters that these cut."""
+def _remainder(whole_characters: bool, spans: str = "spans") -> Column:
+    """The bytes of ``text`` outside its ``spans``, if so wished without the characters that these cut."""
 
-    def without(text: bytes, cuts: list[dict]) -> bytes:
-        edges = [0, *(span[edge] for span in cuts for edge in ("first", "end")), len(text)]
-        parts = (text[first:end] for first, end in zip(edges[::2], edges[1::2], strict=True))
-        return b"".join(part.decode(errors="ignore").encode() if whole_characters and cuts else part for part in parts)
+    def outside(text: Column) -> Column:
+        def boundary(at: Column, step: int) -> Column:
+            """The nearest offset in that direction at which no character goes on. One has up to four bytes."""
+            places = [at + step * distance for distance in range(4)]
+            goes_on = [text.substr(place.cast("int") + 1, F.lit(1)).between(b"\x80", b"\xbf") for place in places]
+            return F.coalesce(*(F.when(~inside, place) for inside, place in zip(goes_on, places, strict=True)), at)
 
-    return pa.array(map(without, texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()), pa.binary())
+        def gap(first: Column, end: Column) -> Column:
+            first, end = (boundary(first, 1), boundary(end, -1)) if whole_characters else (first, end)
+            return _bytes_of(text, record(first=first, end=end)).cast("string")
 
+        firsts, ends = F.array_prepend(f"{spans}.end", 0), F.array_append(f"{spans}.first", F.length(text))
+        return F.array_join(F.zip_with(firsts, ends, gap), "").cast("binary")
 
-def _remainder(whole_characters: bool) -> Column:
-    """``_outside`` of the columns ``text`` and ``spans``."""
-
-    @F.arrow_udf("binary")
-    def remainder(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return _outside(texts, spans, whole_characters)
-
-    return remainder(F.col("text").cast("binary"), "spans")
+    return let(F.col("text").cast("binary"), outside)
 
 
 def _passages(min_bytes: int, min_words: int) -> Column:
@@ -331,7 +329,7 @@ def _passages(min_bytes: int, min_words: int) -> Column:
 
         return F.filter("spans", is_passage)
 
-    # The generator keeps these nested lambdas out of a Python function's arguments, where Spark cannot plan them.
+    # Spark pushes no filter into a generator, so the words are counted once.
     return F.explode_outer(F.array(let(F.col("text").cast("binary"), among)))
 
 
@@ -382,18 +380,15 @@ def repeats_and_passages(
     """
     if passage_bytes > window:
         raise ValueError("passage_bytes must not exceed the window")
-
-    def cut(rows: pa.RecordBatch) -> Columns:
-        kept = _outside(rows["text"], rows["spans"], whole_characters=False)
-        text = _outside(rows["text"], rows["passages"], whole_characters=True).view(pa.string())
-        return {name: rows[name] for name in rows.column_names} | {"kept": kept, "text": text}
-
     short = _with_spans(texts_of(docs), passage_bytes, bucket_suffixes)
     # The records of the longer window are larger, so fewer of them make a bucket of the same size.
     fewer = -(-bucket_suffixes * passage_bytes // window)
     both = _marked(short, lambda: _runs_within_spans(short, window, fewer), "long_spans")
-    both = both.withColumn("passages", _passages(window, passage_words))
-    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary, passages {_SPANS}, text string"
-    rows = both.select("doc_id", n_bytes, F.col("long_spans").alias("spans"), "passages", "text")
-    return map_slices(rows, cut, schema)
+    return both.withColumn("passages", _passages(window, passage_words)).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.col("long_spans").alias("spans"),
+        _remainder(whole_characters=False, spans="long_spans").alias("kept"),
+        "passages",
+        _remainder(whole_characters=True, spans="passages").cast("string").alias("text"),
+    )
