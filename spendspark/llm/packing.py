@@ -1,11 +1,13 @@
 """Packing documents into training sequences by bounded-space best fit (Csirik and Johnson, 2001).
 
 Each task packs its own documents as they stream by, so nothing is shuffled and a task holds only its
-open sequences and the pieces that it is looking at.
+open sequences and the pieces that it is looking at. The sequences that tasks leave unfilled can then be
+packed again with each other, which needs only the lengths of their pieces.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,11 +15,15 @@ from pyspark.sql import functions as F
 
 from spendspark.llm.corpus import Batches, Columns, bounds_of, map_batches, slices, texts_of
 from spendspark.llm.tokenizing import TOKEN_ID, DocumentTokenizer
+from spendspark.scratch import join_side, materialize
 
 _PIECE = "doc_id long, piece int, start long, length long, offset long"
 _SEQUENCES = f"n_tokens long, ids binary, pieces array<struct<{_PIECE}>>"
 _TOKENS_PER_BATCH = 1 << 20
 
+_PLACE = ["sequence_id", "offset"]
+_MOVE = [*_PLACE, "new_id", "new_offset", "new_length"]
+
 
 class Piece(NamedTuple):
     """The ``number``-th part of a document, from 0: ``length`` ids that follow ``start`` others."""
@@ -137,8 +143,50 @@ def pack(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its ``ids`` as they stand at its ``offset`` in its sequence."""
+    """One row per piece, with its ``ids`` as they stand at its ``offset`` in its sequence of ``n_tokens``."""
     first, size = F.col("offset") * TOKEN_ID.itemsize + 1, F.col("length") * TOKEN_ID.itemsize
     ids = F.col("ids").substr(first.cast("int"), size.cast("int")).alias("ids")
-    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.select("doc_id", "piece", "start", "length", "sequence_id", "offset", ids)
+    pieces = sequences.select("sequence_id", "n_tokens", "ids", F.inline("pieces"))
+    return pieces.select("doc_id", "piece", "start", "length", "sequence_id", "offset", ids, "n_tokens")
+
+
+def _moves(places: list[dict], capacity: int, max_open: int) -> Iterator[tuple[int, ...]]:
+    """A ``_MOVE`` for each piece of some whole sequences, or none if best fit would not save one of these."""
+    ids = sorted({place["sequence_id"] for place in places})
+    pieces = (Piece(None, number, 0, place["length"], b"") for number, place in enumerate(places))
+    bins = list(best_fit(_longest_first(pieces, len(places)), capacity, max_open))
+    for new_id, content in zip(ids, bins if len(bins) < len(ids) else []):
+        offsets = bounds_of([piece.length for piece in content]).tolist()
+        for piece, offset in zip(content, offsets):
+            yield *itemgetter(*_PLACE)(places[piece.number]), new_id, offset, offsets[-1]
+
+
+def merge_leftovers(
+    pieces: DataFrame, capacity: int = 1024, max_open: int = 8192, pool_pieces: int = 65536
+) -> DataFrame:
+    """The rows of ``pieces_of``, with the unfilled sequences of all tasks packed again into fewer.
+
+    These are dealt whole into pools of about ``pool_pieces`` pieces. Best fit packs each pool, longest piece
+    first, and its result stands only if it saves a sequence, so there are never more than before. Just
+    ``sequence_id``, ``offset`` and ``n_tokens`` change, and ``length`` is read; all other columns pass through.
+    Ties go by a piece's earlier place, so the result does not depend on how the rows are partitioned.
+    """
+    if min(capacity, max_open, pool_pieces) < 1:
+        raise ValueError("capacity, max_open and pool_pieces must be positive")
+
+    def repack(batches: Batches) -> Iterator[Columns]:
+        for _, pool in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("pool")):
+            if moves := list(_moves(list(pool), capacity, max_open)):
+                yield dict(zip(_MOVE, zip(*moves), strict=True))
+
+    stored, is_full = materialize(pieces), F.col("n_tokens") >= capacity
+    unfilled = stored.where(~is_full)
+    n_pools = unfilled.count() // pool_pieces + 1
+    pooled = unfilled.select(F.pmod(F.xxhash64("sequence_id"), n_pools).alias("pool"), *_PLACE, "length")
+    pooled = pooled.repartition("pool").sortWithinPartitions("pool", *_PLACE)
+    moves = join_side(map_batches(pooled, repack, ", ".join(f"{name} long" for name in _MOVE)))
+    row = F.col("row")
+    for name, new in (("sequence_id", "new_id"), ("offset", "new_offset"), ("n_tokens", "new_length")):
+        row = row.withField(name, F.coalesce(new, f"row.{name}"))
+    moved = unfilled.select(*_PLACE, F.struct("*").alias("row")).join(moves, _PLACE, "left")
+    return stored.where(is_full).union(moved.select(row.alias("row")).select("row.*"))

@@ -56,16 +56,21 @@ def token_shard_contents(spark: SparkSession, folder: str) -> DataFrame:
     return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces_of(docs: DataFrame) -> DataFrame:
-    """The documents in training sequences: one row per piece, with its place, checksum and ``ids``."""
+def _pieces_with(docs: DataFrame, column: str) -> DataFrame:
     pieces = packing.pieces_of(packing.pack(docs, vocabulary_path("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", column)
+
+
+def packed_pieces_of(docs: DataFrame) -> DataFrame:
+    """The documents in training sequences, in one pass: a row per piece, with its place, checksum and ``ids``."""
+    return _pieces_with(docs, "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packed_pieces_of(read_table(spark, folder)).drop("ids")
+    """Where each piece of each document lies in the training sequences, once the tasks' leftovers are merged."""
+    pieces = _pieces_with(read_table(spark, folder), "n_tokens")
+    return packing.merge_leftovers(pieces, SEQUENCE_TOKENS).drop("n_tokens")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

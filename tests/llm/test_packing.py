@@ -61,8 +61,47 @@ def test_odd_rows_and_lengths_around_the_capacity():
     assert packing.pieces_of(sequences).collect() == pieces
 
 
+def placed(spark, bins):
+    """Rows of pieces for sequences that are given as lists of lengths, with columns whose names might clash."""
+    rows = [
+        (number, sum(lengths[:at]), length, sum(lengths), f"{number}/{at}", None)
+        for number, lengths in enumerate(bins)
+        for at, length in enumerate(lengths)
+    ]
+    schema = "sequence_id long, offset long, length long, n_tokens long, row string, pool int"
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.mark.parametrize("pool_pieces", [40, 65536])
+def test_leftovers_of_many_tasks_are_merged(pool_pieces):
+    rows = odd_rows() + [(1000 + number, " the" * (number % 40)) for number in range(60)]
+    sequences = packing.pack(documents(rows).repartition(12), vocabulary_path(VOCABULARY), 2, capacity=64)
+    before = packing.pieces_of(sequences)
+    after = packing.merge_leftovers(before, capacity=64, pool_pieces=pool_pieces).collect()
+    assert_same_rows([(*piece[:4], zlib.crc32(piece.ids)) for piece in after], expected_pieces(rows, 64))
+    lengths = sequence_lengths(after)
+    assert sorted(lengths) == sorted(n_tokens for _, n_tokens in {(row.sequence_id, row.n_tokens) for row in after})
+    assert max(lengths) == 64 and len(lengths) < sequences.count()
+
+
+def test_merging_fills_the_bins_that_a_scan_fills_and_leaves_full_ones(spark):
+    lengths = random.Random(0).choices(range(1, 100), k=300)
+    before = placed(spark, [[60, 40], *([length] for length in lengths)])
+    after = packing.merge_leftovers(before, capacity=100, max_open=7).collect()
+    assert sorted(sequence_lengths(after)) == sorted([100, *by_scanning(sorted(lengths, reverse=True), 100, 7)])
+    assert_same_rows([(row.row, row.length, row.pool) for row in after], before.select("row", "length", "pool"))
+    assert sorted((row.offset, row.row) for row in after if row.sequence_id == 0) == [(0, "0/0"), (60, "0/1")]
+
+
+def test_merging_never_makes_more_sequences(spark):
+    # Longest first, these pieces would need three sequences.
+    before = placed(spark, [[30, 20, 20], [30, 20, 20]])
+    assert_same_rows(packing.merge_leftovers(before, capacity=71), before)
+
+
 def test_an_empty_table():
-    assert packing.pack(documents([]), vocabulary_path(VOCABULARY), 2).collect() == []
+    sequences = packing.pack(documents([]), vocabulary_path(VOCABULARY), 2)
+    assert sequences.collect() == packing.merge_leftovers(packing.pieces_of(sequences)).collect() == []
 
 
 def test_the_query(spark, sample_folder):
