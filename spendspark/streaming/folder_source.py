@@ -11,6 +11,8 @@ share is passed on. So a file may come twice but is never missed, and the store'
 """
 
 import hashlib
+import time
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +28,16 @@ SHARES = 256
 _SHARES_PER_TASK = 32
 
 
-def stream_drop_folder(spark: SparkSession, root: str, shares: int = SHARES) -> DataFrame:
-    """``sources.folders.read_drop_folder`` as a stream. The folder must be one that ``task_files`` can open."""
+def stream_drop_folder(spark: SparkSession, root: str, shares: int = SHARES, wake_seconds: int = 0) -> DataFrame:
+    """``sources.folders.read_drop_folder`` as a stream. The folder must be one that ``task_files`` can open.
+
+    With ``wake_seconds`` an unchanged folder also makes an empty batch: when the stream starts, and whenever
+    the clock passes a multiple of them.
+    """
     root = task_files.reachable(filesystem.qualified(spark, root))
     register_source(spark, DropFolderSource)
-    return as_dropped_files(spark.readStream.format(DropFolderSource.name()).options(root=root, shares=shares).load())
+    reader = spark.readStream.format(DropFolderSource.name())
+    return as_dropped_files(reader.options(root=root, shares=shares, wake_seconds=wake_seconds).load())
 
 
 def _hashed(*values: object) -> int:
@@ -45,16 +52,19 @@ def _summary(files: Iterable[dict]) -> dict:
 
 
 class DropFolderReader(DataSourceStreamReader):
-    """An offset maps the number of each share to the summary of its files."""
+    """An offset maps the number of each share to the summary of its files, and ``woken`` to the last wake-up."""
 
-    def __init__(self, root: str, shares: int):
-        self._root, self._shares = root, shares
+    def __init__(self, root: str, shares: int, wake_seconds: int = 0):
+        self._root, self._shares, self._wake_seconds, self._run = root, shares, wake_seconds, uuid.uuid4().hex
 
     def initialOffset(self) -> dict:
         return {str(share): _summary([]) for share in range(self._shares)}
 
     def latestOffset(self) -> dict:
-        return {str(share): _summary(self._files(folders)) for share, folders in enumerate(self._folders())}
+        offset = {str(share): _summary(self._files(folders)) for share, folders in enumerate(self._folders())}
+        if self._wake_seconds:
+            offset["woken"] = {"run": self._run, "period": int(time.time() // self._wake_seconds)}
+        return offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         # Unchanged shares are listed too, so that a batch which is replayed after a stop takes in all that is there.
@@ -90,4 +100,4 @@ class DropFolderSource(DataSource):
         return LISTED_FILES
 
     def streamReader(self, schema: StructType) -> DropFolderReader:
-        return DropFolderReader(self.options["root"], int(self.options["shares"]))
+        return DropFolderReader(self.options["root"], int(self.options["shares"]), int(self.options["wake_seconds"]))

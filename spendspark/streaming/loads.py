@@ -1,12 +1,14 @@
 """Streams that keep the spend table current. For ``every``, see ``batches.start_stream``."""
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spendspark import filesystem
 from spendspark.functions.money import USD
 from spendspark.plans.archiving import archive_loaded_files
 from spendspark.plans.collection import collect_runs
@@ -17,7 +19,32 @@ from spendspark.sinks.tables import BatchId
 from spendspark.sources.csv_profiles import STANDARD_PROFILES, CsvProfile
 from spendspark.streaming.batches import start_stream
 from spendspark.streaming.folder_source import stream_drop_folder
-from spendspark.streaming.refreshing import refreshing_after
+from spendspark.streaming.polling import changed_files, ticks
+from spendspark.streaming.refreshing import figures_are_current, refreshing_after
+
+# In every time zone, midnight falls on a quarter of an hour.
+WAKE_SECONDS = 15 * 60
+
+
+class _Arrivals(NamedTuple):
+    """A stream, the name of its checkpoint, and how to get at the dropped files of one of its batches."""
+
+    name: str
+    stream: DataFrame
+    files_of: Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
+
+def _arrivals(store: Store, drop_folder: str | DataFrame, wake_seconds: int) -> _Arrivals:
+    spark = store.spark
+    if not isinstance(drop_folder, str):
+        return _Arrivals("dropped_files", drop_folder, nullcontext)
+    if filesystem.qualified(spark, drop_folder).startswith("file:"):
+        changes = stream_drop_folder(spark, drop_folder, wake_seconds=wake_seconds)
+        # Every use of such a batch would list the folder anew, and might find other files.
+        return _Arrivals("drop_folder_changes", changes, lambda batch: nullcontext(materialize(batch)))
+    name = "drop_folder_polls"
+    state_folder = f"{store.checkpoint(name)}/listing"
+    return _Arrivals(name, ticks(spark), lambda _: changed_files(spark, drop_folder, state_folder))
 
 
 def watch_dropped_files(
@@ -32,29 +59,32 @@ def watch_dropped_files(
 ) -> StreamingQuery:
     """Ingest CSV files as they are dropped; ``store.drop_log`` tells what became of each.
 
-    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files. A folder makes
-    a batch only when it has changed, and a correction may reuse its file's name. With ``archive``, its loaded files
-    move there, which keeps the listing short. With ``keep_history``, ``store.revisions`` has every version of
-    each figure.
+    ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files. A folder may
+    lie on any file system of the session. While it is unchanged it costs only its listing, and a correction may reuse
+    its file's name. With ``archive``, its loaded files move there, which keeps the listing short. With
+    ``keep_history``, ``store.revisions`` has every version of each figure.
 
     With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date that it
     gives. The first batch of a date refreshes everything. Later ones refresh only the organisations they touch,
-    also after a restart.
+    also after a restart. The figures of a folder in which nothing arrives still follow a new date, and spend or
+    budgets that another job has changed: at the start, and then at the first trigger of each quarter of an hour.
     """
     is_folder = isinstance(drop_folder, str)
     if archive and not is_folder:
         raise ValueError("only the files of a folder can be archived")
-    name = "drop_folder_changes" if is_folder else "dropped_files"
+    name, stream, files_of = _arrivals(store, drop_folder, WAKE_SECONDS if report_date else 0)
+    state_folder = f"{store.checkpoint(name)}/figures"
 
     def handle(batch: DataFrame, _: BatchId) -> None:
-        # Every use of a folder's batch would list the folder anew, and might find other files.
-        files, state_folder = materialize(batch) if is_folder else batch, f"{store.checkpoint(name)}/figures"
-        with refreshing_after(store, files, report_date(), state_folder) if report_date else nullcontext():
-            ingest_dropped_files(store, files, default_currency, profiles, keep_history=keep_history)
-        if archive:
-            archive_loaded_files(store, files, archive)
-
-    stream = stream_drop_folder(store.spark, drop_folder) if is_folder else drop_folder
+        as_of = report_date() if report_date else None
+        with files_of(batch) as files:
+            if is_folder and files.isEmpty() and (not as_of or figures_are_current(store, as_of, state_folder)):
+                return
+            with refreshing_after(store, files, as_of, state_folder) if as_of else nullcontext():
+                ingest_dropped_files(store, files, default_currency, profiles, keep_history=keep_history)
+            if archive:
+                archive_loaded_files(store, files, archive)
+
     return start_stream(stream, store, name, handle, every)
 
 

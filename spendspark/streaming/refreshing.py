@@ -13,6 +13,15 @@ from spendspark.sinks.store import Store
 from spendspark.sources.csv_exports import FILE_COLUMNS
 
 
+def _basis(store: Store, as_of: date) -> dict:
+    return {"as_of": as_of.isoformat(), "budgets": store.budgets.version, "spend": store.spend.version}
+
+
+def figures_are_current(store: Store, as_of: date, state_folder: str) -> bool:
+    """Whether the last ``refreshing_after`` ran to its end, for this date and the present spend and budgets."""
+    return current_edition(store.spark, state_folder).note == _basis(store, as_of)
+
+
 @contextmanager
 def refreshing_after(store: Store, files: DataFrame, as_of: date, state_folder: str) -> Iterator[None]:
     """Let the block load ``files``, and then ``refresh_figures`` for no more organisations than need it.
@@ -24,7 +33,7 @@ def refreshing_after(store: Store, files: DataFrame, as_of: date, state_folder:
     """
     spark, files = store.spark, files.select(*FILE_COLUMNS)
     state, loaded = current_edition(spark, state_folder), None
-    before = {"as_of": as_of.isoformat(), "budgets": store.budgets.version, "spend": store.spend.version}
+    before = _basis(store, as_of)
     while_loading = before | {"spend": None}
     if state.note in (before, while_loading):
         if state.note == while_loading:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendspark import InputTables
 from spendspark.plans.collection import collector_health
 from spendspark.schemas import BUDGET_KEY, SPEND_KEY
-from spendspark.streaming import billing, loads, refreshing
+from spendspark.streaming import billing, folder_source, loads, polling, refreshing
 from spendspark.streaming.folder_source import DropFolderReader
 from tests.building import arrow_table, aws_run, charge, day, labels, line_item, table
 from tests.comparison import assert_same_rows
@@ -174,6 +175,59 @@ def test_an_unchanged_folder_makes_no_batch_and_loaded_files_can_be_archived(sto
     assert list(mounted.contents()) == ["archive/1/aws/20961002T070640Z-a.csv"]
 
 
+def test_offsets_wake_an_idle_stream_once_per_start_and_period(mounted, monkeypatch):
+    def offset_at(reader: DropFolderReader, second: int) -> dict:
+        monkeypatch.setattr(folder_source, "time", SimpleNamespace(time=lambda: second))
+        return reader.latestOffset()
+
+    first, restarted = (DropFolderReader(f"file:{mounted.path}", shares=2, wake_seconds=900) for _ in range(2))
+    assert offset_at(first, 900) == offset_at(first, 1799) != offset_at(first, 1800)
+    assert offset_at(first, 1800) != offset_at(restarted, 1800)
+
+
+def test_polls_pass_on_new_files_and_repeat_those_of_a_stopped_batch(spark, place, tmp_path):
+    def poll():
+        return polling.changed_files(spark, place.path, str(tmp_path / "state"))
+
+    def drop(name: str, at: int) -> None:
+        place.filled({name: "x"})
+        os.utime(place.folder / name, (at, at))
+
+    def changes() -> list[str]:
+        with poll() as files:
+            return sorted(file.file_name for file in files.collect())
+
+    assert changes() == []
+    drop("1/aws/a", at=10)
+    drop("2/aws/b", at=5)
+    with pytest.raises(InterruptedError), poll():
+        raise InterruptedError
+    assert changes() == ["a", "b"]
+    assert changes() == []
+    drop("1/gcp/c", at=11)
+    assert changes() == ["c"]
+    drop("1/aws/d", at=3)
+    assert changes() == ["a", "c", "d"]
+
+
+def test_an_idle_folder_follows_the_date_and_the_budgets_on_any_file_system(store, place):
+    def start(as_of: str = "2026-12-30") -> StreamingQuery:
+        options = {"report_date": lambda: day(as_of), "archive": f"{place.path}/archive"}
+        return loads.watch_dropped_files(store, f"{place.path}/drop", **options)
+
+    place.filled({"drop/1/aws/a.csv": "date,cost\n2026-01-01,95"})
+    stop_and_resume(start, loads, "archive_loaded_files")
+    assert [name.split("/")[0] for name in place.contents()] == ["archive"]
+    with stopping_at(loads, "refreshing_after"):
+        start().awaitTermination()
+    start("2026-12-31").awaitTermination()
+    store.budgets.upsert(table("budgets", [(1, "aws", 2026, 100, "USD", 0.9)]), BUDGET_KEY)
+    start("2026-12-31").awaitTermination()
+    figures = store.figures.read().select("as_of", "ytd", "budget_alert")
+    assert_same_rows(figures, [(day("2026-12-30"), 95, None), (day("2026-12-31"), 95, True)])
+    assert_same_rows(store.outbox.read().select("org_id", "as_of"), [(1, day("2026-12-31"))])
+
+
 def test_after_a_restart_only_touched_organisations_are_refreshed(store, deliver, monkeypatch):
     def start(org_id: int, as_of: str = "2026-12-30") -> Callable[[], StreamingQuery]:
         files = deliver("csv_files", [(org_id, org_id, "aws", "a.csv", "2026-08-01", None, "date,cost\n2026-01-01,7")])
