@@ -8,6 +8,7 @@ than ``fan_out`` parcels at a time. With more buckets, a parcel serves a whole r
 gather such parcels and deal their records on.
 """
 
+import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,8 +16,9 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendspark.llm.corpus import Batches, Columns, map_batches
@@ -26,6 +28,8 @@ PARCELS = "bucket long, parcel binary"
 # A relay deals its records on when it has gathered this much.
 _RELAY_BYTES = 32 << 20
 
+_SLOTS_PER_TASK = 16
+
 Work = Callable[[int, np.ndarray], Columns]
 
 
@@ -45,8 +49,20 @@ class Exchange:
         """The columns ``PARCELS`` that send each record on the way to its bucket."""
         return self._hop(records, buckets, self._first_stride(n_buckets))
 
-    def map_buckets(self, parcels: DataFrame, n_buckets: int, work: Work, schema: str) -> DataFrame:
-        """What ``work`` makes of each bucket's number and records. These come in no particular order."""
+    def map_buckets(
+        self,
+        parcels: DataFrame,
+        n_buckets: int,
+        work: Work,
+        schema: str,
+        max_records: float = np.inf,
+        overflow: Work | None = None,
+    ) -> DataFrame:
+        """What ``work`` makes of each bucket's number and records. These come in no particular order.
+
+        A bucket that has more parcels after ``max_records`` is never held whole. It goes to ``overflow`` instead,
+        in lots of about that size.
+        """
 
         def pass_on(stride: int, _relay: int, arrived: np.ndarray) -> Columns:
             return self._hop(np.ascontiguousarray(arrived["record"]), arrived["bucket"], stride)
@@ -57,7 +73,7 @@ class Exchange:
             relayed = parcels.withColumn("bucket", F.col("bucket") + F.spark_partition_id() % stride)
             stride //= self.fan_out
             parcels = self._addressed()._deliver(relayed, n_buckets, partial(pass_on, stride), PARCELS, _RELAY_BYTES)
-        return self._deliver(parcels, n_buckets, work, schema)
+        return self._deliver(parcels, n_buckets, work, schema, max_records * self.dtype.itemsize, overflow)
 
     def _first_stride(self, n_buckets: int) -> int:
         """How many buckets one of the first parcels serves."""
@@ -85,8 +101,10 @@ class Exchange:
         parcels = [compressor.compress(group.tobytes("F" if self.by_column else "C")) for group in groups]
         return {"bucket": buckets[starts], "parcel": parcels}
 
-    def _deliver(self, parcels: DataFrame, n_buckets: int, work: Work, schema: str, lot: float = np.inf) -> DataFrame:
-        """Call ``work`` with each bucket's records, or with about ``lot`` bytes of them at a time.
+    def _deliver(
+        self, parcels: DataFrame, n_buckets: int, work: Work, schema: str, lot: float, overflow: Work | None = None
+    ) -> DataFrame:
+        """Call ``work`` with each bucket's records, about ``lot`` bytes at a time; ``overflow`` if they take several.
 
         Buckets are dealt to the tasks in turn. Hashing them would give some tasks several times their share.
         """
@@ -94,13 +112,14 @@ class Exchange:
         def run(batches: Batches) -> Iterator[Columns]:
             rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
             for bucket, arrived in groupby(rows, itemgetter(0)):
-                content = bytearray()
+                content, handle = bytearray(), work
                 for _, parcel in arrived:
                     if len(content) >= lot:
-                        yield work(bucket, np.frombuffer(content, self.dtype))
+                        handle = overflow or work
+                        yield handle(bucket, np.frombuffer(content, self.dtype))
                         content = bytearray()
                     content += self._unpacked(parcel.as_py())
-                yield work(bucket, np.frombuffer(content, self.dtype))
+                yield handle(bucket, np.frombuffer(content, self.dtype))
 
         tasks = min(n_buckets, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
@@ -113,6 +132,27 @@ class Exchange:
         return np.frombuffer(content, np.uint8).reshape(self.dtype.itemsize, -1).tobytes("F")
 
 
+def dealt_by_load(rows: DataFrame, key: str, narrow: DataFrame, load: Column) -> DataFrame:
+    """``rows`` partitioned by ``key`` into tasks of about one load, where a hash would let large groups pile up.
+
+    ``narrow`` has the same keys and is cheap to read; ``load`` is a positive aggregate of it. The keys are hashed into
+    a few slots per shuffle partition, and only the slots reach the driver. Each goes, heaviest first, to the task that
+    has least so far.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(key), _SLOTS_PER_TASK * partitions).alias("slot")
+    loads = dict(sorted(narrow.groupBy(slot).agg(load).collect()))
+    n_tasks = min(partitions, int(sum(loads.values()) / max(loads.values()))) if loads else 1
+    tasks, chosen = [(0, task) for task in range(n_tasks)], {}
+    for number in sorted(loads, key=loads.get, reverse=True):
+        so_far, chosen[number] = tasks[0]
+        heapq.heapreplace(tasks, (so_far + loads[number], chosen[number]))
+    owners = pa.table({"slot": pa.array(list(chosen), pa.int64()), "task": pa.array(list(chosen.values()), pa.int32())})
+    owned = rows.select(F.struct("*").alias("row"), slot).join(F.broadcast(spark.createDataFrame(owners)), "slot")
+    return owned.repartitionById(n_tasks, "task").select("row.*")
+
+
 def records_of(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """A structured array with these fields; the others are zero."""
     records = np.zeros(len(next(iter(fields.values()))), dtype)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendspark.llm.corpus import Batches, Columns, as_documents, map_batches, map_slices, other_columns, texts_of
+from spendspark.llm.exchange import dealt_by_load
 from spendspark.llm.neighbourhoods import pivot_regions
 from spendspark.llm.shingles import shingle_sets
 from spendspark.llm.voronoi import PIVOTS, USEFUL_SPLIT, SetSpace, cells_of, radius_of
@@ -110,7 +111,11 @@ def _stored_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -
 
 
 def _each_group(
-    members: DataFrame, sets: DataFrame, work: Callable[[list[dict], list[np.ndarray]], Columns], schema: str
+    members: DataFrame,
+    sets: DataFrame,
+    similarity: Similarity,
+    work: Callable[[list[dict], list[np.ndarray]], Columns],
+    schema: str,
 ) -> DataFrame:
     """What ``work`` makes of the rows and the sets of each ``group``, which come in the order of ``place``."""
 
@@ -119,7 +124,8 @@ def _each_group(
             rows = list({(row["place"], row["fingerprint"]): row for row in group}.values())
             yield work(rows, [np.frombuffer(row["shingles"], np.uint64) for row in rows])
 
-    loaded = sets.join(join_side(members), "fingerprint").repartition("group")
+    members = materialize(members)
+    loaded = dealt_by_load(sets.join(broadcast_if_small(members), "fingerprint"), "group", members, similarity.load())
     return map_batches(loaded.sortWithinPartitions("group", "place", "fingerprint"), run, schema)
 
 
@@ -148,7 +154,7 @@ def _measured(members: DataFrame, loads: DataFrame, sets: DataFrame, similarity:
     copies = pivots.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("place", F.lit(0))
     rows = union_all([copies, dealt.withColumns({"part": F.pmod(F.xxhash64("fingerprint"), parts), "place": F.lit(1)})])
     schema = f"{members.schema.toDDL()}, cells array<int>, known long"
-    return _each_group(rows.withColumn("group", F.concat_ws("#", "region", "part")), sets, measure, schema)
+    return _each_group(rows.withColumn("group", F.concat_ws("#", "region", "part")), sets, similarity, measure, schema)
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -213,7 +219,7 @@ def _drawn_together(crowds: DataFrame, sets: DataFrame, similarity: Similarity)
         dealt = crowds.join(join_side(regions), "region").withColumn("deal", F.explode(F.lit(list(deals))))
         group = F.concat_ws("#", "region", "deal", F.pmod(F.xxhash64("fingerprint", "deal"), "n_groups"))
         grouped = dealt.withColumns({"group": group, "place": F.lit(0)})
-        links.append(materialize(_each_group(grouped, sets, join, _LINKS)))
+        links.append(materialize(_each_group(grouped, sets, similarity, join, _LINKS)))
         crowds = _by_largest_component(crowds, union_all([by_pivots, *links]), deals.stop)
         deals = range(deals.stop, 2 * deals.stop)
 
@@ -249,7 +255,7 @@ def _links(texts: DataFrame, profiles: DataFrame, similarity: Similarity, spanni
 
     leaves = union_all(groups).withColumn("place", F.lit(0))
     join = partial(_joined, percent=similarity.percent, spanning=spanning)
-    return union_all([*found, _each_group(leaves, sets, join, _LINKS)])
+    return union_all([*found, _each_group(leaves, sets, similarity, join, _LINKS)])
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,9 @@ shingle that is not among the last ``needed - 1`` of either, where ``needed`` is
 document must have with any partner. Every shingle has a pivot, the least document that holds it, and a
 document joins the regions of the pivots of its leading shingles. One whose leading shingles are all its
 own joins none.
+
+No task holds all holders of a frequent shingle. The commonest shingles are broadcast, and a bucket that others
+overfill is passed on as plain rows, which Spark counts and joins under a salt.
 """
 
 from collections.abc import Iterator
@@ -20,12 +23,15 @@ from pyspark.sql import functions as F
 from spendspark.llm.corpus import Batches, Columns, bounds_of, map_batches, map_slices, slices
 from spendspark.llm.exchange import PARCELS, Exchange, records_of, run_starts, scrambled
 from spendspark.llm.shingles import shingle_sets
+from spendspark.operators.grouping import SALTS
+from spendspark.scratch import materialize
 
 # The most frequent shingles are broadcast, up to this many, so that no task has to gather their holders.
 MAX_COMMON_SHINGLES = 1 << 19
 
 _COMMON_IN_SLICE = 4
 _POSTINGS_PER_BUCKET = 1 << 20
+_OVERFULL_POSTINGS = 3 << 20
 
 _HOLDER = [("doc_id", "<i8"), ("needed", "<i4")]
 
@@ -33,6 +39,9 @@ _HOLDER = [("doc_id", "<i8"), ("needed", "<i4")]
 _POSTINGS = Exchange(np.dtype([*_HOLDER, ("shingle", "<u4"), ("is_common", "?")]))
 _SHARES = Exchange(np.dtype([*_HOLDER, ("rank", "<i8"), ("pivot", "<i8"), ("count", "<i4")]))
 
+# A row is either a parcel of shares, or a posting of an overfull bucket, with rank and pivot if its shingle is common.
+_ANSWERS = f"{PARCELS}, doc_id long, needed int, shingle long, rank long, pivot long"
+
 # Common shingles rank after all others.
 _COMMON_RANK = 1 << 48
 
@@ -98,6 +107,32 @@ def _shares(postings: np.ndarray, common: dict[str, np.ndarray]) -> np.ndarray:
     return _summed(records_of(_SHARES.dtype, **holders, rank=ranks[which], pivot=pivots[which], count=1))
 
 
+def _answers(columns: Columns) -> Columns:
+    """Rows of ``_ANSWERS`` that are null but for these columns."""
+    nulls = pa.nulls(len(next(iter(columns.values()))))
+    return {field.split()[0]: nulls for field in _ANSWERS.split(",")} | columns
+
+
+def _deferred(bucket: int, postings: np.ndarray, common: dict[str, np.ndarray]) -> Columns:
+    """Some of an overfull bucket's postings as rows."""
+    names = postings["shingle"].astype(np.int64)
+    listed = pa.array(names, mask=~postings["is_common"])
+    known = {name: pa.array(common[name]).take(listed) for name in ("rank", "pivot")}
+    return {"doc_id": postings["doc_id"], "needed": postings["needed"], "shingle": names | bucket << 32, **known}
+
+
+def _deferred_shares(postings: DataFrame) -> DataFrame:
+    """What ``_shares`` would make of the ``_deferred`` postings."""
+    key = ["doc_id", "needed", "rank", "pivot"]
+    salt = F.pmod(F.xxhash64("doc_id"), SALTS).alias("salt")
+    rare = postings.where(F.isnull("rank")).select("doc_id", "needed", "shingle", salt)
+    counted = rare.groupBy("shingle").agg(
+        F.count("*").alias("rank"), F.min("doc_id").alias("pivot"), F.collect_set("salt").alias("salt")
+    )
+    shared = rare.join(counted.where("rank > 1").withColumn("salt", F.explode("salt")), ["shingle", "salt"])
+    return shared.select(*key).union(postings.where(F.isnotnull("rank")).select(*key)).groupBy(*key).count()
+
+
 def _leading_pivots(_bucket: int, shares: np.ndarray) -> Columns:
     """The pivots of the shingles that have at least ``needed - 1`` others after them in their document."""
     shares = _summed(shares)
@@ -122,9 +157,22 @@ def pivot_regions(texts: DataFrame, width: int, percent: int, n_shingles: int) -
         listed = pa.array(common.value["shingle"])
         return (_postings(docs, width, percent, listed, n_buckets) for docs in slices(batches))
 
-    def answer(_bucket: int, postings: np.ndarray) -> Columns:
-        shares = _shares(postings, common.value)
+    def send(shares: np.ndarray) -> Columns:
         return _SHARES.parcels(shares, scrambled(shares["doc_id"]) % np.uint64(n_buckets), n_buckets)
 
-    shares = _POSTINGS.map_buckets(map_batches(texts, post, PARCELS), n_buckets, answer, PARCELS)
+    def send_rows(batches: Batches) -> Iterator[Columns]:
+        for rows in batches:
+            yield send(records_of(_SHARES.dtype, **{name: rows[name].to_numpy() for name in rows.schema.names}))
+
+    def answer(_bucket: int, postings: np.ndarray) -> Columns:
+        return _answers(send(_shares(postings, common.value)))
+
+    def defer(bucket: int, postings: np.ndarray) -> Columns:
+        return _answers(_deferred(bucket, postings, common.value))
+
+    posted = map_batches(texts, post, PARCELS)
+    answers = materialize(_POSTINGS.map_buckets(posted, n_buckets, answer, _ANSWERS, _OVERFULL_POSTINGS, defer))
+    shares, deferred = answers.select("bucket", "parcel").dropna(), answers.where(F.isnotnull("doc_id"))
+    if not deferred.isEmpty():
+        shares = shares.union(map_batches(_deferred_shares(deferred), send_rows, PARCELS))
     return _SHARES.map_buckets(shares, n_buckets, _leading_pivots, "doc_id long, pivot long, n_shared long")

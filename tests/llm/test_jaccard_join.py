@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spendspark.llm import jaccard_join, queries, queries_sql
+from spendspark.llm import jaccard_join, neighbourhoods, queries, queries_sql
+from spendspark.llm.corpus import texts_of
 from spendspark.llm.jaccard_join import Similarity
 from spendspark.llm.voronoi import SetSpace
 from tests.comparison import assert_same_rows
@@ -114,6 +115,26 @@ def test_all_links_survive_the_cutting_of_large_regions(monkeypatch, universe, p
     assert sum(not cells.isEmpty() for cells, _ in splits) >= levels
 
 
+@pytest.mark.parametrize("n_common", [0, 10])
+def test_overfull_buckets_give_the_same_regions(monkeypatch, n_common):
+    def regions():
+        return neighbourhoods.pivot_regions(texts, 5, 75, n_shingles=0).toArrow()
+
+    def counted(postings):
+        deferred.append(postings.count())
+        return join(postings)
+
+    rows = [(seed, edited(prose(seed % 3, 80), seed, seed % 5) + " " + prose(9, 30)) for seed in range(90)]
+    texts, join, deferred = texts_of(documents(rows)).repartition(6, "doc_id"), neighbourhoods._deferred_shares, []
+    monkeypatch.setattr(neighbourhoods, "_deferred_shares", counted)
+    monkeypatch.setattr(neighbourhoods, "MAX_COMMON_SHINGLES", n_common)
+    held_whole = regions()
+    assert not deferred
+    monkeypatch.setattr(neighbourhoods, "_OVERFULL_POSTINGS", 950)
+    assert_same_rows(regions(), held_whole)
+    assert 0 < deferred[0] < sum(len(shingles(text)) for _, text in rows)
+
+
 def test_the_stage_keeps_the_least_id_of_each_group():
     text = prose(1, 200)
     rows = [(3, text), (7, None), (8, ""), (None, text), (5, edited(text, 1, 1)), (6, text)]
