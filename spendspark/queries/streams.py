@@ -1,6 +1,6 @@
 """The streaming jobs, each run until it has taken in the whole input table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from spendspark.plans.budgeting import refresh_figures
 from spendspark.plans.collection import collector_health
 from spendspark.queries.common import AS_OF, trial_store
 from spendspark.schemas import WORKLOAD_KEY
+from spendspark.scratch import scratch_path
 from spendspark.sources.csv_profiles import load_default_profiles
 from spendspark.sources.tables import InputTables
 from spendspark.streaming import billing, loads
@@ -55,6 +56,22 @@ def stream_report_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF)
     return store.figures.read().drop("as_of")
 
 
+def stream_idle_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The figures that a watched folder keeps while no file arrives: at the end of last month, and now.
+
+    A projection moves with the date alone, so figures that waited for the next file would go on showing a month
+    that is over, and alerts that no longer hold.
+    """
+
+    def watch_on(day: date) -> None:
+        loads.watch_dropped_files(store, drop_folder, report_date=lambda: day).awaitTermination()
+
+    store, drop_folder = trial_store(InputTables(spark, folder), "spend", "budgets"), scratch_path(spark)
+    watch_on(as_of - timedelta(days=as_of.day))
+    watch_on(as_of)
+    return store.figures.read()
+
+
 def stream_collector_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each collector's health after the stream of saved runs.
 

@@ -1,9 +1,15 @@
-"""What the streams over raw billing rows hold in the end, in DuckDB's SQL."""
+"""What the streams hold in the end, in DuckDB's SQL."""
 
 from spendspark.queries.aws_sql import CONSUMPTION
+from spendspark.queries.budgets_sql import SNAPSHOT_FIGURES
 from spendspark.queries.gcp_sql import GCP_DAILY_SPEND
 from spendspark.queries.workloads_sql import WORKLOAD_BY_JOB, compacted
 
+STREAM_IDLE_REFRESH = f"""
+SELECT org_id, provider, as_of, monthly_spend, ytd, burn_rate_31_dec AS projected_year_total, budget_utilization,
+    budget_alert
+FROM ({SNAPSHOT_FIGURES}) WHERE as_of >= DATE '2026-07-31'"""
+
 STREAM_GCP_DAILY_SPEND = GCP_DAILY_SPEND
 
 STREAM_WORKLOAD_ROWS = compacted(WORKLOAD_BY_JOB)
