@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendspark.llm.corpus import Batches, Columns, map_batches
@@ -68,6 +68,25 @@ class Whitening:
         """The whitened form of the rows of an integer matrix."""
         return self.mean.centred(vectors) @ (self.axes / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the transform to the new folder ``path``, so that later jobs can whiten into the very same space."""
+        fields = {
+            "n": [self.mean.n],
+            "sums": pa.array([list(map(Decimal, self.mean.sums))], pa.list_(pa.decimal128(38, 0))),
+            "axes": pa.array([self.axes.ravel()], pa.list_(pa.float64())),
+            "variances": pa.array([self.variances], pa.list_(pa.float64())),
+            "total_variance": [self.total_variance],
+        }
+        spark.createDataFrame(pa.table(fields)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The transform that ``save`` wrote, to the last bit."""
+        saved = spark.read.parquet(path).toArrow()
+        mean = Mean(saved["n"][0].as_py(), tuple(map(int, saved["sums"][0].as_py())))
+        axes, variances = (saved[name][0].values.to_numpy() for name in ("axes", "variances"))
+        return cls(mean, axes.reshape(len(mean.sums), len(variances)), variances, saved["total_variance"][0].as_py())
+
 
 class Whitened(NamedTuple):
     """What ``whiten`` returns. ``identity_error`` is the largest entry of the rows' covariance less the identity."""
@@ -148,7 +167,8 @@ def whiten(
     Every row comes back with its ``vec_id``, the ``copies`` of its vector, its ``deviation`` as
     ``Mean.deviations`` defines it, and its ``whitened`` components; so does a repeated row or one without an
     id. A row whose vector is or holds null is dropped. Without ``count_copies`` each distinct vector weighs
-    as one, so that a much-copied one cannot bend the axes.
+    as one, so that a much-copied one cannot bend the axes. A vector with more dimensions than a given ``model``
+    was fitted on is an error.
 
     The strongest ``n_components`` are kept, by default all. A direction in which the vectors do not vary
     cannot be whitened and is no component; with one distinct vector or none there are none. An axis points
@@ -167,6 +187,8 @@ def whiten(
         grouped = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
         distinct = materialize(grouped)
         n, width = (value or 0 for value in distinct.agg(F.sum(weight), F.max(F.size("vector"))).first())
+        if model and width > len(model.axes):
+            raise ValueError(f"the model is for {len(model.axes)} dimensions, but a vector has {width}")
         model = model or _fit(distinct.select(weight, "vector"), n, width, n_components)
         _whitened(distinct, model).write.parquet(f"{path}/distinct")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendspark.llm import queries
-from spendspark.llm.whitening import Mean, whiten
+from spendspark.llm.whitening import Mean, Whitening, whiten
 from tests.building import arrow_table
 from tests.comparison import assert_same_rows
 from tests.llm.texts import embeddings
@@ -69,6 +69,20 @@ def test_a_fitted_model_whitens_other_vectors_and_their_error_is_measured():
     assert error == pytest.approx(np.abs(np.cov(expected.T, bias=True) - np.eye(3)).max())
 
 
+@pytest.mark.parametrize("points", [correlated(4, 40, offset=2**62).tolist(), [[3, 4]], []])
+def test_a_saved_model_comes_back_to_the_last_bit(spark, tmp_path, points):
+    model = whiten(embeddings(list(enumerate(points))), 4).model
+    model.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark, str(tmp_path / "model"))
+    assert (loaded.mean, loaded.total_variance) == (model.mean, model.total_variance)
+    assert np.array_equal(loaded.axes, model.axes) and np.array_equal(loaded.variances, model.variances)
+
+
+def test_a_model_of_fewer_dimensions_is_refused():
+    with pytest.raises(ValueError, match="for 2 dimensions"):
+        whiten(embeddings([(1, [1, 2, 3])]), model=Whitening(Mean(1, (0, 0)), np.eye(2), np.ones(2), 2.0))
+
+
 def test_odd_rows_on_one_line_have_one_component():
     rows = [(1, [2, 2, 0]), (1, [2, 2]), (None, []), (2, [0, 0, 0]), (3, None), (4, [1, None, 1])]
     found, model, error = whiten(embeddings(rows))
