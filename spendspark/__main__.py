@@ -31,7 +31,7 @@ def _window(options: argparse.Namespace) -> DayRange:
 def _run(store: Store, options: argparse.Namespace) -> DataFrame:
     now = datetime.now(timezone.utc)
     if options.job == "ingest":
-        choices = {"org_id": options.org_id, "keep_history": options.keep_history}
+        choices = {name: getattr(options, name) for name in ("org_id", "keep_history", "quiet_seconds")}
         if options.archive:
             return work_off_drop_folder(store, options.drop_folder, options.archive, now, options.currency, **choices)
         return ingest_dropped_files(store, options.drop_folder, options.currency, **choices)
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--currency", default=USD, help="currency of rows that name none")
     ingest.add_argument("--keep-history", action="store_true", help="also keep every version of each figure")
     ingest.add_argument("--archive", help="folder to move the loaded files to; by default they stay")
+    ingest.add_argument("--quiet-seconds", type=float, default=0, help="leave files younger than this for a later run")
 
     migrate = jobs.add_parser("import", help="move a file-based store into the tables")
     migrate.add_argument("source")

@@ -3,10 +3,14 @@
 Every reader takes ``org_id``. With it, the folder is that organisation's; without it, the folder has
 one subfolder per organisation, named by its id. Spark's own file sources pass over empty files and
 names that start with a dot or an underscore. Here every file counts.
+
+Nothing locks a file between its listing and its reading, and half a CSV file is mostly a valid one. So an upload
+can be given ``quiet_seconds`` to finish, and loaders ask ``changed_since_listed`` before they trust what they read.
 """
 
 import math
 import re
+import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -23,6 +27,8 @@ LISTED_FILES = "org_id bigint, path string, modified bigint, length bigint"
 # How far below its organisation's folder a dropped file lies: ``<provider>/<name>``.
 DROP_DEPTH = 2
 
+CHANGED_WHILE_READ = "changed_while_read"
+
 Listing = Callable[[str], Iterator[Entry]]
 
 
@@ -32,16 +38,52 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], org_id: int) -> Da
     return as_dropped_files(spark.createDataFrame(sorted(entries), LISTED_FILES))
 
 
-def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
-    """The files that are now at ``<provider>/<name>``, like ``schemas.CSV_FILES``. A missing folder has none."""
-    return as_dropped_files(_listed(spark, root, org_id, DROP_DEPTH))
+def read_drop_folder(spark: SparkSession, root: str, org_id: int | None = None, quiet_seconds: float = 0) -> DataFrame:
+    """The files that are now at ``<provider>/<name>``, like ``schemas.CSV_FILES``. A missing folder has none.
+
+    Those that were written to within the last ``quiet_seconds`` are left out.
+    """
+    is_settled = F.col("modified") <= settled_until(quiet_seconds)
+    return as_dropped_files(_listed(spark, root, org_id, DROP_DEPTH).where(is_settled))
+
+
+def settled_until(quiet_seconds: float) -> float:
+    """The latest ``modified`` of a file that has been left alone for so long. With 0, even a future one will do."""
+    if quiet_seconds < 0:
+        raise ValueError("quiet_seconds must not be negative")
+    return 1000 * (time.time() - quiet_seconds) if quiet_seconds else math.inf
+
+
+def is_as_listed(access: Files, file: dict) -> bool:
+    """Whether a listed file is still there, with the same time and length."""
+    found = access.entry(file["path"])
+    return found is not None and (found.modified, found.length) == (file["modified"], file["length"])
+
+
+def changed_since_listed(files: DataFrame, *key: str) -> DataFrame:
+    """The columns ``key``, and a ``reason`` to reject it, of each file that is no longer as it was listed.
+
+    Ask once all that was read of the files is stored. Tasks read a long file's ranges at different times, so
+    theirs may be parts of different versions. Rows that bring their own content never change.
+    """
+
+    def visit(access: Files, file: dict) -> list[dict]:
+        return [] if is_as_listed(access, file) else [file]
+
+    changed = files.select(*key).limit(0)
+    if "modified" in files.columns:
+        listed = files.select(*key, "path", "modified", "length")
+        # The way to a remote file also leads to the mounted ones.
+        if remotest := listed.agg(F.min_by("path", F.col("path").startswith("file:"))).first()[0]:
+            changed = visit_paths(listed, remotest, visit, changed.schema.toDDL())
+    return changed.withColumn("reason", F.lit(CHANGED_WHILE_READ))
 
 
 def read_file_store(spark: SparkSession, root: str, org_id: int | None = None) -> DataFrame:
     """All files of a file-based store, like ``schemas.STORE_FILES``."""
     own_folder = re.escape(filesystem.qualified(spark, root)) + ("/[^/]+" if org_id is None else "")
     file_path = F.regexp_replace("path", rf"\A{own_folder}/", "").alias("file_path")
-    return _listed(spark, root, org_id, math.inf).select("org_id", file_path, "path", "length")
+    return _listed(spark, root, org_id, math.inf).select("org_id", file_path, "path", "modified", "length")
 
 
 def as_dropped_files(entries: DataFrame) -> DataFrame:

@@ -21,23 +21,33 @@ from pyspark.sql.types import StructType
 
 from spendspark import filesystem, task_files
 from spendspark.shipping import register_source
-from spendspark.sources.folders import DROP_DEPTH, LISTED_FILES, as_dropped_files, files_below, owned_folders
+from spendspark.sources.folders import (
+    DROP_DEPTH,
+    LISTED_FILES,
+    as_dropped_files,
+    files_below,
+    owned_folders,
+    settled_until,
+)
 
 SHARES = 256
 
 _SHARES_PER_TASK = 32
 
 
-def stream_drop_folder(spark: SparkSession, root: str, shares: int = SHARES, wake_seconds: int = 0) -> DataFrame:
+def stream_drop_folder(
+    spark: SparkSession, root: str, shares: int = SHARES, wake_seconds: int = 0, quiet_seconds: float = 0
+) -> DataFrame:
     """``sources.folders.read_drop_folder`` as a stream. The folder must be one that ``task_files`` can open.
 
     With ``wake_seconds`` an unchanged folder also makes an empty batch: when the stream starts, and whenever
-    the clock passes a multiple of them.
+    the clock passes a multiple of them. A file enters the offsets only once it has been left alone for
+    ``quiet_seconds``, so that alone starts its batch.
     """
     root = task_files.reachable(filesystem.qualified(spark, root))
     register_source(spark, DropFolderSource)
-    reader = spark.readStream.format(DropFolderSource.name())
-    return as_dropped_files(reader.options(root=root, shares=shares, wake_seconds=wake_seconds).load())
+    reader = spark.readStream.format(DropFolderSource.name()).options(root=root, shares=shares)
+    return as_dropped_files(reader.options(wake_seconds=wake_seconds, quiet_seconds=quiet_seconds).load())
 
 
 def _hashed(*values: object) -> int:
@@ -54,27 +64,30 @@ def _summary(files: Iterable[dict]) -> dict:
 class DropFolderReader(DataSourceStreamReader):
     """An offset maps the number of each share to the summary of its files, and ``woken`` to the last wake-up."""
 
-    def __init__(self, root: str, shares: int, wake_seconds: int = 0):
+    def __init__(self, root: str, shares: int, wake_seconds: int = 0, quiet_seconds: float = 0):
         self._root, self._shares, self._wake_seconds, self._run = root, shares, wake_seconds, uuid.uuid4().hex
+        self._quiet_seconds = quiet_seconds
 
     def initialOffset(self) -> dict:
         return {str(share): _summary([]) for share in range(self._shares)}
 
     def latestOffset(self) -> dict:
-        offset = {str(share): _summary(self._files(folders)) for share, folders in enumerate(self._folders())}
+        until = settled_until(self._quiet_seconds)
+        offset = {str(share): _summary(self._files(folders, until)) for share, folders in enumerate(self._folders())}
         if self._wake_seconds:
             offset["woken"] = {"run": self._run, "period": int(time.time() // self._wake_seconds)}
         return offset
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         # Unchanged shares are listed too, so that a batch which is replayed after a stop takes in all that is there.
-        known = [(share, start.get(str(share), _summary([]))) for share in range(self._shares)]
+        until = settled_until(self._quiet_seconds)
+        known = [(share, start.get(str(share), _summary([])), until) for share in range(self._shares)]
         return [InputPartition(known[at : at + _SHARES_PER_TASK]) for at in range(0, len(known), _SHARES_PER_TASK)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         folders = self._folders()
-        for share, known in partition.value:
-            files = list(self._files(folders[share]))
+        for share, known, until in partition.value:
+            files = list(self._files(folders[share], until))
             if _summary(file for file in files if file["modified"] <= known["newest"]) == known:
                 files = [file for file in files if file["modified"] > known["newest"]]
             yield from ((file["org_id"], file["path"], file["modified"], file["length"]) for file in files)
@@ -85,8 +98,9 @@ class DropFolderReader(DataSourceStreamReader):
             shares[_hashed(folder["org_id"]) % self._shares].append(folder)
         return shares
 
-    def _files(self, folders: list[dict]) -> Iterator[dict]:
-        return (file for folder in folders for file in files_below(task_files.listing, folder, DROP_DEPTH))
+    def _files(self, folders: list[dict], until: float) -> Iterator[dict]:
+        files = (file for folder in folders for file in files_below(task_files.listing, folder, DROP_DEPTH))
+        return (file for file in files if file["modified"] <= until)
 
 
 class DropFolderSource(DataSource):
@@ -100,4 +114,5 @@ class DropFolderSource(DataSource):
         return LISTED_FILES
 
     def streamReader(self, schema: StructType) -> DropFolderReader:
-        return DropFolderReader(self.options["root"], int(self.options["shares"]), int(self.options["wake_seconds"]))
+        seconds = int(self.options["wake_seconds"]), float(self.options["quiet_seconds"])
+        return DropFolderReader(self.options["root"], int(self.options["shares"]), *seconds)

@@ -34,17 +34,17 @@ class _Arrivals(NamedTuple):
     files_of: Callable[[DataFrame], AbstractContextManager[DataFrame]]
 
 
-def _arrivals(store: Store, drop_folder: str | DataFrame, wake_seconds: int) -> _Arrivals:
+def _arrivals(store: Store, drop_folder: str | DataFrame, wake_seconds: int, quiet_seconds: float) -> _Arrivals:
     spark = store.spark
     if not isinstance(drop_folder, str):
         return _Arrivals("dropped_files", drop_folder, nullcontext)
     if filesystem.qualified(spark, drop_folder).startswith("file:"):
-        changes = stream_drop_folder(spark, drop_folder, wake_seconds=wake_seconds)
+        changes = stream_drop_folder(spark, drop_folder, wake_seconds=wake_seconds, quiet_seconds=quiet_seconds)
         # Every use of such a batch would list the folder anew, and might find other files.
         return _Arrivals("drop_folder_changes", changes, lambda batch: nullcontext(materialize(batch)))
     name = "drop_folder_polls"
-    state_folder = f"{store.checkpoint(name)}/listing"
-    return _Arrivals(name, ticks(spark), lambda _: changed_files(spark, drop_folder, state_folder))
+    folders = drop_folder, f"{store.checkpoint(name)}/listing"
+    return _Arrivals(name, ticks(spark), lambda _: changed_files(spark, *folders, quiet_seconds=quiet_seconds))
 
 
 def watch_dropped_files(
@@ -56,13 +56,15 @@ def watch_dropped_files(
     every: str | None = None,
     keep_history: bool = False,
     archive: str | None = None,
+    quiet_seconds: float = 0,
 ) -> StreamingQuery:
     """Ingest CSV files as they are dropped; ``store.drop_log`` tells what became of each.
 
     ``drop_folder`` is a path with ``<org_id>/<provider>/*.csv`` under it, or any stream of files. A folder may
     lie on any file system of the session. While it is unchanged it costs only its listing, and a correction may reuse
     its file's name. With ``archive``, its loaded files move there, which keeps the listing short. With
-    ``keep_history``, ``store.revisions`` has every version of each figure.
+    ``keep_history``, ``store.revisions`` has every version of each figure. With ``quiet_seconds``, a folder's file
+    waits until it has been left alone for so long, so that an upload which stalls is not taken for a whole file.
 
     With ``report_date``, such as ``date.today``, each batch ends with ``refresh_figures`` as of the date that it
     gives. The first batch of a date refreshes everything. Later ones refresh only the organisations they touch,
@@ -72,7 +74,7 @@ def watch_dropped_files(
     is_folder = isinstance(drop_folder, str)
     if archive and not is_folder:
         raise ValueError("only the files of a folder can be archived")
-    name, stream, files_of = _arrivals(store, drop_folder, WAKE_SECONDS if report_date else 0)
+    name, stream, files_of = _arrivals(store, drop_folder, WAKE_SECONDS if report_date else 0, quiet_seconds)
     state_folder = f"{store.checkpoint(name)}/figures"
 
     def handle(batch: DataFrame, _: BatchId) -> None:

@@ -27,13 +27,16 @@ def ticks(spark: SparkSession) -> DataFrame:
 
 
 @contextmanager
-def changed_files(spark: SparkSession, root: str, state_folder: str, shares: int = SHARES) -> Iterator[DataFrame]:
+def changed_files(
+    spark: SparkSession, root: str, state_folder: str, shares: int = SHARES, quiet_seconds: float = 0
+) -> Iterator[DataFrame]:
     """The files of ``read_drop_folder`` that have appeared or changed since a block last ran to its end.
 
     Where a file was replaced, taken away or moved in with an old time, its whole share comes again. The driver
     holds, and broadcasts, one row per share.
     """
-    state, files = current_edition(spark, state_folder), materialize(read_drop_folder(spark, root))
+    state = current_edition(spark, state_folder)
+    files = materialize(read_drop_folder(spark, root, quiet_seconds=quiet_seconds))
     before, fields = state.note.get("shares", []), arrow_schema(_SUMMARY)
     known = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(before, fields)))
     listed = files.withColumn("share", F.pmod(F.xxhash64("org_id"), shares)).join(known, "share", "left")
