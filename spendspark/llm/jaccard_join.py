@@ -265,11 +265,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     ``set_id``. Among many near copies the links are as many as their pairs, so use ``components`` where
     the groups are all that matters. It also says how odd rows are treated.
     """
-    texts = texts_of(docs)
-    profiles = _profiles(texts, similarity)
-    ends = ("set_id", "other_id")
-    links = _links(texts, profiles, similarity, spanning=False).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
-    return links.where("set_id < other_id").distinct(), profiles.drop("fingerprint")
+    texts, ends = texts_of(docs), ("set_id", "other_id")
+    profiles = result_of(docs.sparkSession, lambda: _profiles(texts, similarity))
+
+    def distinct_links() -> DataFrame:
+        links = _links(texts, profiles, similarity, spanning=False).select(F.least(*ends), F.greatest(*ends))
+        return links.toDF(*ends).where("set_id < other_id").distinct()
+
+    return result_of(docs.sparkSession, distinct_links), profiles.drop("fingerprint")
 
 
 def components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

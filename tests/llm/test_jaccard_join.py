@@ -105,14 +105,28 @@ def test_pages_of_one_template_are_shipped_a_few_times_each_and_stragglers_are_s
 
 @pytest.mark.parametrize(("universe", "percent", "levels"), [(40, 85, 0), (22, 92, 2)], ids=["blocks", "cells"])
 def test_all_links_survive_the_cutting_of_large_regions(monkeypatch, universe, percent, levels):
-    sets, splits = clustered_sets(5, 400, 8, universe), results_of(monkeypatch, "_split")
+    def watched(measured):
+        cells, crowds = split(measured)
+        parted.append(not cells.isEmpty())
+        return cells, crowds
+
+    sets, split, parted = clustered_sets(5, 400, 8, universe), jaccard_join._split, []
+    monkeypatch.setattr(jaccard_join, "_split", watched)
     rows = [(doc_id, " ".join(map(str, members))) for doc_id, members in enumerate(sets)]
     links, membership = jaccard_join.similar_pairs(documents(rows), Similarity(1, percent, region_docs=24))
     first = [sets.index(members) for members in sets]
     assert_same_rows(membership, [(doc_id, len(members), first[doc_id]) for doc_id, members in enumerate(sets)])
     pairs = combinations(sorted(set(first)), 2)
     assert_same_rows(links, [(a, b) for a, b in pairs if is_close(sets[a], sets[b], percent)])
-    assert sum(not cells.isEmpty() for cells, _ in splits) >= levels
+    assert sum(parted) >= levels
+
+
+def test_similar_pairs_leave_only_their_two_results(scratch_tables):
+    docs = documents([(1, "a b c d"), (2, "a b c"), (3, "c b a"), (4, None)])
+    links, membership = jaccard_join.similar_pairs(docs, Similarity(shingle_words=1))
+    assert scratch_tables() == 2
+    assert_same_rows(links, [(1, 2)])
+    assert_same_rows(membership, [(1, 4, 1), (2, 3, 2), (3, 3, 2), (4, 0, 4)])
 
 
 @pytest.mark.parametrize("n_common", [0, 10])
