@@ -88,15 +88,27 @@ def amortized_weekly_spend(spend: DataFrame, providers: DataFrame, as_of: date,
 
 
 def _weeks(pieces: DataFrame, as_of: date, snapshots: bool, amount_type: str) -> DataFrame:
-    """Sum amounts that each lie in one month and one week into weeks, for each date."""
-    weeks = (
-        for_each_date(pieces, as_of, snapshots)
-        .where(F.col("month_start") <= F.col("as_of"))
-        .groupBy(*SNAPSHOT_KEY, "week_end")
-        .agg(F.sum("amount").cast(amount_type).alias("amount"))
+    """Sum amounts that each lie in one month and one week into weeks, for each date.
+
+    Each week is summed once, however many dates show it. A month-end within it sees just its earlier month's part.
+    """
+    last_month, by_week = month_of("week_end"), Window.partitionBy(*SERIES_KEY).orderBy("week_end")
+    weeks = pieces.groupBy(*SERIES_KEY, "week_end").agg(
+        F.min("month_start").alias("first_month"),
+        F.sum("amount").cast(amount_type).alias("amount"),
+        F.sum(F.when(F.col("month_start") < last_month, F.col("amount"))).cast(amount_type).alias("part"),
+    )
+    weeks = weeks.withColumn("cumulative", F.sum("amount").over(by_week).cast(amount_type))
+    weeks = weeks.withColumn("before", F.lag("cumulative").over(by_week))
+    is_cut, part, before = F.col("as_of") < last_month, F.col("part"), F.col("before")
+    through_part = F.coalesce(before + part, part, before).cast(amount_type)
+    shown = for_each_date(weeks, as_of, snapshots).where(F.col("first_month") <= F.col("as_of"))
+    return shown.select(
+        *SNAPSHOT_KEY,
+        "week_end",
+        F.when(is_cut, part).otherwise(F.col("amount")).alias("amount"),
+        F.when(is_cut, through_part).otherwise(F.col("cumulative")).alias("cumulative"),
     )
-    running = F.sum("amount").over(Window.partitionBy(*SNAPSHOT_KEY).orderBy("week_end"))
-    return weeks.withColumn("cumulative", running.cast(amount_type))
 
 
 def weekly_series(spend: DataFrame, providers: DataFrame, as_of: date, snapshots: bool = False) -> DataFrame:

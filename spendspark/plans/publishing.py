@@ -18,7 +18,7 @@ from spendspark.plans.budgeting import stored_outlook
 from spendspark.scratch import scratch_scope
 from spendspark.sinks.dashboard import DASHBOARD_FILE, read_dashboards, write_dashboards
 from spendspark.sinks.plain_files import owner_of, read_files
-from spendspark.sinks.report import REPORT_FILE, read_reports, write_reports
+from spendspark.sinks.report import REPORT_FILE, lines_of_reports, write_reports
 from spendspark.sinks.store import Store
 from spendspark.sinks.workload_document import WORKLOAD_FILE, read_workload_documents, write_workload_documents
 
@@ -77,8 +77,8 @@ def site_contents(spark: SparkSession, site: str) -> DataFrame:
         )
 
     services, groups = (F.flatten(F.array_compact(lists)) for lists in ("providers.topServices", "clouds.groups"))
-    report_files = read_files(spark, site, REPORT_FILE, "binaryFile").select(owner_of("path"))
-    reports = union_all([report_files, read_reports(spark, site)])
+    report_files = read_files(spark, site, REPORT_FILE)
+    reports = union_all([report_files.select(owner_of("path")), lines_of_reports(report_files)])
     reports = reports.groupBy("org_id", F.lit(REPORT_FILE).alias("file_name"))
     year_to_date = total("number_value", F.col("label") == "YTD")
     return union_all(

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from spendspark.concurrency import side_by_side
 from spendspark.functions.columns import ordered_list, record
-from spendspark.functions.dates import DayRange, month_label
+from spendspark.functions.dates import DayRange, month_label, month_of, week_end
 from spendspark.functions.money import as_double, money
+from spendspark.functions.text import non_empty
 from spendspark.operators.budgets import with_budgets
 from spendspark.operators.grouping import union_all
 from spendspark.operators.metrics import metrics_of_months, portfolio_figures, service_months
 from spendspark.operators.series import weekly_series, year_path
 from spendspark.operators.services import service_totals
-from spendspark.schemas import DAY_KEY, SNAPSHOT_KEY
+from spendspark.schemas import SERIES_KEY, SNAPSHOT_KEY
 from spendspark.scratch import materialize
 from spendspark.sinks.exports import generation_stamp
 from spendspark.sinks.plain_files import (
     JSON_DOCUMENT,
     empty_list,
     json_text,
+    open_object,
     opening_list,
     read_documents,
     write_edition,
@@ -88,14 +90,33 @@ def _month_point(point: Column) -> Column:
     )
 
 
+def _week_parts(spend: DataFrame, as_of: date) -> DataFrame:
+    """This year's spend per week and month, dated to the first day that the two share. Weeks need nothing finer."""
+    first_day = F.greatest(month_of("spend_date"), F.date_sub(week_end("spend_date"), 6)).alias("spend_date")
+    this_year = spend.where(DayRange.year_to_date(as_of).holds_day("spend_date"))
+    return this_year.groupBy(*SERIES_KEY, first_day).agg(F.sum("amount").alias("amount"))
+
+
+def _written_weeks(series: DataFrame, as_of: date) -> DataFrame:
+    """Each provider's ``weeks`` as JSON, with the ``first`` and the ``last`` date whose snapshot shows each.
+
+    A week that has ended is the same in all later snapshots, so it is formatted and moved only once.
+    """
+    text = json_text(record(weekEnd="week_end", weekly="amount", cumulative="cumulative"))
+    week = record(first=F.least("week_end", "as_of"), last="as_of", text=text)
+    distinct = series.where((F.col("as_of") == as_of) | (F.col("as_of") < F.col("week_end")))
+    return distinct.groupBy(*SERIES_KEY).agg(ordered_list(week, "week_end").alias("weeks"))
+
+
 def _provider_entry() -> Column:
+    """A provider's JSON object, open for its services."""
     budget = record(
         **_numbers(BUDGET_FIELDS),
         budgetAlert="budget_alert",
         budgetExhaustedDate="budget_exhausted_date",
         status="status",
     )
-    return record(
+    figures = record(
         provider="provider",
         asOf="as_of",
         currency="currency",
@@ -106,9 +127,10 @@ def _provider_entry() -> Column:
         partialMonth="partial_month",
         budget=F.when(F.isnotnull("annual_budget"), budget),
         series=F.transform(year_path(), _month_point),
-        weeklySeries="weeks",
-        weeklyDerived=_flag(F.col("monthly_billed")),
     )
+    shown = F.filter("weeks", lambda week: F.col("as_of").between(week["first"], week["last"]))
+    weekly = F.concat(F.lit('"weeklySeries":['), non_empty(F.concat_ws(",", shown["text"])), F.lit("]"))
+    return F.concat_ws(",", open_object(figures), weekly, F.when(F.col("monthly_billed"), '"weeklyDerived":true'))
 
 
 def _fragment(text: Column, in_snapshot: int, in_provider: int | None = None) -> Column:
@@ -135,19 +157,16 @@ def write_dashboards(
     Every service is a fragment of its own, so a document may list any number of them. An organisation that
     had a document and has no spend now gets one without providers.
     """
-    this_year = spend.where(DayRange.year_to_date(as_of).holds_day("spend_date"))
-    months, days = side_by_side(
+    months, parts = side_by_side(
         spend.sparkSession,
         lambda: materialize(service_months(spend, as_of)),
-        lambda: materialize(this_year.groupBy(*DAY_KEY).agg(F.sum("amount").alias("amount"))),
+        lambda: materialize(_week_parts(spend, as_of)),
     )
-    week = record(weekEnd="week_end", weekly="amount", cumulative="cumulative")
-    weeks = weekly_series(days, providers, as_of, snapshots=True).groupBy(*SNAPSHOT_KEY)
     metrics = metrics_of_months(months, providers, as_of, snapshots=True)
     outlook, weeks = side_by_side(
         spend.sparkSession,
         lambda: materialize(with_budgets(metrics, budgets, as_of)),
-        lambda: materialize(weeks.agg(ordered_list(week, "week_end").alias("weeks"))),
+        lambda: materialize(_written_weeks(weekly_series(parts, providers, as_of, snapshots=True), as_of)),
     )
 
     figures, is_top = portfolio_figures(), F.col("is_top")
@@ -165,10 +184,11 @@ def write_dashboards(
         _fragment(ending, _CLOSING),
     )
 
-    has_services, entry = F.size("monthly_actuals") > 0, F.col("entry")
-    opening = F.when(has_services, opening_list(entry, "topServices")).otherwise(json_text(entry))
+    has_services = F.size("monthly_actuals") > 0
+    opening = F.concat("entry", F.when(has_services, ',"topServices":[').otherwise("}"))
+    # The weeks' text compresses so well that Spark might take it for small enough to broadcast.
     entries = _fragments(
-        outlook.join(weeks, SNAPSHOT_KEY, "left").withColumn("entry", _provider_entry()),
+        outlook.join(weeks.hint("merge"), SERIES_KEY, "left").withColumn("entry", _provider_entry()),
         as_of,
         _fragment(opening, _INSIDE, _OPENING),
         _fragment(F.when(has_services, "]}"), _INSIDE, _CLOSING),

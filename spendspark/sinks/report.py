@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spendspark.functions.columns import record
 from spendspark.functions.money import as_double
 from spendspark.sinks.plain_files import csv_frame, csv_line, read_files, write_edition
+from spendspark.sources.pieces import read_pieces
 
 REPORT_FILE = "report.csv"
 
@@ -13,6 +14,9 @@ _COLUMNS = """
     org_id bigint, provider string, line_no int, display_name string, label string,
     number_value double, text_value string, cell_format string"""
 
+# A record ends at the first line break outside quotes.
+_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
+
 # The report's lines in order: label, column of ``budget_outlook``, and cell format.
 REPORT_LINES = (
     ("Last month's average daily spend", "last_month_avg_daily", "money"),
@@ -57,5 +61,13 @@ def write_reports(outlook: DataFrame, site: str) -> None:
 
 def read_reports(spark: SparkSession, site: str) -> DataFrame:
     """The lines of all published reports."""
-    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
-    return read_files(spark, site, REPORT_FILE, "csv", schema=_COLUMNS, **options)
+    return lines_of_reports(read_files(spark, site, REPORT_FILE))
+
+
+def lines_of_reports(files: DataFrame) -> DataFrame:
+    """The lines below the header of each report that ``read_files`` has found. A damaged one is an error."""
+    # The providers bound a report's length, so it is never cut.
+    reports = read_pieces(files, lambda reader: reader.whole())
+    records = F.regexp_extract_all(F.replace("content", F.lit("\r\n"), F.lit("\n")), F.lit(_RECORD), 0)
+    lines = reports.select(F.posexplode(records).alias("index", "text")).where(F.col("index") > 0)
+    return lines.select(F.inline(F.array(F.from_csv("text", _COLUMNS, {"escape": '"', "mode": "FAILFAST"}))))

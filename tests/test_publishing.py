@@ -1,4 +1,4 @@
-"""Files at fixed paths: written by Spark alone, replaced edition by edition, and read back in pieces."""
+"""Files at fixed paths: sorted and framed by Spark, replaced edition by edition, and read back in pieces."""
 
 import json
 import re
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from spendspark import InputTables
 from spendspark.file_access import MountedFiles
-from spendspark.plans.publishing import publish_site, site_contents
+from spendspark.plans.publishing import publish_dashboards, publish_site, site_contents
 from spendspark.queries.common import AS_OF, GENERATED_AT, trial_store
 from spendspark.schemas import SPEND_KEY, WORKLOAD_KEY
 from spendspark.sinks import plain_files
 from spendspark.sinks.dashboard import dashboard_summary, read_dashboards
 from spendspark.sinks.plain_files import JSON_ARRAY, write_edition, write_files
+from spendspark.sinks.report import read_reports
 from spendspark.sinks.workload_document import read_workload_documents, workload_summary
 from spendspark.sources import pieces
 from tests.building import day, instant, table
@@ -89,3 +90,43 @@ def test_documents_in_small_pieces_are_summarised_as_whole_ones(spark, sample_fo
 def test_a_damaged_document_is_an_error(spark, mounted):
     with pytest.raises(Exception, match="MALFORMED"):
         read_dashboards(spark, mounted.filled({"1/dashboard.json": '{"asOf": "2026-01-01", "providers": ['})).collect()
+
+
+def test_reading_a_site_takes_fewer_tasks_than_it_has_folders(spark, mounted):
+    context, orgs = spark.sparkContext, range(50 * spark.sparkContext.defaultParallelism)
+    contents = {"dashboard.json": '{"providers": [{"topServices": [{"ytd": 2}]}]}', "report.csv": "org_id\r\n"}
+    site = mounted.filled({f"{org}/{name}": text for org in orgs for name, text in contents.items()})
+    context.setLocalProperty("spark.jobGroup.id", site)
+    try:
+        found = site_contents(spark, site).select("org_id", "file_name", "total").toArrow()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(found, [(org, *file) for org in orgs for file in (("dashboard.json", 2.0), ("report.csv", 0.0))])
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(site) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage) < len(orgs)
+
+
+def test_report_cells_are_read_as_by_the_csv_reader(spark, place):
+    names = ["plain", "", '""', '"a,b"', '"say ""é"""', '"two\nlines"', '"two\r\nlines"', " back\\slash "]
+    lines = [f"1,aws,{number},{name},YTD,1.5,,money" for number, name in enumerate(names)]
+    found = read_reports(spark, place.filled({"1/report.csv": "\r\n".join(["a,b,c,d,e,f,g,h", *lines, ""])}))
+    expected = spark.read.csv(f"{place.path}/1/report.csv", found.schema, header=True, escape='"', multiLine=True)
+    assert found.count() == len(names)
+    assert_same_rows(found, expected.toArrow())
+    # A line made up for the test, with text in place of its number.
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_reports(spark, place.filled({"2/report.csv": "a\r\n2,aws,one,AWS,YTD,1.5,,money\r\n"})).collect()
+
+
+def test_a_snapshot_shows_only_its_own_part_of_a_week_that_spans_two_months(store, mounted):
+    days = {"2026-02-27": 1, "2026-02-28": 2, "2026-03-01": 4, "2026-03-31": 8, "2026-04-01": 16, "2026-04-03": 32}
+    store.spend.upsert(table("spend", [(1, "aws", at, "", amount, "USD") for at, amount in days.items()]), SPEND_KEY)
+    publish_dashboards(store, day("2026-04-02"), instant("2026-04-02"), mounted.path)
+    entries = [shown["providers"][0] for shown in json.loads(mounted.contents()["1/dashboard.json"])["snapshots"]]
+    assert "weeklySeries" not in entries[0]
+    assert [[tuple(week.values()) for week in entry["weeklySeries"]] for entry in entries[1:]] == [
+        [("2026-02-27", 1, 1), ("2026-03-06", 2, 3)],
+        [("2026-02-27", 1, 1), ("2026-03-06", 6, 7), ("2026-04-03", 8, 15)],
+        [("2026-02-27", 1, 1), ("2026-03-06", 6, 7), ("2026-04-03", 24, 31)],
+    ]
