@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from spendspark.file_access import MountedFiles, arrow_schema, in_batches
 from spendspark.operators.providers import standard_providers
 from spendspark.plans import migration
 from spendspark.schemas import SPEND_KEY
@@ -12,6 +13,7 @@ from spendspark.sources.file_store import load_workloads
 from spendspark.sources.folders import read_file_store
 from tests.building import day, table
 from tests.comparison import assert_same_rows
+from tests.failing import stopping_at
 
 
 def test_a_folder_moves_into_a_store(spark, store, tmp_path):
@@ -128,3 +130,19 @@ def test_a_whole_store_is_brought_up_to_date_and_exporting_again_changes_no_byte
     migration.export_file_store(*tables, str(tmp_path))
     assert contents == {file: file.read_bytes() for file in tmp_path.glob("*/*/*")}
     assert contents[tmp_path / "1/spend/gcp.json"] == b"[cut off"
+
+
+def test_the_driver_renames_none_of_the_files_of_a_large_export(spark, mounted):
+    orgs = range(1200)
+    budgets = table("budgets", [(org, "aws", 2026, org, "USD", 0.9) for org in orgs])
+    tables = table("spend", []), budgets, table("workload_rows", []), standard_providers(spark)
+    with stopping_at(MountedFiles, "move"):
+        report = migration.export_file_store(*tables, mounted.path)
+    assert_same_rows(report, [(org, "budgets/aws.json", "created", 1, org, "2026", "2026") for org in orgs])
+
+
+def test_short_files_share_a_batch_and_long_ones_do_not():
+    files = [{"content": bytes(length)} for length in [2 << 20] * 2 + [10] * 500]
+    batches = list(in_batches(files, arrow_schema("content binary")))
+    assert [len(batch) for batch in batches] == [1, 1, 500]
+    assert [file for batch in batches for file in batch.to_pylist()] == files
