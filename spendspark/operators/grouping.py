ingest_drop_folder: merge and judge each short file in one task

Symptom: Loading 18 MB of dropped files and stored spend shuffled 179 MB.
Evidence: Records were shuffled by file (17 MB), again to be merged (25 MB) and again to drop rejected files (12 MB), and the report shuffled a row for every stored key (20 MB with its join).
Fix: A file of up to 1 MB is merged and judged where its records already are; longer files stay spread over tasks. The report looks keys up in one row per service and month. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 831 -> 696 s, shuffle 2.04 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 378 -> 268 MB; at 6 GB of input CPU 2578 -> 2322 s, shuffle 13.46 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.01 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 763 -> 470 MB; with hot keys, at 1 GB of input CPU 773 -> 819 s, shuffle 1.93 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.48 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 306 -> 235 MB.

@@ -11,19 +11,38 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendspark.functions.columns import ColumnLike
+from spendspark.functions.columns import ColumnLike, all_of
 from spendspark.functions.money import money, sum_money
 from spendspark.scratch import materialize
 
 # The most tasks that share one group in ``with_group_totals``; a power of two.
 SALTS = 1024
 
+# A group of more rows than this is not gathered in one task.
+CROWDED_ROWS = 20_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
+def split_crowded(
+    rows: DataFrame, group: Sequence[str], limit: int = CROWDED_ROWS, size: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that have at most ``limit`` rows, or so much ``size``, and the rows of the others.
+
+    The first can be shuffled once by ``group`` and then worked on in place, while the crowded groups stay
+    spread out. ``rows`` is read once more, to measure the groups. Here group keys may be null.
+    """
+    sizes = rows.groupBy(*group).agg((F.count("*") if size is None else F.sum(size)).alias("_size"))
+    crowded = materialize(sizes.where(F.col("_size") > limit).drop("_size").toDF(*(f"_of_{name}" for name in group)))
+    if crowded.isEmpty():
+        return rows, rows.limit(0)
+    is_member = all_of(F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in group)
+    return rows.join(crowded, is_member, "left_anti"), rows.join(crowded, is_member, "left_semi")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. The other columns break ties, so retries agree."""
     others = [name for name in rows.columns if name not in key and name not in order]

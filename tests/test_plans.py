@@ -11,6 +11,8 @@ from spendspark.operators.workloads import compact_items
 from spendspark.plans.workload_refresh import WorkloadSources
 from spendspark.queries import aws, budgets, collectors, csv_loads, gcp, models, reports, spend, workloads
 from spendspark.sinks import dashboard
+from spendspark.sources.csv_exports import file_entries
+from spendspark.sources.csv_profiles import STANDARD_PROFILES
 
 
 def final_plan(spark, rows) -> str:
@@ -109,3 +111,8 @@ def test_the_dashboard_reads_the_spend_table_twice(spark, sample_folder, monkeyp
     monkeypatch.setattr(dashboard, "side_by_side", lambda _, *steps: [step() for step in steps])
     reports.dashboard_document(spark, sample_folder)
     assert len(scans) == 2
+
+
+def test_the_records_of_short_files_are_shuffled_once(spark, sample_folder):
+    plan = final_plan(spark, file_entries(InputTables(spark, sample_folder)["csv_files"], STANDARD_PROFILES))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
