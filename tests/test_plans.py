@@ -7,7 +7,7 @@ import pytest
 from spendspark import DayRange, InputTables
 from spendspark.operators import aws as aws_operators
 from spendspark.operators import gcp as gcp_operators
-from spendspark.operators.workloads import compact_items
+from spendspark.operators.workloads import compact_items, monthly_summaries
 from spendspark.plans.workload_refresh import WorkloadSources
 from spendspark.queries import aws, budgets, collectors, csv_loads, gcp, models, reports, spend, workloads
 from spendspark.sinks import dashboard
@@ -116,3 +116,11 @@ def test_the_dashboard_reads_the_spend_table_twice(spark, sample_folder, monkeyp
 def test_the_records_of_short_files_are_shuffled_once(spark, sample_folder):
     plan = final_plan(spark, file_entries(InputTables(spark, sample_folder)["csv_files"], STANDARD_PROFILES))
     assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_monthly_summaries_are_made_and_stored_with_one_shuffle(spark, sample_folder, store, monkeypatch):
+    monkeypatch.setattr("spendspark.operators.workloads.CROWDED_ROWS", 1000)
+    sums = monthly_summaries(InputTables(spark, sample_folder)["workload_rows"])
+    plan = final_plan(spark, sums)
+    assert re.findall(r"Exchange (\w+)", plan) == ["rangepartitioning"] and "HashAggregate" not in plan
+    assert store.workload_summaries._spread(sums) is sums

@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from spendspark.operators.workload_views import ACCOUNT_VIEW
 from spendspark.plans.publishing import publish_workloads
 from spendspark.plans.workload_refresh import DerivedView, Origin, WorkloadSources, refresh_workloads, store_workloads
 from spendspark.sinks.workload_document import write_workload_documents
-from tests.building import charge, instant, labels, line_item, table
+from tests.building import charge, day, instant, labels, line_item, table
 from tests.comparison import assert_same_rows
 
 NOW = instant("2026-08-17 06:00")
@@ -166,3 +167,15 @@ def test_an_own_view_is_published_and_cannot_pass_for_the_standard_ones(store, t
 def test_nothing_is_published_from_an_empty_store(store, tmp_path):
     with pytest.raises(ValueError, match="no workload rows"):
         publish_workloads(store, NOW, str(tmp_path / "documents"))
+
+
+@pytest.mark.parametrize("limit", [0, 2, 100])
+def test_odd_rows_are_summarised_alike_in_usual_and_crowded_groups(monkeypatch, limit):
+    monkeypatch.setattr(workloads, "split_crowded", partial(workloads.split_crowded, limit=limit))
+    twice = [("2026-07-01", None, "cpu", 1, 2)] * 2
+    rows = job_rows(*twice, ("2026-07-02", None, None, 4, None), (None, "job", "", None, None))
+    first, second = day("2026-07-01"), day("2026-07-02")
+    of_days = [(first, None, None, 2, 4, 2), (second, None, None, 4, 4, 1), (None, "job", None, 0, 0, 1)]
+    of_items = [(first, None, "cpu", 2, 4, 2), (first, None, "", 4, 4, 1), (None, "job", "", 0, 0, 1)]
+    assert_same_rows(workloads.monthly_summaries(rows).drop("org_id", "view_name"), of_days + of_items)
+    assert workloads.monthly_summaries(rows.limit(0)).isEmpty()
