spend_store_audit: check each day after a single shuffle

Symptom: Auditing 12 MB of spend shuffled 67 MB.
Evidence: Rows were shuffled by service (35 MB) and again by day (32 MB). Summing before either saved little: 1,612,000 rows became 1,602,000 and then 1,168,000.
Fix: Rows are shuffled once by day, and one sort serves both the repeated keys and the day's sums. A provider's month of over 20,000 rows in one organisation keeps the two steps, so no large day lands in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 244 -> 283 s, shuffle 0.93 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 1023 -> 664 s, shuffle 5.82 -> 2.65 GB, spill 1.39 -> 0.00 GB, read 0.71 -> 0.77 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 246 -> 268 s, shuffle 0.80 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -9,13 +9,21 @@ from spendspark.functions.dates import DayRange, month_of
 from spendspark.functions.money import CENT, USD, money, sum_money, total
 from spendspark.functions.text import or_default
 from spendspark.operators import aws, gcp
-from spendspark.operators.grouping import union_all
+from spendspark.operators.grouping import split_crowded, union_all
 from spendspark.operators.providers import enrich
 from spendspark.schemas import DAY_KEY, SERIES_KEY, SPEND_KEY
 
 
-def store_issues(spend: DataFrame, providers: DataFrame) -> DataFrame:
-    """One row per day and issue that makes the day's sum doubtful, with the rows and money concerned."""
+def _counted_in_place(spend: DataFrame) -> DataFrame:
+    """Each row with the number of ``copies`` of its key, in one partition with the rest of its day."""
+    # Comparing text lets the days be summed in the window's order, without hash tables.
+    unit, copies = or_default("currency", USD), F.count("*").over(Window.partitionBy(*SPEND_KEY))
+    counts = {"rows": F.lit(1), "copies": copies, "low_unit": unit, "high_unit": unit}
+    return spend.repartition(*DAY_KEY).withColumns(counts)
+
+
+def _counted_by_key(spend: DataFrame) -> DataFrame:
+    """The same columns in one row per key. That takes a second shuffle, but spreads a day of any size."""
     # Comparing hashes in place of text keeps both steps hash aggregations.
     unit = F.xxhash64(or_default("currency", USD))
     services = spend.groupBy(*SPEND_KEY).agg(
@@ -24,8 +32,12 @@ def store_issues(spend: DataFrame, providers: DataFrame) -> DataFrame:
         F.min(unit).alias("low_unit"),
         F.max(unit).alias("high_unit"),
     )
-    repeated, is_total = F.col("rows") > 1, F.col("service") == ""
-    days = services.groupBy(*DAY_KEY).agg(
+    return services.withColumn("copies", F.col("rows"))
+
+
+def _day_figures(counted: DataFrame) -> DataFrame:
+    repeated, is_total = F.col("copies") > 1, F.col("service") == ""
+    return counted.groupBy(*DAY_KEY).agg(
         F.sum("rows").alias("all_rows"),
         sum_money("amount").alias("all_amount"),
         total("rows", repeated).alias("repeated_rows"),
@@ -33,6 +45,13 @@ def store_issues(spend: DataFrame, providers: DataFrame) -> DataFrame:
         (F.bool_or(is_total) & F.bool_or(~is_total)).alias("mixed_grain"),
         (F.min("low_unit") != F.max("high_unit")).alias("mixed_units"),
     )
+
+
+def store_issues(spend: DataFrame, providers: DataFrame) -> DataFrame:
+    """One row per day and issue that makes the day's sum doubtful, with the rows and money concerned."""
+    # Months are much cheaper to count than days, and no day is larger than its month.
+    usual, crowded = split_crowded(spend.withColumn("month", month_of("spend_date")), [*SERIES_KEY, "month"])
+    days = union_all([_day_figures(_counted_in_place(usual)), _day_figures(_counted_by_key(crowded))])
     issues = {
         "unknown_provider": ~F.col("known"),
         "repeated_key": F.col("repeated_rows") > 0,
